@@ -1,0 +1,64 @@
+"""The state of a block of address ids: for each id and release, if its first row is located."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+_SIGHTING = np.dtype([("id", "<i8"), ("release", "<i4"), ("row_ord", "<i8"), ("located", "?")])
+
+
+def _as_records(frame: pd.DataFrame) -> np.ndarray:
+    return np.rec.fromarrays([frame[name].to_numpy() for name in _SIGHTING.names], dtype=_SIGHTING)
+
+
+def _first_rows(rows: np.ndarray) -> np.ndarray:
+    """The first row of each id and release, ordered by id and then release."""
+    rows = rows[np.lexsort((rows["row_ord"], rows["release"], rows["id"]))]
+    is_first = np.ones(len(rows), dtype=bool)
+    is_first[1:] = (rows["id"][1:] != rows["id"][:-1]) | (np.diff(rows["release"]) != 0)
+    return rows[is_first]
+
+
+def drop_repeats(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Reduce each frame of sightings to first rows, as a partial aggregation would."""
+    for frame in frames:
+        yield pd.DataFrame(_first_rows(_as_records(frame)))
+
+
+def _summary(rows: np.ndarray) -> dict[str, np.ndarray]:
+    """Each id's gains and losses, the release of the latest one or 0, and its newest state."""
+    ids, starts = np.unique(rows["id"], return_index=True)
+    step = np.diff(rows["located"].astype(np.int32), prepend=0)
+    step[starts] = 0
+    return {
+        "id": ids,
+        "gains": np.add.reduceat(step > 0, starts),
+        "losses": np.add.reduceat(step < 0, starts),
+        "last_change": np.maximum.reduceat(rows["release"] * (step != 0), starts),
+        "is_located": rows["located"][np.append(starts[1:], len(rows)) - 1],
+    }
+
+
+def update_block(
+    _block: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Take new sightings into the block's state and yield the ids whose result has changed.
+
+    An id that has lost all its gains and losses to a correction is yielded with zeros.
+    """
+    rows = known = np.frombuffer(state.get[0] if state.exists else b"", dtype=_SIGHTING)
+    for frame in frames:
+        rows = _first_rows(np.concatenate([rows, _as_records(frame)]))
+    state.update((rows.tobytes(),))
+
+    after = _summary(rows)
+    changed = after["last_change"] > 0
+    if len(known):
+        before = _summary(known)
+        at = np.searchsorted(after["id"], before["id"])
+        differs = np.any([after[name][at] != values for name, values in before.items()], axis=0)
+        changed[at] = differs & (changed[at] | (before["last_change"] > 0))
+    if changed.any():
+        yield pd.DataFrame({name: values[changed] for name, values in after.items()})
