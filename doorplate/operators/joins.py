@@ -24,11 +24,17 @@ def join_lookup(
     The lookup is computed once and measured. If it is small it is broadcast and ``rows`` is not
     shuffled at all. Otherwise the heavy keys of ``rows`` are split over as many tasks as they
     need, by a hash of the ``spread_by`` columns, which should tell the rows of one key apart.
+    A stream cannot be counted ahead, so all its keys are split.
     """
     lookup = materialize(lookup)
     if _size_in_bytes(lookup) <= max_broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, list(keys), how, spread_by)
+    if rows.isStreaming:
+        pieces = F.lit(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        sides = [side.withColumn("pieces", pieces) for side in (rows, lookup)]
+    else:
+        sides = _with_pieces(rows, lookup, keys)
+    return _salted_join(*sides, keys, how, spread_by)
 
 
 def _size_in_bytes(table: DataFrame) -> int:
@@ -39,23 +45,32 @@ def _size_in_bytes(table: DataFrame) -> int:
     return table.agg(F.zeroifnull(F.sum(size))).first()[0]
 
 
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: Sequence[str]
-) -> DataFrame:
-    # Heavy keys are recognised by their hash: that covers null keys and has a fixed width.
-    task_rows = max_task_rows(rows.sparkSession)
-    rows, lookup = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+def _with_pieces(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """Both sides with the number of ``pieces`` that each key's rows are to be split into.
+
+    Heavy keys are recognised by their hash, which covers null keys and has a fixed width.
+    """
+    key_hash = F.xxhash64(*keys).alias("key_hash")
     heavy = materialize(
-        rows.groupBy("key_hash")
-        .agg(F.ceil(F.count("*") / task_rows).alias("pieces"))
+        rows.groupBy(key_hash)
+        .agg(F.ceil(F.count("*") / max_task_rows(rows.sparkSession)).alias("pieces"))
         .where(F.col("pieces") > 1)
         .orderBy(F.desc("pieces"))
         .limit(_MAX_SPLIT_KEYS)
     )
-    pieces = F.coalesce("pieces", F.lit(1))
-    left = rows.join(F.broadcast(heavy), "key_hash", "left")
-    left = left.withColumn("piece", F.pmod(F.xxhash64(*spread_by), pieces))
-    right = lookup.join(F.broadcast(heavy), "key_hash", "left")
-    right = right.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    left, right = (side.drop("key_hash", "pieces") for side in (left, right))
-    return left.join(right.hint("merge"), [*keys, "piece"], how).drop("piece")
+    return [
+        side.select("*", key_hash)
+        .join(F.broadcast(heavy), "key_hash", "left")
+        .fillna(1, "pieces")
+        .drop("key_hash")
+        for side in (rows, lookup)
+    ]
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
+) -> DataFrame:
+    pieces = F.col("pieces")
+    spread = rows.withColumn("piece", F.pmod(F.xxhash64(*spread_by), pieces)).drop("pieces")
+    copied = lookup.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1))).drop("pieces")
+    return spread.join(copied.hint("merge"), [*keys, "piece"], how).drop("piece")

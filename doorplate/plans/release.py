@@ -64,12 +64,15 @@ def process_delivery(
     input_dir: str,
     output_dir: str,
     registry_path: str | None = None,
+    *,
     dialect: Dialect = Dialect(),
+    compression: str = "snappy",
 ) -> DataFrame:
     """Process every complete release of a delivery folder in date order.
 
     Returns the totals of every archived release beside those of the one before, if any.
     """
+    options = {"dialect": dialect, "compression": compression}
     for release_id in complete_releases(spark, input_dir, dialect):
-        process_release(spark, release_id, input_dir, output_dir, registry_path, dialect=dialect)
+        process_release(spark, release_id, input_dir, output_dir, registry_path, **options)
     return consecutive_diffs(usable_stats(read_documents(spark, OutputLayout(output_dir).archives)))
