@@ -48,7 +48,8 @@ def _process(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the report and statistics of a release whose dumps are already Parquet files."""
-    counts = publish.count_releases(*read_converted(spark, args.input, args.release), [args.release])
+    streets, addresses = read_converted(spark, args.input, args.release)
+    counts = publish.count_releases(streets, addresses, [args.release])
     publish.publish_reports(counts, args.output)
     _show_stats(publish.publish_archives(counts, args.output))
 

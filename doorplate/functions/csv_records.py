@@ -9,36 +9,41 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from doorplate.functions.text import empty_to_null
-
 SEPARATORS = (";", ",", "\t", "|")
 
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
 
-def _split_record(line: Column, separator: str) -> Column:
-    sep = re.escape(separator)
-    field = f'"(?:[^"]++|"")*+"|[^"{sep}]*+'
-    record = rf"\A(?:{field})(?:{sep}(?:{field}))*+\z"
-    terminated = F.concat(line, F.lit(separator))
-    return F.when(~line.contains('"'), F.split(line, sep)).when(
-        line.rlike(record), F.regexp_extract_all(terminated, F.lit(f"({field}){sep}"))
-    )
 
+def is_record(line: Column, separator: str, width: int | None = None) -> Column:
+    """The line is properly quoted and, if ``width`` is given, has that many fields."""
+    sep = re.escape(separator)
+    field = f'(?:"{_QUOTED_TEXT}"|[^"{sep}]*+)'
+    repeat = "*+" if width is None else f"{{{width - 1}}}"
+    return line.rlike(rf"\A{field}(?:{sep}{field}){repeat}\z")
 
-def record_fields(line: Column, separator: Column | str) -> Column:
-    """The fields of a line, still in their quotes; null if the line is badly quoted.
 
-    ``separator`` is one character, or a column that holds one of ``SEPARATORS`` for each line.
-    """
-    if isinstance(separator, str):
-        return _split_record(line, separator)
-    return F.coalesce(*(F.when(separator == sep, _split_record(line, sep)) for sep in SEPARATORS))
+def record_fields(line: Column, separator: str) -> Column:
+    """The fields of a properly quoted line, without the quotes around them."""
+    sep = re.escape(separator)
+    field = f'"?+((?<="){_QUOTED_TEXT}|[^"{sep}]*+)"?+{sep}'
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field))
+    return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, sep))
+
+
+def checked_fields(line: Column, separator: Column) -> Column:
+    """The fields of a line that has its own one of ``SEPARATORS``; null if it is badly quoted."""
+    unquoted = ~line.contains('"')
+    return F.coalesce(
+        *(
+            F.when((separator == sep) & (unquoted | is_record(line, sep)), record_fields(line, sep))
+            for sep in SEPARATORS
+        )
+    )
 
 
-def field_value(field: Column) -> Column:
-    """The text that a field stands for: unquoted, untrimmed, and null if empty."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    unquoted = F.replace(inner, F.lit('""'), F.lit('"'))
-    return empty_to_null(F.when(field.startswith('"'), unquoted).otherwise(field))
+def field_value(fields: str, index: int | str) -> Column:
+    """The text of one field, chosen by a number or a column; null if it is empty or absent."""
+    return F.expr(f"""replace(nullif(get({fields}, {index}), ''), '""', '"')""")
 
 
 def header_names(header: Column, separator: Column) -> Column:

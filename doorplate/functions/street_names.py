@@ -36,14 +36,20 @@ def languages(name: Column) -> Column:
     return F.split(name, r"(?<![0-9])/(?= *\p{L}\S)| - ")
 
 
-def spelling(name: Column) -> Column:
-    """A name in plain capitals and single spaces, with its kind of street written out."""
+def plain_words(name: Column) -> Column:
+    """A name in plain capitals, with single spaces in place of punctuation."""
     plain = F.translate(F.upper(name), _ACCENTED, _PLAIN)
     contracted = F.regexp_replace(plain, r"\A *([A-Z])\.(DA|GO|LE|LO|SO|ZA|ZLE|ZZA)\b", "$1$2")
-    words = F.trim(F.regexp_replace(contracted, r"[^\p{L}0-9]+", " "))
-    for kind, abbreviations in _STREET_KINDS.items():
-        words = F.regexp_replace(words, rf"\A(?:{'|'.join(abbreviations)})(?= )", kind)
-    return words
+    return F.trim(F.regexp_replace(contracted, r"[^\p{L}0-9]+", " "))
+
+
+def spelling(words: str) -> Column:
+    """Plain words with the kind of street written out; null if there are no words."""
+    kinds = [(short, kind) for kind, shorts in _STREET_KINDS.items() for short in shorts]
+    written_out = F.map_from_arrays(*(F.lit(list(side)) for side in zip(*kinds)))
+    first = F.substring_index(words, " ", 1)
+    expanded = F.concat(written_out[first], F.substr(words, F.length(first) + 1))
+    return F.when(F.col(words) != "", F.coalesce(expanded, words))
 
 
 def word_set(spelled: Column | str) -> Column:

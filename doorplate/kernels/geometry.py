@@ -70,7 +70,7 @@ def _left_turns(path: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def convex_rings(shapes: pa.Array) -> pa.Array:
-    """For each list of lattice columns (x, low, high), the closed anticlockwise ring around them."""
+    """For each list of lattice columns (x, low, high), a closed anticlockwise ring around them."""
     rings = []
     for columns in shapes.to_pylist():
         bottom = sorted((c["x"] + side, c["low"]) for c in columns for side in (0, 1))

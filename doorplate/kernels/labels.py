@@ -21,7 +21,7 @@ def _least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
 
 
 def label_nodes(edges: pa.Table) -> pa.Table:
-    """From edges ``src`` to ``dst``, each ``node`` and one node that stands for its ``component``."""
+    """From edges ``src`` to ``dst``, each ``node`` and the node that names its ``component``."""
     ends = pa.concat_arrays([*edges["src"].chunks, *edges["dst"].chunks]).dictionary_encode()
     nodes = ends.dictionary
     label = _least_connected(len(nodes), *np.split(ends.indices.to_numpy(), 2))
@@ -29,7 +29,7 @@ def label_nodes(edges: pa.Table) -> pa.Table:
 
 
 def label_cells(tile: pa.Table) -> pa.Table:
-    """Add to distinct cells a ``patch``: one packed cell that stands for all that touch in a chain."""
+    """Add to distinct cells a ``patch``: one packed cell that names all that touch in a chain."""
     cells = tile["cell_x"].to_numpy().astype(np.int64) * _COLUMN + tile["cell_y"].to_numpy()
     ordered, place = np.unique(cells, return_inverse=True)
     wanted = ordered[:, None] + np.array(_FORWARD_NEIGHBOURS)

@@ -27,7 +27,7 @@ def unpivot_means(stats: DataFrame) -> DataFrame:
 
 
 def pair_releases(values: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Each metric's value ``vecchia`` and ``nuova`` for chosen pairs of an old and a new release."""
+    """Each metric's ``vecchia`` and ``nuova`` for chosen pairs of an old and a new release."""
     old = values.withColumnsRenamed({"release_id": "old_release", "valore": "vecchia"})
     new = values.withColumnsRenamed({"release_id": "new_release", "valore": "nuova"})
     return (

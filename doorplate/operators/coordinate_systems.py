@@ -18,8 +18,8 @@ from doorplate.functions.coordinates import (
     X,
     Y,
     coordinate_value,
+    coords_present,
     has_point,
-    is_number,
 )
 from doorplate.functions.projections import known_grids, unproject
 from doorplate.functions.text import cleaned_code, empty_to_null
@@ -30,9 +30,10 @@ from doorplate.sources.scratch import materialize
 
 _DELIVERY = ("release_id", "municipality", "kind")
 
-# The eastings and northings that a grid in metres can give to a place in the country.
-_EASTINGS = (1e5, 1e7)
-_NORTHINGS = (3.5e6, 5.6e6)
+# What a grid in metres can give to a place in the country: 100 to 10,000 km east of its origin,
+# and 3,500 to 5,600 km north.
+_EASTING = r"\A *[1-9][0-9]{5,6}(?:[.,][0-9]+)? *\z"
+_NORTHING = r"\A *(?:3[5-9]|4[0-9]|5[0-5])[0-9]{5}(?:[.,][0-9]+)? *\z"
 
 # Standard errors in degrees: of a municipality's own centre between releases, of a province's
 # centre as a stand-in for one of its municipalities, and of a linear model of an unnamed grid.
@@ -91,48 +92,55 @@ def repair_coordinate_systems(addresses: DataFrame) -> DataFrame:
 
 def _readings(addresses: DataFrame) -> DataFrame:
     """The rows whose coordinates are of a ``kind``: degrees, swapped degrees or metres."""
-    x, y = coordinate_value(X), coordinate_value(Y)
     kind = (
         F.when(has_point(X, Y), "degrees")
         .when(has_point(Y, X), "swapped")
-        .when(is_number(X) & is_number(Y) & x.between(*_EASTINGS) & y.between(*_NORTHINGS), "metres")
+        .when(F.col(X).rlike(_EASTING) & F.col(Y).rlike(_NORTHING), "metres")
     )
     province = F.regexp_extract("codice_istat", r"\A([0-9]{3})[0-9]{3}\z", 1)
-    return addresses.select(
+    return addresses.where(coords_present()).select(
         "row_ord",
         *MUNICIPALITY,
         X,
         Y,
         cleaned_code("codice_comune").alias("municipality"),
         empty_to_null(province).alias("province"),
-        kind.alias("kind"),
-        x.alias("x"),
-        y.alias("y"),
-    ).where(F.col(X).isNotNull() & F.col("kind").isNotNull() & F.col("municipality").isNotNull())
+        coordinate_value(X).alias("x"),
+        coordinate_value(Y).alias("y"),
+        # Behind a generator, the patterns are matched once and not again in every later filter.
+        F.explode(F.array(kind)).alias("kind"),
+    ).dropna(subset=["kind", "municipality"])
 
 
 def _deliveries(readings: DataFrame) -> DataFrame:
     """The prevailing kind of each municipality and release, with its province and median reading.
 
-    For metres, the ``zone`` tells apart the grids that a municipality has used over the years.
+    Readings are first summed into cells of about 200 m. For metres, the ``zone`` tells apart the
+    grids that a municipality has used over the years.
     """
     delivery = Window.partitionBy("release_id", "municipality")
-    zone = F.when(F.col("kind") == "metres", F.floor(F.col("x") / 100_000))
+    in_metres, rows = F.col("kind") == "metres", F.col("rows")
+    cell_side = F.when(in_metres, 200.0).otherwise(0.002)
+    centre = [F.percentile(axis, 0.5, rows).alias(axis) for axis in "xy"]
     return (
-        readings.groupBy(*_DELIVERY)
+        readings.groupBy(*_DELIVERY, "province", *(F.floor(F.col(a) / cell_side) for a in "xy"))
+        .agg(F.count("*").alias("rows"), *(F.avg(axis).alias(axis) for axis in "xy"))
+        .groupBy(*_DELIVERY, "province")
+        .agg(F.sum(rows).alias("rows"), *centre)
+        .groupBy(*_DELIVERY)
         .agg(
-            F.count("*").alias("rows"),
-            F.mode("province", deterministic=True).alias("province"),
-            *(F.percentile_approx(axis, 0.5, 100).alias(axis) for axis in "xy"),
+            F.sum(rows).alias("rows"),
+            F.max(F.struct(F.isnotnull("province"), rows, "province", "x", "y")).alias("main"),
         )
-        .withColumn("prevails", 2 * F.col("rows") > F.sum("rows").over(delivery))
+        .withColumn("prevails", 2 * rows > F.sum(rows).over(delivery))
         .where("prevails")
-        .withColumn("zone", zone)
+        .select(*_DELIVERY, "main.province", "main.x", "main.y")
+        .withColumn("zone", F.when(in_metres, F.floor(F.col("x") / 100_000)))
     )
 
 
 def _anchored(deliveries: DataFrame) -> DataFrame:
-    """Each municipality and zone in metres, with an anchor ``lon`` and ``lat`` and its ``error``."""
+    """Each municipality and zone in metres, with its anchor's ``lon``, ``lat`` and ``error``."""
 
     def centre(x: Column | str, y: Column | str, error: float) -> Column:
         lon, lat = F.median(x).alias("lon"), F.median(y).alias("lat")
@@ -160,7 +168,7 @@ def _anchored(deliveries: DataFrame) -> DataFrame:
 
 
 def _grids(deliveries: DataFrame) -> DataFrame:
-    """For each municipality and zone with an anchor: a known ``grid``, or an unnamed one's ``fit``."""
+    """For each anchored municipality and zone: a known ``grid``, or an unnamed one's ``fit``."""
     lon, lat = unproject(F.col("x"), F.col("y"), F.col("grid"))
     east, north = F.col("east_miss"), F.col("north_miss")
     trials = (

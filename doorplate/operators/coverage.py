@@ -96,7 +96,7 @@ def by_size_class(addresses: DataFrame) -> DataFrame:
 
 
 def by_street(streets: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Each street's addresses, their coverage, and the gap to the size its municipality declares."""
+    """Each street's addresses, their coverage, and the gap to the street's declared size."""
     counts = _located_by(addresses.where(F.col(STREET_ID).isNotNull()), STREET_ID)
     return (
         first_rows(streets, STREET_ID, ["codice_comune", "odonimo", "totale_accessi"])

@@ -37,7 +37,7 @@ def stamp_provenance(
 def stats_document(stamped: DataFrame) -> DataFrame:
     """Each release's archive file: ``file_name`` and the indented JSON in ``doc_text``."""
     distributions = [
-        F.struct(*(F.col(f"{prefix}_{name}").alias(name) for name in DISTRIBUTION_FIGURES)).alias(key)
+        F.struct(*(F.col(f"{prefix}_{f}").alias(f) for f in DISTRIBUTION_FIGURES)).alias(key)
         for prefix, key in DISTRIBUTIONS.items()
     ]
     inputs = [F.col("file_indirizzi").alias("indirizzi"), F.col("file_strade").alias("strade")]

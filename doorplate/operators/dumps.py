@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorplate.functions.csv_records import field_value, header_names
+from doorplate.functions.csv_records import checked_fields, field_value, header_names
 from doorplate.functions.release_ids import release_date, release_from_filename
 from doorplate.operators.joins import join_lookup
-from doorplate.sources.csv_input import split_lines
 from doorplate.sources.delivery import ADDRESSES, DUMP_KINDS, DumpKind
 
 _LINE_COUNTS = ("accepted_lines", "skipped_lines", "rejected_lines")
@@ -46,25 +45,31 @@ def classify_files(dump_files: DataFrame) -> DataFrame:
     return files.withColumn("status", status)
 
 
-def _split_by_file(dump_lines: DataFrame, files: DataFrame) -> DataFrame:
-    layouts = files.select("file_name", "release_id", "field_sep", "names")
-    lines = join_lookup(dump_lines, layouts, ["file_name"], spread_by=["line_ord"])
-    return split_lines(lines, F.col("field_sep"), F.array_size("names"))
+def _split_by_file(dump_lines: DataFrame, files: DataFrame, *of_file: Column) -> DataFrame:
+    """The files' lines with their ``fields``, whether they are ``accepted``, and ``of_file``."""
+    width = F.array_size("names").alias("width")
+    layouts = files.select("file_name", "release_id", "field_sep", width, *of_file)
+    return (
+        join_lookup(dump_lines, layouts, ["file_name"], spread_by=["line_ord"])
+        .withColumn("fields", checked_fields(F.col("line_text"), F.col("field_sep")))
+        .withColumn("accepted", F.equal_null(F.array_size("fields"), "width"))
+    )
 
 
 def validate_dumps(dump_files: DataFrame, dump_lines: DataFrame) -> DataFrame:
     """Each file's status, and how many of its lines ingestion would accept, skip and reject."""
     files = classify_files(dump_files)
     readable = ~F.col("status").isin("ignored", "empty")
-    empty, accepted = F.col("line_text") == "", F.col("accepted")
+    outcome = (
+        F.when(F.col("line_text") == "", "skipped_lines")
+        .when(F.col("accepted"), "accepted_lines")
+        .otherwise("rejected_lines")
+    )
     counts = (
         _split_by_file(dump_lines, files.where(readable))
+        .withColumn("outcome", outcome)
         .groupBy("file_name")
-        .agg(
-            F.count_if(~empty & accepted).alias("accepted_lines"),
-            F.count_if(empty).alias("skipped_lines"),
-            F.count_if(~empty & ~accepted).alias("rejected_lines"),
-        )
+        .agg(*(F.count_if(F.col("outcome") == count).alias(count) for count in _LINE_COUNTS))
     )
     return files.join(counts, "file_name", "left").select(
         "file_name",
@@ -84,12 +89,13 @@ def parse_address_lines(
     """
     usable = (F.col("kind") == ADDRESSES.table) & F.col("has_columns")
     files = classify_files(dump_files).where(usable)
-    lines = _split_by_file(dump_lines.where(F.col("line_text") != ""), files)
-
-    def value(column: str) -> Column:
-        index = (F.array_position("names", column.upper()) - 1).cast("int")
-        return F.when(F.col("accepted"), field_value(F.get("fields", index))).alias(column)
-
-    return lines.select(
-        "line_ord", "file_name", "release_id", "accepted", "line_text", *map(value, columns)
+    places = [
+        (F.array_position("names", name.upper()) - 1).cast("int").alias(f"{name}_at")
+        for name in columns
+    ]
+    values = [field_value("fields", f"{name}_at").alias(name) for name in columns]
+    return (
+        _split_by_file(dump_lines.where(F.col("line_text") != ""), files, *places)
+        .withColumn("fields", F.when(F.col("accepted"), F.col("fields")))
+        .select("line_ord", "file_name", "release_id", "accepted", "line_text", *values)
     )

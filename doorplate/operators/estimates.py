@@ -69,7 +69,7 @@ def frequent_street_names(
         .groupBy("release_id")
         .agg(
             F.count("*").alias("rows"),
-            F.call_function("approx_top_k", "name", F.lit(most_names), F.lit(counters)).alias("top"),
+            F.expr(f"approx_top_k(name, {most_names}, {counters})").alias("top"),
         )
         .select("release_id", "rows", F.inline("top").alias("street_name", "estimated_rows"))
         .where(F.col("estimated_rows") >= (share - error / 2) * F.col("rows"))

@@ -5,9 +5,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorplate.operators.progress import LOCATED, ROWS
-from doorplate.operators.report import address_counts, drop_null_keys
-from doorplate.operators.timeline import release_calendar
+from doorplate.operators.progress import LOCATED, ROWS, counts_and_calendar
+from doorplate.operators.report import address_counts
 from doorplate.sources.scratch import materialize
 
 
@@ -40,9 +39,9 @@ def _examples(addresses: DataFrame) -> DataFrame:
         below_peak(located),
         below_peak(rows) * has_begun,
     ]
+    counts, calendar = counts_and_calendar(address_counts(addresses))
     return (
-        address_counts(drop_null_keys(addresses))
-        .join(release_calendar(addresses), "release_id")
+        counts.join(calendar, "release_id")
         .withColumn("just_gained", (position > 0) & (located > located_at(-1)))
         .select(
             "codice_comune",
@@ -56,7 +55,7 @@ def _examples(addresses: DataFrame) -> DataFrame:
 
 
 def predict_gains(addresses: DataFrame) -> DataFrame:
-    """Each municipality's ``gain_probability`` for the newest release, beside whether it ``gained``.
+    """Each municipality's ``gain_probability`` for the newest release, and whether it ``gained``.
 
     The model learns from all earlier steps between releases and never sees the newest release.
     With fewer than three releases there is no such step, and no row. If the past holds only one
@@ -87,11 +86,11 @@ def prediction_quality(predictions: DataFrame) -> DataFrame:
     return (
         predictions.groupBy(score)
         .agg(F.count_if("gained").alias("gains"), F.count_if(~F.col("gained")).alias("others"))
-        .withColumn("outranked", outranked)
+        .withColumn("right_pairs", gains * outranked)
         .agg(
             F.zeroifnull(F.sum(gains)).alias("gained"),
             F.zeroifnull(F.sum(others)).alias("not_gained"),
-            F.try_divide(F.sum(gains * F.col("outranked")), F.sum(gains) * F.sum(others)).alias("auc"),
+            F.try_divide(F.sum("right_pairs"), F.sum(gains) * F.sum(others)).alias("auc"),
             F.try_divide(F.sum(squared_error), F.sum(gains + others)).alias("brier_score"),
         )
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorplate.functions.coordinates import coords_nonblank, distance_m, has_point, lon_lat
+from doorplate.functions.fingerprints import FINGERPRINT, fingerprint
 from doorplate.functions.release_ids import days_between
 from doorplate.functions.text import street_name
 from doorplate.operators.ordering import first_rows
@@ -25,7 +26,7 @@ def _added_or_removed() -> Column:
 
 
 def address_changes(addresses: DataFrame) -> DataFrame:
-    """The addresses added, removed or changed between consecutive releases, and in which columns."""
+    """The addresses added, removed or changed between consecutive releases, with the columns."""
     compared = [name for name in ADDRESS_CONTENT if name != ADDRESS_ID]
     rows = first_rows(addresses, ADDRESS_ID, compared)
     changed = F.concat_ws(",", *(F.when(_differs(name), name) for name in compared))
@@ -111,9 +112,13 @@ def recover_coordinates(addresses: DataFrame) -> DataFrame:
 
 
 def address_points(addresses: DataFrame, *columns: str) -> DataFrame:
-    """``lon``, ``lat`` and some other columns of each address whose first row has a point."""
-    rows = first_rows(addresses, ADDRESS_ID, [*columns, *COORDINATES])
-    return rows.where(has_point()).select("release_id", ADDRESS_ID, *columns, *lon_lat())
+    """``lon``, ``lat`` and some other columns of each address whose first row has a point.
+
+    Most rows have none. They still decide which row is first, but travel without their values.
+    """
+    rows = addresses.select("*", *lon_lat(), has_point().alias("has_point"))
+    values = [F.when(F.col("has_point"), F.col(c)).alias(c) for c in (*columns, "lon", "lat")]
+    return first_rows(rows, ADDRESS_ID, values).where(F.col("lon").isNotNull())
 
 
 def coordinate_shifts(addresses: DataFrame, beyond_m: float = 10.0) -> DataFrame:
@@ -133,7 +138,7 @@ def coordinate_shifts(addresses: DataFrame, beyond_m: float = 10.0) -> DataFrame
 
 
 def georef_cohorts(addresses: DataFrame) -> DataFrame:
-    """Of the addresses first located in a release, how many still are in each release from then on."""
+    """Of the addresses first located in a release, how many still are in each later one."""
     located = F.col("located")
     first_located = F.min(F.when(located, F.col("release_id"))).over(Window.partitionBy(ADDRESS_ID))
     seen = (
@@ -161,19 +166,26 @@ def georef_cohorts(addresses: DataFrame) -> DataFrame:
 
 
 def changed_municipalities(addresses: DataFrame) -> DataFrame:
-    """The municipalities whose address rows, taken as a multiset, differ from the release before."""
-    copies = (
-        drop_null_keys(addresses)
-        .groupBy("release_id", *ADDRESS_CONTENT)
-        .agg(F.count("*").alias("copies"))
+    """The municipalities whose address rows, as a multiset, differ from the release before.
+
+    Each row is counted twice by its fingerprint: as new in its release, and as old in the next.
+    """
+    municipality = [*RELEASE_PAIR, "codice_comune"]
+    roles = F.stack(
+        F.lit(2), "previous_id", "release_id", F.lit(True), "release_id", "next_id", F.lit(False)
     )
-    content = [ADDRESS_ID, *(name for name in ADDRESS_CONTENT if name != ADDRESS_ID)]
-    old, new = F.zeroifnull("old.copies"), F.zeroifnull("new.copies")
+    old, new = F.col("old"), F.col("new")
     kept = F.least(old, new)
     refresh = F.when(F.sum(old) == 0, "create").when(F.sum(new) == 0, "delete").otherwise("replace")
     return (
-        pair_consecutive(copies, content, ["copies"], release_calendar(addresses))
-        .groupBy(*RELEASE_PAIR, "codice_comune")
+        drop_null_keys(addresses)
+        .withColumns(fingerprint(ADDRESS_CONTENT))
+        .join(release_calendar(addresses), "release_id")
+        .select("codice_comune", *FINGERPRINT, roles.alias(*RELEASE_PAIR, "is_new"))
+        .dropna(subset=RELEASE_PAIR)
+        .groupBy(*municipality, *FINGERPRINT)
+        .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+        .groupBy(*municipality)
         .agg(
             refresh.alias("refresh"),
             F.sum(new - kept).alias("rows_added"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from doorplate.operators.components import connected_components
 from doorplate.operators.joins import join_lookup
 from doorplate.operators.ordering import top_rows
-from doorplate.operators.quality import SLOT, numbered_addresses
+from doorplate.operators.quality import SLOT, address_slots
 from doorplate.operators.timeline import release_calendar
 from doorplate.schemas import ADDRESS_ID, MUNICIPALITY, STREET_ID
 from doorplate.sources.scratch import materialize
@@ -28,9 +28,10 @@ def _successors(streets: DataFrame) -> DataFrame:
         .select("codice_comune", F.col("next_id").alias("release_id"), STREET_ID)
         .distinct()
     )
-    heirs = holdings.select("release_id", STREET_ID, F.col("codice_comune").alias("successor"))
+    street = ["release_id", STREET_ID]
+    heirs = holdings.select(*street, F.col("codice_comune").alias("successor")).distinct()
     votes = (
-        join_lookup(heirs.distinct(), handed_over, ["release_id", STREET_ID], spread_by=["successor"])
+        join_lookup(heirs, handed_over, street, spread_by=["successor"])
         .groupBy("codice_comune", "successor")
         .count()
     )
@@ -72,7 +73,8 @@ def address_identity_groups(addresses: DataFrame) -> DataFrame:
     Ids belong together if they ever held the same place in a street's numbering, directly or
     through others. Each id is linked only to the least id of a place, not to all of them.
     """
-    tenancies = materialize(numbered_addresses(addresses).select(ADDRESS_ID, *SLOT).distinct())
+    sightings = materialize(address_slots(addresses).drop("release_id").distinct())
+    tenancies = sightings.dropna()
     shared = (
         tenancies.groupBy(*SLOT)
         .agg(F.min(ADDRESS_ID).alias("src"), F.count("*").alias("tenants"))
@@ -85,8 +87,7 @@ def address_identity_groups(addresses: DataFrame) -> DataFrame:
     )
     linked = join_lookup(members, groups, ["component"], spread_by=["node"])
     return (
-        addresses.select(ADDRESS_ID)
-        .where(F.col(ADDRESS_ID).isNotNull())
+        sightings.select(ADDRESS_ID)
         .distinct()
         .join(linked.withColumnRenamed("node", ADDRESS_ID), ADDRESS_ID, "left")
         .select(

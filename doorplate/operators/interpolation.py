@@ -70,8 +70,9 @@ def _with_enclosing_anchors(numbers: DataFrame) -> DataFrame:
         )
         .dropna(how="all", subset=["below", "above"])
     )
-    lower = F.coalesce("anchor", F.max("anchor").over(before(block, number.asc())), "below")
-    upper = F.coalesce("anchor", F.min("anchor").over(before(block, number.desc())), "above")
+    nearest = F.last("anchor", ignorenulls=True)
+    lower = F.coalesce("anchor", nearest.over(before(block, number.asc())), "below")
+    upper = F.coalesce("anchor", nearest.over(before(block, number.desc())), "above")
     return numbers.join(other_blocks, list(block), "left").withColumns(
         {"lower": lower, "upper": upper}
     )

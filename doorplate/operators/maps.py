@@ -1,4 +1,4 @@
-"""Layers for coverage maps: density grids, settlements, and municipalities' centres and outlines."""
+"""Layers for coverage maps: density grids, settlements, municipalities' centres and outlines."""
 
 from functools import reduce
 
@@ -58,7 +58,7 @@ def density_grid(addresses: DataFrame) -> DataFrame:
 
 
 def settlement_clusters(addresses: DataFrame) -> DataFrame:
-    """Built-up areas: chains of touching occupied cells of 0.001 degrees, named by their least cell."""
+    """Built-up areas: chains of touching cells of 0.001 degrees, named by their least cell."""
     occupancy = materialize(_occupancy(addresses, decimals=3))
     clusters = grid_clusters(occupancy.select(*_CELL).distinct(), ["release_id"])
     packed = F.shiftleft(F.col("cell_x").cast("bigint"), 32) + F.col("cell_y")

@@ -33,7 +33,9 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     return (
         join_lookup(values, brackets, series)
         .groupBy(*keys)
-        .agg(*(F.median(F.when(F.col("column") == c, clamped)).alias(f"median_{c}") for c in columns))
+        .pivot("column", list(columns))
+        .agg(F.median(clamped))
+        .withColumnsRenamed({column: f"median_{column}" for column in columns})
     )
 
 

@@ -39,13 +39,12 @@ def nearest_addresses(addresses: DataFrame, within_m: float = 250.0) -> DataFram
     Distances within a micrometre of the least count as equal, and then the least id wins.
     """
     points = materialize(address_points(addresses))
+    second_id = F.lead(ADDRESS_ID).over(Window.partitionBy(*_POSITION).orderBy(ADDRESS_ID))
     positions = (
         top_rows(points, _POSITION, [ADDRESS_ID], 2)
-        .groupBy(*_POSITION)
-        .agg(
-            F.min(ADDRESS_ID).alias("first_id"),
-            F.min(F.when(F.col("place") == 2, F.col(ADDRESS_ID))).alias("second_id"),
-        )
+        .withColumn("second_id", second_id)
+        .where(F.col("place") == 1)
+        .select(*_POSITION, F.col(ADDRESS_ID).alias("first_id"), "second_id")
     )
     found = _nearest_to_first_id(materialize(_with_reach(positions, within_m)), within_m)
     # The later addresses at a position have its first one for a neighbour, unless a lesser id ties.
@@ -125,7 +124,7 @@ def _nearest_to_first_id(positions: DataFrame, within_m: float) -> DataFrame:
         .select(*_POSITION, "first_id", neighbour.alias("neighbour_id"), distance)
     )
     # All ties lie in the two nearest micrometre bands, a limit that Spark applies before shuffling.
-    position = Window.partitionBy(*_POSITION)
+    position = Window.partitionBy("first_id", "release_id")
     band = F.dense_rank().over(position.orderBy(F.floor(distance / TIE_M)))
     return (
         candidates.withColumn("band", band)

@@ -4,19 +4,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 
 def first_rows(rows: DataFrame, id_column: str, columns: Sequence[Column | str]) -> DataFrame:
     """For each release and non-null id, the ``columns`` of its first row in file order.
 
     As an aggregation, this reduces the copies of an id in every task before they are shuffled.
+    Columns of fixed width are picked one by one, which Spark can do without sorting.
     """
-    return (
+    fields = rows.select(*columns).schema
+    by_id = (
         rows.where(F.col(id_column).isNotNull())
+        .withColumn("values", F.struct(*columns))
         .groupBy(id_column, "release_id")
-        .agg(F.min_by(F.struct(*columns), "row_ord").alias("first"))
-        .select("release_id", id_column, "first.*")
     )
+    if all(isinstance(field.dataType, NumericType | BooleanType) for field in fields):
+        first = F.struct(*(F.min_by(f"values.{n}", "row_ord").alias(n) for n in fields.names))
+    else:
+        first = F.min_by("values", "row_ord")
+    return by_id.agg(first.alias("first")).select("release_id", id_column, "first.*")
 
 
 def top_rows(

@@ -39,7 +39,11 @@ def coordinate_validity(addresses: DataFrame) -> DataFrame:
 def stacked_coordinates(addresses: DataFrame, min_addresses: int = 5) -> DataFrame:
     """Positions, to seven decimals, that so many addresses share that they must be placeholders."""
     position = ["release_id", "x_e7", "y_e7"]
-    counted = {"address_ids": ADDRESS_ID, "street_ids": STREET_ID, "municipalities": "codice_comune"}
+    counted = {
+        "address_ids": ADDRESS_ID,
+        "street_ids": STREET_ID,
+        "municipalities": "codice_comune",
+    }
     points = (
         addresses.where(has_point())
         .withColumns({"x_e7": scaled_floor(X, 7), "y_e7": scaled_floor(Y, 7)})

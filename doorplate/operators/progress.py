@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from doorplate.functions.arithmetic import metric_delta, percent
 from doorplate.functions.release_ids import days_between
 from doorplate.operators.ordering import top_rows
-from doorplate.operators.report import address_counts, drop_null_keys, municipality_report
+from doorplate.operators.report import address_counts, drop_null_keys, municipality_counts
 from doorplate.operators.timeline import RELEASE_PAIR, pair_consecutive, release_calendar
 from doorplate.schemas import MUNICIPALITY, REPORT_COUNTS
+from doorplate.sources.scratch import materialize
 
 ROWS, LOCATED = "num_civici", "num_civici_con_coord"
 
@@ -21,15 +22,20 @@ def _delta(count: str) -> Column:
     return metric_delta(F.zeroifnull(f"old.{count}"), F.zeroifnull(f"new.{count}"))
 
 
+def counts_and_calendar(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Counts without the null code, and the calendar of all their releases, from a single scan."""
+    counts = materialize(counts)
+    return drop_null_keys(counts), release_calendar(counts)
+
+
 def _paired_address_counts(addresses: DataFrame) -> DataFrame:
-    counts = address_counts(drop_null_keys(addresses))
-    return pair_consecutive(counts, ["codice_comune"], [ROWS, LOCATED], release_calendar(addresses))
+    counts, calendar = counts_and_calendar(address_counts(addresses))
+    return pair_consecutive(counts, ["codice_comune"], [ROWS, LOCATED], calendar)
 
 
 def municipality_changes(streets: DataFrame, addresses: DataFrame) -> DataFrame:
     """The municipalities whose counts differ between consecutive releases, with the deltas."""
-    report = municipality_report(streets, addresses)
-    calendar = release_calendar(streets, addresses)
+    report, calendar = counts_and_calendar(municipality_counts(streets, addresses))
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "new").when(new.isNull(), "gone").otherwise("changed")
     return (
@@ -67,7 +73,7 @@ def status_transitions(addresses: DataFrame) -> DataFrame:
 
 
 def top_movers(addresses: DataFrame, places: int = 10) -> DataFrame:
-    """The largest gains and losses of located addresses, with their share of all gains or losses."""
+    """The largest gains and losses of located addresses, as shares of all gains or all losses."""
     delta = F.col("delta_located")
     keys = [*RELEASE_PAIR, "direction"]
     moves = (
@@ -114,7 +120,8 @@ def delivery_anomalies(
     addresses: DataFrame, short_below: float = 0.5, inflated_above: float = 1.5
 ) -> DataFrame:
     """Releases in which a municipality sent nothing, or far fewer or more rows than its median."""
-    calendar = release_calendar(addresses).select("release_id", "position")
+    counts, calendar = counts_and_calendar(address_counts(addresses))
+    calendar = calendar.select("release_id", "position")
     municipality = Window.partitionBy("codice_comune")
     sent_at = F.col("sent_at")
     silent_until = F.coalesce(F.lead(sent_at).over(municipality.orderBy(sent_at)) - 1, sent_at)
@@ -125,8 +132,7 @@ def delivery_anomalies(
         .when(rows > inflated_above * usual, "inflated")
     )
     return (
-        address_counts(drop_null_keys(addresses))
-        .join(calendar.withColumnRenamed("position", "sent_at"), "release_id")
+        counts.join(calendar.withColumnRenamed("position", "sent_at"), "release_id")
         .select("codice_comune", rows, sent_at, F.sequence(sent_at, silent_until).alias("span"))
         .withColumn("position", F.explode("span"))
         .withColumn(ROWS, F.when(F.col("position") == sent_at, rows).otherwise(0))
@@ -149,9 +155,9 @@ def coverage_forecast(addresses: DataFrame, days_ahead: int = 180) -> DataFrame:
     coverage = percent(F.col(LOCATED), F.col(ROWS))
     day = days_between("newest_id", "release_id") - days_ahead
     forecast = F.least(F.greatest(F.regr_intercept(coverage, day), F.lit(0.0)), F.lit(100.0))
+    counts, calendar = counts_and_calendar(address_counts(addresses))
     return (
-        address_counts(drop_null_keys(addresses))
-        .join(release_calendar(addresses), "release_id")
+        counts.join(calendar, "release_id")
         .groupBy("codice_comune")
         .agg(
             F.count("*").cast("int").alias("observations"),

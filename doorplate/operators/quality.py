@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.functions.arithmetic import sum_if
+from doorplate.functions.fingerprints import FINGERPRINT, fingerprint
 from doorplate.functions.text import cleaned_code, house_number, house_suffix
 from doorplate.operators.joins import join_lookup
 from doorplate.operators.ordering import first_rows
@@ -65,7 +66,7 @@ def stat_code_conflicts(streets: DataFrame, addresses: DataFrame) -> DataFrame:
 
 
 def _unanimous_codes(streets: DataFrame, key: str, name: str) -> DataFrame:
-    """The cleaned code, as ``name``, for each release and ``key`` whose street rows agree on one."""
+    """The cleaned code, as ``name``, of each release and ``key`` whose street rows agree on it."""
     return (
         streets.select("release_id", key, cleaned_code("codice_comune").alias("code"))
         .dropna()
@@ -119,21 +120,22 @@ def street_integrity(addresses: DataFrame, streets: DataFrame) -> DataFrame:
     )
 
 
-def numbered_addresses(addresses: DataFrame) -> DataFrame:
-    """Release, address id and ``SLOT`` of the rows that have both ids and a plain house number."""
-    return addresses.select(
+def address_slots(addresses: DataFrame) -> DataFrame:
+    """Release, id and ``SLOT`` of the rows with an address id. A slot with a null is no slot."""
+    return addresses.where(F.col(ADDRESS_ID).isNotNull()).select(
         "release_id",
         ADDRESS_ID,
         STREET_ID,
         house_number().alias("house_number"),
         house_suffix().alias("suffix"),
-    ).dropna(subset=[ADDRESS_ID, STREET_ID, "house_number"])
+    )
 
 
 def duplicate_house_numbers(addresses: DataFrame) -> DataFrame:
     """House numbers that a release lists under more than one address id."""
     return (
-        numbered_addresses(addresses)
+        address_slots(addresses)
+        .dropna(subset=[STREET_ID, "house_number"])
         .groupBy("release_id", *SLOT)
         .agg(
             F.count_distinct(ADDRESS_ID).alias("address_ids"),
@@ -145,30 +147,25 @@ def duplicate_house_numbers(addresses: DataFrame) -> DataFrame:
 
 
 def mark_repeats(addresses: DataFrame) -> DataFrame:
-    """Add to every row the ``kept_row_ord`` of its id, its ``copies`` and if they are ``conflicting``.
+    """Add to each row its id's ``kept_row_ord``, ``copies``, and if those are ``conflicting``.
 
     The kept row is an id's first in the release; a row without an id stands alone. Repeats are
-    found on the id columns only, and just their rows are then compared in full.
+    found on ids and fingerprints only, and just the few repeated ids are joined back.
     """
     keys = ["release_id", ADDRESS_ID]
+    high_varies, low_varies = (F.min(half) != F.max(half) for half in FINGERPRINT)
     repeated = (
         addresses.where(F.col(ADDRESS_ID).isNotNull())
+        .withColumns(fingerprint(addresses.drop("row_ord", "loaded_at").columns))
         .groupBy(*keys)
-        .count()
-        .where(F.col("count") > 1)
-        .select(*keys)
-    )
-    content = F.struct(*addresses.drop("row_ord", "loaded_at").columns)
-    groups = (
-        join_lookup(addresses, repeated, keys, "semi")
-        .groupBy(ADDRESS_ID, "release_id")
         .agg(
             F.min("row_ord").alias("kept_row_ord"),
             F.count("*").alias("copies"),
-            (F.min(content) != F.max(content)).alias("conflicting"),
+            (high_varies | low_varies).alias("conflicting"),
         )
+        .where(F.col("copies") > 1)
     )
-    return join_lookup(addresses, groups, keys, "left").select(
+    return join_lookup(addresses, repeated, keys, "left").select(
         *addresses.columns,
         F.coalesce("kept_row_ord", "row_ord").alias("kept_row_ord"),
         F.coalesce("copies", F.lit(1)).alias("copies"),

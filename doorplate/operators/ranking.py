@@ -59,7 +59,7 @@ def _counts_by_stat_code(addresses: DataFrame) -> DataFrame:
 
 
 def ranking_as_of(addresses: DataFrame, registry: DataFrame) -> DataFrame:
-    """Every statistical code exactly once per release, under the name it had on the release date."""
+    """Every statistical code once per release, under the name that it had on the release date."""
     counts = with_standing(_counts_by_stat_code(addresses), ["release_id"], GEOREFERENCED)
     day = release_date()
     in_force = day.between(F.coalesce("dataistituzione", day), F.coalesce("datacessazione", day))

@@ -69,7 +69,7 @@ def _squared_distances(centres: Centres, segments: int) -> Column:
 
 
 def _regroup(profiles: DataFrame, segment: Column, moves: Column) -> tuple[Centres, float]:
-    """The mean profile of each segment, and the share of municipalities for which ``moves`` holds."""
+    """Each segment's mean profile, and the share of municipalities for which ``moves`` holds."""
     cells = (
         profiles.select(segment.alias("segment"), moves.alias("moves"), "profile")
         .select("segment", "moves", F.posexplode("profile").alias("position", "coverage"))

@@ -16,6 +16,7 @@ from doorplate.functions.coordinates import X, Y, coordinate_value, has_point
 from doorplate.functions.street_names import (
     languages,
     numbering,
+    plain_words,
     spelling,
     with_initials,
     word_set,
@@ -50,7 +51,7 @@ def resolve_street_entities(streets: DataFrame, addresses: DataFrame) -> DataFra
     records = materialize(_records(streets, addresses))
     spellings = materialize(
         records.dropna(subset=["municipality", "spelling"])
-        .groupBy(*_SCOPE, "spelling", "translation")
+        .groupBy(*_SCOPE, "node", "spelling", "translation")
         .agg(F.sum("points").alias("points"), *_extent("west", "east", "south", "north"))
     )
     links = _typo_links(spellings).unionByName(_alias_links(spellings))
@@ -123,8 +124,9 @@ def _records(streets: DataFrame, addresses: DataFrame) -> DataFrame:
         .fillna(0, ["addresses", "points"])
         .withColumn("municipality", cleaned_code("codice_comune"))
         .withColumn("name", F.coalesce(empty_to_null(F.trim("odonimo")), "address_name"))
-        .withColumn("spelling", empty_to_null(spelling(F.get(parts, 0))))
-        .withColumn("translation", empty_to_null(spelling(F.get(parts, 1))))
+        .withColumns({"main": plain_words(F.get(parts, 0)), "second": plain_words(F.get(parts, 1))})
+        .withColumns({"spelling": spelling("main"), "translation": spelling("second")})
+        .drop("address_name", "main", "second")
         .withColumn("node", F.when(comparable, _node("spelling")).otherwise(alone))
     )
 
@@ -133,9 +135,17 @@ def _typo_links(spellings: DataFrame) -> DataFrame:
     # A typo can change where a word sorts, so both the written and the sorted order are compared.
     forms = F.array_distinct(F.array("spelling", word_set("spelling")))
     names = spellings.withColumn("name", F.explode(forms))
-    spread = names.groupBy("name").agg(F.count_distinct("municipality").alias("spread"))
+    pairs = one_edit_pairs(names, ["municipality"])
+    pairs = materialize(pairs.where(numbering("name_a") == numbering("name_b")))
+    suspects = pairs.select(F.explode(F.array("name_a", "name_b")).alias("name")).distinct()
+    uses = materialize(
+        join_lookup(names, suspects, ["name"], "semi", spread_by=["node", "translation"])
+        .groupBy(*_SCOPE, "name")
+        .agg(F.sum("points").alias("points"), *_extent("west", "east", "south", "north"))
+    )
+    spread = uses.groupBy("name").agg(F.count_distinct("municipality").alias("spread"))
     facts = F.struct("spread", "points", "west", "east", "south", "north")
-    described = join_lookup(names, spread, ["name"], spread_by=_SCOPE).select(*_SCOPE, "name", facts)
+    described = uses.join(spread, "name").select(*_SCOPE, "name", facts)
 
     a, b = F.col("a"), F.col("b")
     rarer, commoner = F.least(a.spread, b.spread), F.greatest(a.spread, b.spread)
@@ -143,9 +153,7 @@ def _typo_links(spellings: DataFrame) -> DataFrame:
     gap = F.greatest(a.west - b.east, b.west - a.east, a.south - b.north, b.south - a.north)
     far_apart = (F.least(a.points, b.points) >= _TRUSTED_POINTS) & (gap > _FAR_DEGREES)
     return (
-        one_edit_pairs(names, ["municipality"])
-        .where(numbering("name_a") == numbering("name_b"))
-        .join(described.toDF(*_SCOPE, "name_a", "a"), ["municipality", "name_a"])
+        pairs.join(described.toDF(*_SCOPE, "name_a", "a"), ["municipality", "name_a"])
         .join(described.toDF(*_SCOPE, "name_b", "b"), [*_SCOPE, "name_b"])
         .where(~established & ~far_apart)
         .select(_node("name_a").alias("src"), _node("name_b").alias("dst"))
@@ -156,11 +164,11 @@ def _alias_links(spellings: DataFrame) -> DataFrame:
     aliases = F.array_compact(F.array_append(with_initials("spelling"), F.col("translation")))
     return (
         spellings.withColumn("alias", F.explode(aliases))
-        .select(_node("alias").alias("src"), _node("spelling").alias("owner"))
+        .select(_node("alias").alias("src"), F.col("node").alias("owner"))
+        .join(spellings.select(F.col("node").alias("src")), "src", "semi")
         .where(F.col("src") != F.col("owner"))
         .groupBy("src")
         .agg(F.min("owner").alias("dst"), F.max("owner").alias("last_owner"))
         .where(F.col("dst") == F.col("last_owner"))
-        .join(spellings.select(_node("spelling").alias("src")), "src", "semi")
         .select("src", "dst")
     )

@@ -12,7 +12,7 @@ from doorplate.sources.scratch import materialize
 
 
 def one_edit_pairs(names: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All ``name_a`` < ``name_b`` of a group that one insertion, deletion or substitution separates.
+    """All ``name_a`` < ``name_b`` of a group that are an insertion, deletion or substitution apart.
 
     A name stands for its patterns with one wildcard, put in place of a character or between two.
     Two names are one edit apart exactly if they share a pattern in which at least one of them has

@@ -19,7 +19,7 @@ def backfill_releases(
     registry: DataFrame | None = None,
     arrivals: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Publish the ``arrivals``, by default all releases as they were loaded; return all stored diffs.
+    """Publish the ``arrivals``, by default all releases as loaded, and return all stored diffs.
 
     A release that arrives after a newer one also replaces that successor's comparison, so every
     release ends up compared with its true predecessor. No other output is touched.

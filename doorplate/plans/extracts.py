@@ -13,30 +13,38 @@ from doorplate.operators.timeline import release_ids
 from doorplate.schemas import MUNICIPALITY
 from doorplate.sources.filesystem import FileSystem
 from doorplate.sources.scratch import materialize
-from doorplate.sources.tables import only_releases, read_stored, stored_releases, write_releases
+from doorplate.sources.tables import (
+    only_releases,
+    publish_releases,
+    read_stored,
+    stored_releases,
+    write_releases,
+)
 from doorplate.sources.versioned import SnapshotTable
 
 UNKNOWN_PROVINCE = "unknown"
 
 
-def _store(rows: DataFrame, root: str, releases: list[str], *subfolders: str) -> DataFrame:
-    """Replace those releases of a stored table, and return them as read back."""
-    write_releases(rows, root, releases, subfolders)
-    stored = read_stored(rows.sparkSession, root, rows.schema.toNullable().toDDL())
-    return only_releases(stored, releases)
+def _read_back(rows: DataFrame, root: str) -> DataFrame:
+    """The stored table that rows like these were written to."""
+    return read_stored(rows.sparkSession, root, rows.schema.toNullable().toDDL())
 
 
 def deduplicate_addresses(addresses: DataFrame, output_dir: str) -> DataFrame:
     """Store one row per release and address id in ``kept_addresses``, and return those rows.
 
     The repeats go to ``dropped_addresses``, each with the ``kept_row_ord`` that stands for it.
+    One pass writes both tables.
     """
-    marked, releases = mark_repeats(addresses), release_ids(addresses)
-    is_kept = F.col("row_ord") == F.col("kept_row_ord")
-    dropped = marked.where(~is_kept).drop("copies", "conflicting")
-    write_releases(dropped, f"{output_dir}/dropped_addresses", releases)
-    kept = marked.where(is_kept).drop("kept_row_ord")
-    return _store(kept, f"{output_dir}/kept_addresses", releases)
+    spark, releases = addresses.sparkSession, release_ids(addresses)
+    marked = mark_repeats(addresses)
+    kept, dropped = tables = ("kept_addresses", "dropped_addresses")
+    table = F.when(F.col("row_ord") == F.col("kept_row_ord"), kept).otherwise(dropped)
+    with FileSystem(spark, output_dir).staging(output_dir) as staging:
+        marked.withColumn("table", table).write.partitionBy("table", "release_id").parquet(staging)
+        for name in tables:
+            publish_releases(spark, f"{staging}/table={name}", f"{output_dir}/{name}", releases)
+    return only_releases(_read_back(marked, f"{output_dir}/{kept}"), releases)
 
 
 def store_version_history(addresses: DataFrame, output_dir: str) -> DataFrame:
@@ -78,9 +86,10 @@ def export_address_points(addresses: DataFrame, registry: DataFrame, output_dir:
         .fillna(UNKNOWN_PROVINCE, "provincia")
         .hint("rebalance", "release_id", "provincia")
     )
-    stored = _store(placed, f"{output_dir}/address_points", release_ids(addresses), "provincia")
+    root, releases = f"{output_dir}/address_points", release_ids(addresses)
+    write_releases(placed, root, releases, subfolders=["provincia"])
     # A folder name cannot hold the empty string, which therefore reads back as null.
-    return stored.fillna("", "provincia")
+    return only_releases(_read_back(placed, root), releases).fillna("", "provincia")
 
 
 def estimate_distinct_addresses(addresses: DataFrame, output_dir: str) -> DataFrame:
@@ -92,7 +101,7 @@ def estimate_distinct_addresses(addresses: DataFrame, output_dir: str) -> DataFr
     unseen = addresses.where(~F.col("release_id").isin(stored_releases(spark, root)))
     sketches = materialize(id_sketches(unseen))
     write_releases(sketches, root, release_ids(sketches))
-    return distinct_ids(read_stored(spark, root, sketches.schema.toNullable().toDDL()))
+    return distinct_ids(_read_back(sketches, root))
 
 
 def evaluate_gain_model(addresses: DataFrame, output_dir: str) -> DataFrame:

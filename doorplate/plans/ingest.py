@@ -33,7 +33,8 @@ _KNOWN_COLUMNS = {
 
 def typed_streets(records: DataFrame) -> DataFrame:
     """Street records with codes and names as text, numbers as such, and the rest by content."""
-    numbers = {name: whole_number(F.col(name)) for name in _STREET_NUMBERS if name in records.columns}
+    present = [name for name in _STREET_NUMBERS if name in records.columns]
+    numbers = {name: whole_number(F.col(name)) for name in present}
     return infer_types(records.withColumns(numbers), keep=_STREET_TEXT)
 
 

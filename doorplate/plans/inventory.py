@@ -10,7 +10,9 @@ from doorplate.sources.delivery import DUMP_KINDS, list_folder, read_delivery
 from doorplate.sources.tables import literal_table, stored_releases
 
 
-def validate_delivery(spark: SparkSession, input_dir: str, dialect: Dialect = Dialect()) -> DataFrame:
+def validate_delivery(
+    spark: SparkSession, input_dir: str, dialect: Dialect = Dialect()
+) -> DataFrame:
     """Each delivered file's status, and how many lines ingestion would accept, skip and reject."""
     return validate_dumps(*read_delivery(spark, input_dir, dialect))
 
@@ -20,4 +22,5 @@ def catalog_folders(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     layout = OutputLayout(output_dir)
     stored = [stored_releases(spark, layout.table(kind.table)) for kind in DUMP_KINDS]
     loaded = literal_table(spark, [(id_,) for ids in stored for id_ in ids], "release_id string")
-    return release_catalog(list_folder(spark, layout.archives), list_folder(spark, input_dir), loaded)
+    archives, dumps = list_folder(spark, layout.archives), list_folder(spark, input_dir)
+    return release_catalog(archives, dumps, loaded)

@@ -1,6 +1,8 @@
 """Bringing published reports and statistics up to date after rows arrive late."""
 
+from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,18 +30,22 @@ def mark_late_rows(
     ]
 
 
-def apply_late_rows(streets: DataFrame, addresses: DataFrame, output_dir: str) -> DataFrame:
-    """Upsert the report rows touched by rows marked ``is_late``; return their old and new counts.
+def apply_late_rows(
+    streets: DataFrame, addresses: DataFrame, late: Sequence[DataFrame], output_dir: str
+) -> DataFrame:
+    """Upsert the report rows that the ``late`` rows touch, and return their old and new counts.
 
-    A touched municipality is counted afresh rather than incremented, so applying the same rows
-    again changes nothing. Only the reports and archives of releases with late rows are replaced.
+    The tables must already hold the late rows. A touched municipality is counted afresh rather
+    than incremented, so applying the same rows again changes nothing. Only the releases with late
+    rows are read, and only their reports and archives are replaced.
     """
-    late = [table.where("is_late").select(*MUNICIPALITY) for table in (streets, addresses)]
-    touched = materialize(drop_null_keys(DataFrame.union(*late)).distinct())
+    late_keys = reduce(DataFrame.union, (rows.select(*MUNICIPALITY) for rows in late))
+    touched = materialize(drop_null_keys(late_keys).distinct())
     releases, keys = release_ids(touched), list(MUNICIPALITY)
-    recount = municipality_report(only_releases(streets, releases), only_releases(addresses, releases))
-    fresh = materialize(recount.join(touched, keys, "semi"))
-    before = materialize(only_releases(published_reports(streets.sparkSession, output_dir), releases))
+    affected = [only_releases(table, releases) for table in (streets, addresses)]
+    fresh = materialize(municipality_report(*affected).join(touched, keys, "semi"))
+    stored = published_reports(streets.sparkSession, output_dir)
+    before = materialize(only_releases(stored, releases))
 
     updated = materialize(before.join(touched, keys, "anti").unionByName(fresh))
     publish_reports(updated, output_dir)

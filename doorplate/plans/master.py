@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorplate.functions.release_ids import require_release_id
-from doorplate.operators.ordering import first_rows
 from doorplate.operators.timeline import arrival_order
 from doorplate.schemas import ADDRESS_ID, ADDRESS_STATE
 from doorplate.sources.filesystem import FileSystem
@@ -41,7 +40,7 @@ def merge_release(addresses: DataFrame, release_id: str, output_dir: str) -> Non
     if require_release_id(release_id) in merged:
         return
     merged = sorted([*merged, release_id])
-    incoming = first_rows(only_releases(addresses, [release_id]), ADDRESS_ID, ADDRESS_STATE)
+    incoming = only_releases(addresses, [release_id]).where(F.col(ADDRESS_ID).isNotNull())
     with table.new_version() as folder:
         _upserted(table.read(), incoming, newest_release=merged[-1]).write.parquet(folder)
         files.write_text(f"{folder}/{_MERGED_RELEASES}", json.dumps(merged))
@@ -55,17 +54,24 @@ def merge_releases(addresses: DataFrame, output_dir: str) -> DataFrame:
 
 
 def _upserted(master: DataFrame, incoming: DataFrame, newest_release: str) -> DataFrame:
-    incoming = incoming.select(ADDRESS_ID, "release_id", F.struct(*ADDRESS_STATE).alias("state"))
-    release, last_release = F.col("release_id"), F.greatest("last_release", "release_id")
-    values = [
-        F.when(release == last_release, F.col("state")[name]).otherwise(F.col(name)).alias(name)
-        for name in ADDRESS_STATE
-    ]
-    return master.join(incoming, ADDRESS_ID, "full").select(
+    """One aggregation both picks each id's first incoming row and merges it with the stored one."""
+    sightings = incoming.select(
         ADDRESS_ID,
-        *values,
-        F.least("first_release", release).alias("first_release"),
-        last_release.alias("last_release"),
-        (F.zeroifnull("releases_seen") + release.isNotNull().cast("int")).alias("releases_seen"),
-        (last_release == newest_release).alias("is_active"),
+        *ADDRESS_STATE,
+        "row_ord",
+        *(F.col("release_id").alias(name) for name in ("first_release", "last_release")),
+    )
+    newest_then_first = F.struct("last_release", F.bitwise_not("row_ord"))
+    seen = F.zeroifnull(F.max("releases_seen")) + F.least(F.count("row_ord"), F.lit(1))
+    return (
+        master.unionByName(sightings, allowMissingColumns=True)
+        .groupBy(ADDRESS_ID)
+        .agg(
+            F.max_by(F.struct(*ADDRESS_STATE), newest_then_first).alias("state"),
+            F.min("first_release").alias("first_release"),
+            F.max("last_release").alias("last_release"),
+            seen.alias("releases_seen"),
+        )
+        .select(ADDRESS_ID, "state.*", "first_release", "last_release", "releases_seen")
+        .withColumn("is_active", F.col("last_release") == newest_release)
     )

@@ -35,7 +35,7 @@ def count_releases(
         return materialize(municipality_counts(streets, addresses))
     wanted = [(require_release_id(release),) for release in releases]
     placeholders = literal_table(streets.sparkSession, wanted, "release_id string")
-    counts = municipality_counts(only_releases(streets, releases), only_releases(addresses, releases))
+    counts = municipality_counts(*(only_releases(rows, releases) for rows in (streets, addresses)))
     return materialize(fill_defaults(counts.unionByName(placeholders, allowMissingColumns=True)))
 
 

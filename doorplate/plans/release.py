@@ -1,7 +1,7 @@
 """The whole job for one delivered release."""
 
+from dataclasses import dataclass
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,11 +18,26 @@ from doorplate.sources.delivery import ADDRESSES, STREETS, complete_releases, re
 from doorplate.sources.tables import read_release
 
 
-class ProcessedRelease(NamedTuple):
-    """A release's archived statistics, and its comparison if there was a release to compare with."""
+@dataclass(frozen=True)
+class ProcessedRelease:
+    """A release that has been processed. Its figures are read from the archive when asked for."""
 
-    stats: DataFrame
-    comparison: Comparison | None
+    spark: SparkSession
+    archive_dir: str
+    release_id: str
+    old_release: str | None
+
+    @property
+    def stats(self) -> DataFrame:
+        """The release's statistics, in one row."""
+        return load_archives(self.spark, self.archive_dir, [self.release_id])
+
+    @property
+    def comparison(self) -> Comparison | None:
+        """Both releases' totals and means, if there was a release to compare with."""
+        if self.old_release is None:
+            return None
+        return compare_releases(self.spark, self.old_release, self.release_id, self.archive_dir)
 
 
 def process_release(
@@ -46,7 +61,9 @@ def process_release(
     there is none. Running a release again replaces its own outputs and no others.
     """
     registry = read_registry(spark, registry_path) if registry_path else None
-    ingest_release(spark, release_id, input_dir, output_dir, dialect=dialect, compression=compression)
+    ingest_release(
+        spark, release_id, input_dir, output_dir, dialect=dialect, compression=compression
+    )
 
     layout = OutputLayout(output_dir)
     streets = read_release(spark, layout.table(STREETS.table), release_id)
@@ -54,9 +71,7 @@ def process_release(
     old = previous_release(archived_releases(spark, layout.archives), release_id, earlier_only)
     publisher = Publisher(streets, addresses, layout, registry, processed_at, chunk_size)
     publisher.publish(publisher.outputs_of(release_id, old))
-
-    comparison = compare_releases(spark, old, release_id, layout.archives) if old else None
-    return ProcessedRelease(load_archives(spark, layout.archives, [release_id]), comparison)
+    return ProcessedRelease(spark, layout.archives, release_id, old)
 
 
 def process_delivery(

@@ -35,7 +35,8 @@ def finish_releases(
     a receipt records the ``run_name`` that finished it. ``on_published`` hears of each new file.
     """
     spark, layout = streets.sparkSession, OutputLayout(output_dir)
-    files, publisher = FileSystem(spark, output_dir), Publisher(streets, addresses, layout, registry)
+    files = FileSystem(spark, output_dir)
+    publisher = Publisher(streets, addresses, layout, registry)
     releases = release_ids(streets, addresses)
     archived = release_ids(usable_stats(read_documents(spark, layout.archives)))
 

@@ -39,7 +39,8 @@ def deduplicate_addresses(
 ) -> DataFrame:
     """Store one row per release and address id, and the repeats apart; list the kept rows."""
     addresses = read_table(spark, data_dir, "addresses")
-    kept = extracts.deduplicate_addresses(addresses, output_dir or new_folder(spark, "deduplicated"))
+    output_dir = output_dir or new_folder(spark, "deduplicated")
+    kept = extracts.deduplicate_addresses(addresses, output_dir)
     return kept.select(
         "row_ord", "release_id", ADDRESS_ID, "codice_comune", *COORDINATES, "copies", "conflicting"
     )

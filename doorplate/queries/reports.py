@@ -56,11 +56,13 @@ def reprocess_late_rows(
 ) -> DataFrame:
     """Publish reports from the punctual rows, apply the late ones, and show what they changed."""
     output_dir = output_dir or new_folder(spark, "late-rows")
-    tables = late_rows.mark_late_rows(*read_tables(spark, data_dir, "streets", "addresses"))
-    punctual = publish.count_releases(*(table.where("NOT is_late") for table in tables))
+    tables = read_tables(spark, data_dir, "streets", "addresses")
+    marked = late_rows.mark_late_rows(*tables)
+    punctual = publish.count_releases(*(rows.where("NOT is_late") for rows in marked))
     publish.publish_reports(punctual, output_dir)
     publish.publish_archives(punctual, output_dir)
-    return late_rows.apply_late_rows(*tables, output_dir)
+    late = [rows.where("is_late") for rows in marked]
+    return late_rows.apply_late_rows(*tables, late, output_dir)
 
 
 def release_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorplate.errors import DeliveryError
-from doorplate.functions.csv_records import SEPARATORS, field_value, record_fields
+from doorplate.functions.csv_records import SEPARATORS, field_value, is_record, record_fields
 from doorplate.sources.filesystem import Entry, FileSystem
 from doorplate.sources.tables import literal_table
 
@@ -95,15 +95,24 @@ class CsvFile:
 
     def records(self) -> DataFrame:
         """The well-formed lines: ``row_ord`` and every column as text, named in lower case."""
-        fields = F.col("fields")
         names = _column_names(self.header_names)
-        values = [field_value(fields[index]).alias(name) for index, name in enumerate(names)]
-        return self._split().where("accepted").select(F.col("line_ord").alias("row_ord"), *values)
+        line = F.col("line_text")
+        return (
+            self.lines()
+            .where((line != "") & is_record(line, self.separator, len(names)))
+            .withColumn("fields", record_fields(line, self.separator))
+            .select("line_ord", *(field_value("fields", index) for index in range(len(names))))
+            .toDF("row_ord", *names)
+        )
 
     def rejected(self) -> DataFrame:
         """The lines that are badly quoted or have another number of fields than the header."""
-        file_name = F.lit(self.path.rpartition("/")[2]).alias("file_name")
-        return self._split().where("NOT accepted").select(file_name, "line_ord", "line_text")
+        line, file_name = F.col("line_text"), F.lit(self.path.rpartition("/")[2])
+        return (
+            self.lines()
+            .where((line != "") & ~is_record(line, self.separator, len(self.header_names)))
+            .select(file_name.alias("file_name"), "line_ord", line)
+        )
 
     def _numbered(self, pieces: Sequence[Entry], block_bytes: int) -> DataFrame:
         block = F.expr(f"_metadata.file_block_start div {block_bytes}")
@@ -115,10 +124,6 @@ class CsvFile:
             _decoded(self.encoding).alias("line_text"),
         )
 
-    def _split(self) -> DataFrame:
-        lines = self.lines().where(F.col("line_text") != "")
-        return split_lines(lines, self.separator, F.lit(len(self.header_names)))
-
 
 def open_csv(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> CsvFile:
     """Find a CSV file and read its header, which is the empty string for an empty file."""
@@ -127,22 +132,12 @@ def open_csv(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> Cs
         raise DeliveryError(f"{path} is missing")
     pieces = [piece for piece in files.entries(path) if piece.size > 0]
     pieces.sort(key=lambda piece: (len(piece.name), piece.name))
-    header = ""
-    if pieces:
-        first_line = spark.read.text(pieces[0].path).select(_decoded(dialect.encoding)).first()
-        header = first_line[0] if first_line else ""
+    first_line = files.first_line(pieces[0].path) if pieces else b""
+    header = first_line.decode(dialect.encoding, errors="replace").removeprefix("\ufeff")
     separator = dialect.separator or max(SEPARATORS, key=header.count)
     return CsvFile(spark, path, pieces, header, separator, dialect.encoding)
 
 
-def split_lines(lines: DataFrame, separator: Column | str, width: Column) -> DataFrame:
-    """Add each line's ``fields`` and whether it is ``accepted`` as a record of ``width`` fields."""
-    # Behind a generator, the split is done once instead of being copied into every later filter.
-    fields = F.explode(F.array(record_fields(F.col("line_text"), separator)))
-    accepted = F.array_size("fields").eqNullSafe(width)
-    return lines.withColumn("fields", fields).withColumn("accepted", accepted)
-
-
 def infer_types(rows: DataFrame, keep: Collection[str]) -> DataFrame:
     """Give each text column, except those to ``keep``, the narrowest type that fits all its values.
 

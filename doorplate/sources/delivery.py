@@ -52,7 +52,8 @@ def complete_releases(spark: SparkSession, folder: str, dialect: Dialect = Diale
         except DeliveryError:
             return False
 
-    named = [ADDRESS_DUMP.release(entry.name) for entry in FileSystem(spark, folder).entries(folder)]
+    entries = FileSystem(spark, folder).entries(folder)
+    named = [ADDRESS_DUMP.release(entry.name) for entry in entries]
     return [found for found in named if found and is_release_id(found) and is_complete(found)]
 
 

@@ -28,7 +28,8 @@ class FileSystem:
     """The few Hadoop file operations that Spark's readers and writers do not offer."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._path = self._hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -55,6 +56,18 @@ class FileSystem:
         finally:
             stream.close()
 
+    def first_line(self, path: str) -> bytes:
+        """The first line of a plain or compressed text file of any size, without its line end."""
+        hadoop, location = self._hadoop, self._path(path)
+        codec = hadoop.io.compress.CompressionCodecFactory(self._fs.getConf()).getCodec(location)
+        stream, line = self._fs.open(location), hadoop.io.Text()
+        try:
+            content = codec.createInputStream(stream) if codec else stream
+            hadoop.util.LineReader(content).readLine(line)
+            return bytes(line.copyBytes())
+        finally:
+            stream.close()
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file, which must not exist yet."""
         stream = self._fs.create(self._path(path), False)

@@ -32,7 +32,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(
     spark: SparkSession, data_dir: str, name: str, missing_ok: bool = False
 ) -> DataFrame:
-    """One of the register's tables, with its declared schema. ``missing_ok`` reads none as empty."""
+    """One of the register's tables. With ``missing_ok``, a table that is not there is empty."""
     path, schema = table_path(data_dir, name), TABLE_SCHEMAS[name]
     if missing_ok:
         return read_stored(spark, path, schema)
@@ -83,20 +83,26 @@ def write_releases(
     subfolders: Sequence[str] = (),
     compression: str = "snappy",
 ) -> None:
-    """Store several releases in one pass, each in place of an earlier copy.
+    """Store several releases in one pass, each in place of an earlier copy."""
+    with FileSystem(rows.sparkSession, root).staging(root) as staging:
+        rows.write.partitionBy("release_id", *subfolders).parquet(staging, compression=compression)
+        publish_releases(rows.sparkSession, staging, root, release_ids)
+
+
+def publish_releases(
+    spark: SparkSession, staged: str, root: str, release_ids: Sequence[str]
+) -> None:
+    """Move the named releases of a staged table into a stored one; its other releases stay.
 
-    Unlike a dynamic partition overwrite, this also empties a release or subfolder that no longer
-    has any rows. Releases that are not named stay as they are.
+    Unlike a dynamic partition overwrite, this also empties a release, or a subfolder of one, that
+    no longer has any rows.
     """
-    files = FileSystem(rows.sparkSession, root)
-    with files.staging(root) as staging:
-        rows.write.partitionBy("release_id", *subfolders).parquet(staging, compression=compression)
-        written = stored_releases(rows.sparkSession, staging)
-        for release_id in release_ids:
-            if release_id in written:
-                files.publish(release_folder(staging, release_id), release_folder(root, release_id))
-            else:
-                files.supersede(release_folder(root, release_id))
+    files, written = FileSystem(spark, root), stored_releases(spark, staged)
+    for release_id in release_ids:
+        if release_id in written:
+            files.publish(release_folder(staged, release_id), release_folder(root, release_id))
+        else:
+            files.supersede(release_folder(root, release_id))
 
 
 def read_release(spark: SparkSession, root: str, release_id: str) -> DataFrame:

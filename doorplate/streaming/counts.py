@@ -55,7 +55,7 @@ class LiveReport(StreamingJob):
 
 
 class LiveComparisons(StreamingJob):
-    """Keeps each release's totals and its comparison with the one before. Inputs: streets, addresses.
+    """Keeps each release's totals and comparison with the one before. Inputs: streets, addresses.
 
     The comparisons are made anew after each batch, so a late release slots in between two others.
     """

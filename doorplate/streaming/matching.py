@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from doorplate.functions.fingerprints import FINGERPRINT, fingerprint
 from doorplate.operators.joins import join_lookup
 from doorplate.operators.report import address_counts, drop_null_keys
 from doorplate.operators.timeline import release_ids
@@ -29,16 +30,19 @@ class DistinctAddresses(StreamingJob):
         schema = """release_id string, codice_comune string, codice_istat string,
             progressivo_nazionale bigint, odonimo string, localita string,
             progressivo_accesso bigint, civico string, esponente string, coord_x_comune string,
-            coord_y_comune string"""
+            coord_y_comune string, fingerprint_high bigint, fingerprint_low bigint"""
         return BatchTable(self.spark, f"{self.folder}/distinct_addresses", schema, ("release_id",))
 
     def writer(self, addresses: DataFrame) -> DataStreamWriter:
-        return addresses.select("release_id", *ADDRESS_CONTENT).writeStream.foreachBatch(self._store)
+        content = addresses.select("release_id", *ADDRESS_CONTENT)
+        return content.writeStream.foreachBatch(self._store)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        seen = only_releases(self.rows.read(), release_ids(batch)).where(F.col("batch_id") < batch_id)
-        same = [F.equal_null(f"batch.{name}", f"seen.{name}") for name in batch.columns]
-        unseen = batch.distinct().alias("batch").join(seen.alias("seen"), same, "anti")
+        earlier = self.rows.read().where(F.col("batch_id") < batch_id)
+        unseen = batch.distinct().withColumns(fingerprint(batch.columns))
+        if batch_id > 0:
+            seen = only_releases(earlier, release_ids(batch))
+            unseen = unseen.join(seen, list(FINGERPRINT), "anti")
         self.rows.append(unseen, batch_id)
 
     def result(self) -> DataFrame:
@@ -77,7 +81,7 @@ class AddressStreetPairs(StreamingJob):
         is_new, is_old = F.col("batch_id") == batch_id, F.col("batch_id") < batch_id
         arrivals = self._arrivals.read()
         arrivals = only_releases(arrivals, release_ids(arrivals.where(is_new)))
-        addresses, streets = (arrivals.where(F.col("side") == side) for side in ("address", "street"))
+        addresses, streets = arrivals.where("side = 'address'"), arrivals.where("side = 'street'")
         pairs = _same_delivery(addresses.where(is_new), streets)
         if batch_id > 0 and not streets.where(is_new).isEmpty():
             pairs = pairs.union(_same_delivery(addresses.where(is_old), streets.where(is_new)))

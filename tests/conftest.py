@@ -62,7 +62,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def large_scale(configure: Callable[[str, object], None]) -> None:
-    """Makes small tables take the plans meant for huge ones: no broadcasts, and heavy keys split."""
+    """Makes small tables take the plans meant for huge ones: no broadcasts, heavy keys split."""
     configure(MAX_TASK_ROWS, 12)
     configure(MAX_BROADCAST_BYTES, 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

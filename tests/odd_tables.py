@@ -12,8 +12,8 @@ RELEASES = ["20230110", "20230228", "20230615", "20231001", "20240229", "2024030
 _CODES = ["A001", "A001", "A001", "B002", "C003", "a001", "B002 ", "", " ", 'É,"5', "#9", None]
 _STAT_CODES = ["001001", "001001", "002002", "003003", "1001", "004004", "000", "", None]
 _NAMES = [
-    "VIA ROMA", "via  roma ", "VIA ROSA", "VIA ROM", "VIA RROMA", "VIA ROMÀ", "VIA ROM𝔸", "VIA ORMA",
-    "A", "B", "AB", 'VIA "X"; Y, Z', "", "  ", None,
+    *("VIA ROMA", "via  roma ", "VIA ROSA", "VIA ROM", "VIA RROMA", "VIA ROMÀ", "VIA ROM𝔸"),
+    *("VIA ORMA", "A", "B", "AB", 'VIA "X"; Y, Z', "", "  ", None),
 ]
 _NUMBERS = ["1", "2", "3", "003", " 5 ", "6", "9", "40001", "99999", "999999999", "1234567890"]
 _POSITIONS = [
@@ -62,13 +62,15 @@ def _addresses(draw: random.Random) -> list[dict]:
             "coord_y_comune": y,
         }
         if rows and draw.random() < 0.3:
-            row = draw.choice(rows) | {key: row[key] for key in ("row_ord", "release_id", "loaded_at")}
+            loading = {key: row[key] for key in ("row_ord", "release_id", "loaded_at")}
+            row = draw.choice(rows) | loading
         rows.append(row)
     for address_id in range(100, 130):
         steady = draw.choice(rows) | {"progressivo_accesso": address_id}
         for release_id in draw.sample(RELEASES, 5) * draw.choice([1, 2]):
             loading = {"release_id": release_id, "loaded_at": _loading(draw, release_id)}
-            rows.append(steady | loading | {"row_ord": 3 * len(rows), "civico": str(address_id // 2)})
+            numbers = {"row_ord": 3 * len(rows), "civico": str(address_id // 2)}
+            rows.append(steady | loading | numbers)
     blank = {"row_ord": -1, "release_id": "20231225", "loaded_at": _loading(draw, "20231225")}
     return [*rows, blank]
 

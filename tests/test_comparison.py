@@ -73,7 +73,7 @@ def test_swapping_the_releases_negates_the_deltas(spark, archive):
 # The damaged documents are made up for the test.
 @pytest.mark.parametrize(
     ("text", "fault"),
-    [(None, "missing"), ("", "unreadable"), ('{"statistiche": {', "unreadable"), ("{}", "incomplete")],
+    [(None, "missing"), ("", "unreadable"), ('{"statistiche"', "unreadable"), ("{}", "incomplete")],
 )
 def test_a_faulty_archive_stops_the_comparison(spark, archive, tmp_path, text, fault):
     if text is not None:

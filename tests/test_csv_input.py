@@ -2,6 +2,7 @@
 
 import csv
 import random
+from itertools import batched
 
 import pytest
 
@@ -21,8 +22,9 @@ def records(spark, path, dialect=Dialect()):
 @pytest.mark.parametrize("separator", [";", ",", "\t", "|"])
 def test_what_a_csv_writer_writes_reads_back(spark, tmp_path, separator):
     draw = random.Random(3)
-    alphabet = '"" ;,|\t\\#aè0 𝔸'
-    rows = [["".join(draw.choices(alphabet, k=draw.randrange(5))) for _ in "ABC"] for _ in range(900)]
+    alphabet = '"" ;,|\t\\#aè0\u2028𝔸'
+    fields = ["".join(draw.choices(alphabet, k=draw.randrange(5))) for _ in range(2700)]
+    rows = list(batched(fields, 3))
     with (tmp_path / "file.csv").open("w", newline="") as file:
         csv.writer(file, delimiter=separator).writerows([list("ABC"), *rows[:600]])
         csv.writer(file, delimiter=separator, quoting=csv.QUOTE_ALL).writerows(rows[600:])
@@ -36,7 +38,7 @@ def test_malformed_lines_are_set_aside(spark, tmp_path):
     path.write_text("\n".join(["A;B", "", "NA;NaN", *malformed, "A;B"]))
     assert records(spark, path) == [("NA", "NaN"), ("A", "B")]
     rejected = rows_of(open_csv(spark, str(path)).rejected())
-    assert [(name, text) for name, _, text in rejected] == [("file.csv", line) for line in malformed]
+    assert [row[::2] for row in rejected] == [("file.csv", line) for line in malformed]
 
 
 @pytest.mark.parametrize("most_tasks", [3, 1000])
@@ -62,7 +64,8 @@ def test_encodings(spark, tmp_path):
     (tmp_path / "marked.csv").write_text("A;B\nCittà;1", encoding="utf-8-sig")
     (tmp_path / "latin.csv").write_text("A;B\nCittà;1", encoding="latin-1")
     assert open_csv(spark, str(tmp_path / "marked.csv")).header_names == ["A", "B"]
-    assert records(spark, tmp_path / "latin.csv", Dialect(encoding="ISO-8859-1")) == [("Città", "1")]
+    latin = Dialect(encoding="ISO-8859-1")
+    assert records(spark, tmp_path / "latin.csv", latin) == [("Città", "1")]
 
 
 def test_types_follow_the_content_and_names_stay_distinct(spark, tmp_path):

@@ -49,7 +49,8 @@ def test_street_size_quantiles_are_within_half_a_percent_of_their_rank(spark, da
         assert [percent for percent, _, _ in rows] == ([25, 50, 75, 90, 99] if len(sizes) else [])
         for percent, street_count, size in rows:
             assert street_count == len(sizes) and size in sizes
-            assert 100 * (sizes < size).mean() - 0.5 <= percent <= 100 * (sizes <= size).mean() + 0.5
+            assert 100 * (sizes < size).mean() <= percent + 0.5
+            assert 100 * (sizes <= size).mean() >= percent - 0.5
 
 
 def test_frequent_names_are_complete_and_close(spark, data_dir):
@@ -71,7 +72,8 @@ def test_the_sample_is_complete_uniform_and_repeatable(spark, data_dir):
     members = """SELECT release_id, codice_comune, list(row_ord ORDER BY row_ord) FROM address_rows
         WHERE solid AND codice_comune IS NOT NULL GROUP BY ALL"""
     strata = {(release, code): rows for release, code, rows in exact(members, data_dir)}
-    assert Counter(row[1:3] for row in set(sample)) == {k: min(len(v), 20) for k, v in strata.items()}
+    drawn = Counter(row[1:3] for row in set(sample))
+    assert drawn == {key: min(len(stratum), 20) for key, stratum in strata.items()}
     positions = []
     for row_ord, release, code, _, _, size, weight in sample:
         stratum = strata[release, code]
@@ -117,7 +119,7 @@ def test_the_gain_model_ranks_the_held_out_release_well(spark, samples, tmp_path
 
 def test_the_newest_release_sets_the_outcome_but_not_the_prediction(spark, odd_dir):
     addresses = read_table(spark, odd_dir, "addresses")
-    [(old, new)] = exact("SELECT max(old_release), max(new_release) FROM address_release_pairs", odd_dir)
+    old, new = max(exact("SELECT * FROM address_release_pairs", odd_dir))
     outcomes = f"""SELECT codice_comune, sum(if(release_id = '{new}', located, -located)) > 0
         FROM address_tally WHERE release_id >= '{old}' GROUP BY 1
         HAVING min(release_id) = '{old}' ORDER BY 1"""

@@ -107,7 +107,7 @@ def test_outlines_enclose_each_patch_and_leave_out_strays(spark):
     assert encloses(lone.outline_wkt, (6, 48)) and lone.area_km2 > 0
 
 
-def transverse_mercator(lon, lat, meridian, false_easting, radius=6378137.0, flat=1 / 298.257223563):
+def transverse_mercator(lon, lat, meridian, false_easting, radius=6378137, flat=1 / 298.257223563):
     """The forward projection by the classical power series, which the library does not use."""
     e2, phi = flat * (2 - flat), math.radians(lat)
     t, c = math.tan(phi) ** 2, e2 / (1 - e2) * math.cos(phi) ** 2
@@ -146,7 +146,7 @@ def test_swapped_and_projected_deliveries_return_to_their_place(spark):
         rows += town(f"next to {name}", [*neighbour, (lat, lon)], **stat_code)
     rows += town("unidentified", [(600_000, 4_500_000)], codice_istat="099001")
 
-    repaired = repair_coordinate_systems(table(spark, "addresses", rows)).orderBy("row_ord").collect()
+    repaired = sorted(repair_coordinate_systems(table(spark, "addresses", rows)).collect())
     assert all(row.coordinate_system == row.codice_comune for row in repaired)
     assert (repaired[-1].lon, repaired[-1].lat) == (None, None)
     found = [(row.lon, row.lat) for row in repaired[:-1]]
@@ -168,7 +168,7 @@ def test_an_unnamed_grid_is_estimated_from_its_users(spark):
         else:
             rows += town(f"N{number}", cloud(draw, lon + 0.3, lat + 0.2, 0.003, 9), **stat_code)
 
-    repaired = repair_coordinate_systems(table(spark, "addresses", rows)).orderBy("row_ord").collect()
+    repaired = sorted(repair_coordinate_systems(table(spark, "addresses", rows)).collect())
     errors = metres_apart([(row.lon, row.lat) for row in repaired], truth)
     assert {row.coordinate_system for row in repaired} == {"unnamed_grid"}
     assert errors.max() < 3000

@@ -25,8 +25,8 @@ class Stop(Exception):
 def tables(spark):
     """Streets, addresses and registry; each release has one more address than the one before."""
     rows = [
-        {"release_id": release, "codice_comune": "A001", "codice_istat": "001001", "civico": release}
-        | {"progressivo_accesso": address, **at(12, 42)}
+        {"release_id": release, "codice_comune": "A001", "codice_istat": "001001"}
+        | {"progressivo_accesso": address, "civico": release, **at(12, 42)}
         for size, release in enumerate(RELEASES, start=1)
         for address in range(size)
     ]
@@ -82,7 +82,8 @@ def test_a_restart_writes_only_what_is_missing(spark, tables, tmp_path, last_out
 def test_a_failed_stage_and_a_cut_archive_do_not_count_as_finished(spark, tables, tmp_path):
     streets, addresses, registry = tables
     with pytest.raises(Exception, match="USER_RAISED"):
-        finish_releases(streets, addresses, failing(registry, "siglaprovincia"), str(tmp_path), "first")
+        broken = failing(registry, "siglaprovincia")
+        finish_releases(streets, addresses, broken, str(tmp_path), "first")
     archive = f"metadata/stats_{JANUARY}.json"
     assert sorted(visible_files(tmp_path)) == [archive, f"report/report_comuni_{JANUARY}.csv"]
 
@@ -101,8 +102,9 @@ def test_late_rows_give_the_outputs_of_all_rows_and_can_be_repeated(spark, odd_d
     publish.publish_archives(punctual, output)
     before = visible_files(tmp_path)
 
-    late_rows.apply_late_rows(*marked, output)
-    again = rows_of(late_rows.apply_late_rows(*marked, output))
+    late = [rows.where("is_late") for rows in marked]
+    late_rows.apply_late_rows(*marked, late, output)
+    again = rows_of(late_rows.apply_late_rows(*marked, late, output))
     assert again and all(row[2:5] == row[5:8] for row in again)
 
     untouched = before.keys() - rewritten(before, tmp_path)
@@ -133,7 +135,8 @@ def test_master_table_survives_a_stop_a_repeat_and_a_late_release(spark, tables,
 def test_exporting_a_release_again_replaces_only_that_release(tables, tmp_path):
     _, addresses, registry = tables
     exported = extracts.export_address_points(addresses, registry, str(tmp_path))
-    assert rows_of(exported, "release_id", "provincia", "codice_istat")[0] == (JANUARY, "NA", "001001")
+    first = rows_of(exported, "release_id", "provincia", "codice_istat")[0]
+    assert first == (JANUARY, "NA", "001001")
     before = visible_files(tmp_path)
 
     withdrawn = only_releases(addresses, [MARCH]).withColumn("coord_x_comune", F.lit(""))

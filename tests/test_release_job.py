@@ -90,7 +90,7 @@ def test_a_whole_delivery_and_a_comparison_with_a_later_release(spark, delivery,
         (OLD, "absent.csv", DeliveryError, "absent.csv is missing"),
     ],
 )
-def test_bad_input_fails_before_any_write(spark, delivery, output, release, registry, error, message):
+def test_bad_input_writes_nothing(spark, delivery, output, release, registry, error, message):
     with pytest.raises(error, match=message):
         process_release(spark, release, str(delivery), str(output), registry)
     assert not output.exists()

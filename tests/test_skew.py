@@ -35,12 +35,13 @@ def test_a_split_join_equals_a_plain_one(spark, large_scale, how):
     keys = [1] * 60 + [None] * 40 + [2, 3, 3]
     rows = literal_table(spark, enumerate(keys), "row_ord bigint, key int")
     lookup = literal_table(spark, [(1, "a"), (1, "b"), (3, "c"), (None, "d")], "key int, v string")
-    assert rows_of(join_lookup(rows, lookup, ["key"], how)) == rows_of(rows.join(lookup, "key", how))
+    plain = rows.join(lookup, "key", how)
+    assert rows_of(join_lookup(rows, lookup, ["key"], how)) == rows_of(plain)
 
 
 def test_a_heavy_key_is_joined_in_several_tasks(spark, large_scale, configure):
     configure("spark.sql.adaptive.enabled", False)
-    rows = spark.range(1200).select(F.col("id").alias("row_ord"), F.floor(F.col("id") / 1190).alias("key"))
+    rows = spark.range(1200).selectExpr("id AS row_ord", "id div 1190 AS key")
     joined = join_lookup(rows, spark.range(2).toDF("key"), ["key"])
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1200 and max(sizes) < 400
@@ -80,7 +81,7 @@ def test_clusters_run_across_tile_borders_and_corners(spark):
     cells |= {(n, 4095 - n) for n in range(1400, 2100)} | {(n, n) for n in range(3000, 3600)}
     steps = [(dx, dy) for dx in (0, 1) for dy in (-1, 0, 1)]
     edges = [((x, y), (x + dx, y + dy)) for x, y in cells for dx, dy in steps]
-    rows = literal_table(spark, [("k", *cell) for cell in cells], "k string, cell_x int, cell_y int")
+    rows = literal_table(spark, [(1, *cell) for cell in cells], "k int, cell_x int, cell_y int")
     found = [((x, y), cluster) for _, x, y, cluster in grid_clusters(rows, ["k"]).collect()]
     assert len(found) == len(cells)
     assert groups(found) == merged_one_by_one(edge for edge in edges if edge[1] in cells)

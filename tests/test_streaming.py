@@ -18,7 +18,7 @@ JOBS = [name for name in all_queries() if name.startswith("stream_")]
 
 
 def forget_last_commit(job_folder):
-    """Leaves the job as a stop would that came after a batch was stored but before that was noted."""
+    """Leaves the job as after a stop between storing a batch and noting that it was stored."""
     commits = job_folder / "progress" / "commits"
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     (commits / str(last)).unlink()

@@ -8,9 +8,12 @@ from doorplate.queries import quality
 from doorplate.sources.tables import literal_table, read_table
 from tests.builders import at, rows_of, table
 
-# The names in each line are one street, and differ from those in every other line.
+# The names in each list are one street, and differ from those in every other list.
 STREETS = [
-    ["VIA ALDO MORETTI", "V. Aldo  Moretti ", "VIA MORETTI ALDO", "VIA A. MORETTI", "VIA ALDO MORETI"],
+    [
+        *("VIA ALDO MORETTI", "V. Aldo  Moretti ", "VIA MORETTI ALDO"),
+        *("VIA A. MORETTI", "VIA ALDO MORETI"),
+    ],
     ["PIAZZA ALDO MORETTI", "P.ZZA ALDO MORETTI", "P.za Aldo Moretti"],
     ["LOCALITÀ DELL'ARGINE", "LOCALITA' DELL ARGINE", "Loc. dell'Argine"],
     ["VIA FINA LENGESE", "VIA FINA ENGESE", "VIA FINA ENGESI"],
@@ -52,7 +55,8 @@ def is_one_edit(a, b):
 def test_all_pairs_one_edit_apart_are_found(spark):
     names = ["".join(word) for size in range(1, 5) for word in product("aè𝔸", repeat=size)]
     names += ["x" * 3000 + ending for ending in ("", "y", "z", "yzz")]
-    rows = literal_table(spark, [("one", name) for name in names] + [("two", "b")], "k string, name string")
+    keyed = [("one", name) for name in names] + [("two", "b")]
+    rows = literal_table(spark, keyed, "k string, name string")
     expected = [("one", a, b) for a, b in combinations(sorted(names), 2) if is_one_edit(a, b)]
     assert rows_of(one_edit_pairs(rows, ["k"])) == expected
 
@@ -81,13 +85,16 @@ def test_addresses_name_separate_and_represent_streets(spark):
         *[{"progressivo_nazionale": 3, **at(12.2, 42)}] * 3,
         *[{"progressivo_nazionale": 4, "odonimo": name} for name in ("Via Ortolani", None, None)],
     ]
-    resolved = resolve_street_entities(table(spark, "streets", streets), table(spark, "addresses", addresses))
+    resolved = resolve_street_entities(
+        table(spark, "streets", streets), table(spark, "addresses", addresses)
+    )
     assert entities(resolved) == {2: [1, 2, 4], 3: [3]}
 
 
 def test_every_record_gets_one_entity_of_its_own_release(spark, odd_dir, large_scale):
-    resolved = {row.row_ord: row for row in quality.resolve_street_entities(spark, odd_dir).collect()}
-    assert len(resolved) == read_table(spark, odd_dir, "streets").count()
+    rows = quality.resolve_street_entities(spark, odd_dir).collect()
+    resolved = {row.row_ord: row for row in rows}
+    assert len(rows) == len(resolved) == read_table(spark, odd_dir, "streets").count()
     representatives = [row for row in resolved.values() if row.matched_by == "representative"]
     assert sum(row.entity_records for row in representatives) == len(resolved)
-    assert all(resolved[row.entity_row_ord].release_id == row.release_id for row in resolved.values())
+    assert all(resolved[row.entity_row_ord].release_id == row.release_id for row in rows)
