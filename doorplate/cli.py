@@ -12,6 +12,7 @@ from doorplate.operators.summary import coverage_percent
 from doorplate.plans import inventory, publish
 from doorplate.plans.compare import publish_comparison
 from doorplate.plans.layout import OutputLayout
+from doorplate.plans.load import load_release
 from doorplate.plans.release import process_delivery, process_release
 from doorplate.queries.index import all_queries
 from doorplate.session import build_session
@@ -46,6 +47,11 @@ def _process(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(*processed.comparison or ())
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a processed release to the loaded tables that the queries read."""
+    load_release(spark, args.release, args.output, args.data)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the report and statistics of a release whose dumps are already Parquet files."""
     streets, addresses = read_converted(spark, args.input, args.release)
@@ -101,6 +107,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], s
         _process,
         "--release --input --output --registry --separator --encoding --compression",
     ),
+    "load": (_load, "release --output --data"),
     "report": (_report, "release --input --output"),
     "compare": (_compare, "old new --output"),
     "validate": (_validate, "--input --separator --encoding"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doorplate.functions.release_ids import require_release_id
 from doorplate.functions.text import whole_number
 from doorplate.plans.layout import OutputLayout
-from doorplate.schemas import ADDRESS_CONTENT, STREET_ID
+from doorplate.schemas import ADDRESS_DUMP_COLUMNS, STREET_ID
 from doorplate.sources.csv_input import Dialect, infer_types
 from doorplate.sources.delivery import (
     ADDRESSES,
@@ -25,7 +25,7 @@ _STREET_NUMBERS = (STREET_ID, "totale_accessi")
 
 # The columns that dumps are known to have. A release may lack some and have others.
 _KNOWN_COLUMNS = {
-    ADDRESSES: ", ".join(f"{name} string" for name in ("release_id", *ADDRESS_CONTENT, "quota")),
+    ADDRESSES: ", ".join(f"{name} string" for name in ("release_id", *ADDRESS_DUMP_COLUMNS)),
     STREETS: """release_id string, row_ord bigint, codice_comune string, codice_istat string,
         progressivo_nazionale bigint, odonimo string, localita string, totale_accessi bigint""",
 }

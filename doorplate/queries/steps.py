@@ -7,6 +7,7 @@ from doorplate.functions import coordinates, release_ids, text
 from doorplate.operators import comparison, documents, ranking, report, summary, timeline
 from doorplate.plans import publish
 from doorplate.schemas import COORDINATES, DISTRIBUTION_FIGURES, METRICS, MUNICIPALITY
+from doorplate.sources.delivery import DUMP_KINDS
 from doorplate.sources.scratch import new_folder
 from doorplate.sources.tables import read_stored, read_table, read_tables, write_releases
 
@@ -187,14 +188,16 @@ def sort_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_from_filename(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The release that each file of the archive is taken for; null for a stray name."""
-    release = release_ids.release_from_filename(release_ids.ARCHIVE_FILE).alias("release_id")
-    return read_table(spark, data_dir, "stats_archives").select("file_name", release)
+    """The lines of each delivered file, and the release in its name; null for a stray name."""
+    release = F.coalesce(*(release_ids.release_from_filename(kind.file) for kind in DUMP_KINDS))
+    files = read_table(spark, data_dir, "dump_lines").groupBy("file_name")
+    return files.agg(F.count("*").alias("lines")).withColumn("release_id", release)
 
 
 def stats_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields of the archived documents, flat and typed, with each document's status."""
-    return documents.stats_fields(read_table(spark, data_dir, "stats_archives"))
+    """The figures read from the JSON documents of the archived and of the loaded releases."""
+    texts = read_table(spark, data_dir, "stats_archives").union(stats_document(spark, data_dir))
+    return documents.stats_fields(texts).drop("data_elaborazione")
 
 
 def unpivot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,9 @@ ADDRESS_CONTENT = (
     *COORDINATES,
 )
 
+# The same with the altitude, which only some dumps have.
+ADDRESS_DUMP_COLUMNS = (*ADDRESS_CONTENT, "quota")
+
 # The columns that say where an address is; its history follows these and not the labels.
 ADDRESS_STATE = ("codice_comune", STREET_ID, "civico", "esponente", *COORDINATES)
 

@@ -81,6 +81,7 @@ class CsvFile:
             return literal_table(self.spark, [], "line_ord bigint, line_text string")
         block_bytes = sum(piece.size for piece in self.pieces) // _MAX_BLOCKS + 1
         first, *others = self.pieces
+        # Read on its own, the first piece has its first line, the header, at number 0.
         lines = self._numbered([first], block_bytes).where(F.col("line_ord") > 0)
         if others:
             ends = accumulate(piece.size // block_bytes + 1 for piece in self.pieces)

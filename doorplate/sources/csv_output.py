@@ -37,6 +37,7 @@ class CsvFormat:
         return re.escape(self.name_template).replace("%s", f"({EIGHT_DIGITS})")
 
 
+# The file names, headers and line ends that readers of the published files expect.
 REPORT_CSV = CsvFormat(
     "report_comuni_%s.csv",
     ("release_id",),

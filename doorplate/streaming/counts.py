@@ -18,6 +18,23 @@ from doorplate.schemas import METRICS, MUNICIPALITY
 from doorplate.sources.versioned import SnapshotTable
 from doorplate.streaming.base import StreamingJob
 
+_REPORT = """
+    release_id string, codice_comune string, num_strade bigint, num_civici bigint,
+    num_civici_con_coord bigint, codice_istat string
+"""
+_TOTALS = ", ".join(["release_id string", *(f"{metric} bigint" for metric in METRICS)])
+_COMPARISONS = """
+    old_release string, new_release string, metrica string, vecchia bigint, nuova bigint,
+    delta bigint
+"""
+_RANKING = """
+    release_id string, place int, codice_istat string, comune string, civici_georeferenziati bigint
+"""
+_HOURS = """
+    release_id string, window_start timestamp, address_rows bigint, uncoded_rows bigint,
+    located_rows bigint, municipalities bigint
+"""
+
 
 def _running_counts(streets: DataFrame, addresses: DataFrame) -> DataFrame:
     """The municipality counts of two streams, which one aggregation takes in as a union."""
@@ -39,9 +56,7 @@ class LiveReport(StreamingJob):
 
     @property
     def _report(self) -> SnapshotTable:
-        schema = """release_id string, codice_comune string, num_strade bigint, num_civici bigint,
-            num_civici_con_coord bigint, codice_istat string"""
-        return SnapshotTable(self.spark, f"{self.folder}/report", schema)
+        return SnapshotTable(self.spark, f"{self.folder}/report", _REPORT)
 
     def writer(self, streets: DataFrame, addresses: DataFrame) -> DataStreamWriter:
         counts = _running_counts(drop_null_keys(streets), drop_null_keys(addresses))
@@ -62,14 +77,11 @@ class LiveComparisons(StreamingJob):
 
     @property
     def totals(self) -> SnapshotTable:
-        schema = ", ".join(["release_id string", *(f"{metric} bigint" for metric in METRICS)])
-        return SnapshotTable(self.spark, f"{self.folder}/totals", schema)
+        return SnapshotTable(self.spark, f"{self.folder}/totals", _TOTALS)
 
     @property
     def _comparisons(self) -> SnapshotTable:
-        schema = """old_release string, new_release string, metrica string, vecchia bigint,
-            nuova bigint, delta bigint"""
-        return SnapshotTable(self.spark, f"{self.folder}/comparisons", schema)
+        return SnapshotTable(self.spark, f"{self.folder}/comparisons", _COMPARISONS)
 
     def writer(self, streets: DataFrame, addresses: DataFrame) -> DataStreamWriter:
         counts = _running_counts(streets, addresses).drop("codice_istat")
@@ -88,9 +100,7 @@ class LiveRanking(StreamingJob):
 
     @property
     def _ranking(self) -> SnapshotTable:
-        schema = """release_id string, place int, codice_istat string, comune string,
-            civici_georeferenziati bigint"""
-        return SnapshotTable(self.spark, f"{self.folder}/ranking", schema)
+        return SnapshotTable(self.spark, f"{self.folder}/ranking", _RANKING)
 
     def writer(self, addresses: DataFrame, registry: DataFrame) -> DataStreamWriter:
         def store(counts: DataFrame, _batch_id: int) -> None:
@@ -108,9 +118,7 @@ class HourlyLoads(StreamingJob):
 
     @property
     def _hours(self) -> SnapshotTable:
-        schema = """release_id string, window_start timestamp, address_rows bigint,
-            uncoded_rows bigint, located_rows bigint, municipalities bigint"""
-        return SnapshotTable(self.spark, f"{self.folder}/hours", schema)
+        return SnapshotTable(self.spark, f"{self.folder}/hours", _HOURS)
 
     def writer(self, addresses: DataFrame) -> DataStreamWriter:
         # A stream cannot count distinct values, so the state keeps the municipalities apart.

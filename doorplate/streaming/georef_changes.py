@@ -11,6 +11,10 @@ from doorplate.schemas import ADDRESS_ID
 from doorplate.sources.versioned import BatchTable, latest_rows
 from doorplate.streaming.base import StreamingJob
 
+_CHANGES = """
+    progressivo_accesso bigint, gains int, losses int, last_change string, is_located boolean
+"""
+
 # One state entry covers 1,024 consecutive ids, so it is updated with array operations.
 _BLOCK_BITS = 10
 
@@ -25,9 +29,7 @@ class GeorefChanges(StreamingJob):
 
     @property
     def _changes(self) -> BatchTable:
-        schema = """progressivo_accesso bigint, gains int, losses int, last_change string,
-            is_located boolean"""
-        return BatchTable(self.spark, f"{self.folder}/changes", schema)
+        return BatchTable(self.spark, f"{self.folder}/changes", _CHANGES)
 
     def writer(self, addresses: DataFrame) -> DataStreamWriter:
         sightings = addresses.where(F.col(ADDRESS_ID).isNotNull()).select(

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from doorplate.operators.dumps import parse_address_lines
-from doorplate.schemas import ADDRESS_CONTENT
+from doorplate.schemas import ADDRESS_DUMP_COLUMNS
 from doorplate.sources.tables import read_stored
 from doorplate.streaming.base import StreamingJob
 
 _SCHEMA = ", ".join(
     [
         "line_ord bigint, file_name string, release_id string, accepted boolean, line_text string",
-        *(f"{name} string" for name in ADDRESS_CONTENT),
+        *(f"{name} string" for name in ADDRESS_DUMP_COLUMNS),
     ]
 )
 
@@ -27,7 +27,7 @@ class DumpIngest(StreamingJob):
 
     def writer(self, dump_lines: DataFrame, dump_files: DataFrame) -> DataStreamWriter:
         return (
-            parse_address_lines(dump_files, dump_lines, ADDRESS_CONTENT)
+            parse_address_lines(dump_files, dump_lines, ADDRESS_DUMP_COLUMNS)
             .withColumn("line_text", F.when(~F.col("accepted"), F.col("line_text")))
             .writeStream.format("parquet")
             .partitionBy("accepted", "release_id")

@@ -19,6 +19,20 @@ from doorplate.sources.tables import only_releases
 from doorplate.sources.versioned import BatchTable
 from doorplate.streaming.base import StreamingJob
 
+_ROWS = """
+    release_id string, codice_comune string, codice_istat string, progressivo_nazionale bigint,
+    odonimo string, localita string, progressivo_accesso bigint, civico string, esponente string,
+    coord_x_comune string, coord_y_comune string, fingerprint_high bigint, fingerprint_low bigint
+"""
+_ARRIVALS = """
+    row_ord bigint, progressivo_nazionale bigint, codice_comune string, loaded_at timestamp,
+    odonimo string, side string, release_id string
+"""
+_PAIRS = """
+    address_row_ord bigint, street_row_ord bigint, release_id string, odonimo string,
+    same_municipality boolean
+"""
+
 _SAME_DELIVERY_MICROSECONDS = 24 * 3600 * 10**6
 
 
@@ -27,11 +41,7 @@ class DistinctAddresses(StreamingJob):
 
     @property
     def rows(self) -> BatchTable:
-        schema = """release_id string, codice_comune string, codice_istat string,
-            progressivo_nazionale bigint, odonimo string, localita string,
-            progressivo_accesso bigint, civico string, esponente string, coord_x_comune string,
-            coord_y_comune string, fingerprint_high bigint, fingerprint_low bigint"""
-        return BatchTable(self.spark, f"{self.folder}/distinct_addresses", schema, ("release_id",))
+        return BatchTable(self.spark, f"{self.folder}/distinct_addresses", _ROWS, ("release_id",))
 
     def writer(self, addresses: DataFrame) -> DataStreamWriter:
         content = addresses.select("release_id", *ADDRESS_CONTENT)
@@ -59,15 +69,11 @@ class AddressStreetPairs(StreamingJob):
 
     @property
     def _arrivals(self) -> BatchTable:
-        schema = """row_ord bigint, progressivo_nazionale bigint, codice_comune string,
-            loaded_at timestamp, odonimo string, side string, release_id string"""
-        return BatchTable(self.spark, f"{self.folder}/arrivals", schema, ("side", "release_id"))
+        return BatchTable(self.spark, f"{self.folder}/arrivals", _ARRIVALS, ("side", "release_id"))
 
     @property
     def _pairs(self) -> BatchTable:
-        schema = """address_row_ord bigint, street_row_ord bigint, release_id string,
-            odonimo string, same_municipality boolean"""
-        return BatchTable(self.spark, f"{self.folder}/pairs", schema, ("release_id",))
+        return BatchTable(self.spark, f"{self.folder}/pairs", _PAIRS, ("release_id",))
 
     def writer(self, addresses: DataFrame, streets: DataFrame) -> DataStreamWriter:
         shared = ["row_ord", *MUNICIPALITY, STREET_ID, "loaded_at"]

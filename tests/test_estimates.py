@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from doorplate.operators.estimates import audit_sample
+from doorplate.operators.estimates import audit_sample, frequent_street_names
 from doorplate.operators.gain_model import predict_gains
 from doorplate.queries import coverage, estimates
 from doorplate.queries.definitions import with_shared_views
@@ -64,6 +64,13 @@ def test_frequent_names_are_complete_and_close(spark, data_dir):
             assert counts[name] >= 0.004 * total and abs(estimate - counts[name]) <= 0.001 * total
 
 
+def test_frequent_names_among_more_names_than_the_sketch_holds(spark):
+    name = "CASE WHEN id % 200 = 0 THEN 'in' WHEN id % 252 = 1 THEN 'out' ELSE string(id) END"
+    rows = spark.range(400_000).selectExpr("'20240101' AS release_id", f"{name} AS odonimo")
+    [(_, found, estimate)] = frequent_street_names(rows).collect()
+    assert found == "IN" and abs(estimate - 2000) <= 400
+
+
 def test_the_sample_is_complete_uniform_and_repeatable(spark, data_dir):
     addresses = read_table(spark, data_dir, "addresses")
     sample = rows_of(audit_sample(addresses))

@@ -8,9 +8,11 @@ from doorplate.cli import main
 from doorplate.errors import DeliveryError, InvalidReleaseError
 from doorplate.plans.ingest import ingest_release, ingested_rows
 from doorplate.plans.inventory import catalog_folders, validate_delivery
+from doorplate.plans.load import load_release
 from doorplate.plans.release import process_delivery, process_release
+from doorplate.queries import streams
 from doorplate.sources.delivery import ADDRESSES, STREETS, complete_releases
-from doorplate.sources.tables import read_release
+from doorplate.sources.tables import read_release, read_table
 from tests.builders import rows_of, visible_files
 
 OLD, NEW = "20240101", "20240201"
@@ -114,6 +116,26 @@ def test_ingested_tables(spark, delivery, output):
         assert pq.read_metadata(path).row_group(0).column(0).compression == "UNCOMPRESSED"
 
 
+def test_loaded_releases_can_be_queried_and_streamed(spark, delivery, output, tmp_path):
+    data, job = str(tmp_path / "data"), str(tmp_path / "job")
+    with pytest.raises(DeliveryError, match="not been ingested"):
+        load_release(spark, OLD, str(output), data)
+    (delivery / f"INDIR_ITA_{OLD}.csv").write_text(
+        f"{ADDRESS_HEADER};PROGRESSIVO_ACCESSO\nA001;;;;07\nA001;;;;x"
+    )
+    for release in (OLD, NEW):
+        ingest_release(spark, release, str(delivery), str(output))
+        load_release(spark, release, str(output), data)
+        streamed = streams.stream_municipality_report(spark, data, job)
+    addresses = read_table(spark, data, "addresses")
+    assert rows_of(addresses, "progressivo_accesso") == [(None,)] * 4 + [(7,)]
+    assert rows_of(streamed) == [
+        (OLD, "A001", 2, 2, 0, "001001"),
+        (NEW, "A001", 1, 1, 1, "001001"),
+        (NEW, "B002", 0, 2, 0, ""),
+    ]
+
+
 def test_taking_stock_of_the_folders(spark, delivery, output):
     assert complete_releases(spark, str(delivery)) == [OLD, NEW]
     files = {row[0]: row[3:] for row in rows_of(validate_delivery(spark, str(delivery)))}
