@@ -3,9 +3,9 @@
 import numpy as np
 import pyarrow as pa
 
-# A cell is packed into one integer as x * _COLUMN + y.
-_COLUMN = 2**32
-_FORWARD_NEIGHBOURS = (1, _COLUMN - 1, _COLUMN, _COLUMN + 1)
+# A cell of a tile is the number x * STRIDE + y, with x and y below STRIDE - 1.
+STRIDE = 1024
+_FORWARD_NEIGHBOURS = (1, STRIDE - 1, STRIDE, STRIDE + 1)
 
 
 def _least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -28,12 +28,13 @@ def label_nodes(edges: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "component": nodes.take(label)})
 
 
-def label_cells(tile: pa.Table) -> pa.Table:
-    """Add to distinct cells a ``patch``: one packed cell that names all that touch in a chain."""
-    cells = tile["cell_x"].to_numpy().astype(np.int64) * _COLUMN + tile["cell_y"].to_numpy()
+def label_tiles(tiles: pa.Array) -> pa.Array:
+    """For each list of a tile's cells, the least cell that each of them touches in a chain."""
+    sizes = tiles.value_lengths().to_numpy()
+    cells = np.repeat(np.arange(len(tiles)) * STRIDE**2, sizes) + tiles.flatten().to_numpy()
     ordered, place = np.unique(cells, return_inverse=True)
     wanted = ordered[:, None] + np.array(_FORWARD_NEIGHBOURS)
     nearest = np.searchsorted(ordered, wanted).clip(max=len(ordered) - 1)
     found = ordered[nearest] == wanted
     label = _least_connected(len(ordered), found.nonzero()[0], nearest[found])
-    return tile.append_column("patch", pa.array(ordered[label[place]]))
+    return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), ordered[label[place]] % STRIDE**2)

@@ -1,4 +1,4 @@
-"""The state of a block of address ids: for each id and release, if its first row is located."""
+"""The state of a bucket of address ids: for each id and release, if its first row is located."""
 
 from collections.abc import Iterator
 
@@ -41,16 +41,16 @@ def _summary(rows: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
-def update_block(
-    _block: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+def update_bucket(
+    _bucket: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Take new sightings into the block's state and yield the ids whose result has changed.
+    """Take new sightings into the bucket's state and yield the ids whose result has changed.
 
     An id that has lost all its gains and losses to a correction is yielded with zeros.
     """
-    rows = known = np.frombuffer(state.get[0] if state.exists else b"", dtype=_SIGHTING)
-    for frame in frames:
-        rows = _first_rows(np.concatenate([rows, _as_records(frame)]))
+    known = np.frombuffer(state.get[0] if state.exists else b"", dtype=_SIGHTING)
+    arrived = [_first_rows(_as_records(frame)) for frame in frames]
+    rows = _first_rows(np.concatenate([known, *arrived]))
     state.update((rows.tobytes(),))
 
     after = _summary(rows)

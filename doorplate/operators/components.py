@@ -4,9 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from doorplate.kernels.labels import label_cells, label_nodes
+from doorplate.kernels.labels import STRIDE, label_nodes, label_tiles
 from doorplate.operators.joins import join_lookup
 from doorplate.settings import max_task_rows
 from doorplate.sources.scratch import materialize
@@ -46,36 +45,45 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     )
 
 
-def grid_clusters(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add a ``cluster`` label that cells share when they touch, by side or corner, in a chain.
+def grid_clusters(occupied: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct ``cell_x`` and ``cell_y`` of a group, with the label of its ``cluster``.
 
-    ``cells`` has one row per ``keys``, ``cell_x`` and ``cell_y``. Tiles of fixed size, overlapping
-    by one cell, are labelled on their own; only the patches that meet on an overlap are then
-    merged as a graph.
+    Cells share a label when they touch, by side or corner, in a chain. Tiles of fixed size are
+    labelled on their own, and only the patches that meet where tiles overlap are merged as a graph.
     """
+    cell = [*keys, "cell_x", "cell_y"]
+    local = materialize(_patches_by_tile(occupied, keys))
+    local = local.withColumn("node", F.to_json(F.struct(*keys, "tile_x", "tile_y", "patch")))
+    links = (
+        local.where((F.col("cell_x") % _TILE_SIDE == 0) | (F.col("cell_y") % _TILE_SIDE == 0))
+        .groupBy(*cell)
+        .agg(F.collect_list("node").alias("nodes"))
+        .select(F.array_min("nodes").alias("src"), F.explode("nodes").alias("dst"))
+    )
+    merged = connected_components(links)
+    return join_lookup(local.where("is_own"), merged, ["node"], "left", spread_by=cell).select(
+        *cell, F.coalesce("component", "node").alias("cluster")
+    )
 
-    def tile(axis: str, shift: int = 0) -> Column:
-        return F.floor((F.col(f"cell_{axis}") - shift) / _TILE_SIDE)
 
-    def node(patch: Column) -> Column:
-        return F.to_json(F.struct(*keys, patch.alias("patch")))
+def _patches_by_tile(occupied: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The cells of each tile with their ``patch`` in it.
 
-    copies = cells
+    Besides its own cells, a tile holds the first row and column of the next ones.
+    """
     for axis in "xy":
-        tiles = F.sequence(tile(axis, shift=1), tile(axis))
-        copies = copies.withColumn(f"tile_{axis}", F.explode(tiles))
-    schema = StructType([*copies.schema.toNullable().fields, StructField("patch", LongType())])
-    local = materialize(copies.groupBy(*keys, "tile_x", "tile_y").applyInArrow(label_cells, schema))
-
-    links = (
-        local.where((tile("x") != tile("x", shift=1)) | (tile("y") != tile("y", shift=1)))
-        .groupBy(*keys, "cell_x", "cell_y")
-        .agg(F.collect_set("patch").alias("patches"))
-        .withColumn("patch", F.explode("patches"))
-        .select(node(F.array_min("patches")).alias("src"), node(F.col("patch")).alias("dst"))
+        position = F.col(f"cell_{axis}")
+        tiles = F.sequence(F.floor((position - 1) / _TILE_SIDE), F.floor(position / _TILE_SIDE))
+        occupied = occupied.withColumn(f"tile_{axis}", F.explode(tiles))
+    west, south = F.col("tile_x") * _TILE_SIDE, F.col("tile_y") * _TILE_SIDE
+    number = (F.col("cell_x") - west) * STRIDE + F.col("cell_y") - south
+    x, y = F.floor(F.col("number") / STRIDE), F.col("number") % STRIDE
+    return (
+        occupied.groupBy(*keys, "tile_x", "tile_y")
+        .agg(F.collect_set(number).alias("numbers"))
+        .withColumn("patches", F.arrow_udf(label_tiles, "array<bigint>")("numbers"))
+        .select("*", F.inline(F.arrays_zip("numbers", "patches")).alias("number", "patch"))
+        .withColumns({"cell_x": (west + x).cast("int"), "cell_y": (south + y).cast("int")})
+        .withColumn("is_own", F.greatest(x, y) < _TILE_SIDE)
+        .drop("numbers", "patches", "number")
     )
-    at_home = (F.col("tile_x") == tile("x")) & (F.col("tile_y") == tile("y"))
-    labelled = local.where(at_home).withColumn("node", node(F.col("patch")))
-    return join_lookup(
-        labelled, connected_components(links), ["node"], "left", spread_by=["cell_x", "cell_y"]
-    ).select(*cells.columns, F.coalesce("component", "node").alias("cluster"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorplate.settings import max_broadcast_bytes, max_task_rows
+from doorplate.settings import max_broadcast_bytes, max_task_rows, shuffle_partitions
 from doorplate.sources.scratch import materialize
 
 # Only this many of the heaviest keys are split. Any other key holds under 1/100,000 of the rows.
@@ -30,7 +30,7 @@ def join_lookup(
     if _size_in_bytes(lookup) <= max_broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if rows.isStreaming:
-        pieces = F.lit(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        pieces = F.lit(shuffle_partitions(rows.sparkSession))
         sides = [side.withColumn("pieces", pieces) for side in (rows, lookup)]
     else:
         sides = _with_pieces(rows, lookup, keys)

@@ -12,6 +12,7 @@ from doorplate.operators.joins import join_lookup
 from doorplate.operators.positions import municipality_points
 from doorplate.operators.report import drop_null_keys
 from doorplate.schemas import MUNICIPALITY
+from doorplate.settings import shuffle_partitions
 from doorplate.sources.scratch import materialize
 
 _CELL = ("release_id", "cell_x", "cell_y")
@@ -60,7 +61,7 @@ def density_grid(addresses: DataFrame) -> DataFrame:
 def settlement_clusters(addresses: DataFrame) -> DataFrame:
     """Built-up areas: chains of touching cells of 0.001 degrees, named by their least cell."""
     occupancy = materialize(_occupancy(addresses, decimals=3))
-    clusters = grid_clusters(occupancy.select(*_CELL).distinct(), ["release_id"])
+    clusters = grid_clusters(occupancy, ["release_id"])
     packed = F.shiftleft(F.col("cell_x").cast("bigint"), 32) + F.col("cell_y")
     return (
         occupancy.join(clusters, list(_CELL))
@@ -106,6 +107,7 @@ def _improve_centres(points: DataFrame, guesses: DataFrame) -> DataFrame:
     """Move each guess to the median of a summary whose cells grow with their distance from it.
 
     Every doubling of the distance adds about 12,000 cells, so a summary has under half a million.
+    Summaries are small but slow to solve, so their partitions are kept from being coalesced.
     """
     dx, dy = F.col("dx"), F.col("dy")
     ring = F.ceil(F.log2(F.greatest(F.abs(dx), F.abs(dy), F.lit(1e-8))))
@@ -123,6 +125,7 @@ def _improve_centres(points: DataFrame, guesses: DataFrame) -> DataFrame:
             (F.var_pop(dx) + F.var_pop(dy)).alias("variance"),
         )
         .select(*guesses.columns, "weight", dx, dy, "variance")
+        .repartition(shuffle_partitions(points.sparkSession), *MUNICIPALITY)
         .groupBy(*MUNICIPALITY)
         .applyInArrow(geometric_median, guesses.withColumns(found).schema.toNullable())
         .withColumn("centre_lon", F.col("centre_lon") + dx / F.col("lon_scale"))
@@ -157,7 +160,7 @@ def municipality_outlines(
     # Only the ends of each lattice column can shape a hull, and the country has 130,000 columns.
     sizes = [F.sum(size).alias(size) for size in ("positions", "points")]
     patches = (
-        strips.join(grid_clusters(strips.select(*cell).distinct(), MUNICIPALITY), cell)
+        strips.join(grid_clusters(strips, MUNICIPALITY), cell)
         .groupBy(*MUNICIPALITY, "cluster", "x")
         .agg(F.min("low").alias("low"), F.max("high").alias("high"), *sizes)
         .groupBy(*MUNICIPALITY, "cluster")

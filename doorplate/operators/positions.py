@@ -66,9 +66,8 @@ def coordinate_outliers(
     points = materialize(municipality_points(addresses))
     centres = exact_medians(points, MUNICIPALITY, ["lon", "lat"])
     distance = distance_m(*map(F.col, ("median_lon", "median_lat", "lon", "lat")))
-    distances = join_lookup(points, centres, MUNICIPALITY).select(
-        "row_ord", *MUNICIPALITY, distance.alias("distance_m")
-    )
+    centred = join_lookup(points, centres, MUNICIPALITY)
+    distances = materialize(centred.select("row_ord", *MUNICIPALITY, distance.alias("distance_m")))
     typical = exact_medians(distances, MUNICIPALITY, ["distance_m"])
     return (
         join_lookup(distances.where(F.col("distance_m") > beyond_m), typical, MUNICIPALITY)

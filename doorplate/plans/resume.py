@@ -48,10 +48,8 @@ def finish_releases(
     def sign(release_id: str) -> None:
         path = f"{layout.receipts}/finished_{release_id}.json"
         if not files.exists(path):
-            with files.staging(layout.receipts) as staging:
-                receipt = {"release_id": release_id, "finished_by": run_name}
-                files.write_text(f"{staging}/receipt", json.dumps(receipt))
-                files.publish(f"{staging}/receipt", path)
+            receipt = {"release_id": release_id, "finished_by": run_name}
+            files.publish_text(path, json.dumps(receipt))
 
     lacking: dict[str, list[Output]] = {}
     for release in releases:

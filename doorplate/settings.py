@@ -1,6 +1,6 @@
 """Size limits that decide how an operator distributes its work.
 
-Both are ordinary session settings. They change the plan of a job, never its result.
+All are ordinary session settings. They change the plan of a job, never its result.
 """
 
 from pyspark.sql import SparkSession
@@ -17,3 +17,8 @@ def max_task_rows(spark: SparkSession) -> int:
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured table that is copied to every executor."""
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 1024 * 1024)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks Spark spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -81,6 +81,12 @@ class FileSystem:
         self.supersede(destination)
         self._move(staged, destination)
 
+    def publish_text(self, destination: str, text: str) -> None:
+        """Publish a small UTF-8 file."""
+        with self.staging(destination.rpartition("/")[0]) as staging:
+            self.write_text(f"{staging}/text", text)
+            self.publish(f"{staging}/text", destination)
+
     def supersede(self, path: str) -> None:
         """Take an output out of use, if it exists, and keep it in ``_superseded``."""
         if self.exists(path):

@@ -6,8 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from doorplate.functions.coordinates import coords_nonblank
-from doorplate.kernels.sightings import drop_repeats, update_block
+from doorplate.kernels.sightings import drop_repeats, update_bucket
 from doorplate.schemas import ADDRESS_ID
+from doorplate.settings import shuffle_partitions
+from doorplate.sources.filesystem import FileSystem
 from doorplate.sources.versioned import BatchTable, latest_rows
 from doorplate.streaming.base import StreamingJob
 
@@ -15,23 +17,33 @@ _CHANGES = """
     progressivo_accesso bigint, gains int, losses int, last_change string, is_located boolean
 """
 
-# One state entry covers 1,024 consecutive ids, so it is updated with array operations.
-_BLOCK_BITS = 10
+# Runs of 256 consecutive ids share a bucket, so one municipality's delivery touches few buckets.
+_RUN_BITS = 8
+_BUCKETS_PER_PARTITION = 64
 
 
 class GeorefChanges(StreamingJob):
     """Tracks how often each address gained and lost its coordinates. Input: addresses.
 
     The state remembers one flag per address and release, because an older release can still
-    arrive between two others. Repeats of an id are dropped in the reading tasks, ahead of the
-    shuffle. Each batch stores only the results that it changed, and the newest of each counts.
+    arrive between two others. It is kept in evenly filled buckets of ids, which are updated with
+    array operations. Repeats of an id are dropped in the reading tasks, ahead of the shuffle. Each
+    batch stores only the results that it changed, and the newest of each counts.
     """
 
     @property
     def _changes(self) -> BatchTable:
         return BatchTable(self.spark, f"{self.folder}/changes", _CHANGES)
 
+    def _bucket_count(self) -> int:
+        """Set from the shuffle partitions at the first start, and like them kept from then on."""
+        files, path = FileSystem(self.spark, self.folder), f"{self.folder}/state_buckets.txt"
+        if not files.exists(path):
+            files.publish_text(path, str(_BUCKETS_PER_PARTITION * shuffle_partitions(self.spark)))
+        return int(files.read_text(path))
+
     def writer(self, addresses: DataFrame) -> DataStreamWriter:
+        bucket = F.pmod(F.xxhash64(F.shiftright("id", _RUN_BITS)), self._bucket_count())
         sightings = addresses.where(F.col(ADDRESS_ID).isNotNull()).select(
             F.col(ADDRESS_ID).alias("id"),
             F.col("release_id").cast("int").alias("release"),
@@ -40,10 +52,10 @@ class GeorefChanges(StreamingJob):
         )
         changes = (
             sightings.mapInPandas(drop_repeats, sightings.schema)
-            .withColumn("block", F.shiftright("id", _BLOCK_BITS))
-            .groupBy("block")
+            .withColumn("bucket", bucket)
+            .groupBy("bucket")
             .applyInPandasWithState(
-                update_block,
+                update_bucket,
                 "id bigint, gains int, losses int, last_change int, is_located boolean",
                 "sightings binary",
                 "update",
