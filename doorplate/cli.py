@@ -38,7 +38,11 @@ def _dialect(args: argparse.Namespace) -> Dialect:
 def _process(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take one delivered release, or every complete one, from CSV dumps to all its outputs."""
     folders = (args.input, args.output, args.registry)
-    options = {"dialect": _dialect(args), "compression": args.compression}
+    options = {
+        "dialect": _dialect(args),
+        "compression": args.compression,
+        "registry_code_width": args.code_width,
+    }
     if args.release is None:
         _show(process_delivery(spark, *folders, **options))
     else:
@@ -97,6 +101,7 @@ _ARGUMENTS = {
     "--data": {"required": True, "help": "folder of the loaded tables"},
     "--output": {"default": "output", "help": "folder of the outputs (default: %(default)s)"},
     "--registry": {"help": "registry of municipalities, CSV or Parquet; needed for the ranking"},
+    "--code-width": {"type": int, "help": "pad the registry's codes with zeros to this width"},
     "--separator": {"help": "field separator; by default taken from each header"},
     "--encoding": {"default": "UTF-8", "help": "of the dumps (default: %(default)s)"},
     "--compression": {"default": "snappy", "help": "Parquet codec, or 'uncompressed'"},
@@ -105,7 +110,7 @@ _ARGUMENTS = {
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], str]] = {
     "process": (
         _process,
-        "--release --input --output --registry --separator --encoding --compression",
+        "--release --input --output --registry --code-width --separator --encoding --compression",
     ),
     "load": (_load, "release --output --data"),
     "report": (_report, "release --input --output"),

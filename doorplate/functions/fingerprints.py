@@ -9,9 +9,9 @@ FINGERPRINT = ("fingerprint_high", "fingerprint_low")
 
 
 def fingerprint(columns: Sequence[str]) -> dict[str, Column]:
-    """The ``FINGERPRINT`` columns: 128 bits that are equal exactly when the ``columns`` are.
+    """The ``FINGERPRINT`` columns: two differently seeded 64-bit hashes of the ``columns``.
 
-    Among a trillion rows, the chance that any two differing ones share them is about 10^-15.
+    Equal rows share them; differing rows do so only by a coincidence of 128 bits.
     Spark's hash skips nulls, so which columns are null is hashed as well.
     """
     parts = [*columns, *map(F.isnull, columns)]

@@ -58,15 +58,12 @@ def word_set(spelled: Column | str) -> Column:
 
 
 def with_initials(spelled: Column | str) -> Column:
-    """The spellings in which one word between the first and the last is cut to its initial."""
-    words = F.split(spelled, " ")
-    inner = F.filter(F.sequence(F.lit(1), F.size(words)), lambda at: at < F.size(words) - 1)
+    """Spellings in which a word that may be a given name is cut to its initial.
 
-    def shortened(at: Column) -> Column:
-        cut = F.transform(words, lambda word, i: F.when(i == at, word.substr(1, 1)).otherwise(word))
-        return F.array_join(cut, " ")
-
-    return F.transform(inner, shortened)
+    In a name of three words or more, that is the second word, the last but one, or the last.
+    """
+    places = (r"\A(\S+ \S)\S*(?= )", r"( \S)\S*(?= \S+\z)", r"( \S+ \S)\S*\z")
+    return F.array_distinct(F.array(*(F.regexp_replace(spelled, place, "$1") for place in places)))
 
 
 def numbering(spelled: Column | str) -> Column:

@@ -58,6 +58,7 @@ def backlog(addresses: DataFrame) -> DataFrame:
     """Municipalities by addresses without coordinates, and the coverage reached in that order."""
     missing = F.col("num_civici") - F.col("num_civici_con_coord")
     counts = materialize(address_counts(drop_null_keys(addresses)).withColumn("missing", missing))
+    # One row per release, so it can be broadcast.
     national = counts.groupBy("release_id").agg(
         F.sum("num_civici").alias("all_rows"), F.sum("num_civici_con_coord").alias("all_located")
     )

@@ -30,9 +30,11 @@ def one_edit_pairs(names: DataFrame, keys: Sequence[str]) -> DataFrame:
         pattern = F.xxhash64(*keys, F.left(name, at), at, F.substr(name, at + 1 + replaced))
         return tagged.withColumn("at", F.explode(places)).select(pattern.alias("pattern"), "tag")
 
-    replacing = patterns(replaced=1)
+    # Spark's size estimate overlooks that a name has many patterns, and might broadcast them.
+    replacing = patterns(replaced=1).hint("merge")
+    any_kind = patterns(replaced=1).union(patterns(replaced=0)).toDF("pattern", "other")
     matches = (
-        replacing.join(replacing.union(patterns(replaced=0)).toDF("pattern", "other"), "pattern")
+        replacing.join(any_kind, "pattern")
         .where(F.col("tag") != F.col("other"))
         .select(F.least("tag", "other").alias("tag"), F.greatest("tag", "other").alias("other"))
         .distinct()

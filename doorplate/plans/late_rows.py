@@ -21,6 +21,7 @@ def mark_late_rows(
     streets: DataFrame, addresses: DataFrame, grace: timedelta = timedelta(hours=48)
 ) -> list[DataFrame]:
     """Both tables with ``is_late``: loaded more than ``grace`` after their release's first row."""
+    # One row per release, so it can be broadcast.
     starts = F.broadcast(materialize(release_starts(streets, addresses)))
     delay = F.unix_micros("loaded_at") - F.unix_micros("started_at")
     is_late = (delay > grace // timedelta(microseconds=1)).alias("is_late")

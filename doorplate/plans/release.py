@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +50,7 @@ def process_release(
     *,
     dialect: Dialect = Dialect(),
     compression: str = "snappy",
+    registry_code_width: int | None = None,
     earlier_only: bool = True,
     processed_at: datetime | None = None,
     chunk_size: int | None = None,
@@ -59,8 +61,12 @@ def process_release(
     is skipped without a registry. The comparison is with the latest earlier release archived in
     the output folder, or with the latest other one if ``earlier_only`` is off, and is skipped if
     there is none. Running a release again replaces its own outputs and no others.
+
+    ``registry_code_width`` is for a registry whose statistical codes lack their leading zeros.
     """
-    registry = read_registry(spark, registry_path) if registry_path else None
+    registry = None
+    if registry_path:
+        registry = read_registry(spark, registry_path, code_width=registry_code_width)
     ingest_release(
         spark, release_id, input_dir, output_dir, dialect=dialect, compression=compression
     )
@@ -81,13 +87,14 @@ def process_delivery(
     registry_path: str | None = None,
     *,
     dialect: Dialect = Dialect(),
-    compression: str = "snappy",
+    **options: Any,
 ) -> DataFrame:
-    """Process every complete release of a delivery folder in date order.
+    """Run ``process_release``, with these options, on every complete release in date order.
 
     Returns the totals of every archived release beside those of the one before, if any.
     """
-    options = {"dialect": dialect, "compression": compression}
     for release_id in complete_releases(spark, input_dir, dialect):
-        process_release(spark, release_id, input_dir, output_dir, registry_path, **options)
+        process_release(
+            spark, release_id, input_dir, output_dir, registry_path, dialect=dialect, **options
+        )
     return consecutive_diffs(usable_stats(read_documents(spark, OutputLayout(output_dir).archives)))

@@ -10,15 +10,19 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from doorplate.errors import DeliveryError
 from doorplate.functions.csv_records import SEPARATORS, field_value, is_record, record_fields
 from doorplate.sources.filesystem import Entry, FileSystem
+from doorplate.sources.scratch import materialize
 from doorplate.sources.tables import literal_table
 
 # Columns that loading adds; a delivered column of the same name gets a suffix.
 _ADDED_COLUMNS = ("row_ord", "release_id", "loaded_at")
 
+_MALFORMED = "_malformed_record"
+
 # A line's number is its block of the file times this, plus its position in the reading task.
 _LINES_PER_BLOCK = 2**33
 _MAX_BLOCKS = 2**29
@@ -65,12 +69,6 @@ class CsvFile:
             raise DeliveryError(f"{self.path} lacks the columns {', '.join(missing)}")
         return self
 
-    def require_well_formed(self) -> "CsvFile":
-        """The file itself, once it is known to have no malformed line."""
-        if line := self.rejected().first():
-            raise DeliveryError(f"{self.path} has a malformed line: {line.line_text}")
-        return self
-
     def lines(self) -> DataFrame:
         """Every line after the header: ``line_ord``, rising in file order, and ``line_text``.
 
@@ -115,6 +113,21 @@ class CsvFile:
             .select(file_name.alias("file_name"), "line_ord", line)
         )
 
+    def strict_records(self) -> DataFrame:
+        """All records of a small file, even across line breaks. Fails if one is malformed.
+
+        A file whose records may span lines cannot be split, so one task reads it.
+        """
+        names = _column_names(self.header_names)
+        schema = StructType([StructField(name, StringType()) for name in (*names, _MALFORMED)])
+        reader = self.spark.read.options(
+            header=True, sep=self.separator, encoding=self.encoding, escape='"', multiLine=True
+        )
+        rows = materialize(reader.csv(self.path, schema, columnNameOfCorruptRecord=_MALFORMED))
+        if record := rows.dropna(subset=_MALFORMED).first():
+            raise DeliveryError(f"{self.path} has a malformed record: {record[_MALFORMED]}")
+        return rows.drop(_MALFORMED)
+
     def _numbered(self, pieces: Sequence[Entry], block_bytes: int) -> DataFrame:
         block = F.expr(f"_metadata.file_block_start div {block_bytes}")
         position = F.monotonically_increasing_id() % _LINES_PER_BLOCK

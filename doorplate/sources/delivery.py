@@ -87,14 +87,14 @@ def read_registry(
     """The registry of municipalities, from a CSV file with a header or from ``*.parquet``.
 
     Codes and names stay text; the other columns of a CSV file are typed by their content. A
-    malformed line is an error, since passing over it would drop a municipality from the ranking.
+    malformed record is an error, since skipping it would drop a municipality from the ranking.
     ``code_width`` restores leading zeros that the registry's statistical codes have lost.
     """
     if path.rstrip("/").endswith(".parquet"):
         registry = spark.read.schema(schemas.REGISTRY).parquet(path)
     else:
         file = open_csv(spark, path, dialect).require_columns(REGISTRY_REQUIRED)
-        registry = infer_types(file.require_well_formed().records(), _REGISTRY_TEXT).drop("row_ord")
+        registry = infer_types(file.strict_records(), keep=_REGISTRY_TEXT)
     if code_width:
         width = F.greatest(F.length("codistat"), F.lit(code_width))
         registry = registry.withColumn("codistat", F.lpad("codistat", width, F.lit("0")))

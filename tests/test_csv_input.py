@@ -2,6 +2,7 @@
 
 import csv
 import random
+from datetime import date
 from itertools import batched
 
 import pytest
@@ -93,6 +94,14 @@ def test_registry_codes_can_be_padded(spark, tmp_path):
     assert rows_of(padded, "codistat") == [(None,), ("001001",), ("1234567",)]
 
 
+def test_registry_names_may_span_lines(spark, tmp_path):
+    path = tmp_path / "registry.csv"
+    header = "CODISTAT;DENOMINAZIONE_IT;SIGLAPROVINCIA;DATAISTITUZIONE"
+    path.write_text(f'{header}\n001001;"Alfa\n""di sopra""";NA;1861-03-17\n')
+    registry = read_registry(spark, str(path))
+    assert rows_of(registry) == [("001001", 'Alfa\n"di sopra"', "NA", date(1861, 3, 17))]
+
+
 def test_a_malformed_registry_is_refused(spark, tmp_path):
     path = tmp_path / "registry.csv"
     path.write_text("CODISTAT,DENOMINAZIONE_IT,SIGLAPROVINCIA\n001001,Beta, vecchia,BB\n")
