@@ -1,6 +1,8 @@
 """Jobs that store tables derived from the addresses, for other teams and tools to read."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorplate.operators.estimates import distinct_ids, id_sketches
@@ -24,6 +26,11 @@ from doorplate.sources.versioned import SnapshotTable
 
 UNKNOWN_PROVINCE = "unknown"
 
+_POINTS = """
+    release_id string, provincia string, progressivo_accesso bigint, codice_istat string,
+    odonimo string, civico string, esponente string, lon double, lat double
+"""
+
 
 def _read_back(rows: DataFrame, root: str) -> DataFrame:
     """The stored table that rows like these were written to."""
@@ -82,24 +89,31 @@ def export_address_points(addresses: DataFrame, registry: DataFrame, output_dir:
     provinces = current_provinces(registry)
     placed = (
         join_lookup(points, provinces, ["codice_istat"], "left", spread_by=points.columns)
-        .select("release_id", "provincia", *points.drop("release_id").columns)
         .fillna(UNKNOWN_PROVINCE, "provincia")
         .hint("rebalance", "release_id", "provincia")
     )
-    root, releases = f"{output_dir}/address_points", release_ids(addresses)
-    write_releases(placed, root, releases, subfolders=["provincia"])
+    releases = release_ids(addresses)
+    write_releases(placed, f"{output_dir}/address_points", releases, subfolders=["provincia"])
+    return only_releases(exported_points(addresses.sparkSession, output_dir), releases)
+
+
+def exported_points(spark: SparkSession, output_dir: str) -> DataFrame:
+    """All exported positions, with the release and province of their folders as text."""
     # A folder name cannot hold the empty string, which therefore reads back as null.
-    return only_releases(_read_back(placed, root), releases).fillna("", "provincia")
+    return read_stored(spark, f"{output_dir}/address_points", _POINTS).fillna("", "provincia")
 
 
-def estimate_distinct_addresses(addresses: DataFrame, output_dir: str) -> DataFrame:
+def estimate_distinct_addresses(
+    addresses: DataFrame, output_dir: str, changed: Collection[str] = ()
+) -> DataFrame:
     """Estimate distinct address ids per release and so far, from sketches kept in ``id_sketches``.
 
-    Only releases without a stored sketch are read; the others need not be in ``addresses``.
+    Only releases without a stored sketch, and those named as ``changed``, are read. The others
+    need not be in ``addresses``.
     """
     spark, root = addresses.sparkSession, f"{output_dir}/id_sketches"
-    unseen = addresses.where(~F.col("release_id").isin(stored_releases(spark, root)))
-    sketches = materialize(id_sketches(unseen))
+    current = [release for release in stored_releases(spark, root) if release not in changed]
+    sketches = materialize(id_sketches(addresses.where(~F.col("release_id").isin(current))))
     write_releases(sketches, root, release_ids(sketches))
     return distinct_ids(_read_back(sketches, root))
 

@@ -18,12 +18,17 @@ def municipality_report(
 
 
 def release_stats(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, release_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    release_id: str | None = None,
+    chunk_size: int | None = None,
 ) -> DataFrame:
     """Compute national totals and distributions; archive a JSON document per release."""
+    output_dir = output_dir or new_folder(spark, "archives")
     tables = read_tables(spark, data_dir, "streets", "addresses")
     counts = publish.count_releases(*tables, [release_id] if release_id else None)
-    return publish.publish_archives(counts, output_dir or new_folder(spark, "archives"))
+    return publish.publish_archives(counts, output_dir, chunk_size=chunk_size)
 
 
 def georef_ranking(

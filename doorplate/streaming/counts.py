@@ -15,6 +15,7 @@ from doorplate.operators.ranking import georef_counts, national_leaders
 from doorplate.operators.report import drop_null_keys, fill_defaults
 from doorplate.operators.summary import release_totals
 from doorplate.schemas import METRICS, MUNICIPALITY
+from doorplate.sources.scratch import materialize
 from doorplate.sources.versioned import SnapshotTable
 from doorplate.streaming.base import StreamingJob
 
@@ -104,7 +105,8 @@ class LiveRanking(StreamingJob):
 
     def writer(self, addresses: DataFrame, registry: DataFrame) -> DataStreamWriter:
         def store(counts: DataFrame, _batch_id: int) -> None:
-            self._ranking.replace(national_leaders(counts, registry))
+            # Only a fully computed batch saves its state, and a join may skip one of its sides.
+            self._ranking.replace(national_leaders(materialize(counts), registry))
 
         counts = georef_counts(addresses, "codice_istat")
         return counts.writeStream.outputMode("complete").foreachBatch(store)

@@ -10,11 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from doorplate.settings import MAX_BROADCAST_BYTES, MAX_TASK_ROWS
 from doorplate.sources.tables import TABLE_SCHEMAS, table_path
 
 RELEASE = "20240101"
 LOADED_AT = datetime(2024, 1, 2, 8, tzinfo=UTC)
 
+# Settings that make small tables take the plans for huge ones: no broadcasts, heavy keys split.
+LARGE_SCALE = {
+    MAX_TASK_ROWS: "12",
+    MAX_BROADCAST_BYTES: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def _arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows are numbered and given a release and a loading time, unless they bring their own."""

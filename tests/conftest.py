@@ -8,17 +8,19 @@ import pytest
 from pyspark.sql import SparkSession
 
 from doorplate.session import build_session
-from doorplate.settings import MAX_BROADCAST_BYTES, MAX_TASK_ROWS
-from tests.builders import add_file
+from tests.builders import LARGE_SCALE, add_file
 from tests.odd_tables import odd_tables
 
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": QUICK_START_JVM,
+        "spark.sql.ui.explainMode": "simple",
         "spark.log.level": "ERROR",
     }
     session = build_session("local[*]", settings)
@@ -62,7 +64,6 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def large_scale(configure: Callable[[str, object], None]) -> None:
-    """Makes small tables take the plans meant for huge ones: no broadcasts, heavy keys split."""
-    configure(MAX_TASK_ROWS, 12)
-    configure(MAX_BROADCAST_BYTES, 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    """Applies the settings for the large-scale plans for the length of one test."""
+    for name, value in LARGE_SCALE.items():
+        configure(name, value)

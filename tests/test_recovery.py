@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from doorplate.operators.documents import usable_stats
 from doorplate.plans import extracts, late_rows, master, publish
 from doorplate.plans.backfill import backfill_releases
+from doorplate.plans.compare import stored_diffs
+from doorplate.plans.layout import OutputLayout
+from doorplate.plans.publisher import Publisher
 from doorplate.plans.resume import finish_releases, finished_releases
 from doorplate.queries.definitions import sql_definition
 from doorplate.sources.archives import read_documents
@@ -61,6 +64,14 @@ def test_a_late_release_replaces_only_its_successors_diff(tables, tmp_path):
     }
 
 
+def test_releases_of_different_scans_are_compared_through_the_archive(spark, tables, tmp_path):
+    publisher = Publisher(*tables[:2], OutputLayout(str(tmp_path)), releases_per_scan=2)
+    due = map(publisher.outputs_of, RELEASES, [None, JANUARY, FEBRUARY])
+    publisher.publish([output for outputs in due for output in outputs])
+    diffs = stored_diffs(spark, str(tmp_path)).where("metrica = 'tot_civici'")
+    assert rows_of(diffs, "vecchia", "nuova") == [(1, 2), (2, 3)]
+
+
 @pytest.mark.parametrize("last_output", ["report", "ranking"])
 def test_a_restart_writes_only_what_is_missing(spark, tables, tmp_path, last_output):
     def stop(output):
@@ -183,3 +194,5 @@ def test_stored_sketches_stand_in_for_old_releases(tables, tmp_path):
         (FEBRUARY, 2, 2, 2),
         (MARCH, 3, 3, 4),
     ]
+    redone = extracts.estimate_distinct_addresses(addresses, str(tmp_path), changed=[MARCH])
+    assert rows_of(redone)[-1] == (MARCH, 3, 3, 3)

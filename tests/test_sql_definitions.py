@@ -1,9 +1,13 @@
 """Every query that has a SQL definition gives the same result as that definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 import pytest
 
 from doorplate.queries.definitions import defined_queries, sql_definition
 from doorplate.queries.index import all_queries
+from tests.builders import LARGE_SCALE
 from tests.sql_check import assert_matches_sql
 
 QUERIES = all_queries()
@@ -30,24 +34,42 @@ SIZE_DEPENDENT = [
     "validate_dumps",
 ]
 
+CASES = [
+    *(("odd_rows", name) for name in defined_queries()),
+    *(("sample", name) for name in WHOLE_JOBS),
+    *(("large_scale", name) for name in SIZE_DEPENDENT),
+]
+
 
-def check(spark, name, data_dir):
+def check(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
     if name == "release_stats":
         result = result.drop("data_elaborazione")
     return assert_matches_sql(result, sql_definition(name), data_dir)
 
 
-@pytest.mark.parametrize("name", defined_queries())
-def test_on_odd_rows(spark, odd_dir, name):
-    assert check(spark, name, odd_dir) > 0
-
-
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_the_sample(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.fixture(scope="module")
+def checks(request, spark, odd_dir, sample_dir):
+    """The outcome of each selected case. Batch queries are small, so several run side by side."""
+    large = spark.newSession()
+    for setting in LARGE_SCALE.items():
+        large.conf.set(*setting)
+    setups = {
+        "odd_rows": (spark, odd_dir),
+        "sample": (spark, sample_dir),
+        "large_scale": (large, odd_dir),
+    }
+    pool, outcomes = ThreadPoolExecutor(max_workers=5), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            setup, name = item.callspec.params["setup"], item.callspec.params["name"]
+            run = partial(check, *setups[setup], name)
+            outcomes[setup, name] = run if name.startswith("stream_") else pool.submit(run).result
+    yield outcomes
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_with_the_plans_for_large_tables(spark, odd_dir, large_scale, name):
-    check(spark, name, odd_dir)
+@pytest.mark.parametrize(("setup", "name"), CASES)
+def test_query_matches_its_definition(checks, setup, name):
+    matching_rows = checks[setup, name]()
+    assert matching_rows > 0 or setup == "sample"

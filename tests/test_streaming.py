@@ -69,6 +69,15 @@ def test_a_row_delivered_again_is_stored_once_even_without_a_code(spark, tmp_pat
     assert rows_of(job.rows.read(), "civico", "esponente") == [(None, "1"), ("1", None)]
 
 
+def test_the_ranking_keeps_counting_while_the_registry_is_empty(spark, tmp_path):
+    row = {"codice_istat": "001001", **at(12, 42)}
+    for registry, expected in (([], []), ([{"codistat": "001001"}], [(2,)])):
+        add_file(tmp_path, "registry", registry)
+        add_file(tmp_path, "addresses", [row])
+        ranking = streams.stream_georef_ranking(spark, str(tmp_path), str(tmp_path / "job"))
+        assert rows_of(ranking, "civici_georeferenziati") == expected
+
+
 def test_the_quarantine_keeps_the_text_of_malformed_lines(spark, odd_dir, tmp_path):
     lines = streams.stream_dump_ingest(spark, odd_dir, str(tmp_path))
     rejected = {line_ord for (line_ord,) in rows_of(lines.where("NOT accepted"), "line_ord")}
