@@ -24,7 +24,6 @@ TIE_M = 1e-6
 _POSITION = ("lon", "lat", "release_id")
 _CURVE_STRETCH_ROWS = 65_536
 _GRID_RATIO = 8
-_FINEST_GRID = 5
 
 # The most degrees that a metre can span in the country, with a margin for rounding errors.
 _DEGREES_PER_METRE = {
@@ -84,7 +83,7 @@ def _with_reach(positions: DataFrame, within_m: float) -> DataFrame:
         .sortWithinPartitions(*curve)
         .withColumn("stretch", F.floor(F.monotonically_increasing_id() / _CURVE_STRETCH_ROWS))
         .withColumn("reach_m", F.least(bound + TIE_M, F.lit(within_m)))
-        .withColumn("grid", F.least(grid, F.lit(_FINEST_GRID)).cast("int"))
+        .withColumn("grid", grid.cast("int"))
         .drop("z", "stretch")
     )
 

@@ -3,8 +3,8 @@
 Records are one street outright if their names have the same words, after case, accents,
 punctuation, abbreviations and word order are set aside. Such word sets are then linked:
 
-* by a typo, if one edit separates them, unless they are numbered differently, are both established
-  names elsewhere in the country, or have addresses that lie far apart;
+* by a typo, if one edit or swap of letters separates them, unless they are numbered differently,
+  are both established names elsewhere in the country, or have addresses that lie far apart;
 * by an alias, if one is the other's name in a second language or with a word cut to its initial,
   and no other street of the municipality has that alias.
 """
@@ -24,7 +24,7 @@ from doorplate.functions.street_names import (
 from doorplate.functions.text import cleaned_code, empty_to_null
 from doorplate.operators.components import connected_components
 from doorplate.operators.joins import join_lookup
-from doorplate.operators.typos import one_edit_pairs
+from doorplate.operators.typos import one_edit_pairs, swapped_pairs
 from doorplate.schemas import MUNICIPALITY, STREET_ID
 from doorplate.sources.scratch import materialize
 
@@ -135,7 +135,7 @@ def _typo_links(spellings: DataFrame) -> DataFrame:
     # A typo can change where a word sorts, so both the written and the sorted order are compared.
     forms = F.array_distinct(F.array("spelling", word_set("spelling")))
     names = spellings.withColumn("name", F.explode(forms))
-    pairs = one_edit_pairs(names, ["municipality"])
+    pairs = one_edit_pairs(names, ["municipality"]).union(swapped_pairs(names, ["municipality"]))
     pairs = materialize(pairs.where(numbering("name_a") == numbering("name_b")))
     suspects = pairs.select(F.explode(F.array("name_a", "name_b")).alias("name")).distinct()
     uses = materialize(

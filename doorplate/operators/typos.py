@@ -49,6 +49,24 @@ def one_edit_pairs(names: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def swapped_pairs(names: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``name_a`` < ``name_b`` of a group that differ by a swap of two adjacent characters."""
+    name, at = F.col("name"), F.col("at")
+    first, second = F.substr(name, at, F.lit(1)), F.substr(name, at + 1, F.lit(1))
+    swapped = F.concat(F.left(name, at - 1), second, first, F.substr(name, at + 2))
+    distinct = names.select(*keys, name).distinct()
+    wanted = (
+        distinct.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(name))))
+        .where(first < second)
+        .select(*keys, at, F.md5(swapped).alias("digest"))
+    )
+    return (
+        distinct.withColumn("digest", F.md5(name))
+        .join(wanted.hint("merge"), [*keys, "digest"])
+        .select(*keys, swapped.alias("name_a"), name.alias("name_b"))
+    )
+
+
 def similar_street_names(streets: DataFrame) -> DataFrame:
     """Pairs of street names one typo apart in a municipality and release, with their row counts.
 

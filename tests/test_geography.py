@@ -107,6 +107,19 @@ def test_outlines_enclose_each_patch_and_leave_out_strays(spark):
     assert encloses(lone.outline_wkt, (6, 48)) and lone.area_km2 > 0
 
 
+def test_outlines_account_for_every_point_among_odd_rows(spark, odd_dir):
+    addresses, points, outlines = read_table(spark, odd_dir, "addresses"), {}, {}
+    for row in municipality_points(addresses).collect():
+        points.setdefault(row[1:3], []).append((row.lon, row.lat))
+    for row in municipality_outlines(addresses).collect():
+        outlines.setdefault(row[:2], []).append(row)
+    assert outlines.keys() == points.keys()
+    for key, parts in outlines.items():
+        drawn = sum(part.points for part in parts)
+        inside = [any(encloses(part.outline_wkt, point) for part in parts) for point in points[key]]
+        assert drawn + parts[0].stray_points == len(inside) and sum(inside) >= drawn
+
+
 def transverse_mercator(lon, lat, meridian, false_easting, radius=6378137, flat=1 / 298.257223563):
     """The forward projection by the classical power series, which the library does not use."""
     e2, phi = flat * (2 - flat), math.radians(lat)
@@ -144,6 +157,9 @@ def test_swapped_and_projected_deliveries_return_to_their_place(spark):
         rows += town(name, [convert(*point) for point in truth[name]] + [(0, 0)], **stat_code)
         neighbour = cloud(draw, lon + 0.2, lat - 0.1, 0.003, 10)
         rows += town(f"next to {name}", [*neighbour, (lat, lon)], **stat_code)
+    for junk in (None, "", " ", "NaN", "1,2E+01"):
+        rows.append({"codice_comune": "swapped", "coord_x_comune": junk, "coord_y_comune": "11"})
+    rows += town(None, [(44, 11)])
     rows += town("unidentified", [(600_000, 4_500_000)], codice_istat="099001")
 
     repaired = sorted(repair_coordinate_systems(table(spark, "addresses", rows)).collect())

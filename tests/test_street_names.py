@@ -3,7 +3,7 @@
 from itertools import combinations, product
 
 from doorplate.operators.street_entities import resolve_street_entities
-from doorplate.operators.typos import one_edit_pairs
+from doorplate.operators.typos import one_edit_pairs, swapped_pairs
 from doorplate.queries import quality
 from doorplate.sources.tables import literal_table, read_table
 from tests.builders import at, rows_of, table
@@ -16,7 +16,7 @@ STREETS = [
     ],
     ["PIAZZA ALDO MORETTI", "P.ZZA ALDO MORETTI", "P.za Aldo Moretti"],
     ["LOCALITÀ DELL'ARGINE", "LOCALITA' DELL ARGINE", "Loc. dell'Argine"],
-    ["VIA FINA LENGESE", "VIA FINA ENGESE", "VIA FINA ENGESI"],
+    ["VIA FINA LENGESE", "VIA FINA ENGESE", "VIA FINA ENGESI", "VIA FIAN LENGESE"],
     ["VIA LUNGA / LANGGASSE", "VIA LUNGA", "Langgasse", "LANGGASSE - VIA LUNGA"],
     ["VIA DEI PRATI / FELDWEG"],
     ["VIA DEI CAMPI / FELDWEG", "VIA DEI CAMPI"],
@@ -52,13 +52,19 @@ def is_one_edit(a, b):
     return any(longer[:i] + longer[i + 1 :] == shorter for i in range(len(longer)))
 
 
-def test_all_pairs_one_edit_apart_are_found(spark):
+def is_swap(a, b):
+    return any(a[:i] + a[i + 1] + a[i] + a[i + 2 :] == b for i in range(len(a) - 1))
+
+
+def test_all_pairs_one_typo_apart_are_found(spark):
     names = ["".join(word) for size in range(1, 5) for word in product("aè𝔸", repeat=size)]
     names += ["x" * 3000 + ending for ending in ("", "y", "z", "yzz")]
     keyed = [("one", name) for name in names] + [("two", "b")]
     rows = literal_table(spark, keyed, "k string, name string")
     expected = [("one", a, b) for a, b in combinations(sorted(names), 2) if is_one_edit(a, b)]
     assert rows_of(one_edit_pairs(rows, ["k"])) == expected
+    swaps = [("one", a, b) for a, b in combinations(sorted(names), 2) if is_swap(a, b)]
+    assert rows_of(swapped_pairs(rows, ["k"])) == swaps
 
 
 def test_spellings_of_one_street_are_joined_and_others_kept_apart(spark):
