@@ -8,7 +8,7 @@ STRIDE = 1024
 _FORWARD_NEIGHBOURS = (1, STRIDE - 1, STRIDE, STRIDE + 1)
 
 
-def _least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of the nodes 0 to size - 1, the least node that the edges connect it with."""
     label = np.arange(size)
     while (apart := left != right).any():
@@ -24,7 +24,7 @@ def label_nodes(edges: pa.Table) -> pa.Table:
     """From edges ``src`` to ``dst``, each ``node`` and the node that names its ``component``."""
     ends = pa.concat_arrays([*edges["src"].chunks, *edges["dst"].chunks]).dictionary_encode()
     nodes = ends.dictionary
-    label = _least_connected(len(nodes), *np.split(ends.indices.to_numpy(), 2))
+    label = least_connected(len(nodes), *np.split(ends.indices.to_numpy(), 2))
     return pa.table({"node": nodes, "component": nodes.take(label)})
 
 
@@ -36,5 +36,5 @@ def label_tiles(tiles: pa.Array) -> pa.Array:
     wanted = ordered[:, None] + np.array(_FORWARD_NEIGHBOURS)
     nearest = np.searchsorted(ordered, wanted).clip(max=len(ordered) - 1)
     found = ordered[nearest] == wanted
-    label = _least_connected(len(ordered), found.nonzero()[0], nearest[found])
+    label = least_connected(len(ordered), found.nonzero()[0], nearest[found])
     return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), ordered[label[place]] % STRIDE**2)

@@ -13,15 +13,19 @@ from doorplate.sources.scratch import materialize
 _TILE_SIDE = 512
 
 
-def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
+def connected_components(
+    edges: DataFrame, last_edges: int | None = None, seed: int = 0
+) -> DataFrame:
     """For edges ``src`` to ``dst``, every ``node`` with one node that stands for its ``component``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node merges into the
     neighbour with the least hash, which removes a fixed share of the nodes per pass on average,
-    whatever the shape of the graph. Once few enough edges are left, one task finishes them.
+    whatever the shape of the graph. One task finishes the ``last_edges``, which are by default as
+    many as the rows that a task may be given.
     """
     edges = materialize(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
-    if edges.count() <= max_task_rows(edges.sparkSession):
+    task_rows = max_task_rows(edges.sparkSession)
+    if edges.count() <= min(last_edges or task_rows, task_rows):
         kind = edges.schema["src"].dataType.simpleString()
         return edges.groupBy().applyInArrow(label_nodes, f"node {kind}, component {kind}")
 
@@ -39,7 +43,7 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
         edges = join_lookup(edges, renamed, [end], spread_by=["src", "dst"])
     ends = ("src_leader", "dst_leader")
     contracted = edges.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
-    merged = connected_components(contracted, seed + 1).withColumnRenamed("node", "leader")
+    merged = connected_components(contracted, last_edges, seed + 1).toDF("leader", "component")
     return join_lookup(leaders, merged, ["leader"], "left", spread_by=["node"]).select(
         "node", F.coalesce("component", "leader").alias("component")
     )

@@ -35,6 +35,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and from the root, so that it means the same on any machine."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
