@@ -7,49 +7,74 @@ from pyspark.sql import functions as F
 _ACCENTED = "ÀÁÂÄÇČÈÉÊËÌÍÎÏÒÓÔÖŠÙÚÛÜŽ"
 _PLAIN = "AAAACCEEEEIIIIOOOOSUUUUZ"
 
-# Kinds of street, with the abbreviations that stand for them at the start of a name.
-_STREET_KINDS = {
+# Kinds of street, titles and other common words, with the abbreviations that stand for them.
+_ABBREVIATIONS = {
     "BORGO": ("BGO",),
+    "CARDINALE": ("CARD",),
+    "CAVALIERE": ("CAV",),
+    "COMUNALE": ("COMLE",),
     "CONTRADA": ("CDA", "CONTR"),
     "CORSO": ("CSO",),
+    "DOTTOR": ("DOTT",),
+    "FRATELLI": ("FLLI",),
     "FRAZIONE": ("FRAZ",),
+    "GENERALE": ("GEN", "GENLE"),
     "LARGO": ("LGO",),
     "LOCALITA": ("LOC",),
-    "PIAZZA": ("P", "PZA", "PZZA"),
+    "MONSIGNOR": ("MONS",),
+    "MONTE": ("MTE",),
+    "NAZIONALE": ("NAZ", "NAZLE"),
+    "PIAZZA": ("PZA", "PZZA"),
     "PIAZZALE": ("PLE", "PZLE"),
+    "PONTE": ("PTE",),
+    "PORTA": ("PTA",),
+    "PROFESSOR": ("PROF",),
+    "PROVINCIALE": ("PROV", "PROVLE"),
+    "SANTA": ("STA",),
     "STRADA": ("STR",),
     "TRAVERSA": ("TRAV",),
-    "VIA": ("V",),
     "VIALE": ("VLE",),
     "VICOLO": ("VIC", "VLO"),
 }
+# Letters that stand for a kind of street at the start of a name, and for an initial elsewhere.
+_LEADING_LETTERS = {"P": "PIAZZA", "V": "VIA"}
+
+# Kinds of street in the country's other languages: German, French, Ladin and Slovene.
+_FOREIGN_KIND = (
+    r"(?:ALLEE|GASSE|PLATZ|STEIG|STRASSE|WEG"
+    r"|\b(?:AVENUE|CHEMIN|PLACE|ROUTE|RUE|PLAZA|STR[EË]DA|CESTA|TRG|ULICA))\b"
+)
 
 # Words that count rather than name: digits, Roman numerals up to 39, and single letters.
 _NUMBERING = r"[0-9]+|\b(?:(?=[IVX])X{0,3}(?:IX|IV|V?I{0,3})(?<=[IVX])|\p{L})\b"
 
+_MOST_GIVEN_NAMES = 3
+
 
 def languages(name: Column) -> Column:
-    """The parts of a name that is given in several languages, such as ``VIA LUNGA / LANGGASSE``.
+    """All parts of a name that is given in several languages, such as ``VIA LUNGA / LANGGASSE``.
 
     A slash next to a digit or ahead of a single letter is part of a number and separates nothing.
+    A dash separates only if the name has a foreign kind of street: mostly it joins the two ends of
+    a road, or a street and its branch.
     """
-    return F.split(name, r"(?<![0-9])/(?= *\p{L}\S)| - ")
+    slash = r"(?<![0-9])/(?= *\p{L}\S)"
+    is_foreign = F.upper(name).rlike(_FOREIGN_KIND)
+    return F.when(is_foreign, F.split(name, f"{slash}| - ")).otherwise(F.split(name, slash))
 
 
-def plain_words(name: Column) -> Column:
-    """A name in plain capitals, with single spaces in place of punctuation."""
+def spelling(name: Column) -> Column:
+    """A name in plain capitals and single spaces, with its abbreviations written out."""
     plain = F.translate(F.upper(name), _ACCENTED, _PLAIN)
-    contracted = F.regexp_replace(plain, r"\A *([A-Z])\.(DA|GO|LE|LO|SO|ZA|ZLE|ZZA)\b", "$1$2")
-    return F.trim(F.regexp_replace(contracted, r"[^\p{L}0-9]+", " "))
+    endings = "DA|GO|LE|LLI|LO|SO|TA|TE|ZA|ZLE|ZZA"
+    contracted = F.regexp_replace(plain, rf"\b([BCFLMPSV]|COM|GEN|NAZ|PROV)\.({endings})\b", "$1$2")
+    anywhere = _lookup({short: word for word, shorts in _ABBREVIATIONS.items() for short in shorts})
 
+    def written_out(word: Column, place: Column) -> Column:
+        return F.coalesce(F.when(place == 0, _lookup(_LEADING_LETTERS)[word]), anywhere[word], word)
 
-def spelling(words: str) -> Column:
-    """Plain words with the kind of street written out; null if there are no words."""
-    kinds = [(short, kind) for kind, shorts in _STREET_KINDS.items() for short in shorts]
-    written_out = F.map_from_arrays(*(F.lit(list(side)) for side in zip(*kinds)))
-    first = F.substring_index(words, " ", 1)
-    expanded = F.concat(written_out[first], F.substr(words, F.length(first) + 1))
-    return F.when(F.col(words) != "", F.coalesce(expanded, words))
+    words = F.regexp_extract_all(contracted, F.lit(r"[\p{L}0-9]+"), 0)
+    return F.array_join(F.transform(words, written_out), " ")
 
 
 def word_set(spelled: Column | str) -> Column:
@@ -57,15 +82,30 @@ def word_set(spelled: Column | str) -> Column:
     return F.array_join(F.sort_array(F.split(spelled, " ")), " ")
 
 
-def with_initials(spelled: Column | str) -> Column:
-    """Spellings in which a word that may be a given name is cut to its initial.
+def with_initials(words: Column) -> Column:
+    """Spellings in which one to three words that may be given names are cut to their initials.
 
-    In a name of three words or more, that is the second word, the last but one, or the last.
+    Given names stand after the first word, before the last, or at the end. Besides the first word
+    at least one stays whole, and so does every number.
     """
-    places = (r"\A(\S+ \S)\S*(?= )", r"( \S)\S*(?= \S+\z)", r"( \S+ \S)\S*\z")
-    return F.array_distinct(F.array(*(F.regexp_replace(spelled, place, "$1") for place in places)))
+    size = F.size(words)
+
+    def shortened(first: Column | int, count: int) -> Column:
+        def cut(word: Column, place: Column) -> Column:
+            is_given_name = place.between(first, first + count - 1) & ~word.rlike(_NUMBERING)
+            return F.when(is_given_name, F.substring(word, 1, 1)).otherwise(word)
+
+        return F.when(size >= count + 2, F.array_join(F.transform(words, cut), " "))
+
+    counts = range(1, _MOST_GIVEN_NAMES + 1)
+    forms = (shortened(first, n) for n in counts for first in (1, size - 1 - n, size - n))
+    return F.array_distinct(F.array_compact(F.array(*forms)))
 
 
 def numbering(spelled: Column | str) -> Column:
     """The words that tell apart streets of one name, as in ``TRAVERSA II`` and ``TRAVERSA III``."""
     return F.sort_array(F.regexp_extract_all(spelled, F.lit(_NUMBERING), 0))
+
+
+def _lookup(entries: dict[str, str]) -> Column:
+    return F.map_from_arrays(F.lit(list(entries)), F.lit(list(entries.values())))

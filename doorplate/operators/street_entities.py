@@ -1,12 +1,14 @@
 """Which street records of a municipality and release are one and the same street.
 
-Records are one street outright if their names have the same words, after case, accents,
+Records are one street outright if their whole names have the same words, after case, accents,
 punctuation, abbreviations and word order are set aside. Such word sets are then linked:
 
-* by a typo, if one edit or swap of letters separates them, unless they are numbered differently,
-  are both established names elsewhere in the country, or have addresses that lie far apart;
-* by an alias, if one is the other's name in a second language or with a word cut to its initial,
-  and no other street of the municipality has that alias.
+* by a typo, if one edit or swap of letters separates them, unless both are established names
+  elsewhere in the country;
+* by an alias, if one is the other's name in any one of its languages or with given names cut to
+  their initials, and no other street of the municipality has that alias.
+
+Neither kind of link joins names that are numbered differently, or whose addresses lie far apart.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +18,6 @@ from doorplate.functions.coordinates import X, Y, coordinate_value, has_point
 from doorplate.functions.street_names import (
     languages,
     numbering,
-    plain_words,
     spelling,
     with_initials,
     word_set,
@@ -51,7 +52,7 @@ def resolve_street_entities(streets: DataFrame, addresses: DataFrame) -> DataFra
     records = materialize(_records(streets, addresses))
     spellings = materialize(
         records.dropna(subset=["municipality", "spelling"])
-        .groupBy(*_SCOPE, "node", "spelling", "translation")
+        .groupBy(*_SCOPE, "node", "spelling", "parts")
         .agg(F.sum("points").alias("points"), *_extent("west", "east", "south", "north"))
     )
     links = _typo_links(spellings).unionByName(_alias_links(spellings))
@@ -116,7 +117,7 @@ def _records(streets: DataFrame, addresses: DataFrame) -> DataFrame:
         )
     )
     own = streets.select("row_ord", *MUNICIPALITY, STREET_ID, "odonimo")
-    parts = languages(F.col("name"))
+    parts = F.array_remove(F.transform(languages(F.col("name")), spelling), "")
     comparable = F.col("municipality").isNotNull() & F.col("spelling").isNotNull()
     alone = F.concat_ws("#", "release_id", "row_ord")
     return (
@@ -124,9 +125,9 @@ def _records(streets: DataFrame, addresses: DataFrame) -> DataFrame:
         .fillna(0, ["addresses", "points"])
         .withColumn("municipality", cleaned_code("codice_comune"))
         .withColumn("name", F.coalesce(empty_to_null(F.trim("odonimo")), "address_name"))
-        .withColumns({"main": plain_words(F.get(parts, 0)), "second": plain_words(F.get(parts, 1))})
-        .withColumns({"spelling": spelling("main"), "translation": spelling("second")})
-        .drop("address_name", "main", "second")
+        .withColumn("parts", F.array_distinct(parts))
+        .withColumn("spelling", empty_to_null(F.array_join("parts", " ")))
+        .drop("address_name")
         .withColumn("node", F.when(comparable, _node("spelling")).otherwise(alone))
     )
 
@@ -139,7 +140,7 @@ def _typo_links(spellings: DataFrame) -> DataFrame:
     pairs = materialize(pairs.where(numbering("name_a") == numbering("name_b")))
     suspects = pairs.select(F.explode(F.array("name_a", "name_b")).alias("name")).distinct()
     uses = materialize(
-        join_lookup(names, suspects, ["name"], "semi", spread_by=["node", "translation"])
+        join_lookup(names, suspects, ["name"], "semi", spread_by=["node", "parts"])
         .groupBy(*_SCOPE, "name")
         .agg(F.sum("points").alias("points"), *_extent("west", "east", "south", "north"))
     )
@@ -150,25 +151,43 @@ def _typo_links(spellings: DataFrame) -> DataFrame:
     a, b = F.col("a"), F.col("b")
     rarer, commoner = F.least(a.spread, b.spread), F.greatest(a.spread, b.spread)
     established = (rarer >= _ESTABLISHED_MUNICIPALITIES) & (rarer >= _ESTABLISHED_SHARE * commoner)
-    gap = F.greatest(a.west - b.east, b.west - a.east, a.south - b.north, b.south - a.north)
-    far_apart = (F.least(a.points, b.points) >= _TRUSTED_POINTS) & (gap > _FAR_DEGREES)
     return (
         pairs.join(described.toDF(*_SCOPE, "name_a", "a"), ["municipality", "name_a"])
         .join(described.toDF(*_SCOPE, "name_b", "b"), [*_SCOPE, "name_b"])
-        .where(~established & ~far_apart)
+        .where(~established & ~_far_apart(a, b))
         .select(_node("name_a").alias("src"), _node("name_b").alias("dst"))
     )
 
 
 def _alias_links(spellings: DataFrame) -> DataFrame:
-    aliases = F.array_compact(F.array_append(with_initials("spelling"), F.col("translation")))
-    return (
-        spellings.withColumn("alias", F.explode(aliases))
+    numbered = [F.array_distinct(numbering(name)) for name in ("part", "spelling")]
+    aliases = F.array_append(with_initials(F.col("words")), F.col("part"))
+    claims = materialize(
+        spellings.withColumn("part", F.explode(F.array_union("parts", F.array("spelling"))))
+        .where(numbered[0] == numbered[1])
+        .withColumn("words", F.split("part", " "))
+        .withColumn("alias", F.explode(aliases))
         .select(_node("alias").alias("src"), F.col("node").alias("owner"))
         .where(F.col("src") != F.col("owner"))
+        .join(spellings.select(F.col("node").alias("src")), "src", "semi")
+    )
+    # A name that is itself short for another is no rival of that one for a still shorter form.
+    links = (
+        claims.join(claims.select(F.col("src").alias("owner")).distinct(), "owner", "anti")
         .groupBy("src")
         .agg(F.min("owner").alias("dst"), F.max("owner").alias("last_owner"))
         .where(F.col("dst") == F.col("last_owner"))
-        .join(spellings.select(F.col("node").alias("src")), "src", "semi")
+    )
+    facts = F.struct(F.sum("points").alias("points"), *_extent("west", "east", "south", "north"))
+    nodes = spellings.groupBy("node").agg(facts)
+    return (
+        links.join(nodes.toDF("src", "a"), "src")
+        .join(nodes.toDF("dst", "b"), "dst")
+        .where(~_far_apart(F.col("a"), F.col("b")))
         .select("src", "dst")
     )
+
+
+def _far_apart(a: Column, b: Column) -> Column:
+    gap = F.greatest(a.west - b.east, b.west - a.east, a.south - b.north, b.south - a.north)
+    return (F.least(a.points, b.points) >= _TRUSTED_POINTS) & (gap > _FAR_DEGREES)

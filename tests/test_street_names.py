@@ -21,6 +21,19 @@ STREETS = [
     ["VIA DEI PRATI / FELDWEG"],
     ["VIA DEI CAMPI / FELDWEG", "VIA DEI CAMPI"],
     ["FELDWEG"],
+    ["STREDA REZIA / REZIASTRASSE / VIA REZIA", "VIA REZIA", "Reziastraße", "STREDA REZIA"],
+    ["VIA ROMA"],
+    ["VIA ROMA - TRAVERSA I", "VIA ROMA, TRAV. I"],
+    ["VIA ROMA - TRAVERSA II"],
+    ["VIA MILANO"],
+    ["VIA MILANO / TRAVERSA IV"],
+    ["VIA MILANO - LATO NORD"],
+    ["STRADA PROVINCIALE BARI - MODUGNO", "STR. PROV.LE BARI-MODUGNO"],
+    ["STRADA PROVINCIALE BARI - BITRITTO"],
+    ["VIA FRATELLI BANDIERA", "VIA F.LLI BANDIERA"],
+    ["VIA GIOVANNI BATTISTA VICO", "VIA G. B. VICO", "VIA VICO G.B.", "VIA G. BATTISTA VICO"],
+    ["VIA 25 APRILE"],
+    ["VIA 2 APRILE"],
     ["VIA DEL FORNO, TRAVERSA II"],
     ["VIA DEL FORNO, TRAVERSA III"],
     ["VIA DEL FORNO"],
@@ -97,6 +110,20 @@ def test_addresses_name_separate_and_represent_streets(spark):
     assert entities(resolved) == {2: [1, 2, 4], 3: [3]}
 
 
+def test_an_alias_does_not_join_streets_that_lie_far_apart(spark):
+    names = ["VIA LUNGA / LANGGASSE", "VIA LUNGA", "LANGGASSE", "VIA ADA NERI", "VIA A. NERI"]
+    streets = [
+        {"codice_comune": "A001", "progressivo_nazionale": id_, "odonimo": name}
+        for id_, name in enumerate(names)
+    ]
+    places = enumerate([12, 12.001, 12.3, 12, 12.3])
+    addresses = [{"progressivo_nazionale": id_, **at(lon, 42)} for id_, lon in places] * 3
+    resolved = resolve_street_entities(
+        table(spark, "streets", streets), table(spark, "addresses", addresses)
+    )
+    assert sorted(entities(resolved).values()) == [[1, 2], [3], [4], [5]]
+
+
 def test_every_record_gets_one_entity_of_its_own_release(spark, odd_dir, large_scale):
     rows = quality.resolve_street_entities(spark, odd_dir).collect()
     resolved = {row.row_ord: row for row in rows}
