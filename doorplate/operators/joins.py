@@ -1,4 +1,4 @@
-"""A join for large tables in which one key may hold a large share of the rows."""
+"""Joins for large tables in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -18,17 +18,33 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] = ("row_ord",),
+    is_stored: bool = False,
 ) -> DataFrame:
     """Inner, left, semi or anti join of ``rows`` to a ``lookup`` that has few rows per key.
 
     The lookup is computed once and measured. If it is small it is broadcast and ``rows`` is not
-    shuffled at all. Otherwise the heavy keys of ``rows`` are split over as many tasks as they
-    need, by a hash of the ``spread_by`` columns, which should tell the rows of one key apart.
-    A stream cannot be counted ahead, so all its keys are split.
+    shuffled at all. Otherwise this is :func:`join_split`. A lookup that ``is_stored`` already, or
+    is as cheap to read, is not written out first.
     """
-    lookup = materialize(lookup)
+    lookup = lookup if is_stored else materialize(lookup)
     if _size_in_bytes(lookup) <= max_broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_split(rows, lookup, keys, how, spread_by)
+
+
+def join_split(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = ("row_ord",),
+) -> DataFrame:
+    """The same join by a shuffle, for a ``lookup`` that is known to grow with the data.
+
+    The heavy keys of ``rows`` are split over as many tasks as they need, by a hash of the
+    ``spread_by`` columns, which should tell the rows of one key apart. A stream cannot be counted
+    ahead, so all its keys are split.
+    """
     if rows.isStreaming:
         pieces = F.lit(shuffle_partitions(rows.sparkSession))
         sides = [side.withColumn("pieces", pieces) for side in (rows, lookup)]
@@ -37,6 +53,44 @@ def join_lookup(
     return _salted_join(*sides, keys, how, spread_by)
 
 
+def join_repeated(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: tuple[str, str]
+) -> DataFrame:
+    """Inner join of two stored tables in which a key may be heavy on either side, or on both.
+
+    The pairs of a heavy key are cut into a grid. A row goes to one stripe of it, by a hash of its
+    side's ``spread_by`` column, and is copied along that stripe.
+    """
+    spark, key_hash = left.sparkSession, F.xxhash64(*keys).alias("key_hash")
+    sides = [side.select("*", key_hash) for side in (left, right)]
+    tagged = [side.select("key_hash", F.lit(n).alias("side")) for n, side in enumerate(sides)]
+    lefts, rights = (F.count_if(F.col("side") == n).cast("double") + 1 for n in (0, 1))
+    cells = F.least(lefts * rights / max_task_rows(spark), F.lit(4 * shuffle_partitions(spark)))
+    down = F.ceil(F.least(F.sqrt(cells * lefts / rights), cells))
+    heavy = materialize(
+        DataFrame.union(*tagged)
+        .groupBy("key_hash")
+        .agg((lefts * rights).alias("pairs"), F.array(down, F.ceil(cells / down)).alias("stripes"))
+        .where(F.col("pairs") > max_task_rows(spark))
+        .orderBy(F.desc("pairs"))
+        .limit(_MAX_SPLIT_KEYS)
+        .drop("pairs")
+    )
+
+    def spread(own: int) -> DataFrame:
+        stripes = [F.coalesce(F.col("stripes")[n], F.lit(1)) for n in (0, 1)]
+        return (
+            sides[own]
+            .join(F.broadcast(heavy), "key_hash", "left")
+            .withColumn(f"stripe_{own}", F.pmod(F.xxhash64(spread_by[own]), stripes[own]))
+            .withColumn(f"stripe_{1 - own}", F.explode(F.sequence(F.lit(0), stripes[1 - own] - 1)))
+            .drop("key_hash", "stripes")
+        )
+
+    cell = ["stripe_0", "stripe_1"]
+    return spread(0).join(spread(1).hint("merge"), [*keys, *cell]).drop(*cell)
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     size = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
     for name, kind in table.dtypes:

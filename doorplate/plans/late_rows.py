@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorplate.operators.joins import join_lookup
 from doorplate.operators.report import drop_null_keys, municipality_report
 from doorplate.operators.timeline import release_ids, release_starts
 from doorplate.plans.publish import publish_archives, publish_reports, published_reports
@@ -43,8 +44,9 @@ def apply_late_rows(
     late_keys = reduce(DataFrame.union, (rows.select(*MUNICIPALITY) for rows in late))
     touched = materialize(drop_null_keys(late_keys).distinct())
     releases, keys = release_ids(touched), list(MUNICIPALITY)
-    affected = [only_releases(table, releases) for table in (streets, addresses)]
-    fresh = materialize(municipality_report(*affected).join(touched, keys, "semi"))
+    tables = (only_releases(table, releases) for table in (streets, addresses))
+    affected = [join_lookup(rows, touched, keys, "semi", is_stored=True) for rows in tables]
+    fresh = materialize(municipality_report(*affected))
     stored = published_reports(streets.sparkSession, output_dir)
     before = materialize(only_releases(stored, releases))
 
