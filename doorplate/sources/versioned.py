@@ -3,6 +3,8 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,9 @@ from pyspark.sql import functions as F
 from doorplate.sources.filesystem import FileSystem
 from doorplate.sources.tables import literal_table, read_stored
 
+_PAGE_ROWS = 2048
+_KEY_RANGES = 64
+
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """For each key, the row with the greatest ``version``, without that column."""
@@ -69,20 +74,42 @@ class BatchTable:
     """A table that grows by one folder for each batch of a stream.
 
     A batch that is run again after a stop takes the place of its own folder, so its rows are
-    never there twice.
+    never there twice. With a ``key``, the files are sorted by that column and have small pages, so
+    a filter on it reads little more than the rows that it wants.
     """
 
     spark: SparkSession
     root: str
     schema: str
     partition_by: tuple[str, ...] = ()
+    key: str | None = None
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         files = FileSystem(self.spark, self.root)
+        writer = rows.write
+        if self.key:
+            writer = rows.sortWithinPartitions(*self.partition_by, self.key).write
+            writer = writer.option("parquet.page.row.count.limit", _PAGE_ROWS)
         with files.staging(self.root) as staging:
-            rows.write.partitionBy(*self.partition_by).parquet(staging)
+            writer.partitionBy(*self.partition_by).parquet(staging)
             files.publish(staging, f"{self.root}/batch_id={batch_id}")
 
     def read(self) -> DataFrame:
         """All rows, with the ``batch_id`` that added them."""
         return read_stored(self.spark, self.root, f"{self.schema}, batch_id bigint")
+
+    def earlier_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of earlier batches whose key lies in the ranges that a batch's keys cover.
+
+        The filter reaches the Parquet reader. There are at most ``_KEY_RANGES``, from the least to
+        the greatest key in each of so many equal steps, and one for the null key.
+        """
+        if batch_id == 0:
+            return literal_table(self.spark, [], f"{self.schema}, batch_id bigint")
+        key = F.col(self.key)
+        low, high = batch.agg(F.zeroifnull(F.min(key)), F.zeroifnull(F.max(key))).first()
+        step = F.expr(f"{self.key} div {(high - low) // (_KEY_RANGES - 1) + 1}")
+        ranges = batch.groupBy(step).agg(F.min(key), F.max(key)).collect()
+        covered = (key.isNull() if n is None else key.between(*ends) for n, *ends in ranges)
+        earlier = self.read().where(F.col("batch_id") < batch_id)
+        return earlier.where(reduce(or_, covered, F.lit(False)))

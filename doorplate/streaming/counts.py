@@ -1,14 +1,13 @@
 """Running counts: the municipality report, national totals, a ranking and hourly loads.
 
 Rows are counted inside the reading tasks, and the state has one entry per release and
-municipality, or per hour as well. It does not grow with the number of addresses.
+municipality, or per release and hour. It does not grow with the number of addresses.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from doorplate.functions.arithmetic import sum_if
 from doorplate.functions.coordinates import coords_present
 from doorplate.operators.comparison import consecutive_diffs
 from doorplate.operators.ranking import georef_counts, national_leaders
@@ -16,7 +15,7 @@ from doorplate.operators.report import drop_null_keys, fill_defaults
 from doorplate.operators.summary import release_totals
 from doorplate.schemas import METRICS, MUNICIPALITY
 from doorplate.sources.scratch import materialize
-from doorplate.sources.versioned import SnapshotTable
+from doorplate.sources.versioned import BatchTable, SnapshotTable, latest_rows
 from doorplate.streaming.base import StreamingJob
 
 _REPORT = """
@@ -116,27 +115,25 @@ class LiveRanking(StreamingJob):
 
 
 class HourlyLoads(StreamingJob):
-    """Keeps the volume and quality of loading per release and UTC hour. Input: addresses."""
+    """Keeps the volume and quality of loading per release and UTC hour. Input: addresses.
+
+    A batch stores only the hours that it touched, and the newest row of each hour counts.
+    """
 
     @property
-    def _hours(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.folder}/hours", _HOURS)
+    def _hours(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/hours", _HOURS)
 
     def writer(self, addresses: DataFrame) -> DataStreamWriter:
-        # A stream cannot count distinct values, so the state keeps the municipalities apart.
-        counts = addresses.groupBy(F.window("loaded_at", "1 hour"), *MUNICIPALITY).agg(
-            F.count("*").alias("rows"), F.count_if(coords_present()).alias("located")
-        )
-        return counts.writeStream.outputMode("complete").foreachBatch(self._store)
-
-    def _store(self, counts: DataFrame, _batch_id: int) -> None:
-        hours = counts.groupBy("release_id", F.col("window.start").alias("window_start")).agg(
-            F.sum("rows").alias("address_rows"),
-            sum_if(F.col("codice_comune").isNull(), "rows").alias("uncoded_rows"),
-            F.sum("located").alias("located_rows"),
-            F.count("codice_comune").alias("municipalities"),
+        counts = addresses.groupBy("release_id", F.window("loaded_at", "1 hour")).agg(
+            F.count("*").alias("address_rows"),
+            F.count_if(F.col("codice_comune").isNull()).alias("uncoded_rows"),
+            F.count_if(coords_present()).alias("located_rows"),
+            # A stream cannot count distinct values, so an hour's state holds its codes.
+            F.size(F.collect_set("codice_comune")).cast("bigint").alias("municipalities"),
         )
-        self._hours.replace(hours)
+        hours = counts.withColumn("window_start", F.col("window.start")).drop("window")
+        return hours.writeStream.outputMode("update").foreachBatch(self._hours.append)
 
     def result(self) -> DataFrame:
-        return self._hours.read()
+        return latest_rows(self._hours.read(), ["release_id", "window_start"], "batch_id")

@@ -1,71 +1,74 @@
 """Gains and losses of coordinates per address, as releases arrive in any order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from doorplate.functions.coordinates import coords_nonblank
-from doorplate.kernels.sightings import drop_repeats, update_bucket
+from doorplate.operators.ordering import first_rows
 from doorplate.schemas import ADDRESS_ID
-from doorplate.settings import shuffle_partitions
-from doorplate.sources.filesystem import FileSystem
 from doorplate.sources.versioned import BatchTable, latest_rows
 from doorplate.streaming.base import StreamingJob
 
+_SIGHTINGS = "release_id string, progressivo_accesso bigint, row_ord bigint, located boolean"
 _CHANGES = """
     progressivo_accesso bigint, gains int, losses int, last_change string, is_located boolean
 """
 
-# Runs of 256 consecutive ids share a bucket, so one municipality's delivery touches few buckets.
-_RUN_BITS = 8
-_BUCKETS_PER_PARTITION = 64
-
 
 class GeorefChanges(StreamingJob):
     """Tracks how often each address gained and lost its coordinates. Input: addresses.
 
-    The state remembers one flag per address and release, because an older release can still
-    arrive between two others. It is kept in evenly filled buckets of ids, which are updated with
-    array operations. Repeats of an id are dropped in the reading tasks, ahead of the shuffle. Each
-    batch stores only the results that it changed, and the newest of each counts.
+    An older release can still arrive between two others, so the job keeps *sightings*: a row of
+    fixed size for each address and release of a batch, sorted by address. A batch reads back the
+    sightings in its own ranges of ids and stores new results for its own ids; the newest counts.
     """
 
+    @property
+    def sightings(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/sightings", _SIGHTINGS, key=ADDRESS_ID)
+
     @property
     def _changes(self) -> BatchTable:
         return BatchTable(self.spark, f"{self.folder}/changes", _CHANGES)
 
-    def _bucket_count(self) -> int:
-        """Set from the shuffle partitions at the first start, and like them kept from then on."""
-        files, path = FileSystem(self.spark, self.folder), f"{self.folder}/state_buckets.txt"
-        if not files.exists(path):
-            files.publish_text(path, str(_BUCKETS_PER_PARTITION * shuffle_partitions(self.spark)))
-        return int(files.read_text(path))
-
     def writer(self, addresses: DataFrame) -> DataStreamWriter:
-        bucket = F.pmod(F.xxhash64(F.shiftright("id", _RUN_BITS)), self._bucket_count())
-        sightings = addresses.where(F.col(ADDRESS_ID).isNotNull()).select(
-            F.col(ADDRESS_ID).alias("id"),
-            F.col("release_id").cast("int").alias("release"),
-            "row_ord",
-            coords_nonblank().alias("located"),
-        )
-        changes = (
-            sightings.mapInPandas(drop_repeats, sightings.schema)
-            .withColumn("bucket", bucket)
-            .groupBy("bucket")
-            .applyInPandasWithState(
-                update_bucket,
-                "id bigint, gains int, losses int, last_change int, is_located boolean",
-                "sightings binary",
-                "update",
-                GroupStateTimeout.NoTimeout,
-            )
-            .withColumnRenamed("id", ADDRESS_ID)
-            .withColumn("last_change", F.lpad(F.col("last_change").cast("string"), 8, "0"))
-        )
-        return changes.writeStream.outputMode("update").foreachBatch(self._changes.append)
+        located = coords_nonblank().alias("located")
+        rows = addresses.select("release_id", ADDRESS_ID, "row_ord", located)
+        return rows.writeStream.foreachBatch(self._store)
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        self.sightings.append(first_rows(batch, ADDRESS_ID, ["row_ord", "located"]), batch_id)
+        new = self.sightings.read().where(F.col("batch_id") == batch_id)
+        known = new.unionByName(self.sightings.earlier_rows(new, batch_id))
+        self._changes.append(_changes(known, batch_id), batch_id)
 
     def result(self) -> DataFrame:
         current = latest_rows(self._changes.read(), [ADDRESS_ID], "batch_id")
         return current.where(F.col("gains") + F.col("losses") > 0)
+
+
+def _changes(sightings: DataFrame, batch_id: int) -> DataFrame:
+    """The results of a batch's ids, but for those whose sightings have all been alike.
+
+    An id that has lost all its gains and losses to a correction therefore gets zeros.
+    """
+    history = Window.partitionBy(ADDRESS_ID).orderBy("release_id", "row_ord")
+    located, counted = F.col("located"), F.col("counted")
+    is_first = ~F.lag("release_id").over(history).eqNullSafe(F.col("release_id"))
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    turned = F.col("turned")
+    return (
+        sightings.withColumn("counted", F.when(is_first, located))
+        .withColumn("turned", counted != F.last(counted, ignorenulls=True).over(earlier))
+        .groupBy(ADDRESS_ID)
+        .agg(
+            F.count_if(turned & located).cast("int").alias("gains"),
+            F.count_if(turned & ~located).cast("int").alias("losses"),
+            F.max(F.when(turned, F.col("release_id"))).alias("last_change"),
+            F.max_by(located, F.when(counted.isNotNull(), F.col("release_id"))).alias("is_located"),
+            ((F.max("batch_id") == batch_id) & (F.min(located) != F.max(located))).alias("is_due"),
+        )
+        .where("is_due")
+        .drop("is_due")
+    )

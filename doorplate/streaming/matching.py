@@ -2,8 +2,8 @@
 
 Without a watermark, Spark's own deduplication and stream-stream join would hold every address
 ever seen in the state store, and send all rows of a heavy key to one task. These jobs keep earlier
-rows in Parquet by release instead. A batch reads only the releases that it touches, and is
-processed with the same skew-proof operators as a batch job.
+rows in Parquet instead, by release and sorted by id. A batch reads only the releases and ranges of
+ids that it touches, and is processed with the same skew-proof operators as a batch job.
 """
 
 from pyspark.sql import DataFrame
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from doorplate.functions.fingerprints import FINGERPRINT, fingerprint
-from doorplate.operators.joins import join_lookup
+from doorplate.operators.joins import join_repeated
 from doorplate.operators.report import address_counts, drop_null_keys
 from doorplate.operators.timeline import release_ids
-from doorplate.schemas import ADDRESS_CONTENT, MUNICIPALITY, STREET_ID
+from doorplate.schemas import ADDRESS_CONTENT, ADDRESS_ID, MUNICIPALITY, STREET_ID
 from doorplate.sources.tables import only_releases
 from doorplate.sources.versioned import BatchTable
 from doorplate.streaming.base import StreamingJob
@@ -41,7 +41,8 @@ class DistinctAddresses(StreamingJob):
 
     @property
     def rows(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/distinct_addresses", _ROWS, ("release_id",))
+        root = f"{self.folder}/distinct_addresses"
+        return BatchTable(self.spark, root, _ROWS, ("release_id",), ADDRESS_ID)
 
     def writer(self, addresses: DataFrame) -> DataStreamWriter:
         content = addresses.select("release_id", *ADDRESS_CONTENT)
@@ -50,8 +51,7 @@ class DistinctAddresses(StreamingJob):
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         unseen = batch.distinct().withColumns(fingerprint(batch.columns))
         if batch_id > 0:
-            earlier = self.rows.read().where(F.col("batch_id") < batch_id)
-            seen = only_releases(earlier, release_ids(batch))
+            seen = only_releases(self.rows.earlier_rows(batch, batch_id), release_ids(batch))
             unseen = unseen.join(seen, list(FINGERPRINT), "anti")
         self.rows.append(unseen, batch_id)
 
@@ -69,7 +69,8 @@ class AddressStreetPairs(StreamingJob):
 
     @property
     def _arrivals(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/arrivals", _ARRIVALS, ("side", "release_id"))
+        root = f"{self.folder}/arrivals"
+        return BatchTable(self.spark, root, _ARRIVALS, ("side", "release_id"), STREET_ID)
 
     @property
     def _pairs(self) -> BatchTable:
@@ -84,13 +85,19 @@ class AddressStreetPairs(StreamingJob):
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         self._arrivals.append(batch, batch_id)
-        is_new, is_old = F.col("batch_id") == batch_id, F.col("batch_id") < batch_id
-        arrivals = self._arrivals.read()
-        arrivals = only_releases(arrivals, release_ids(arrivals.where(is_new)))
-        addresses, streets = arrivals.where("side = 'address'"), arrivals.where("side = 'street'")
-        pairs = _same_delivery(addresses.where(is_new), streets)
-        if batch_id > 0 and not streets.where(is_new).isEmpty():
-            pairs = pairs.union(_same_delivery(addresses.where(is_old), streets.where(is_new)))
+        new = self._arrivals.read().where(F.col("batch_id") == batch_id)
+        is_street = F.col("side") == "street"
+        addresses, streets = new.where(~is_street), new.where(is_street)
+
+        def earlier(partners: DataFrame) -> DataFrame:
+            rows = self._arrivals.earlier_rows(partners, batch_id)
+            return only_releases(rows, release_ids(partners))
+
+        if batch_id == 0:
+            pairs = _same_delivery(addresses, streets)
+        else:
+            pairs = _same_delivery(addresses, streets.union(earlier(addresses).where(is_street)))
+            pairs = pairs.union(_same_delivery(earlier(streets).where(~is_street), streets))
         self._pairs.append(pairs, batch_id)
 
     def result(self) -> DataFrame:
@@ -98,13 +105,20 @@ class AddressStreetPairs(StreamingJob):
 
 
 def _same_delivery(addresses: DataFrame, streets: DataFrame) -> DataFrame:
+    """Rows meet by id and day; a street row also stands for the days before and after its own."""
     keys = [STREET_ID, "release_id"]
+    day = F.floor(F.unix_micros("loaded_at") / _SAME_DELIVERY_MICROSECONDS)
     own = ("row_ord", "codice_comune", "loaded_at", "odonimo")
-    lookup = streets.select(*keys, *(F.col(name).alias(f"street_{name}") for name in own))
+    left = addresses.select(*keys, day.alias("day"), *own[:-1])
+    right = streets.select(
+        *keys,
+        F.explode(F.sequence(day - 1, day + 1)).alias("day"),
+        *(F.col(name).alias(f"street_{name}") for name in own),
+    )
     apart = F.abs(F.unix_micros("loaded_at") - F.unix_micros("street_loaded_at"))
     same_municipality = F.col("codice_comune") == F.col("street_codice_comune")
     return (
-        join_lookup(addresses, lookup, keys)
+        join_repeated(left, right, [*keys, "day"], ("row_ord", "street_row_ord"))
         .where(apart <= _SAME_DELIVERY_MICROSECONDS)
         .select(
             F.col("row_ord").alias("address_row_ord"),

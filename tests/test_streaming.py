@@ -1,15 +1,20 @@
 """The streaming jobs give the batch result for any order and batching, and across stops."""
 
+from datetime import timedelta
+
 import pytest
 
 from doorplate.queries import streams
 from doorplate.queries.definitions import sql_definition
 from doorplate.queries.index import all_queries
+from doorplate.sources.tables import TABLE_SCHEMAS
 from doorplate.streaming.base import stream_table
 from doorplate.streaming.counts import HourlyLoads
+from doorplate.streaming.georef_changes import GeorefChanges
 from doorplate.streaming.ingest import DumpIngest
 from doorplate.streaming.matching import DistinctAddresses
-from tests.builders import add_file, at, rows_of
+from tests.builders import LOADED_AT, add_file, at, rows_of
+from tests.event_log import measured
 from tests.odd_tables import odd_tables
 from tests.sql_check import assert_matches_sql
 
@@ -98,3 +103,42 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
         assert rows_of(job.result(), "address_rows") == [(3,)]
     finally:
         running.stop()
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_georef_changes,
+        streams.stream_distinct_addresses,
+        streams.stream_address_street_join,
+        streams.stream_load_windows,
+    ],
+)
+def test_a_small_batch_after_a_long_history_costs_little(spark, tmp_path, query):
+    def deliver(ids, **columns):
+        rows = [
+            {"row_ord": n + len(ids) * 10**6, "progressivo_accesso": n, "progressivo_nazionale": n}
+            | {"loaded_at": LOADED_AT + timedelta(minutes=n), **columns}
+            for n in ids
+        ]
+        for table in ("addresses", "streets"):
+            add_file(tmp_path, table, rows)
+
+    deliver(range(200_000))
+    query(spark, str(tmp_path), str(tmp_path / "job"))
+    deliver([150_000, 150_001], **at(12, 42))
+    with measured(spark, tmp_path) as rows:
+        result = query(spark, str(tmp_path), str(tmp_path / "job"))
+    assert 0 < rows["read"] < 20_000 and 0 < rows["written"] <= 10
+    for table in TABLE_SCHEMAS.keys() - {"addresses", "streets"}:
+        add_file(tmp_path, table, [])
+    assert_matches_sql(result, sql_definition(query.__name__), str(tmp_path))
+
+
+def test_tracking_changes_keeps_one_fixed_row_per_address_and_release(spark, tmp_path):
+    ids = [7] * 3000 + list(range(1000))
+    add_file(tmp_path, "addresses", [{"progressivo_accesso": id_} for id_ in ids])
+    job = GeorefChanges(spark, str(tmp_path / "job"))
+    job.catch_up(stream_table(spark, str(tmp_path), "addresses"))
+    assert rows_of(job.sightings.read(), "progressivo_accesso") == [(n,) for n in range(1000)]
+    assert not (tmp_path / "job" / "progress" / "state").exists()
