@@ -1,9 +1,11 @@
 """What happens to single addresses and streets from release to release.
 
-Each operator first reduces a release to the first row of each id. After that an id has one row
-per release, however often it was repeated, and windows over an id stay small.
+Each operator first reduces a release to the first row of each id. After that an id has one state
+per release, however often it was repeated, so its whole history is small.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,14 @@ from doorplate.functions.release_ids import days_between
 from doorplate.functions.text import street_name
 from doorplate.operators.ordering import first_rows
 from doorplate.operators.report import drop_null_keys
-from doorplate.operators.timeline import RELEASE_PAIR, pair_consecutive, release_calendar
+from doorplate.operators.timeline import (
+    RELEASE_PAIR,
+    changed_states,
+    release_array,
+    release_calendar,
+    release_ids,
+    timelines,
+)
 from doorplate.schemas import ADDRESS_CONTENT, ADDRESS_ID, ADDRESS_STATE, COORDINATES, STREET_ID
 
 
@@ -25,14 +34,12 @@ def _added_or_removed() -> Column:
     return F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
 
 
-def address_changes(addresses: DataFrame) -> DataFrame:
-    """The addresses added, removed or changed between consecutive releases, with the columns."""
+def address_changes(addresses: DataFrame, releases: Sequence[str] | None = None) -> DataFrame:
+    """The addresses added, removed or changed from each of some releases, or all, to the next."""
     compared = [name for name in ADDRESS_CONTENT if name != ADDRESS_ID]
-    rows = first_rows(addresses, ADDRESS_ID, compared)
     changed = F.concat_ws(",", *(F.when(_differs(name), name) for name in compared))
     return (
-        pair_consecutive(rows, [ADDRESS_ID], compared, release_calendar(addresses))
-        .where(~F.equal_null("old", "new"))
+        changed_states(addresses, ADDRESS_ID, compared, releases)
         .withColumn("change_type", _added_or_removed().otherwise("changed"))
         .withColumn("changed_columns", F.when(F.col("change_type") == "changed", changed))
         .select(*RELEASE_PAIR, ADDRESS_ID, "change_type", "changed_columns")
@@ -42,25 +49,20 @@ def address_changes(addresses: DataFrame) -> DataFrame:
 def street_changes(streets: DataFrame) -> DataFrame:
     """The streets opened, closed, moved, renamed or merely respelled between releases."""
     compared = ["codice_comune", "odonimo"]
-    rows = first_rows(streets, STREET_ID, compared)
     change = (
         _added_or_removed()
         .when(_differs("codice_comune"), "moved")
         .when(~F.equal_null(street_name("old.odonimo"), street_name("new.odonimo")), "renamed")
         .otherwise("respelled")
     )
-    return (
-        pair_consecutive(rows, [STREET_ID], compared, release_calendar(streets))
-        .where(~F.equal_null("old", "new"))
-        .select(
-            *RELEASE_PAIR,
-            STREET_ID,
-            change.alias("change_type"),
-            F.col("old.codice_comune").alias("old_code"),
-            F.col("new.codice_comune").alias("new_code"),
-            F.col("old.odonimo").alias("old_name"),
-            F.col("new.odonimo").alias("new_name"),
-        )
+    return changed_states(streets, STREET_ID, compared).select(
+        *RELEASE_PAIR,
+        STREET_ID,
+        change.alias("change_type"),
+        F.col("old.codice_comune").alias("old_code"),
+        F.col("new.codice_comune").alias("new_code"),
+        F.col("old.odonimo").alias("old_name"),
+        F.col("new.odonimo").alias("new_name"),
     )
 
 
@@ -70,43 +72,45 @@ def version_history(addresses: DataFrame) -> DataFrame:
     ``valid_from`` is the run's first release and ``valid_to`` the release after its last, or null
     while the run lasts.
     """
-    history = Window.partitionBy(ADDRESS_ID).orderBy("position")
+    releases = release_ids(addresses)
+    ids, states = release_array(releases), F.col("states")
+
+    def run_ends(step: int) -> Column:
+        def own_if_unlike_neighbour(state: Column, position: Column) -> Column:
+            is_end = state.isNotNull() & ~state.eqNullSafe(F.get(states, position + step))
+            return F.when(is_end, position)
 
-    def continues(step: int) -> Column:
-        expected = F.struct((F.col("position") + step).alias("position"), *ADDRESS_STATE)
-        return F.lead(F.struct("position", *ADDRESS_STATE), step).over(history).eqNullSafe(expected)
+        return F.array_compact(F.transform(states, own_if_unlike_neighbour))
 
-    opens, closes = F.col("opens"), F.col("closes")
-    valid_to = F.when(closes, F.col("next_id")).otherwise(F.lead("next_id").over(history))
     return (
-        first_rows(addresses, ADDRESS_ID, ADDRESS_STATE)
-        .join(release_calendar(addresses), "release_id")
-        .withColumns({"opens": ~continues(-1), "closes": ~continues(1)})
-        .where(opens | closes)
-        .withColumn("valid_to", valid_to)
-        .where(opens)
-        .select(ADDRESS_ID, F.col("release_id").alias("valid_from"), "valid_to", *ADDRESS_STATE)
+        timelines(addresses, ADDRESS_ID, ADDRESS_STATE, releases)
+        .select("*", F.inline(F.arrays_zip(run_ends(-1), run_ends(1))).alias("first", "last"))
+        .select(
+            ADDRESS_ID,
+            F.get(ids, "first").alias("valid_from"),
+            F.get(ids, F.col("last") + 1).alias("valid_to"),
+            *(F.get(states, "first")[name].alias(name) for name in ADDRESS_STATE),
+        )
     )
 
 
 def recover_coordinates(addresses: DataFrame) -> DataFrame:
     """For each address without coordinates, the last ones that an earlier release held for it."""
     located = F.when(coords_nonblank(), F.struct("release_id", *COORDINATES)).alias("located")
-    so_far = (
-        Window.partitionBy(ADDRESS_ID)
-        .orderBy("release_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    earlier = F.array_compact(F.slice("states.located", 1, F.col("position")))
     return (
-        first_rows(addresses, ADDRESS_ID, [located])
-        .withColumn("source", F.last("located", ignorenulls=True).over(so_far))
-        .where(F.col("located").isNull() & F.col("source").isNotNull())
+        timelines(addresses, ADDRESS_ID, ["release_id", located], release_ids(addresses))
+        .where(F.exists("states.located", F.isnotnull))
+        .select("*", F.posexplode("states").alias("position", "state"))
+        .where(F.col("state").isNotNull() & F.col("state.located").isNull())
+        .withColumn("source", F.try_element_at(earlier, F.lit(-1)))
+        .where(F.col("source").isNotNull())
         .select(
-            "release_id",
+            "state.release_id",
             ADDRESS_ID,
             F.col("source.release_id").alias("source_release"),
             *(f"source.{coordinate}" for coordinate in COORDINATES),
-            days_between("source.release_id", "release_id").alias("age_days"),
+            days_between("source.release_id", "state.release_id").alias("age_days"),
         )
     )
 

@@ -1,13 +1,18 @@
-"""The sequence of releases, and the pairing of each release's rows with those of the one before."""
+"""The sequence of releases, and what each of them holds for an id."""
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from doorplate.operators.ordering import first_rows
+from doorplate.sources.tables import only_releases
+
 RELEASE_PAIR = ("old_release", "new_release")
 
+_MAX_AGGREGATES = 24
+
 
 def distinct_releases(*tables: DataFrame) -> DataFrame:
     """Each ``release_id`` that occurs in any of the tables, once."""
@@ -81,3 +86,53 @@ def pair_consecutive(
     )
     steps = F.when(F.col("stays"), F.array(arrival)).otherwise(F.array(arrival, departure))
     return placed.select(*keys, F.inline(steps)).dropna(subset=RELEASE_PAIR)
+
+
+def timelines(
+    rows: DataFrame, id_column: str, columns: Sequence[Column | str], releases: Sequence[str]
+) -> DataFrame:
+    """Each id's ``states``: for each of the releases, the ``columns`` of its first row, or null.
+
+    One aggregate per release reduces the copies of an id in every task, ahead of the only shuffle.
+    With very many releases it is cheaper to shuffle twice than to update so many aggregates.
+    """
+    rows = only_releases(rows, releases).where(F.col(id_column).isNotNull())
+    state, release = F.col("state"), F.col("release_id")
+    if 0 < len(releases) <= _MAX_AGGREGATES:
+        firsts = (F.min_by(state, F.when(release == one, F.col("row_ord"))) for one in releases)
+        by_id = rows.withColumn("state", F.struct(*columns)).groupBy(id_column)
+        return by_id.agg(F.array(*firsts).alias("states"))
+    firsts = first_rows(rows, id_column, [F.struct(*columns).alias("state")])
+    held = F.map_from_entries(F.collect_list(F.struct(release, state))).alias("held")
+    states = F.transform(release_array(releases), lambda one: F.col("held")[one])
+    return firsts.groupBy(id_column).agg(held).select(id_column, states.alias("states"))
+
+
+def release_array(releases: Sequence[str]) -> Column:
+    """The release ids as an array, in step with the ``states`` of a timeline."""
+    return F.lit(list(releases)).cast("array<string>")
+
+
+def changed_states(
+    rows: DataFrame, id_column: str, columns: Sequence[str], releases: Sequence[str] | None = None
+) -> DataFrame:
+    """Where an id's ``columns`` differ between two neighbours among the releases, by default all.
+
+    The result has ``old_release``, ``new_release``, the id, and the structs ``old`` and ``new``,
+    one of which is null if that release lacks the id.
+    """
+    releases = release_ids(rows) if releases is None else releases
+    ids, position = release_array(releases), F.col("position")
+    return (
+        timelines(rows, id_column, columns, releases)
+        .select("*", F.posexplode("states").alias("position", "new"))
+        .where(position > 0)
+        .select(
+            F.get(ids, position - 1).alias("old_release"),
+            F.get(ids, position).alias("new_release"),
+            id_column,
+            F.get("states", position - 1).alias("old"),
+            "new",
+        )
+        .where(~F.equal_null("old", "new"))
+    )

@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doorplate.functions.release_ids import require_release_id
 from doorplate.operators import history, identity
 from doorplate.plans import extracts, master
 from doorplate.sources.scratch import new_folder
 from doorplate.sources.tables import read_table
 
 
-def address_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Addresses added, removed or changed between consecutive releases."""
-    return history.address_changes(read_table(spark, data_dir, "addresses"))
+def address_release_diff(
+    spark: SparkSession, data_dir: str, old: str | None = None, new: str | None = None
+) -> DataFrame:
+    """Addresses added, removed or changed between consecutive releases, or between any two."""
+    pair = [require_release_id(release or "") for release in (old, new)] if old or new else None
+    return history.address_changes(read_table(spark, data_dir, "addresses"), pair)
 
 
 def street_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:

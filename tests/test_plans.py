@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from doorplate.operators import history
 from doorplate.operators.report import address_counts
 from doorplate.queries.index import all_queries
 from doorplate.schemas import ADDRESSES
@@ -48,10 +49,12 @@ def test_top_rows_are_cut_before_the_shuffle(plan_of, query):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(query))
 
 
-@pytest.mark.parametrize("query", ["address_release_diff", "recover_lost_coordinates"])
-def test_copies_of_an_id_are_reduced_before_any_window(plan_of, query):
-    plan = plan_of(query)
-    assert plan.rindex("Window [") < plan.index("partial_min_by")
+@pytest.mark.parametrize(
+    "operator", [history.address_changes, history.version_history, history.recover_coordinates]
+)
+def test_a_history_shuffles_once_after_reducing_the_copies(spark, sample_dir, plan_of, operator):
+    plan = plan_of(operator(read_table(spark, sample_dir, "addresses")))
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_min_by")
 
 
 def test_one_release_of_a_stored_table_is_read_alone(spark, odd_dir, tmp_path, plan_of):
