@@ -22,8 +22,10 @@ from doorplate.sources.scratch import materialize
 TIE_M = 1e-6
 
 _POSITION = ("lon", "lat", "release_id")
+_CELL = ("cell_lon", "cell_lat", "grid", "release_id")
 _CURVE_STRETCH_ROWS = 65_536
-_GRID_RATIO = 8
+_GRID_BITS = 3
+_GRID_RATIO = 2**_GRID_BITS
 
 # The most degrees that a metre can span in the country, with a margin for rounding errors.
 _DEGREES_PER_METRE = {
@@ -88,35 +90,64 @@ def _with_reach(positions: DataFrame, within_m: float) -> DataFrame:
     )
 
 
-def _nearest_to_first_id(positions: DataFrame, within_m: float) -> DataFrame:
-    """The neighbour of the first address at each position that has one within its reach."""
+def _cell(axis: str, offset_m: Column | float, within_m: float, grid: Column | int) -> Column:
+    """Counted on the finest grid and then coarsened, so that cells nest without rounding errors."""
+    finest = math.ceil(math.log(within_m / TIE_M, _GRID_RATIO))
+    side_m = 2 * within_m / _GRID_RATIO**finest
+    number = F.floor((F.col(axis) / _DEGREES_PER_METRE[axis] + offset_m) / side_m)
+    return F.call_function("shiftright", number, _GRID_BITS * (finest - F.lit(grid)))
 
-    def cell(axis: str, offset_m: Column) -> Column:
-        side_m = 2 * within_m / F.pow(F.lit(_GRID_RATIO), "grid")
-        return F.floor((F.col(axis) / _DEGREES_PER_METRE[axis] + offset_m) / side_m)
 
-    reach, distance = F.col("reach_m"), F.col("distance_m")
-    grids = [row.grid for row in positions.select("grid").distinct().collect()]
-    targets = positions.withColumn("grid", F.explode(F.lit(grids).cast("array<int>"))).select(
-        "release_id",
-        "grid",
-        *(cell(axis, F.lit(0)).alias(f"cell_{axis}") for axis in _DEGREES_PER_METRE),
-        *(F.col(name).alias(f"other_{name}") for name in ("lon", "lat", "first_id")),
-    )
-    searches = positions
+def _searches(positions: DataFrame, within_m: float) -> DataFrame:
+    """Each position with every cell of its own grid that lies within its reach."""
+    reach, grid = F.col("reach_m"), F.col("grid")
     for axis in _DEGREES_PER_METRE:
-        cells = F.sequence(cell(axis, -reach), cell(axis, reach))
-        searches = searches.withColumn(f"cell_{axis}", F.explode(cells))
+        cells = F.sequence(*(_cell(axis, offset, within_m, grid) for offset in (-reach, reach)))
+        positions = positions.withColumn(f"cell_{axis}", F.explode(cells))
+    return positions
 
+
+def _targets(positions: DataFrame, searches: DataFrame, within_m: float) -> DataFrame:
+    """Each position with its cell, on just those grids on which that cell may be searched.
+
+    For each tile of the coarsest grid and each grid, a mask has one hashed bit per searched cell.
+    """
+    tile = ["tile_lon", "tile_lat", "release_id"]
+    bit = F.expr("shiftleft(1L, hash(cell_lon, cell_lat))")
+    axes = list(_DEGREES_PER_METRE)
+    coarsened = {f"tile_{a}": F.expr(f"shiftright(cell_{a}, {_GRID_BITS} * grid)") for a in axes}
+    searched = (
+        searches.withColumns(coarsened)
+        .groupBy(*tile, "grid")
+        .agg(F.bit_or(bit).alias("mask"))
+        .groupBy(*tile)
+        .agg(F.collect_list(F.struct("grid", "mask")).alias("grids"))
+    )
+    placed = positions.select(*_POSITION, "first_id").withColumns(
+        {f"tile_{axis}": _cell(axis, 0.0, within_m, 0) for axis in axes}
+    )
+    return (
+        join_lookup(placed, searched, tile, spread_by=["first_id"])
+        .select("*", F.inline("grids"))
+        .withColumns({f"cell_{axis}": _cell(axis, 0.0, within_m, F.col("grid")) for axis in axes})
+        .where(F.col("mask").bitwiseAND(bit) != 0)
+        .select(*_CELL, *(F.col(c).alias(f"other_{c}") for c in ("lon", "lat", "first_id")))
+    )
+
+
+def _nearest_to_first_id(positions: DataFrame, within_m: float) -> DataFrame:
+    """The neighbour of the first address at each position that has one within its reach."""
+    reach, distance = F.col("reach_m"), F.col("distance_m")
+    searches = _searches(positions, within_m)
+    targets = _targets(positions, searches, within_m)
     in_box = [
         F.abs(F.col(f"other_{axis}") - F.col(axis)) <= reach * degrees
         for axis, degrees in _DEGREES_PER_METRE.items()
     ]
     other = F.col("other_first_id")
     neighbour = F.when(other == F.col("first_id"), F.col("second_id")).otherwise(other)
-    keys = ["cell_lon", "cell_lat", "grid", "release_id"]
     candidates = (
-        join_lookup(targets, searches, keys, spread_by=["other_first_id"])
+        join_lookup(targets, searches, _CELL, spread_by=["other_first_id"], is_stored=True)
         .where(in_box[0] & in_box[1] & neighbour.isNotNull())
         .withColumn("distance_m", distance_m(*map(F.col, ("lon", "lat", "other_lon", "other_lat"))))
         .where(distance <= reach)
