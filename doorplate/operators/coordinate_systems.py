@@ -3,11 +3,12 @@
 A municipality's delivery in a release is judged as a whole, by the kind of most of its readable
 coordinates, so a single odd row is not taken for a coordinate system. Swapped axes are exchanged.
 
-Metres do not say which grid they belong to. Each such municipality is given an anchor, the place
-where it is known to be: its own points in degrees from any release or, failing that, the other
-municipalities of its province. The known grid that lands nearest to the anchor is used if it fits
-both this municipality and, on average, all that chose it. Otherwise the grid is an unnamed one,
-and its origin and scale are estimated from the anchors of all municipalities on it.
+Metres do not say which grid they belong to. Where a municipality has survey marks on its grid, they
+decide. Any other is given an anchor, the place where it is known to be: its own points in degrees
+from any release or, failing that, the other municipalities of its province. The known grid that
+lands nearest to the anchor is used if it fits both this municipality and, on average, all that
+chose it. Otherwise the grid is an unnamed one, and its origin and scale are estimated from the
+anchors of all municipalities on it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,10 +24,12 @@ from doorplate.functions.coordinates import (
 )
 from doorplate.functions.projections import known_grids, unproject
 from doorplate.functions.text import cleaned_code, empty_to_null
+from doorplate.operators.control_points import fit_grids, surveyed_position
 from doorplate.operators.joins import join_lookup
 from doorplate.operators.ordering import top_rows
-from doorplate.schemas import MUNICIPALITY
+from doorplate.schemas import CONTROL_POINTS, MUNICIPALITY
 from doorplate.sources.scratch import materialize
+from doorplate.sources.tables import literal_table
 
 _DELIVERY = ("release_id", "municipality", "kind")
 
@@ -46,37 +49,64 @@ _SCALE_ERROR = {"lon": 0.1, "lat": 0.003}
 
 _ACCEPTED_ERRORS = 3.0
 
+# A delivery this far from its municipality's marks is on some other grid.
+_SURVEY_REACH_M = 100_000
+# A position that may be off by more than this does not tell one building from the next.
+_ESTIMATE_M = 10
 
-def repair_coordinate_systems(addresses: DataFrame) -> DataFrame:
+
+def repair_coordinate_systems(
+    addresses: DataFrame, control_points: DataFrame | None = None
+) -> DataFrame:
     """The rows of swapped or projected deliveries, with ``lon`` and ``lat``.
 
-    ``coordinate_system`` is ``swapped``, the name of a known grid, ``unnamed_grid``, or
-    ``unidentified`` if there is no anchor; only then is the position null. ``uncertainty_m`` is the
-    error to expect in where the municipality as a whole was placed.
+    ``coordinate_system`` is ``swapped``, ``surveyed_grid``, the name of a known grid,
+    ``unnamed_grid``, or ``unidentified`` if there is no anchor; only then is the position null.
+    ``uncertainty_m`` is the error to expect. A position ``is_estimate`` if it rests on anchors
+    alone, or on marks too few to fix the grid there; it then shows the area and not the address.
     """
+    if control_points is None:
+        control_points = literal_table(addresses.sparkSession, [], CONTROL_POINTS)
     readings = _readings(addresses)
-    deliveries = materialize(_deliveries(readings))
+    x, y, fit, system = F.col("x"), F.col("y"), F.col("fit"), F.col("coordinate_system")
+    survey = F.col("survey")
+    is_near = F.hypot(x - survey["x"], y - survey["y"]) <= _SURVEY_REACH_M
+    deliveries = materialize(
+        _deliveries(readings)
+        .join(fit_grids(control_points), "municipality", "left")
+        .withColumn("survey", F.when(is_near, survey))
+    )
     plans = (
         deliveries.where(F.col("kind") != "degrees")
-        .select(*_DELIVERY, "zone")
+        .select(*_DELIVERY, "zone", survey)
         .join(_grids(deliveries), ["municipality", "zone"], "left")
     )
-    x, y, fit, system = F.col("x"), F.col("y"), F.col("fit"), F.col("coordinate_system")
+    surveyed = surveyed_position(survey, x, y)
     on_known_grid = dict(zip(("lon", "lat"), unproject(x, y, F.col("grid")), strict=True))
 
     def degrees(axis: str, own: Column, other: Column) -> Column:
         return (
             F.when(system == "swapped", other)
+            .when(system == "surveyed_grid", surveyed[axis])
             .when(system == "unnamed_grid", fit[axis]["origin"] + fit[axis]["scale"] * own)
             .otherwise(on_known_grid[axis])
             .alias(axis)
         )
 
-    unplaced = F.when(F.col("kind") == "swapped", "swapped").otherwise("unidentified")
-    uncertainty = F.when(system == "swapped", 0.0).otherwise(F.col("uncertainty_m"))
+    named = (
+        F.when(F.col("kind") == "swapped", "swapped")
+        .when(survey.isNotNull(), "surveyed_grid")
+        .otherwise(F.coalesce(system, F.lit("unidentified")))
+    )
+    uncertainty = (
+        F.when(system == "swapped", 0.0)
+        .when(system == "surveyed_grid", surveyed["error_m"])
+        .otherwise(F.col("uncertainty_m"))
+    )
+    is_estimate = system.isin("surveyed_grid", "unnamed_grid") & (uncertainty > _ESTIMATE_M)
     return (
         join_lookup(readings.where(F.col("kind") != "degrees"), plans, _DELIVERY)
-        .withColumn("coordinate_system", F.coalesce(system, unplaced))
+        .withColumn("coordinate_system", named)
         .select(
             "row_ord",
             *MUNICIPALITY,
@@ -86,16 +116,18 @@ def repair_coordinate_systems(addresses: DataFrame) -> DataFrame:
             degrees("lon", x, y),
             degrees("lat", y, x),
             uncertainty.alias("uncertainty_m"),
+            is_estimate.alias("is_estimate"),
         )
     )
 
 
 def _readings(addresses: DataFrame) -> DataFrame:
-    """The rows whose coordinates are of a ``kind``: degrees, swapped degrees or metres."""
+    """The rows whose coordinates are of a ``kind``: degrees or metres, swapped or not."""
     kind = (
         F.when(has_point(X, Y), "degrees")
         .when(has_point(Y, X), "swapped")
         .when(F.col(X).rlike(_EASTING) & F.col(Y).rlike(_NORTHING), "metres")
+        .when(F.col(Y).rlike(_EASTING) & F.col(X).rlike(_NORTHING), "swapped_metres")
     )
     province = F.regexp_extract("codice_istat", r"\A([0-9]{3})[0-9]{3}\z", 1)
     return addresses.where(coords_present()).select(
@@ -119,7 +151,7 @@ def _deliveries(readings: DataFrame) -> DataFrame:
     grids that a municipality has used over the years.
     """
     delivery = Window.partitionBy("release_id", "municipality")
-    in_metres, rows = F.col("kind") == "metres", F.col("rows")
+    in_metres, rows = F.col("kind").endswith("metres"), F.col("rows")
     cell_side = F.when(in_metres, 200.0).otherwise(0.002)
     centre = [F.percentile(axis, 0.5, rows).alias(axis) for axis in "xy"]
     return (
@@ -148,7 +180,7 @@ def _anchored(deliveries: DataFrame) -> DataFrame:
 
     province = F.mode("province", deterministic=True).alias("province")
     own = (
-        deliveries.where(F.col("kind") != "metres")
+        deliveries.where(~F.col("kind").endswith("metres"))
         .groupBy("municipality")
         .agg(province, centre(F.least("x", "y"), F.greatest("x", "y"), _OWN_ERROR).alias("own"))
     )

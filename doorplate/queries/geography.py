@@ -35,7 +35,9 @@ def interpolate_missing_coordinates(spark: SparkSession, data_dir: str) -> DataF
 
 def repair_coordinate_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longitude and latitude for municipalities that deliver swapped or projected coordinates."""
-    return coordinate_systems.repair_coordinate_systems(read_table(spark, data_dir, "addresses"))
+    marks = read_table(spark, data_dir, "control_points", missing_ok=True)
+    addresses = read_table(spark, data_dir, "addresses")
+    return coordinate_systems.repair_coordinate_systems(addresses, marks)
 
 
 def export_address_points(

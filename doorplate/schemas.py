@@ -18,6 +18,7 @@ REGISTRY = """
     codistat string, denominazione_it string, siglaprovincia string, idregione string,
     dataistituzione date, datacessazione date
 """
+CONTROL_POINTS = "codice_comune string, grid_x double, grid_y double, lon double, lat double"
 DUMP_FILES = "file_name string, field_sep string, header_text string"
 DUMP_LINES = "line_ord bigint, file_name string, line_text string"
 STATS_ARCHIVES = "file_name string, doc_text string"

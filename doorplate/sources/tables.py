@@ -16,6 +16,7 @@ TABLE_SCHEMAS = {
     "addresses": schemas.ADDRESSES,
     "streets": schemas.STREETS,
     "registry": schemas.REGISTRY,
+    "control_points": schemas.CONTROL_POINTS,
     "dump_files": schemas.DUMP_FILES,
     "dump_lines": schemas.DUMP_LINES,
     "stats_archives": schemas.STATS_ARCHIVES,

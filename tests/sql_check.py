@@ -17,7 +17,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         for name in TABLE_SCHEMAS:
             path = table_path(data_dir, name)
             files = f"{path}/*.parquet" if Path(path).is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            if Path(path).exists():
+                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(statement))
 
 

@@ -189,3 +189,52 @@ def test_an_unnamed_grid_is_estimated_from_its_users(spark):
     assert {row.coordinate_system for row in repaired} == {"unnamed_grid"}
     assert errors.max() < 3000
     assert all(errors <= [row.uncertainty_m for row in repaired])
+
+
+def test_a_placement_by_province_alone_is_an_estimate_within_its_stated_error(spark):
+    draw, rows, truth = random.Random(6), [], []
+    for number in range(10):
+        lon, lat = 7 + 1.1 * number, 37 + 3 * number % 8
+        points, stat_code = cloud(draw, lon, lat, 0.003, 5), {"codice_istat": f"00{number}001"}
+        truth += points
+        on_grid = [(3_000_000 + 82_000 * x, METRES_PER_DEGREE * y - 40_000) for x, y in points]
+        rows += town(f"M{number}", on_grid, **stat_code)
+        rows += town(f"N{number}", cloud(draw, lon, lat, 0.3, 1), **stat_code)
+
+    repaired = sorted(repair_coordinate_systems(table(spark, "addresses", rows)).collect())
+    errors = metres_apart([(row.lon, row.lat) for row in repaired], truth)
+    assert all(row.is_estimate for row in repaired) and errors.max() > 1000
+    assert all(errors <= [2 * row.uncertainty_m for row in repaired])
+
+
+def test_survey_marks_fix_a_grid_as_far_as_they_can(spark):
+    def place(east, north):
+        eastwards = METRES_PER_DEGREE * math.cos(math.radians(44))
+        return 11 + east / eastwards, 44 + north / METRES_PER_DEGREE
+
+    def on_grid(east, north, stretch=1.0, order=1):
+        turned = complex(east * stretch, north) * 1.001 * np.exp(0.04j)
+        return (1_700_000 + float(turned.real), 4_800_000 + float(turned.imag))[::order]
+
+    around = [(-4000, -3000), (4000, -3000), (4000, 3000), (-4000, 3000)]
+    cases = {
+        "AROUND": (around, {"stretch": 1.08}),
+        "NORTHING FIRST": (around, {"order": -1}),
+        "TWO": (around[::2], {}),
+        "IN LINE": ([(-4000, -3000), (0, 0.04), (4000, 3000)], {}),
+        "ONE": ([(0, 0)], {}),
+    }
+    wanted, rows, marks = [(500, -900), (-200, 1500)], [], []
+    for code, (spots, grid) in cases.items():
+        rows += town(code, [on_grid(*spot, **grid) for spot in wanted])
+        marks += [(code, *on_grid(*spot, **grid), *place(*spot)) for spot in spots * 2]
+        marks += [(code, None, 1.0, 11.0, 44.0), (code, math.nan, 1.0, 11.0, 44.0)]
+    names = ("codice_comune", "grid_x", "grid_y", "lon", "lat")
+    marks = table(spark, "control_points", [dict(zip(names, mark)) for mark in marks])
+
+    repaired = sorted(repair_coordinate_systems(table(spark, "addresses", rows), marks).collect())
+    for row, spot in zip(repaired, wanted * len(cases), strict=True):
+        error = metres_apart((row.lon, row.lat), place(*spot))
+        assert row.coordinate_system == "surveyed_grid" and error <= row.uncertainty_m
+        assert error < 0.05 or row.codice_comune == "ONE"
+        assert row.is_estimate == (row.codice_comune in ("TWO", "IN LINE", "ONE"))

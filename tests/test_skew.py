@@ -2,13 +2,15 @@
 
 import random
 import statistics
+from itertools import chain
 
 import pytest
 from pyspark.sql import functions as F
 
 from doorplate.operators.components import connected_components, grid_clusters
-from doorplate.operators.joins import join_lookup
+from doorplate.operators.joins import join_lookup, join_repeated
 from doorplate.operators.medians import exact_medians
+from doorplate.queries import geography, quality
 from doorplate.settings import MAX_TASK_ROWS
 from doorplate.sources.tables import literal_table
 from tests.builders import rows_of
@@ -47,6 +49,35 @@ def test_a_heavy_key_is_joined_in_several_tasks(spark, large_scale, configure):
     assert sum(sizes) == 1200 and max(sizes) < 400
 
 
+def test_a_key_that_is_heavy_on_both_sides_is_joined_in_a_grid(spark, large_scale, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    left = literal_table(spark, enumerate([1] * 200 + [2, 3, None] + [4] * 90), "a int, key int")
+    right = literal_table(spark, enumerate([1] * 100 + [2] * 300 + [4, None]), "b int, key int")
+    joined = join_repeated(left, right, ["key"], ("a", "b"))
+    assert rows_of(joined) == rows_of(left.join(right, "key"))
+    shares = joined.groupBy("key", F.spark_partition_id()).count().groupBy("key")
+    assert all(share < 0.4 for _, share in shares.agg(F.max("count") / F.sum("count")).collect())
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        geography.municipality_outlines,
+        geography.municipality_centres,
+        geography.repair_coordinate_systems,
+        quality.resolve_street_entities,
+    ],
+)
+def test_size_limits_change_no_result(spark, samples, request, query):
+    data_dir = str(samples / "sf0.01")
+    expected = rows_of(query(spark, data_dir))
+    request.getfixturevalue("large_scale")
+    found = rows_of(query(spark, data_dir))
+    assert len(found) == len(expected) > 0
+    for value, wanted in zip(chain(*found), chain(*expected), strict=True):
+        assert value == (pytest.approx(wanted, rel=1e-7) if isinstance(wanted, float) else wanted)
+
+
 def test_medians_of_large_groups_are_exact(spark, configure):
     configure(MAX_TASK_ROWS, 3)
     draw = random.Random(5)
