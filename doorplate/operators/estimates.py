@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorplate.functions.coordinates import coords_nonblank
@@ -15,11 +15,12 @@ from doorplate.schemas import ADDRESS_ID, COORDINATES, MUNICIPALITY, STREET_ID
 _REGISTER_BITS = 14
 
 
-def id_sketches(addresses: DataFrame) -> DataFrame:
+def id_sketches(addresses: DataFrame, *other_aggregates: Column) -> DataFrame:
     """Each release's ``address_rows`` and a mergeable ``sketch`` of its address ids."""
     return addresses.groupBy("release_id").agg(
         F.count("*").alias("address_rows"),
         F.hll_sketch_agg(ADDRESS_ID, _REGISTER_BITS).alias("sketch"),
+        *other_aggregates,
     )
 
 

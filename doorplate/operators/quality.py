@@ -65,7 +65,7 @@ def stat_code_conflicts(streets: DataFrame, addresses: DataFrame) -> DataFrame:
     )
 
 
-def _unanimous_codes(streets: DataFrame, key: str, name: str) -> DataFrame:
+def unanimous_codes(streets: DataFrame, key: str, name: str) -> DataFrame:
     """The cleaned code, as ``name``, of each release and ``key`` whose street rows agree on it."""
     return (
         streets.select("release_id", key, cleaned_code("codice_comune").alias("code"))
@@ -90,7 +90,7 @@ def repair_municipality_codes(addresses: DataFrame, streets: DataFrame) -> DataF
         .where(cleaned.isNull() | (cleaned != code))
     )
     for key, name in ((STREET_ID, "street"), ("codice_istat", "stat_code")):
-        codes = _unanimous_codes(streets, key, name)
+        codes = unanimous_codes(streets, key, name)
         faulty = join_lookup(faulty, codes, ["release_id", key], "left")
     rules = ("cleaned", "street", "stat_code")
     applied = [F.when(F.col(rule).isNotNull(), rule) for rule in rules]

@@ -1,10 +1,10 @@
 """Jobs that store tables derived from the addresses, for other teams and tools to read."""
 
-from collections.abc import Collection
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorplate.functions.release_ids import require_release_id
+from doorplate.operators.cleaning import clean_addresses
 from doorplate.operators.estimates import distinct_ids, id_sketches
 from doorplate.operators.gain_model import predict_gains, prediction_quality
 from doorplate.operators.history import address_points, changed_municipalities, version_history
@@ -37,21 +37,42 @@ def _read_back(rows: DataFrame, root: str) -> DataFrame:
     return read_stored(rows.sparkSession, root, rows.schema.toNullable().toDDL())
 
 
+def _store_apart(
+    rows: DataFrame, is_first: Column, output_dir: str, tables: tuple[str, str], releases: list[str]
+) -> DataFrame:
+    """Store each row of some releases in one of two tables, and return those of the first."""
+    spark, table = rows.sparkSession, F.when(is_first, tables[0]).otherwise(tables[1])
+    with FileSystem(spark, output_dir).staging(output_dir) as staging:
+        rows.withColumn("table", table).write.partitionBy("table", "release_id").parquet(staging)
+        for name in tables:
+            publish_releases(spark, f"{staging}/table={name}", f"{output_dir}/{name}", releases)
+    return only_releases(_read_back(rows, f"{output_dir}/{tables[0]}"), releases)
+
+
 def deduplicate_addresses(addresses: DataFrame, output_dir: str) -> DataFrame:
     """Store one row per release and address id in ``kept_addresses``, and return those rows.
 
     The repeats go to ``dropped_addresses``, each with the ``kept_row_ord`` that stands for it.
     One pass writes both tables.
     """
-    spark, releases = addresses.sparkSession, release_ids(addresses)
+    tables = ("kept_addresses", "dropped_addresses")
+    is_kept = F.col("row_ord") == F.col("kept_row_ord")
     marked = mark_repeats(addresses)
-    kept, dropped = tables = ("kept_addresses", "dropped_addresses")
-    table = F.when(F.col("row_ord") == F.col("kept_row_ord"), kept).otherwise(dropped)
-    with FileSystem(spark, output_dir).staging(output_dir) as staging:
-        marked.withColumn("table", table).write.partitionBy("table", "release_id").parquet(staging)
-        for name in tables:
-            publish_releases(spark, f"{staging}/table={name}", f"{output_dir}/{name}", releases)
-    return only_releases(_read_back(marked, f"{output_dir}/{kept}"), releases)
+    return _store_apart(marked, is_kept, output_dir, tables, release_ids(addresses))
+
+
+def publish_clean_release(
+    addresses: DataFrame, streets: DataFrame, output_dir: str, release_id: str | None = None
+) -> DataFrame:
+    """Store the clean rows of one release or all in ``clean_addresses``, and return them.
+
+    The other rows go to ``quarantined_addresses``, each with its ``reason``. One pass writes both
+    tables, in place of what they held for these releases.
+    """
+    releases = [require_release_id(release_id)] if release_id else release_ids(addresses)
+    tables = ("clean_addresses", "quarantined_addresses")
+    judged = clean_addresses(addresses, streets, releases)
+    return _store_apart(judged, F.col("reason").isNull(), output_dir, tables, releases)
 
 
 def store_version_history(addresses: DataFrame, output_dir: str) -> DataFrame:
@@ -103,17 +124,26 @@ def exported_points(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_stored(spark, f"{output_dir}/address_points", _POINTS).fillna("", "provincia")
 
 
-def estimate_distinct_addresses(
-    addresses: DataFrame, output_dir: str, changed: Collection[str] = ()
-) -> DataFrame:
+def estimate_distinct_addresses(addresses: DataFrame, output_dir: str) -> DataFrame:
     """Estimate distinct address ids per release and so far, from sketches kept in ``id_sketches``.
 
-    Only releases without a stored sketch, and those named as ``changed``, are read. The others
-    need not be in ``addresses``.
+    ``addresses`` is a scan of files, and each sketch notes the files that it covers. Only releases
+    whose files have changed since are read. One that has left the table keeps its sketch.
     """
-    spark, root = addresses.sparkSession, f"{output_dir}/id_sketches"
-    current = [release for release in stored_releases(spark, root) if release not in changed]
-    sketches = materialize(id_sketches(addresses.where(~F.col("release_id").isin(current))))
+    root = f"{output_dir}/id_sketches"
+    written_at = F.unix_millis("_metadata.file_modification_time")
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", written_at)
+
+    def sketched(rows: DataFrame) -> DataFrame:
+        return id_sketches(rows, F.collect_set(file).alias("files"))
+
+    stored = _read_back(sketched(addresses), root).select("release_id", "files").collect()
+    if stored:
+        present = {row[0] for row in addresses.select(file).distinct().collect()}
+        new = present.difference(*(row.files for row in stored))
+        shrunk = [row.release_id for row in stored if not present.issuperset(row.files)]
+        addresses = only_releases(addresses, shrunk + release_ids(addresses.where(file.isin(new))))
+    sketches = materialize(sketched(addresses))
     write_releases(sketches, root, release_ids(sketches))
     return distinct_ids(_read_back(sketches, root))
 

@@ -25,21 +25,30 @@ def load_release(
     output_dir: str,
     data_dir: str,
     loaded_at: datetime | None = None,
+    replace: bool = False,
 ) -> None:
     """Add a release ingested into ``output_dir`` to the addresses and streets of a data folder.
 
     Ingested tables mirror their dumps, which differ from release to release. The loaded tables
     have one fixed set of columns, ids as numbers, and the time of loading, by default now.
+
+    A stream would count a release that is loaded again as new rows, so that is refused unless
+    ``replace`` is set. After a stop between the two tables, only the missing one is loaded.
     """
     roots = {kind.table: OutputLayout(output_dir).table(kind.table) for kind in DUMP_KINDS}
     if any(release_id not in stored_releases(spark, root) for root in roots.values()):
         raise DeliveryError(f"release {release_id} has not been ingested into {output_dir}")
+    if not replace:
+        loaded = {name: stored_releases(spark, table_path(data_dir, name)) for name in roots}
+        roots = {name: root for name, root in roots.items() if release_id not in loaded[name]}
+    if not roots:
+        raise DeliveryError(f"release {release_id} is already loaded into {data_dir}")
     stamp = F.lit(loaded_at or datetime.now(UTC))
     for name, root in roots.items():
         rows = read_release(spark, root, release_id).withColumn("loaded_at", stamp)
         fields = StructType.fromDDL(TABLE_SCHEMAS[name])
-        loaded = rows.select(*(_conformed(rows, field).alias(field.name) for field in fields))
-        write_release(loaded, table_path(data_dir, name), release_id)
+        conformed = rows.select(*(_conformed(rows, field).alias(field.name) for field in fields))
+        write_release(conformed, table_path(data_dir, name), release_id)
 
 
 def _conformed(rows: DataFrame, field: StructField) -> Column:

@@ -92,17 +92,18 @@ class Publisher:
         with files.staging(self.layout.root) as staging:
             staged = cache(_Scan(self, outputs, staging).stage)
             for output in outputs:
-                source = staged(output.kind)[output.name]
+                files.publish(staged(output.kind)[output.name], output.path(self.layout))
                 if output.kind == "diff":
-                    self._supersede_diffs(files, output.release_id)
-                files.publish(source, output.path(self.layout))
+                    self.supersede_other_diffs(output)
                 if on_published:
                     on_published(output)
 
-    def _supersede_diffs(self, files: FileSystem, release_id: str) -> None:
+    def supersede_other_diffs(self, diff: Output) -> None:
+        """Take a release's comparisons with any other old release out of use."""
+        files = FileSystem(self.streets.sparkSession, self.layout.root)
         for entry in files.entries(self.layout.comparisons):
             match = re.fullmatch(DIFF_CSV.pattern, entry.name)
-            if match and match[1] == release_id:
+            if match and match[1] == diff.release_id and entry.name != diff.name:
                 files.supersede(entry.path)
 
 

@@ -55,6 +55,8 @@ def finish_releases(
     for release in releases:
         outputs = publisher.outputs_of(release, previous_release([*releases, *archived], release))
         lacking[release] = [output for output in outputs if not is_done(output)]
+        if outputs[-1].kind == "diff" and is_done(outputs[-1]):
+            publisher.supersede_other_diffs(outputs[-1])
         if not lacking[release]:
             sign(release)
 

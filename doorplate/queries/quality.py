@@ -46,6 +46,17 @@ def deduplicate_addresses(
     )
 
 
+def publish_clean_release(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, release_id: str | None = None
+) -> DataFrame:
+    """Store one row per address with a usable code and its best position; quarantine the rest."""
+    tables = read_tables(spark, data_dir, "addresses", "streets")
+    output_dir = output_dir or new_folder(spark, "clean")
+    return extracts.publish_clean_release(*tables, output_dir, release_id).select(
+        "row_ord", "release_id", ADDRESS_ID, "codice_comune", "position_source", "lon", "lat"
+    )
+
+
 def address_street_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses that do not agree with the street dump of their own release."""
     return quality.street_integrity(*read_tables(spark, data_dir, "addresses", "streets"))

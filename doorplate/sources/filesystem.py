@@ -3,6 +3,9 @@
 Outputs are written under a hidden staging folder and become visible by one rename, so whatever
 stands under its final name is complete. An output that is replaced is kept in a ``_superseded``
 folder beside it, which Spark's readers skip.
+
+A file is replaced in one step, so it is never absent. A folder takes two, between which the old one
+waits in ``_replacing``. It is put back if the second step fails, or by the next writer after a stop.
 """
 
 from collections.abc import Iterator
@@ -14,6 +17,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 SUPERSEDED = "_superseded"
+_REPLACING = "_replacing"
 
 
 class Entry(NamedTuple):
@@ -28,7 +32,7 @@ class FileSystem:
     """The few Hadoop file operations that Spark's readers and writers do not offer."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._hadoop = spark._jvm.org.apache.hadoop
+        self._gateway, self._hadoop = spark.sparkContext._gateway, spark._jvm.org.apache.hadoop
         self._path = self._hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -82,8 +86,19 @@ class FileSystem:
 
     def publish(self, staged: str, destination: str) -> None:
         """Give a finished file or folder its final name, superseding what stood there."""
-        self.supersede(destination)
-        self._move(staged, destination)
+        parent, _, name = destination.rpartition("/")
+        self._settle(parent)
+        if not self.exists(destination):
+            self._move(staged, destination)
+        elif self.is_file(destination) and self.is_file(staged):
+            self._copy(destination, _superseded(destination))
+            self._move(staged, destination)
+        else:
+            self._move(destination, f"{parent}/{_REPLACING}/{name}")
+            try:
+                self._move(staged, destination)
+            finally:
+                self._settle(parent)
 
     def publish_text(self, destination: str, text: str) -> None:
         """Publish a small UTF-8 file."""
@@ -94,21 +109,42 @@ class FileSystem:
     def supersede(self, path: str) -> None:
         """Take an output out of use, if it exists, and keep it in ``_superseded``."""
         if self.exists(path):
-            folder, _, name = path.rpartition("/")
-            moment = datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%f")
-            self._move(path, f"{folder}/{SUPERSEDED}/{name}.{moment}")
+            self._move(path, _superseded(path))
 
     @contextmanager
     def staging(self, parent: str) -> Iterator[str]:
         """A new hidden folder under ``parent``, removed with all that was not published from it."""
+        self._settle(parent)
         folder = f"{parent}/_staging-{uuid4().hex}"
         try:
             yield folder
         finally:
             self._fs.delete(self._path(folder), True)
 
+    def _settle(self, parent: str) -> None:
+        """Supersede the waiting folders whose replacement has arrived, and put the others back."""
+        for entry in self.entries(f"{parent}/{_REPLACING}"):
+            place = f"{parent}/{entry.name}"
+            self._move(entry.path, _superseded(place) if self.exists(place) else place)
+
+    def _copy(self, source: str, destination: str) -> None:
+        ends = self._fs, self._path(source), self._fs, self._path(destination)
+        self._hadoop.fs.FileUtil.copy(*ends, False, self._fs.getConf())
+
     def _move(self, source: str, destination: str) -> None:
-        target = self._path(destination)
+        origin, target = self._path(source), self._path(destination)
         self._fs.mkdirs(target.getParent())
-        if not self._fs.rename(self._path(source), target):
+        if self._fs.rename(origin, target):
+            return
+        if not self.is_file(destination):
             raise OSError(f"could not move {source} to {destination}")
+        # HDFS renames onto an existing file only when told to.
+        options = self._gateway.new_array(self._hadoop.fs.Options.Rename, 1)
+        options[0] = self._hadoop.fs.Options.Rename.OVERWRITE
+        context = self._hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(origin, target, options)
+
+
+def _superseded(path: str) -> str:
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/{SUPERSEDED}/{name}.{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"

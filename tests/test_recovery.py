@@ -12,9 +12,11 @@ from doorplate.plans.layout import OutputLayout
 from doorplate.plans.publisher import Publisher
 from doorplate.plans.resume import finish_releases, finished_releases
 from doorplate.queries.definitions import sql_definition
+from doorplate.queries.estimates import approx_distinct_addresses
 from doorplate.sources.archives import read_documents
-from doorplate.sources.tables import only_releases, read_tables
-from tests.builders import at, rows_of, table, visible_files
+from doorplate.sources.filesystem import FileSystem
+from doorplate.sources.tables import only_releases, read_tables, stored_releases, write_release
+from tests.builders import add_file, at, rows_of, table, visible_files
 from tests.sql_check import assert_matches_sql
 
 JANUARY, FEBRUARY, MARCH = RELEASES = ("20240101", "20240201", "20240301")
@@ -184,15 +186,66 @@ def test_only_changed_municipalities_get_new_extracts(spark, tmp_path):
     assert codes("deleted_municipalities") == ["gone"]
 
 
-def test_stored_sketches_stand_in_for_old_releases(tables, tmp_path):
-    addresses = tables[1]
-    extracts.estimate_distinct_addresses(only_releases(addresses, RELEASES[:2]), str(tmp_path))
-    shifted = F.col("progressivo_accesso") + 1
-    newest = only_releases(addresses, [MARCH]).withColumn("progressivo_accesso", shifted)
-    assert rows_of(extracts.estimate_distinct_addresses(newest, str(tmp_path))) == [
-        (JANUARY, 1, 1, 1),
-        (FEBRUARY, 2, 2, 2),
-        (MARCH, 3, 3, 4),
+def test_only_releases_whose_files_changed_are_sketched_again(spark, tmp_path):
+    def estimate_after(release, ids):
+        rows = [{"release_id": release, "progressivo_accesso": id_} for id_ in ids]
+        add_file(tmp_path, "addresses", rows)
+        return rows_of(approx_distinct_addresses(spark, str(tmp_path), str(tmp_path / "out")))
+
+    estimate_after(JANUARY, range(10))
+    before = visible_files(tmp_path / "out")
+    assert estimate_after(MARCH, range(5, 15)) == [(JANUARY, 10, 10, 10), (MARCH, 10, 10, 15)]
+    assert estimate_after(MARCH, range(10, 20)) == [(JANUARY, 10, 10, 10), (MARCH, 20, 15, 20)]
+    (tmp_path / "addresses.parquet" / "3.parquet").unlink()
+    assert estimate_after(FEBRUARY, [])[-1] == (MARCH, 10, 10, 15)
+    assert not any(JANUARY in name for name in rewritten(before, tmp_path / "out"))
+
+
+def test_a_failed_replacement_leaves_the_old_outputs(spark, tables, tmp_path, monkeypatch):
+    streets, addresses, _ = tables
+    publisher = Publisher(streets, addresses, OutputLayout(str(tmp_path)))
+    root = str(tmp_path / "table")
+    backfill_releases(streets, addresses, str(tmp_path), arrivals=[JANUARY, FEBRUARY, MARCH])
+    write_release(streets, root, MARCH)
+    before, move = visible_files(tmp_path), FileSystem._move
+
+    def move_nothing_new(files, source, destination):
+        if "_staging" in source:
+            raise Stop
+        move(files, source, destination)
+
+    monkeypatch.setattr(FileSystem, "_move", move_nothing_new)
+    for output in publisher.outputs_of(MARCH, JANUARY):
+        with pytest.raises(Stop):
+            publisher.publish([output])
+    with pytest.raises(Stop):
+        write_release(addresses, root, MARCH)
+    assert visible_files(tmp_path) == before
+
+
+def test_a_folder_left_aside_by_a_stop_is_put_back(spark, tables, tmp_path):
+    write_release(tables[0], str(tmp_path / "_replacing"), JANUARY)
+    write_release(tables[0], str(tmp_path), MARCH)
+    assert stored_releases(spark, str(tmp_path)) == [JANUARY, MARCH]
+
+
+def test_a_clean_release_and_its_quarantine_add_up_and_are_replaced(spark, tmp_path):
+    def address(release, id_, code="a001 ", **others):
+        return {"release_id": release, "progressivo_accesso": id_, "codice_comune": code, **others}
+
+    rows = [address(JANUARY, 1, **at(42, 12)), address(MARCH, 1, odonimo="VIA")]
+    streets, output = table(spark, "streets", []), str(tmp_path)
+    faulty = table(spark, "addresses", [*rows, address(MARCH, 1), address(MARCH, 2, " ")])
+    assert extracts.publish_clean_release(faulty, streets, output).count() == 2
+    quarantine = spark.read.parquet(f"{output}/quarantined_addresses")
+    assert rows_of(quarantine, "row_ord", "codice_comune", "reason") == [
+        (3, "a001 ", "repeated_id"),
+        (4, " ", "no_municipality"),
     ]
-    redone = extracts.estimate_distinct_addresses(addresses, str(tmp_path), changed=[MARCH])
-    assert rows_of(redone)[-1] == (MARCH, 3, 3, 3)
+
+    before = visible_files(tmp_path)
+    clean = extracts.publish_clean_release(table(spark, "addresses", rows), streets, output, MARCH)
+    shown = rows_of(clean, "codice_comune", "odonimo", "position_source", "lon")
+    assert shown == [("A001", "VIA", "earlier", 12)]
+    assert stored_releases(spark, f"{output}/quarantined_addresses") == []
+    assert not any(JANUARY in name for name in rewritten(before, tmp_path))

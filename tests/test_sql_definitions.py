@@ -25,8 +25,10 @@ SIZE_DEPENDENT = [
     "interpolate_missing_coordinates",
     "municipality_lineage",
     "nearest_address",
+    "publish_clean_release",
     "refresh_changed_municipalities",
     "repair_municipality_codes",
+    "reprocess_late_rows",
     "settlement_clusters",
     "stacked_coordinates",
     "stream_address_street_join",
