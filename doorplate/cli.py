@@ -8,9 +8,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from doorplate.errors import InputError
+from doorplate.operators.geocoding import geocode
 from doorplate.operators.summary import coverage_percent
 from doorplate.plans import inventory, publish
 from doorplate.plans.compare import publish_comparison
+from doorplate.plans.ingest import line_counts
 from doorplate.plans.layout import OutputLayout
 from doorplate.plans.load import load_release
 from doorplate.plans.release import process_delivery, process_release
@@ -18,6 +20,8 @@ from doorplate.queries.index import all_queries
 from doorplate.session import build_session
 from doorplate.sources.converted import read_converted
 from doorplate.sources.csv_input import Dialect
+from doorplate.sources.delivery import read_registry
+from doorplate.sources.tables import read_table
 
 _SHOWN_ROWS = 200
 
@@ -31,8 +35,19 @@ def _show_stats(stats: DataFrame) -> None:
     stats.join(coverage_percent(stats), "release_id").show(truncate=False, vertical=True)
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        _show(result)
+
+
 def _dialect(args: argparse.Namespace) -> Dialect:
-    return Dialect(args.separator, args.encoding)
+    return Dialect(args.separator, args.encoding, args.multiline)
+
+
+def _registry_dialect(args: argparse.Namespace) -> Dialect:
+    return Dialect(args.registry_separator, args.registry_encoding)
 
 
 def _process(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -41,26 +56,36 @@ def _process(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {
         "dialect": _dialect(args),
         "compression": args.compression,
+        "registry_dialect": _registry_dialect(args),
         "registry_code_width": args.code_width,
     }
     if args.release is None:
-        _show(process_delivery(spark, *folders, **options))
-    else:
-        processed = process_release(spark, args.release, *folders, **options)
-        _show_stats(processed.stats)
-        _show(*processed.comparison or ())
+        _deliver(process_delivery(spark, *folders, **options), args)
+        _show(line_counts(spark, args.output).orderBy("release_id", "kind", ascending=False))
+        return
+    processed = process_release(spark, args.release, *folders, **options)
+    _show_stats(processed.stats)
+    _show(processed.lines, *processed.comparison or ())
+    if args.save:
+        _deliver(processed.stats, args)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a processed release to the loaded tables that the queries read."""
-    load_release(spark, args.release, args.output, args.data)
+    load_release(spark, args.release, args.output, args.data, replace=args.replace)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the report and statistics of a release whose dumps are already Parquet files."""
+    """Write the report, statistics and ranking of a release whose dumps are already Parquet."""
     streets, addresses = read_converted(spark, args.input, args.release)
+    if args.registry:
+        registry = read_registry(spark, args.registry, _registry_dialect(args), args.code_width)
+        publish.publish_rankings(addresses, registry, args.output, [args.release])
     counts = publish.count_releases(streets, addresses, [args.release])
-    publish.publish_reports(counts, args.output)
+    if args.report_file:
+        publish.save_report(counts, args.release, args.report_file)
+    else:
+        publish.publish_reports(counts, args.output)
     _show_stats(publish.publish_archives(counts, args.output))
 
 
@@ -72,31 +97,44 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check a delivery folder without ingesting it."""
-    _show(inventory.validate_delivery(spark, args.input, _dialect(args)).orderBy("file_name"))
+    files = inventory.validate_delivery(spark, args.input, _dialect(args))
+    _deliver(files.orderBy("file_name"), args)
 
 
 def _catalog(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the releases that are delivered, ingested or archived."""
-    _show(inventory.catalog_folders(spark, args.input, args.output).orderBy("release_id"))
+    _deliver(inventory.catalog_folders(spark, args.input, args.output).orderBy("release_id"), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of loaded tables."""
     query = all_queries()[args.name]
-    stores = "output_dir" in inspect.signature(query).parameters
-    result = query(spark, args.data, args.output) if stores else query(spark, args.data)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        _show(result)
+    accepted = inspect.signature(query).parameters
+    options = {"output_dir": args.output} if "output_dir" in accepted else {}
+    for flag, parameter in _QUERY_OPTIONS.items():
+        if value := getattr(args, flag):
+            if parameter not in accepted:
+                raise InputError(f"the query {args.name} takes no --{flag}")
+            options[parameter] = value
+    _deliver(query(spark, args.data, **options), args)
+
+
+def _geocode(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Find the positions of one-line addresses in a loaded release, by default the newest."""
+    addresses = read_table(spark, args.data, "addresses")
+    _deliver(geocode(spark.read.parquet(args.requests), addresses, args.release), args)
 
 
+_QUERY_OPTIONS = {"release": "release_id", "registry": "registry_path", "old": "old", "new": "new"}
 _ARGUMENTS = {
     "release": {"help": "release id, YYYYMMDD"},
     "old": {"help": "id of the old release"},
     "new": {"help": "id of the new release"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
-    "--release": {"help": "release id, YYYYMMDD; by default all complete releases"},
+    "requests": {"help": "Parquet table of request_id, codice_comune and line"},
+    "--release": {"help": "only this release, YYYYMMDD"},
+    "--old": {"help": "id of the old release of the one pair to compare"},
+    "--new": {"help": "id of the new release of that pair"},
     "--input": {"required": True, "help": "folder of the delivered dumps"},
     "--data": {"required": True, "help": "folder of the loaded tables"},
     "--output": {"default": "output", "help": "folder of the outputs (default: %(default)s)"},
@@ -104,20 +142,28 @@ _ARGUMENTS = {
     "--code-width": {"type": int, "help": "pad the registry's codes with zeros to this width"},
     "--separator": {"help": "field separator; by default taken from each header"},
     "--encoding": {"default": "UTF-8", "help": "of the dumps (default: %(default)s)"},
+    "--multiline": {"action": "store_true", "help": "quoted fields may hold line breaks"},
+    "--registry-separator": {"help": "by default taken from the registry's header"},
+    "--registry-encoding": {"default": "UTF-8", "help": "of the registry (default: %(default)s)"},
+    "--report-file": {"help": "path of the report; by default it goes to the output folder"},
+    "--replace": {"action": "store_true", "help": "load it again; streams must then start anew"},
     "--compression": {"default": "snappy", "help": "Parquet codec, or 'uncompressed'"},
     "--save": {"help": "new folder for the result as Parquet, instead of showing its first rows"},
 }
+_DIALECT = "--separator --encoding --multiline"
+_REGISTRY = "--registry --registry-separator --registry-encoding --code-width"
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], str]] = {
     "process": (
         _process,
-        "--release --input --output --registry --code-width --separator --encoding --compression",
+        f"--release --input --output {_REGISTRY} {_DIALECT} --compression --save",
     ),
-    "load": (_load, "release --output --data"),
-    "report": (_report, "release --input --output"),
+    "load": (_load, "release --output --data --replace"),
+    "report": (_report, f"release --input --output --report-file {_REGISTRY}"),
     "compare": (_compare, "old new --output"),
-    "validate": (_validate, "--input --separator --encoding"),
-    "catalog": (_catalog, "--input --output"),
-    "query": (_query, "name --data --output --save"),
+    "validate": (_validate, f"--input {_DIALECT} --save"),
+    "catalog": (_catalog, "--input --output --save"),
+    "query": (_query, "name --data --output --release --registry --old --new --save"),
+    "geocode": (_geocode, "requests --data --release --save"),
 }
 
 

@@ -1,43 +1,28 @@
-"""Strict splitting of one-line CSV records.
+"""Strict splitting of CSV records.
 
 Spark's CSV reader forgives open and stray quotes, so a line cut in the middle of its last field
 would pass as data. These expressions apply RFC 4180 instead and let such lines be set aside.
 """
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SEPARATORS = (";", ",", "\t", "|")
 
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
-
-
-def is_record(line: Column, separator: str, width: int | None = None) -> Column:
-    """The line is properly quoted and, if ``width`` is given, has that many fields."""
-    sep = re.escape(separator)
-    field = f'(?:"{_QUOTED_TEXT}"|[^"{sep}]*+)'
-    repeat = "*+" if width is None else f"{{{width - 1}}}"
-    return line.rlike(rf"\A{field}(?:{sep}{field}){repeat}\z")
-
-
-def record_fields(line: Column, separator: str) -> Column:
-    """The fields of a properly quoted line, without the quotes around them."""
-    sep = re.escape(separator)
-    field = f'"?+((?<="){_QUOTED_TEXT}|[^"{sep}]*+)"?+{sep}'
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field))
-    return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, sep))
+_FIELD = f'(?:"{_QUOTED_TEXT}"|[^"%1$s]*+)'
 
 
 def checked_fields(line: Column, separator: Column) -> Column:
-    """The fields of a line that has its own one of ``SEPARATORS``; null if it is badly quoted."""
-    unquoted = ~line.contains('"')
-    return F.coalesce(
-        *(
-            F.when((separator == sep) & (unquoted | is_record(line, sep)), record_fields(line, sep))
-            for sep in SEPARATORS
-        )
+    """The fields of a record, without the quotes around them; null if it is badly quoted.
+
+    A record without quotes, which most are, is merely split.
+    """
+    sep = F.regexp_replace(separator, r"[\\^$.|?*+()\[\]{}-]", r"\\$0")
+    record = F.format_string(rf"\A{_FIELD}(?:%1$s{_FIELD})*+\z", sep)
+    content = F.format_string(f'"?+((?<="){_QUOTED_TEXT}|[^"%1$s]*+)"?+%1$s', sep)
+    return F.when(~line.contains('"'), F.split(line, sep)).when(
+        F.rlike(line, record), F.regexp_extract_all(F.concat(line, separator), content)
     )
 
 
@@ -47,6 +32,6 @@ def field_value(fields: str, index: int | str) -> Column:
 
 
 def header_names(header: Column, separator: Column) -> Column:
-    """The column names in a header line, each without the quotes that may surround it."""
-    names = F.split(header, F.concat(F.lit(r"\Q"), separator, F.lit(r"\E")))
-    return F.transform(names, lambda name: F.btrim(name, F.lit('"')))
+    """The column names in a header line, which is a record like any other."""
+    names = checked_fields(header, separator)
+    return F.transform(names, lambda name: F.replace(name, F.lit('""'), F.lit('"')))

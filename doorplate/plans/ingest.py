@@ -1,6 +1,7 @@
 """From a release's two CSV dumps to Parquet tables stored by release."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +10,18 @@ from doorplate.functions.release_ids import require_release_id
 from doorplate.functions.text import whole_number
 from doorplate.plans.layout import OutputLayout
 from doorplate.schemas import ADDRESS_DUMP_COLUMNS, STREET_ID
-from doorplate.sources.csv_input import Dialect, infer_types
+from doorplate.sources.csv_input import ACCEPTED, CsvFile, Dialect, infer_types
 from doorplate.sources.delivery import (
     ADDRESSES,
     DUMP_KINDS,
     STREETS,
     DumpKind,
     complete_releases,
+    delivered_releases,
     open_dump,
 )
-from doorplate.sources.tables import read_stored, write_release
+from doorplate.sources.filesystem import FileSystem
+from doorplate.sources.tables import read_stored, release_folder, write_release
 
 _STREET_TEXT = ("release_id", "codice_comune", "codice_istat", "odonimo", "localita")
 _STREET_NUMBERS = (STREET_ID, "totale_accessi")
@@ -56,12 +59,36 @@ def ingest_release(
     """
     require_release_id(release_id)
     dumps = {kind: open_dump(spark, input_dir, kind, release_id, dialect) for kind in DUMP_KINDS}
-    layout = OutputLayout(output_dir)
     for kind in kinds:
-        records = dumps[kind].records()
-        rows = typed_streets(records) if kind == STREETS else records
-        write_release(dumps[kind].rejected(), layout.rejected(kind.table), release_id, compression)
-        write_release(rows, layout.table(kind.table), release_id, compression)
+        ingest_dump(dumps[kind], kind, release_id, output_dir, compression)
+
+
+def ingest_dump(
+    dump: CsvFile, kind: DumpKind, release_id: str, output_dir: str, compression: str = "snappy"
+) -> None:
+    """Store one dump, which is read once: its accepted and its rejected lines are staged together.
+
+    The accepted addresses are then published as they are. The streets, and the rejected lines, get
+    their types and names from the staged Parquet.
+    """
+    spark, layout, lines = dump.spark, OutputLayout(output_dir), dump.classified()
+    root, schema = layout.table(kind.table), lines.drop(ACCEPTED).schema
+    files = FileSystem(spark, root)
+    with files.staging(root) as staging:
+        lines.write.partitionBy(ACCEPTED).parquet(staging, compression=compression)
+        accepted, refused = (f"{staging}/{ACCEPTED}={flag}" for flag in ("true", "false"))
+
+        def staged(folder: str) -> DataFrame:
+            return spark.read.schema(schema).parquet(*filter(files.exists, [folder]))
+
+        rejected = dump.rejected(staged(refused))
+        write_release(rejected, layout.rejected(kind.table), release_id, compression)
+        if kind == STREETS:
+            write_release(typed_streets(staged(accepted)), root, release_id, compression)
+        elif files.exists(accepted):
+            files.publish(accepted, release_folder(root, release_id))
+        else:
+            write_release(staged(accepted), root, release_id, compression)
 
 
 def ingest_delivery(
@@ -79,6 +106,39 @@ def ingest_delivery(
         ingest_release(spark, release_id, input_dir, output_dir, **options)
 
 
+def ingest_unpaired(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    kind: DumpKind,
+    dialect: Dialect = Dialect(),
+) -> None:
+    """Ingest every dump of one kind in a folder, whether or not its release has the other dump."""
+    for release_id in delivered_releases(spark, input_dir, kind):
+        dump = open_dump(spark, input_dir, kind, release_id, dialect)
+        ingest_dump(dump, kind, release_id, output_dir)
+
+
 def ingested_rows(spark: SparkSession, output_dir: str, kind: DumpKind) -> DataFrame:
     """The known columns of one ingested table over all releases, null where a dump lacked them."""
     return read_stored(spark, OutputLayout(output_dir).table(kind.table), _KNOWN_COLUMNS[kind])
+
+
+def line_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The accepted and the rejected lines of each ingested dump that had any."""
+    layout = OutputLayout(output_dir)
+    lines = [
+        read_stored(spark, root, "release_id string").withColumns(
+            {"kind": F.lit(kind.table), "accepted": F.lit(root == layout.table(kind.table))}
+        )
+        for kind in DUMP_KINDS
+        for root in (layout.table(kind.table), layout.rejected(kind.table))
+    ]
+    return (
+        reduce(DataFrame.union, lines)
+        .groupBy("release_id", "kind")
+        .agg(
+            F.count_if("accepted").alias("accepted_lines"),
+            F.count_if(~F.col("accepted")).alias("rejected_lines"),
+        )
+    )

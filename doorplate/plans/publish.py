@@ -18,8 +18,8 @@ from doorplate.operators.summary import release_stats
 from doorplate.operators.timeline import release_ids
 from doorplate.plans.layout import OutputLayout
 from doorplate.sources.archives import read_documents, write_documents
-from doorplate.sources.csv_output import RANKING_CSV, REPORT_CSV, read_csv, write_csv
-from doorplate.sources.delivery import read_registry
+from doorplate.sources.csv_output import RANKING_CSV, REPORT_CSV, read_csv, stage_csv, write_csv
+from doorplate.sources.filesystem import FileSystem
 from doorplate.sources.scratch import materialize
 from doorplate.sources.tables import literal_table, only_releases
 
@@ -47,6 +47,14 @@ def publish_reports(counts: DataFrame, output_dir: str) -> DataFrame:
     return report
 
 
+def save_report(counts: DataFrame, release_id: str, path: str) -> None:
+    """Write one release's report as a CSV file under a name of the caller's choice."""
+    files, name = FileSystem(counts.sparkSession, path), REPORT_CSV.name(release_id)
+    report, path = drop_null_keys(only_releases(counts, [release_id])), files.qualified(path)
+    with files.staging(path.rpartition("/")[0]) as staging:
+        files.publish(stage_csv(report, REPORT_CSV, report_order(), [name], staging)[name], path)
+
+
 def published_reports(spark: SparkSession, output_dir: str) -> DataFrame:
     """The rows of all reports in an output folder."""
     stored = read_csv(spark, REPORT_CSV, OutputLayout(output_dir).reports)
@@ -68,13 +76,12 @@ def publish_archives(
 
 
 def publish_rankings(
-    addresses: DataFrame, registry_path: str, output_dir: str, releases: Sequence[str] | None = None
+    addresses: DataFrame,
+    registry: DataFrame,
+    output_dir: str,
+    releases: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Write the ranking of some releases or all as one CSV file each; return their rows.
-
-    The registry may be a CSV file with a header, or Parquet.
-    """
-    registry = read_registry(addresses.sparkSession, registry_path)
+    """Write the ranking of some releases or all as one CSV file each; return their rows."""
     releases = release_ids(addresses) if releases is None else releases
     names = [RANKING_CSV.name(require_release_id(release)) for release in releases]
     ranking = materialize(georef_ranking(only_releases(addresses, releases), registry))

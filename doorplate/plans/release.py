@@ -10,35 +10,40 @@ from doorplate.operators.catalog import previous_release
 from doorplate.operators.comparison import consecutive_diffs
 from doorplate.operators.documents import usable_stats
 from doorplate.plans.compare import Comparison, compare_releases, load_archives
-from doorplate.plans.ingest import ingest_release
+from doorplate.plans.ingest import ingest_release, line_counts
 from doorplate.plans.layout import OutputLayout
 from doorplate.plans.publisher import Publisher
 from doorplate.sources.archives import archived_releases, read_documents
 from doorplate.sources.csv_input import Dialect
 from doorplate.sources.delivery import ADDRESSES, STREETS, complete_releases, read_registry
-from doorplate.sources.tables import read_release
+from doorplate.sources.tables import only_releases, read_release
 
 
 @dataclass(frozen=True)
 class ProcessedRelease:
-    """A release that has been processed. Its figures are read from the archive when asked for."""
+    """A release that has been processed. Its figures are read from the outputs when asked for."""
 
     spark: SparkSession
-    archive_dir: str
+    layout: OutputLayout
     release_id: str
     old_release: str | None
 
+    @property
+    def lines(self) -> DataFrame:
+        """How many lines of each dump were accepted and rejected."""
+        return only_releases(line_counts(self.spark, self.layout.root), [self.release_id])
+
     @property
     def stats(self) -> DataFrame:
         """The release's statistics, in one row."""
-        return load_archives(self.spark, self.archive_dir, [self.release_id])
+        return load_archives(self.spark, self.layout.archives, [self.release_id])
 
     @property
     def comparison(self) -> Comparison | None:
         """Both releases' totals and means, if there was a release to compare with."""
         if self.old_release is None:
             return None
-        return compare_releases(self.spark, self.old_release, self.release_id, self.archive_dir)
+        return compare_releases(self.spark, self.old_release, self.release_id, self.layout.archives)
 
 
 def process_release(
@@ -50,6 +55,7 @@ def process_release(
     *,
     dialect: Dialect = Dialect(),
     compression: str = "snappy",
+    registry_dialect: Dialect = Dialect(),
     registry_code_width: int | None = None,
     earlier_only: bool = True,
     processed_at: datetime | None = None,
@@ -66,7 +72,7 @@ def process_release(
     """
     registry = None
     if registry_path:
-        registry = read_registry(spark, registry_path, code_width=registry_code_width)
+        registry = read_registry(spark, registry_path, registry_dialect, registry_code_width)
     ingest_release(
         spark, release_id, input_dir, output_dir, dialect=dialect, compression=compression
     )
@@ -77,7 +83,7 @@ def process_release(
     old = previous_release(archived_releases(spark, layout.archives), release_id, earlier_only)
     publisher = Publisher(streets, addresses, layout, registry, processed_at, chunk_size)
     publisher.publish(publisher.outputs_of(release_id, old))
-    return ProcessedRelease(spark, layout.archives, release_id, old)
+    return ProcessedRelease(spark, layout, release_id, old)
 
 
 def process_delivery(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorplate.operators import ranking, report, summary
 from doorplate.plans import backfill, late_rows, publish
+from doorplate.sources.delivery import read_registry
 from doorplate.sources.scratch import new_folder
 from doorplate.sources.tables import read_table, read_tables, table_path
 
@@ -36,6 +37,7 @@ def georef_ranking(
     data_dir: str,
     output_dir: str | None = None,
     registry_path: str | None = None,
+    release_id: str | None = None,
 ) -> DataFrame:
     """Rank municipalities by georeferenced addresses; write a CSV per release.
 
@@ -43,8 +45,9 @@ def georef_ranking(
     """
     return publish.publish_rankings(
         read_table(spark, data_dir, "addresses"),
-        registry_path or table_path(data_dir, "registry"),
+        read_registry(spark, registry_path or table_path(data_dir, "registry")),
         output_dir or new_folder(spark, "rankings"),
+        [release_id] if release_id else None,
     )
 
 

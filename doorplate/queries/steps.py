@@ -1,5 +1,7 @@
 """The result after each single step of the release job, for tracing a figure back to its source."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from doorplate.operators import comparison, documents, ranking, report, summary,
 from doorplate.plans import publish
 from doorplate.schemas import COORDINATES, DISTRIBUTION_FIGURES, METRICS, MUNICIPALITY
 from doorplate.sources.delivery import DUMP_KINDS
-from doorplate.sources.scratch import new_folder
+from doorplate.sources.scratch import materialize, new_folder
 from doorplate.sources.tables import read_stored, read_table, read_tables, write_releases
 
 
@@ -207,8 +209,8 @@ def unpivot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loaded release's totals beside those of the release before."""
-    paired = comparison.pair_with_previous(unpivot_metrics(spark, data_dir))
-    return paired.dropna(subset="old_release")
+    values = materialize(unpivot_metrics(spark, data_dir))
+    return comparison.pair_releases(values, list(pairwise(timeline.release_ids(values))))
 
 
 def metric_delta(spark: SparkSession, data_dir: str) -> DataFrame:

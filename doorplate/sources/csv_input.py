@@ -4,6 +4,7 @@ A file may also be a folder of the same name that holds it in pieces cut at line
 are numbered in their names, and only the first begins with the header.
 """
 
+import csv
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -13,13 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from doorplate.errors import DeliveryError
-from doorplate.functions.csv_records import SEPARATORS, field_value, is_record, record_fields
+from doorplate.functions.csv_records import SEPARATORS, checked_fields, field_value
 from doorplate.sources.filesystem import Entry, FileSystem
+from doorplate.sources.multiline import join_quoted_lines
 from doorplate.sources.scratch import materialize
 from doorplate.sources.tables import literal_table
 
+ACCEPTED = "line_accepted"
+
 # Columns that loading adds; a delivered column of the same name gets a suffix.
-_ADDED_COLUMNS = ("row_ord", "release_id", "loaded_at")
+_ADDED_COLUMNS = ("row_ord", "release_id", "loaded_at", ACCEPTED)
 
 _MALFORMED = "_malformed_record"
 
@@ -40,10 +44,19 @@ _TYPE_PATTERNS = {
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a file is written. Without a separator, the one most used in the header is taken."""
+    """How a file is written. Without a separator, the one most used in the header is taken.
+
+    With ``multiline``, a line break inside quotes belongs to its field. That is not the default,
+    because a single stray quote then spoils the records after it too.
+    """
 
     separator: str | None = None
     encoding: str = "UTF-8"
+    multiline: bool = False
+
+    def __post_init__(self) -> None:
+        if self.separator and (len(self.separator) > 1 or self.separator in '"\r\n'):
+            raise DeliveryError(f"{self.separator!r} cannot separate fields")
 
 
 @dataclass(frozen=True)
@@ -56,10 +69,11 @@ class CsvFile:
     header: str
     separator: str
     encoding: str
+    multiline: bool
 
     @property
     def header_names(self) -> list[str]:
-        return [name.strip('"') for name in self.header.split(self.separator)]
+        return next(csv.reader([self.header], delimiter=self.separator)) or [""]
 
     def require_columns(self, required: Sequence[str]) -> "CsvFile":
         """The file itself, once its header is known to name the required columns."""
@@ -70,7 +84,7 @@ class CsvFile:
         return self
 
     def lines(self) -> DataFrame:
-        """Every line after the header: ``line_ord``, rising in file order, and ``line_text``.
+        """Every record after the header: ``line_ord``, rising in file order, and ``line_text``.
 
         The number comes from where a task's split begins in the file, so it needs neither a sort
         nor a counting pass, and a task that is run again gives the same numbers.
@@ -90,28 +104,41 @@ class CsvFile:
                 .withColumn("line_ord", F.col("start") + F.col("line_ord"))
                 .drop("start")
             )
-        return lines.select("line_ord", "line_text")
+        lines = lines.select("line_ord", "line_text")
+        block = F.expr(f"line_ord div {_LINES_PER_BLOCK}")
+        return join_quoted_lines(lines, block) if self.multiline else lines
 
-    def records(self) -> DataFrame:
-        """The well-formed lines: ``row_ord`` and every column as text, named in lower case."""
+    def classified(self) -> DataFrame:
+        """The non-empty lines: ``row_ord``, every column as text, and whether they are accepted.
+
+        A line that is badly quoted or has another number of fields than the header is not. Its
+        whole text stands in the first column, so that both kinds of line fit one table.
+        """
         names = _column_names(self.header_names)
         line = F.col("line_text")
+        is_accepted = F.array_size("fields").eqNullSafe(len(names))
         return (
             self.lines()
-            .where((line != "") & is_record(line, self.separator, len(names)))
-            .withColumn("fields", record_fields(line, self.separator))
-            .select("line_ord", *(field_value("fields", index) for index in range(len(names))))
-            .toDF("row_ord", *names)
+            .where(line != "")
+            .withColumn("fields", checked_fields(line, F.lit(self.separator)))
+            .select(
+                "line_ord",
+                F.when(is_accepted, field_value("fields", 0)).otherwise(line),
+                *(field_value("fields", index) for index in range(1, len(names))),
+                is_accepted,
+            )
+            .toDF("row_ord", *names, ACCEPTED)
         )
 
-    def rejected(self) -> DataFrame:
-        """The lines that are badly quoted or have another number of fields than the header."""
-        line, file_name = F.col("line_text"), F.lit(self.path.rpartition("/")[2])
-        return (
-            self.lines()
-            .where((line != "") & ~is_record(line, self.separator, len(self.header_names)))
-            .select(file_name.alias("file_name"), "line_ord", line)
-        )
+    def records(self) -> DataFrame:
+        """The well-formed lines: ``row_ord`` and every column as text, named in lower case."""
+        return self.classified().where(ACCEPTED).drop(ACCEPTED)
+
+    def rejected(self, refused: DataFrame | None = None) -> DataFrame:
+        """The other lines with their file and text, from the file or from their classified rows."""
+        refused = self.classified().where(f"NOT {ACCEPTED}") if refused is None else refused
+        columns = F.lit(self.path.rpartition("/")[2]), "row_ord", _column(refused.columns[1])
+        return refused.select(*columns).toDF("file_name", "line_ord", "line_text")
 
     def strict_records(self) -> DataFrame:
         """All records of a small file, even across line breaks. Fails if one is malformed.
@@ -132,7 +159,8 @@ class CsvFile:
         block = F.expr(f"_metadata.file_block_start div {block_bytes}")
         position = F.monotonically_increasing_id() % _LINES_PER_BLOCK
         piece = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-        return self.spark.read.text([piece.path for piece in pieces]).select(
+        paths, line_end = [piece.path for piece in pieces], "\n" if self.multiline else None
+        return self.spark.read.text(paths, lineSep=line_end).select(
             piece.alias("piece"),
             (block * _LINES_PER_BLOCK + position).alias("line_ord"),
             _decoded(self.encoding).alias("line_text"),
@@ -149,7 +177,7 @@ def open_csv(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> Cs
     first_line = files.first_line(pieces[0].path) if pieces else b""
     header = first_line.decode(dialect.encoding, errors="replace").removeprefix("\ufeff")
     separator = dialect.separator or max(SEPARATORS, key=header.count)
-    return CsvFile(spark, path, pieces, header, separator, dialect.encoding)
+    return CsvFile(spark, path, pieces, header, separator, dialect.encoding, dialect.multiline)
 
 
 def infer_types(rows: DataFrame, keep: Collection[str]) -> DataFrame:

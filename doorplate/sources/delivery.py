@@ -52,9 +52,13 @@ def complete_releases(spark: SparkSession, folder: str, dialect: Dialect = Diale
         except DeliveryError:
             return False
 
-    entries = FileSystem(spark, folder).entries(folder)
-    named = [ADDRESS_DUMP.release(entry.name) for entry in entries]
-    return [found for found in named if found and is_release_id(found) and is_complete(found)]
+    return [found for found in delivered_releases(spark, folder, ADDRESSES) if is_complete(found)]
+
+
+def delivered_releases(spark: SparkSession, folder: str, kind: DumpKind) -> list[str]:
+    """The releases that have a dump of one kind in the folder, oldest first."""
+    named = [kind.file.release(entry.name) for entry in FileSystem(spark, folder).entries(folder)]
+    return [found for found in named if found and is_release_id(found)]
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:

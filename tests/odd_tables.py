@@ -7,6 +7,8 @@ import json
 import random
 from datetime import UTC, datetime, timedelta
 
+from doorplate.schemas import METRICS
+
 RELEASES = ["20230110", "20230228", "20230615", "20231001", "20240229", "20240301"]
 
 _CODES = ["A001", "A001", "A001", "B002", "C003", "a001", "B002 ", "", " ", 'É,"5', "#9", None]
@@ -129,9 +131,8 @@ def _delivery(draw: random.Random) -> tuple[list[dict], list[dict]]:
 
 def _archives(draw: random.Random) -> list[dict]:
     def document(indent: int | None = None, **changes: object) -> str:
-        totals = ["tot_comuni", "tot_strade", "tot_civici", "tot_civici_con_coord"]
         spread = {"media": draw.random(), "mediana": 2, "min": 1, "max": 9}
-        stats = {name: draw.randrange(4) for name in [*totals, "comuni_con_civici_georef"]}
+        stats = {name: draw.randrange(4) for name in METRICS}
         stats |= {"strade_per_comune": spread, "civici_per_comune": spread} | changes
         provenance = {"data_elaborazione": "2020-01-01T10:00:00", "file_input": {"strade": "è"}}
         return json.dumps({"statistiche": stats, **provenance}, indent=indent, ensure_ascii=False)

@@ -8,6 +8,7 @@ from itertools import batched
 import pytest
 
 from doorplate.errors import DeliveryError
+from doorplate.functions.csv_records import SEPARATORS
 from doorplate.sources.csv_input import Dialect, infer_types, open_csv
 from doorplate.sources.delivery import read_registry
 from tests.builders import rows_of
@@ -20,7 +21,7 @@ def records(spark, path, dialect=Dialect()):
     return [row[1:] for row in rows]
 
 
-@pytest.mark.parametrize("separator", [";", ",", "\t", "|"])
+@pytest.mark.parametrize("separator", [";", ",", "\t", "|", "^", "\\", "]", "."])
 def test_what_a_csv_writer_writes_reads_back(spark, tmp_path, separator):
     draw = random.Random(3)
     alphabet = '"" ;,|\t\\#aè0\u2028𝔸'
@@ -30,7 +31,8 @@ def test_what_a_csv_writer_writes_reads_back(spark, tmp_path, separator):
         csv.writer(file, delimiter=separator).writerows([list("ABC"), *rows[:600]])
         csv.writer(file, delimiter=separator, quoting=csv.QUOTE_ALL).writerows(rows[600:])
     expected = [tuple(field or None for field in row) for row in rows]
-    assert records(spark, tmp_path / "file.csv") == expected
+    dialect = Dialect(None if separator in SEPARATORS else separator)
+    assert records(spark, tmp_path / "file.csv", dialect) == expected
 
 
 def test_malformed_lines_are_set_aside(spark, tmp_path):
@@ -61,6 +63,26 @@ def test_a_file_in_pieces(spark, tmp_path, configure):
     assert records(spark, folder) == [(line,) for line in lines[1:]]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_that_span_lines_and_splits(spark, tmp_path, configure, line_end):
+    configure("spark.sql.files.maxPartitionBytes", 300)
+    configure("spark.sql.files.maxPartitionNum", 12)
+    draw = random.Random(4)
+    alphabet = ["\n", "\r\n", "\r", '"', ";", "a", "è"]
+    fields = ["".join(draw.choices(alphabet, k=draw.randrange(6))) for _ in range(1500)]
+    rows = [("long", "line\n" * 400, ""), *batched(fields, 3)]
+    with (tmp_path / "file.csv").open("w", newline="") as file:
+        csv.writer(file, delimiter=";", lineterminator=line_end).writerows([list("ABC"), *rows])
+    expected = [tuple(field or None for field in row) for row in rows]
+    assert records(spark, tmp_path / "file.csv", Dialect(multiline=True)) == expected
+
+
+def test_a_stray_quote_does_not_swallow_a_large_multiline_file(spark, tmp_path):
+    (tmp_path / "file.csv").write_text("\n".join(["A;B", '1;in"side', *["2;b"] * 11_000]))
+    file = open_csv(spark, str(tmp_path / "file.csv"), Dialect(multiline=True))
+    assert (file.records().count(), file.rejected().count()) == (11_000, 1)
+
+
 def test_encodings(spark, tmp_path):
     (tmp_path / "marked.csv").write_text("A;B\nCittà;1", encoding="utf-8-sig")
     (tmp_path / "latin.csv").write_text("A;B\nCittà;1", encoding="latin-1")

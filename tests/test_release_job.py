@@ -11,9 +11,11 @@ from doorplate.plans.inventory import catalog_folders, validate_delivery
 from doorplate.plans.load import load_release
 from doorplate.plans.release import process_delivery, process_release
 from doorplate.queries import streams
+from doorplate.sources.csv_input import Dialect
 from doorplate.sources.delivery import ADDRESSES, STREETS, complete_releases
 from doorplate.sources.tables import read_release, read_table
 from tests.builders import rows_of, visible_files
+from tests.event_log import measured
 
 OLD, NEW = "20240101", "20240201"
 ADDRESS_HEADER = "CODICE_COMUNE;CODICE_ISTAT;COORD_X_COMUNE;COORD_Y_COMUNE"
@@ -116,6 +118,39 @@ def test_ingested_tables(spark, delivery, output):
         assert pq.read_metadata(path).row_group(0).column(0).compression == "UNCOMPRESSED"
 
 
+def test_each_dump_is_read_once(spark, delivery, output, tmp_path):
+    with measured(spark, tmp_path) as rows:
+        processed = process_release(spark, OLD, str(delivery), str(output))
+    assert rows["text_lines"] == sum(len(FILES[name].splitlines()) for name in FILES if OLD in name)
+    assert rows_of(processed.lines) == [(OLD, "addresses", 1, 1), (OLD, "streets", 2, 0)]
+
+
+def test_validation_and_ingestion_agree_on_any_dialect(spark, delivery, output):
+    (delivery / f"INDIR_ITA_{OLD}.csv").write_text(ADDRESS_HEADER.replace(";", ":") + "\nA:::\nA:")
+    (delivery / f"STRAD_ITA_{OLD}.csv").write_text(
+        'CODICE_COMUNE:"CODICE_ISTAT":"NOTE:VARIE"\nA:001001:"two\r\nlines"\n'
+    )
+    dialect = Dialect(":", multiline=True)
+    checked = validate_delivery(spark, str(delivery), dialect).where(f"release_id = '{OLD}'")
+    lines = process_release(spark, OLD, str(delivery), str(output), dialect=dialect).lines
+    expected = [(OLD, "addresses", 1, 1), (OLD, "streets", 1, 0)]
+    assert rows_of(lines) == rows_of(checked, *lines.columns) == expected
+    street = read_release(spark, str(output / "tables/streets"), OLD).first()
+    assert street["note:varie"] == "two\r\nlines"
+
+
+def test_loading_a_release_again_does_not_double_a_stream(spark, delivery, output, tmp_path):
+    data, job = str(tmp_path / "data"), str(tmp_path / "job")
+    ingest_release(spark, OLD, str(delivery), str(output))
+    load_release(spark, OLD, str(output), data)
+    first = rows_of(streams.stream_municipality_report(spark, data, job))
+    with pytest.raises(DeliveryError, match="already loaded"):
+        load_release(spark, OLD, str(output), data)
+    assert rows_of(streams.stream_municipality_report(spark, data, job)) == first
+    assert main(["load", OLD, "--output", str(output), "--data", data, "--replace"]) == 0
+    assert read_table(spark, data, "streets").count() == 2
+
+
 def test_loaded_releases_can_be_queried_and_streamed(spark, delivery, output, tmp_path):
     data, job = str(tmp_path / "data"), str(tmp_path / "job")
     with pytest.raises(DeliveryError, match="not been ingested"):
@@ -167,7 +202,36 @@ def test_command_line(spark, delivery, output, sample_dir, capsys):
     assert main(["report", NEW, *folders]) == 0
     assert (output / f"report/report_comuni_{NEW}.csv").read_text().endswith("A001,2,2,1,2002\n")
 
+    registry, named = delivery / "latin.csv", output / "mine.csv"
+    registry.write_text(FILES["registry.csv"].replace("Alfa", "Agliè"), encoding="latin-1")
+    latin = ["--registry", str(registry), "--registry-encoding", "ISO-8859-1"]
+    assert main(["report", NEW, *folders, *latin, "--report-file", str(named)]) == 0
+    assert main(["process", "--release", OLD, *folders, *latin, "--multiline"]) == 0
+    assert "rejected_lines" in capsys.readouterr().out and "A001,2,2,1" in named.read_text()
+    for release in (OLD, NEW):
+        ranking = output / f"report/comuni_con_civici_georeferenziati_{release}.csv"
+        assert ranking.read_text().startswith("comune,")
+    assert "Agliè" in (output / f"report/comuni_con_civici_georeferenziati_{OLD}.csv").read_text()
+
     assert main(["compare", OLD, NEW, "--output", str(output)]) == 0
     assert "tot_civici,1,2,1" in (output / f"comparisons/diff_{NEW}_vs_{OLD}.csv").read_text()
     assert main(["query", "release_row_counts", "--data", sample_dir]) == 0
     assert "uncoded_streets" in capsys.readouterr().out
+
+
+def test_command_line_options_and_saved_results(spark, delivery, output, odd_dir, tmp_path):
+    def saved(*arguments):
+        folder = str(tmp_path / f"saved-{len(arguments)}-{arguments[0]}")
+        assert main([*arguments, "--save", folder]) == 0
+        return spark.read.parquet(folder)
+
+    assert saved("validate", "--input", str(delivery)).count() == len(FILES)
+    data = ["--data", odd_dir, "--release", "20230615"]
+    ranking = saved("query", "georef_ranking", "--output", str(output), *data)
+    assert set(rows_of(ranking, "release_id")) == {("20230615",)} and len(published(output)) == 1
+    assert main(["query", "coverage_percent", *data]) == 1
+
+    requests = {"request_id": [1, 2], "codice_comune": ["A001", None], "line": [None, "VIA ROMA"]}
+    pq.write_table(pa.table(requests), tmp_path / "requests.parquet")
+    answers = saved("geocode", str(tmp_path / "requests.parquet"), *data)
+    assert rows_of(answers, "request_id", "match_level") == [(1, "municipality"), (2, "none")]

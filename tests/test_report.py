@@ -16,6 +16,8 @@ from doorplate.plans.publish import (
     published_reports,
 )
 from doorplate.queries import reports, steps
+from doorplate.queries import steps
+from doorplate.sources.delivery import read_registry
 from tests.builders import RELEASE, rows_of, table, visible_files
 
 CODES = ("codice_comune", "codice_istat")
@@ -112,7 +114,7 @@ def test_a_release_without_rows_has_an_empty_report_and_zeros(streets, addresses
     assert rows_of(release_stats(counts)) == [("20200202", *[0] * 13)]
 
 
-def test_ranking_file_from_a_csv_registry(addresses, tmp_path):
+def test_ranking_file_from_a_csv_registry(spark, addresses, tmp_path):
     registry = tmp_path / "registry.csv"
     registry.write_text(
         '"CODISTAT","DENOMINAZIONE_IT","SIGLAPROVINCIA"\n'
@@ -121,7 +123,7 @@ def test_ranking_file_from_a_csv_registry(addresses, tmp_path):
         '002002,"Beta, ""vecchia""",BB\n'
         "003003,Gamma,CC\n"
     )
-    publish_rankings(addresses, str(registry), str(tmp_path))
+    publish_rankings(addresses, read_registry(spark, str(registry)), str(tmp_path))
     assert (tmp_path / f"report/comuni_con_civici_georeferenziati_{RELEASE}.csv").read_text() == (
         "comune,provincia,CODISTAT,CODICE_ISTAT,civici_georeferenziati\n"
         "Alfa,AA,001001,001001,2\n"
@@ -166,3 +168,11 @@ def test_documents_carry_the_statistics_of_their_release(spark, odd_dir):
         assert document["chunk_size_usato"] is None
         assert datetime.fromisoformat(document["data_elaborazione"])
     assert not totals
+
+
+def test_reports_and_rankings_come_in_their_published_order(spark, odd_dir):
+    reports = [(r.release_id, r.codice_comune) for r in steps.sort_report(spark, odd_dir).collect()]
+    assert len(reports) > 50 and reports == sorted(reports)
+    ranked = steps.sort_ranking(spark, odd_dir).collect()
+    places = [(row.release_id, -row.civici_georeferenziati) for row in ranked]
+    assert len(places) > 50 and places == sorted(places)
