@@ -15,13 +15,7 @@ from doorplate.operators.timeline import release_ids
 from doorplate.schemas import MUNICIPALITY
 from doorplate.sources.filesystem import FileSystem
 from doorplate.sources.scratch import materialize
-from doorplate.sources.tables import (
-    only_releases,
-    publish_releases,
-    read_stored,
-    stored_releases,
-    write_releases,
-)
+from doorplate.sources.tables import only_releases, publish_releases, read_stored, write_releases
 from doorplate.sources.versioned import SnapshotTable
 
 UNKNOWN_PROVINCE = "unknown"

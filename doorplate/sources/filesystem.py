@@ -5,7 +5,7 @@ stands under its final name is complete. An output that is replaced is kept in a
 folder beside it, which Spark's readers skip.
 
 A file is replaced in one step, so it is never absent. A folder takes two, between which the old one
-waits in ``_replacing``. It is put back if the second step fails, or by the next writer after a stop.
+waits in ``_replacing``. It is put back if the second fails, or by the next writer after a stop.
 """
 
 from collections.abc import Iterator
