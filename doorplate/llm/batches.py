@@ -41,7 +41,6 @@ def sliced_udf(
         for values in batches:
             for part in slices(values):
                 yield shared.value(values[part])
-            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)
 
@@ -58,7 +57,9 @@ def slices(values: pa.Array) -> Iterator[slice]:
     else:
         sizes = pc.binary_length(values).fill_null(0).to_numpy()
     _, starts = np.unique(offsets_of(sizes)[:-1] // _SLICE_BYTES, return_index=True)
-    return (slice(*ends) for ends in pairwise([*starts.tolist(), len(values)]))
+    for ends in pairwise([*starts.tolist(), len(values)]):
+        yield slice(*ends)
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray | pa.Array | list[int]) -> np.ndarray:

@@ -58,6 +58,13 @@ def decode(
     return rows.withColumn(output, to_bytes(F.col(ids)))
 
 
+def round_trip(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """Add ``ids`` and ``decoded`` as :func:`encode` and :func:`decode` do, in one Python worker."""
+    both = partial(_there_and_back, WordMemo(Encoder(ranks)), _tokens_by_id(ranks))
+    result = sliced_udf(docs.sparkSession, both, "ids array<int>, decoded binary")(unicode_text())
+    return docs.withColumns({name: result[name] for name in ("ids", "decoded")})
+
+
 class Encoder:
     """Gives the token ids of each of several strings."""
 
@@ -130,6 +137,11 @@ def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
     return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
 
 
+def _there_and_back(encoder: WordMemo, tokens: pa.Array, texts: pa.Array) -> pa.StructArray:
+    ids = encoder(texts)
+    return pa.StructArray.from_arrays([ids, _join_tokens(tokens, ids)], ["ids", "decoded"])
+
+
 def _join_tokens(tokens: pa.Array, lists: pa.ListArray) -> pa.Array:
     ids = lists.flatten().fill_null(_NO_TOKEN).to_numpy()
     parts = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))

@@ -41,8 +41,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode every document by byte-level BPE and decode it again."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    encoded = byte_bpe.encode(read_corpus(spark, data_dir), ranks)
-    return byte_bpe.decode(encoded, ranks).select(
+    return byte_bpe.round_trip(read_corpus(spark, data_dir), ranks).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -59,6 +59,7 @@ def test_odd_rows_survive_a_round_trip(spark, ranks):
     result = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).collect()
     library = library_for(ranks)
     assert len(result) == len(ODD_TEXTS) + 2
+    assert byte_bpe.round_trip(docs, ranks).collect() == result
     for row in result:
         assert row.ids == library.encode_ordinary(row.text or "")
         assert row.decoded == (row.text or "").encode() and row["a.b"] == "a.b"
@@ -73,7 +74,7 @@ def test_ids_outside_the_vocabulary_decode_to_null(spark, ranks):
 
 def test_bytes_that_are_not_utf8_are_replaced(spark, ranks):
     docs = spark.sql("SELECT CAST(X'61FF' AS STRING) AS text")
-    assert byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).first().decoded == "a\ufffd".encode()
+    assert byte_bpe.round_trip(docs, ranks).first().decoded == "a\ufffd".encode()
 
 
 def test_no_rows(spark, ranks):
