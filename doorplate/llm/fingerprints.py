@@ -1,8 +1,9 @@
 """Document fingerprints: Merkle trees over paragraphs and sections, made of built-in functions.
 
-The leaves are the SHA-256 hashes of the paragraphs, which line feeds separate. A section hashes its
-paragraphs' hashes, and the root its sections' hashes. Equal roots mean equal texts. Otherwise a
-comparison passes over the sections that both trees have and opens only the others.
+The root is the SHA-256 of its sections' hashes, and a section that of its paragraphs' hashes. Line
+feeds separate the paragraphs, which in turn hash their sentences, so that even a text of one
+paragraph can be partly like another. Equal roots mean equal texts. Otherwise a comparison passes
+over the branches that both trees have, level by level, and opens only the others.
 
 A section ends at an empty paragraph, or at one whose hash begins with certain digits. Since content
 and not position decides that, an insertion leaves the sections after it as they were.
@@ -15,32 +16,38 @@ from doorplate.llm.arrays import let, split_after
 
 # Hashes below this end a section: one in four.
 _SECTION_END = "4"
+_SENTENCE_END = "(?<=[.!?] )"
 
 
 def fingerprint(docs: DataFrame, text: str = "text", output: str = "tree") -> DataFrame:
     """Add the tree of each row's whole text: its ``root``, ``size`` and ``sections``.
 
-    A section has a ``hash`` and ``paragraphs``; a paragraph has a ``hash``, its ``number`` from 0
-    and its ``size``, the code points with one more for its end. A null or empty text is one empty
-    paragraph. Every row stays, repeated or not, with all its columns except one that is already
-    named ``output``. Nothing is shuffled, and the cost is linear in the text.
+    Every node has a ``hash``. A section has ``paragraphs``, a paragraph its ``number`` from 0 and
+    ``sentences``, and a sentence its ``size`` in code points, counting one for a paragraph's end. A
+    null or empty text is one empty paragraph. Every row stays, repeated or not, with all its
+    columns except one already named ``output``. Nothing is shuffled, and the cost is linear.
     """
 
-    def leaf(paragraph: Column, number: Column) -> Column:
-        size = F.length(paragraph).cast("bigint") + 1
-        return F.struct(_hash("paragraph", paragraph), number.alias("number"), size.alias("size"))
+    def sentence(words: Column) -> Column:
+        return F.struct(_hash("sentence", words), F.length(words).cast("bigint").alias("size"))
 
-    def section(leaves: Column) -> Column:
-        hashed = _hash("section", F.array_join(leaves["hash"], ""))
-        return F.struct(hashed, leaves.alias("paragraphs"))
+    def paragraph(line: Column, number: Column) -> Column:
+        sentences = F.transform(F.split(F.concat(line, F.lit("\n")), _SENTENCE_END), sentence)
+        return let(sentences, lambda leaves: _branch(leaves, "sentences", number.alias("number")))
+
+    def section(paragraphs: Column) -> Column:
+        return _branch(paragraphs, "paragraphs")
+
+    def ends_section(last: Column, _: Column) -> Column:
+        return (last["hash"] < _SECTION_END) | (last["sentences"][0]["size"] == 1)
 
     def tree(sections: Column) -> Column:
-        root = _hash("document", F.array_join(sections["hash"], ""))
-        size = _size(F.flatten(sections["paragraphs"]))
+        root = _hash("sections", F.array_join(sections["hash"], ""))
+        size = _size(F.flatten(F.flatten(sections["paragraphs"])["sentences"]))
         return F.struct(root.alias("root"), size.alias("size"), sections.alias("sections"))
 
-    leaves = F.transform(F.split(F.coalesce(F.col(text).cast("string"), F.lit("")), "\n"), leaf)
-    runs = split_after(leaves, lambda last, _: (last["hash"] < _SECTION_END) | (last["size"] == 1))
+    lines = F.split(F.coalesce(F.col(text).cast("string"), F.lit("")), "\n")
+    runs = split_after(F.transform(lines, paragraph), ends_section)
     return docs.withColumn(output, let(F.transform(runs, section), tree))
 
 
@@ -48,23 +55,22 @@ def compare(old: Column, new: Column) -> Column:
     """How two trees differ: ``same``, ``likeness``, and the paragraphs ``removed`` and ``added``.
 
     The last two list paragraph numbers of the old and the new text. Likeness is the share of both
-    texts that lies in the other paragraphs, from 0 to 1. A paragraph that only moved is shared. Of
-    equal paragraphs, as many are shared as both texts have. A null tree gives null.
+    texts that lies in shared sentences, from 0 to 1. What only moved is shared. Of equal paragraphs
+    or sentences, as many are shared as both texts have. A null tree gives null.
     """
 
-    def summary(edits: Column) -> Column:
-        removed, added = edits[0], edits[1]
-        likeness = 1 - (_size(removed) + _size(added)) / (old["size"] + new["size"])
+    def descend(branches: Column, children: str) -> Column:
+        return _unmatched(*(F.flatten(branches[side][children]) for side in (0, 1)))
+
+    def summary(paragraphs: Column) -> Column:
+        edited = _size(F.flatten(descend(paragraphs, "sentences")))
         return F.struct(
             F.lit(False).alias("same"),
-            likeness.alias("likeness"),
-            F.sort_array(removed["number"]).alias("removed"),
-            F.sort_array(added["number"]).alias("added"),
+            (1 - edited / (old["size"] + new["size"])).alias("likeness"),
+            F.sort_array(paragraphs[0]["number"]).alias("removed"),
+            F.sort_array(paragraphs[1]["number"]).alias("added"),
         )
 
-    def descend(branches: Column) -> Column:
-        return _unmatched(*(F.flatten(branches[side]["paragraphs"]) for side in (0, 1)))
-
     nothing = F.array().cast("array<int>")
     identical = F.struct(
         F.lit(True).alias("same"),
@@ -72,7 +78,7 @@ def compare(old: Column, new: Column) -> Column:
         nothing.alias("removed"),
         nothing.alias("added"),
     )
-    edits = let(_unmatched(old["sections"], new["sections"]), descend)
+    edits = let(_unmatched(old["sections"], new["sections"]), lambda x: descend(x, "paragraphs"))
     is_same = old["root"] == new["root"]
     return F.when(is_same, identical).when(~is_same, let(edits, summary))
 
@@ -116,10 +122,14 @@ def _unmatched(old: Column, new: Column) -> Column:
     )
 
 
+def _branch(children: Column, name: str, *fields: Column) -> Column:
+    return F.struct(_hash(name, F.array_join(children["hash"], "")), *fields, children.alias(name))
+
+
 def _hash(level: str, content: Column) -> Column:
     """The level is hashed along, so that no text can pose as an inner node."""
     return F.sha2(F.concat(F.lit(f"{level}:"), content), 256).alias("hash")
 
 
-def _size(paragraphs: Column) -> Column:
-    return F.aggregate(paragraphs, F.lit(0).cast("bigint"), lambda total, x: total + x["size"])
+def _size(sentences: Column) -> Column:
+    return F.aggregate(sentences, F.lit(0).cast("bigint"), lambda total, x: total + x["size"])

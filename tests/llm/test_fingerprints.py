@@ -1,6 +1,7 @@
 """Roots tell whether texts are equal, and the branches where they differ."""
 
 import random
+import re
 from collections import Counter
 from hashlib import sha256
 
@@ -19,10 +20,11 @@ def digest(level, content):
 def plain_root(text):
     sections = [""]
     for paragraph in (text or "").split("\n"):
-        sections[-1] += (leaf := digest("paragraph", paragraph))
-        if leaf < "4" or not paragraph:
+        leaves = (digest("sentence", one) for one in re.split(r"(?<=[.!?] )", f"{paragraph}\n"))
+        sections[-1] += (branch := digest("sentences", "".join(leaves)))
+        if branch < "4" or not paragraph:
             sections.append("")
-    return digest("document", "".join(digest("section", leaves) for leaves in sections if leaves))
+    return digest("sections", "".join(digest("paragraphs", run) for run in sections if run))
 
 
 def edits(spark, pairs):
@@ -31,7 +33,7 @@ def edits(spark, pairs):
 
 
 def test_roots_of_odd_rows(spark):
-    docs = documents(spark, [*enumerate(ODD_TEXTS), (4, "a"), (None, "a\n")])
+    docs = documents(spark, [*enumerate(ODD_TEXTS), (4, "a"), (None, "A. B? \n")])
     trees = fingerprint(with_clashing_columns(docs, "tree", "hash", "x"))
     rows = rows_of(trees, "text", "tree.root", "tree.size")
     assert len(rows) == len(ODD_TEXTS) + 2 and "Python" not in physical_plan(trees)
@@ -60,6 +62,11 @@ def test_likeness_is_the_share_in_common_paragraphs(spark):
         assert row.likeness == pytest.approx(2 * shared / sum(len(line) + 1 for line in old + new))
 
 
+def test_an_edited_paragraph_still_shares_its_other_sentences(spark):
+    [row] = edits(spark, [("One. Two. Old.", "One. Two. New.")])
+    assert (row.removed, row.added, row.likeness) == ([0], [0], pytest.approx(2 / 3))
+
+
 def test_an_insertion_leaves_later_sections_alone(spark):
     text = "\n".join(f"paragraph {n}" for n in range(100))
     trees = fingerprint(documents(spark, [(1, text), (2, f"inserted\n{text}")]))
