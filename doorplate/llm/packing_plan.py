@@ -16,9 +16,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The programme stops this close to its optimum, or after so many rounds. It is always feasible.
+# The programme stops this close to its optimum, or after so many passes. It is always feasible.
 _TOLERANCE = 1e-4
-_MAX_ROUNDS = 200
+_MAX_PASSES = 200
 
 
 class Placement(NamedTuple):
@@ -82,7 +82,7 @@ def choose_configurations(
     basis = np.diag(capacity // widths)
     inverse = np.diag(1 / (capacity // widths))
     uses, least = inverse @ demand, widths @ np.array(demand, float) / capacity
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_PASSES):
         prices = inverse.sum(axis=0)
         candidates = _dearest_configurations(widths, prices, capacity)
         if min((candidates @ prices).max(), uses.sum() / least) <= 1 + _TOLERANCE:

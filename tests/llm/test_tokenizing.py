@@ -16,7 +16,7 @@ from doorplate.llm.queries import tokenizer_file
 from doorplate.llm.tokenizing import DocumentTokenizer
 from tests.llm.corpora import ODD_TEXTS, library_ids, prose
 
-TRICKY_TEXTS = st.lists(st.text("  \n\n\t\r.,'stA1é\u0301\u00a0\u2003\x85\x1c\u0338=Σ", max_size=14))
+TRICKY = st.lists(st.text("  \n\n\t\r.,'stA1é\u0301\u00a0\u2003\x85\x1c\u0338=Σ", max_size=14))
 
 
 def ids_of(tokenizer, texts):
@@ -31,7 +31,7 @@ def test_ids_are_those_of_the_whole_text(name):
     assert ids_of(tokenizer, ODD_TEXTS) == library_ids(name, ODD_TEXTS, 2)
 
     @settings(max_examples=400, deadline=None, database=None)
-    @given(TRICKY_TEXTS)
+    @given(TRICKY)
     def agrees(texts):
         assert ids_of(tokenizer, texts) == [[*library.encode(text).ids, 2] for text in texts]
 
