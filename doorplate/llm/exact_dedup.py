@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doorplate.llm.corpus import keep_rows, row_key, whole_text
-from doorplate.operators.joins import join_lookup
+from doorplate.operators.joins import join_lookup, join_split
 from doorplate.settings import shuffle_partitions
 from doorplate.sources.filesystem import FileSystem
-from doorplate.sources.scratch import materialize, new_folder
+from doorplate.sources.scratch import materialize, temporary_folder
 
 # This bounds the directory, which is broadcast, at a million slots. Beyond it, buckets grow.
 MAX_DEPTH = 20
@@ -30,8 +30,8 @@ _ENTRIES = (
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Each row's group of identical texts; see :meth:`TextIndex.add`. The index is scratch."""
-    spark = docs.sparkSession
-    return TextIndex(spark, new_folder(spark, "text-index")).add(docs)
+    with temporary_folder(docs.sparkSession) as folder:
+        return materialize(TextIndex(docs.sparkSession, folder).add(docs))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -70,11 +70,18 @@ class TextIndex:
         rows = materialize(_with_digest(texts).drop("text"))
         self._insert(texts, materialize(rows.groupBy("key").count()))
 
-        # The owners have compared every text with its chain. Only a longer chain leaves a choice.
+        # The owners have compared every text with its chain. So a text that is alone under its key
+        # needs no lookup, and only a longer chain leaves a choice, for which texts are read again.
         entries, group = self.entries(), ("keep_id", "group_size")
-        single = entries.where("chain_length = 1").select("key", *group)
-        found = join_lookup(rows, single, ["key"], spread_by=["row_key"])
-        chained = entries.where("chain_length > 1").select("key", "text", *group)
+        shared = entries.where("link = 1 AND (group_size > 1 OR chain_length > 1)")
+        shared = shared.select("key", "chain_length", *group)
+        found = (
+            join_split(rows, shared, ["key"], "left", spread_by=["row_key"])
+            .fillna(1, ["chain_length", "group_size"])
+            .where("chain_length = 1")
+            .withColumn("keep_id", F.coalesce("keep_id", "doc_id"))
+        )
+        chained = entries.where("chain_length > 1").select(*shared.columns, "text")
         if not chained.isEmpty():
             compared = join_lookup(texts, chained, ["key", "text"], spread_by=["row_key"])
             found = found.unionByName(_with_digest(compared).drop("text"))
@@ -88,7 +95,8 @@ class TextIndex:
         """
         if generations := self._files.entries(self._root):
             return self._spark.read.parquet(f"{generations[-1].path}/directory")
-        return self._spark.sql("SELECT 1L AS bucket, 0 AS depth, 0L AS keys, 0 AS generation")
+        only = self._spark.range(1, 2, numPartitions=1)
+        return only.selectExpr("id AS bucket", "0 AS depth", "0L AS keys", "0 AS generation")
 
     def entries(self, buckets: DataFrame | None = None) -> DataFrame:
         """The entries of some rows of the directory, or of all: one for each distinct text."""
@@ -117,7 +125,7 @@ class TextIndex:
             .withColumn("generation", F.lit(generation))
         )
         with self._files.staging(self._root) as staging:
-            entries.drop("owner").write.parquet(f"{staging}/buckets")
+            entries.drop("owner").write.parquet(f"{staging}/buckets", compression="zstd")
             directory.write.parquet(f"{staging}/directory")
             self._files.publish(staging, f"{self._root}/generation-{generation:06d}")
 
