@@ -75,11 +75,14 @@ def pack(
     """
     spark = pieces.sparkSession
     fits = F.col("length").between(1, capacity)
+    pieces = pieces.drop("sequence_id", "offset")
+    row = F.struct("*")
+    hashable = [row[name] for name, kind in pieces.dtypes if "map<" not in kind]
     rows = materialize(
-        pieces.drop("sequence_id", "offset").select(
+        pieces.select(
             F.when(fits, F.col("length")).otherwise(0).cast("bigint").alias("length"),
-            F.xxhash64("*").alias("draw"),
-            F.struct("*").alias("row"),
+            F.xxhash64(*hashable).alias("draw"),
+            row.alias("row"),
         )
     )
     rows = _with_lots(rows)
@@ -90,7 +93,7 @@ def pack(
     seats = _seats(plan_packing(counts, capacity, small_share, groups), lots)
     seats = F.broadcast(literal_table(spark, seats, _SEATS))
 
-    in_lot = Window.partitionBy("length", "lot").orderBy("draw", "row")
+    in_lot = Window.partitionBy("length", "lot").orderBy("draw")
     ranked = rows.withColumn("rank", F.row_number().over(in_lot) - 1)
     is_seat = [
         ranked["length"] == seats["length"],

@@ -86,6 +86,7 @@ def test_a_hot_length_odd_lengths_and_clashing_columns(spark):
     lengths = [37] * 1000 + [draw.randint(1, 100) for _ in range(2000)]
     rows = [*enumerate(lengths), (0, 37), (None, 37), (1, None), (2, 0), (3, 101)]
     pieces = literal_table(spark, rows, "doc_id bigint, length bigint")
+    pieces = pieces.selectExpr("*", "map(1, 2) AS meta")
     packed = packing.pack(with_clashing_columns(pieces, "offset", "rank", "lot", "n", "draw"), 100)
     places = rows_of(packed, "sequence_id", "offset", "length")
     assert places[:3] == [(None, None, None), (None, None, 0), (None, None, 101)]
