@@ -33,9 +33,19 @@ def merge_release(addresses: DataFrame, release_id: str, output_dir: str) -> Non
     An address keeps the values of its newest release, in whatever order releases are merged. One
     that the newest release lacks stays in the table, but is no longer ``is_active``.
     """
-    spark = addresses.sparkSession
-    table, files = master_table(spark, output_dir), FileSystem(spark, output_dir)
-    current = table.current_folder()
+    _merge(master_table(addresses.sparkSession, output_dir), addresses, release_id)
+
+
+def merge_releases(addresses: DataFrame, output_dir: str) -> DataFrame:
+    """Merge every release in the order of its arrival and return the master table."""
+    table = master_table(addresses.sparkSession, output_dir)
+    for release_id in arrival_order(addresses):
+        _merge(table, addresses, release_id)
+    return table.read()
+
+
+def _merge(table: SnapshotTable, addresses: DataFrame, release_id: str) -> None:
+    files, current = FileSystem(table.spark, table.root), table.current_folder()
     merged = json.loads(files.read_text(f"{current}/{_MERGED_RELEASES}")) if current else []
     if require_release_id(release_id) in merged:
         return
@@ -46,13 +56,6 @@ def merge_release(addresses: DataFrame, release_id: str, output_dir: str) -> Non
         files.write_text(f"{folder}/{_MERGED_RELEASES}", json.dumps(merged))
 
 
-def merge_releases(addresses: DataFrame, output_dir: str) -> DataFrame:
-    """Merge every release in the order of its arrival and return the master table."""
-    for release_id in arrival_order(addresses):
-        merge_release(addresses, release_id, output_dir)
-    return master_table(addresses.sparkSession, output_dir).read()
-
-
 def _upserted(master: DataFrame, incoming: DataFrame, newest_release: str) -> DataFrame:
     """One aggregation both picks each id's first incoming row and merges it with the stored one."""
     sightings = incoming.select(

@@ -119,7 +119,11 @@ class FileSystem:
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            self.remove_own(folder)
+
+    def remove_own(self, folder: str) -> None:
+        """Remove a folder that the caller itself has made in this run."""
+        self._fs.delete(self._path(folder), True)
 
     def _settle(self, parent: str) -> None:
         """Supersede the waiting folders whose replacement has arrived, and put the others back."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
 
@@ -29,12 +29,14 @@ class SnapshotTable:
     """A table that is rewritten whole, each time as a new numbered folder.
 
     A version appears only once it is complete, so a stop leaves the one before it readable. The
-    two newest versions stay in place for running readers; older ones are superseded.
+    two newest versions stay in place for running readers; older ones are removed if this very
+    object wrote them, and superseded otherwise.
     """
 
     spark: SparkSession
     root: str
     schema: str
+    _written: set[str] = field(default_factory=set, init=False)
 
     def current_folder(self) -> str | None:
         versions = FileSystem(self.spark, self.root).entries(self.root)
@@ -52,11 +54,14 @@ class SnapshotTable:
         files = FileSystem(self.spark, self.root)
         earlier = files.entries(self.root)
         number = int(earlier[-1].name.removeprefix("v")) + 1 if earlier else 1
+        name = f"v{number:010d}"
         with files.staging(self.root) as staging:
             yield staging
-            files.publish(staging, f"{self.root}/v{number:010d}")
+            files.publish(staging, f"{self.root}/{name}")
+        self._written.add(name)
         for version in earlier[:-1]:
-            files.supersede(version.path)
+            retire = files.remove_own if version.name in self._written else files.supersede
+            retire(version.path)
 
     def replace(self, rows: DataFrame) -> None:
         with self.new_version() as folder:

@@ -4,6 +4,8 @@ Rows are counted inside the reading tasks, and the state has one entry per relea
 municipality, or per release and hour. It does not grow with the number of addresses.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -54,7 +56,7 @@ def _running_counts(streets: DataFrame, addresses: DataFrame) -> DataFrame:
 class LiveReport(StreamingJob):
     """Upserts the changed rows of the municipality report. Inputs: streets, addresses."""
 
-    @property
+    @cached_property
     def _report(self) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.folder}/report", _REPORT)
 
@@ -75,11 +77,11 @@ class LiveComparisons(StreamingJob):
     The comparisons are made anew after each batch, so a late release slots in between two others.
     """
 
-    @property
+    @cached_property
     def totals(self) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.folder}/totals", _TOTALS)
 
-    @property
+    @cached_property
     def _comparisons(self) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.folder}/comparisons", _COMPARISONS)
 
@@ -98,7 +100,7 @@ class LiveComparisons(StreamingJob):
 class LiveRanking(StreamingJob):
     """Publishes each release's top twenty after every batch. Inputs: addresses, static registry."""
 
-    @property
+    @cached_property
     def _ranking(self) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.folder}/ranking", _RANKING)
 

@@ -16,6 +16,7 @@ from doorplate.queries.estimates import approx_distinct_addresses
 from doorplate.sources.archives import read_documents
 from doorplate.sources.filesystem import FileSystem
 from doorplate.sources.tables import only_releases, read_tables, stored_releases, write_release
+from doorplate.sources.versioned import SnapshotTable
 from tests.builders import add_file, at, rows_of, table, visible_files
 from tests.sql_check import assert_matches_sql
 
@@ -145,6 +146,15 @@ def test_master_table_survives_a_stop_a_repeat_and_a_late_release(spark, tables,
     assert stored() == [(0, FEBRUARY, JANUARY, 2), (1, FEBRUARY, FEBRUARY, 1)]
 
 
+def test_a_run_removes_only_its_own_old_versions(spark, tmp_path):
+    for run in range(2):
+        versions = SnapshotTable(spark, str(tmp_path), "id bigint")
+        for _ in range(3):
+            versions.replace(spark.range(run, run + 1))
+    assert rows_of(versions.read()) == [(1,)]
+    assert sorted(int(path.stem[1:11]) for path in tmp_path.rglob("v0*")) == [2, 3, 5, 6]
+
+
 def test_exporting_a_release_again_replaces_only_that_release(tables, tmp_path):
     _, addresses, registry = tables
     exported = extracts.export_address_points(addresses, registry, str(tmp_path))
