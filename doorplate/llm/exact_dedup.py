@@ -6,7 +6,8 @@ further bits, and the directory doubles as often as that takes. Each task owns a
 It compares the texts under a key byte by byte, and chains the different ones.
 
 Every addition writes one new *generation* with the directory and the buckets that it touched, and
-becomes visible by one rename. The other buckets stay in the generations that wrote them.
+becomes visible by one rename. The other buckets stay in the generations that wrote them, and a
+generation is superseded when it has none left.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,7 +32,7 @@ _ENTRIES = (
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Each row's group of identical texts; see :meth:`TextIndex.add`. The index is scratch."""
     with temporary_folder(docs.sparkSession) as folder:
-        return materialize(TextIndex(docs.sparkSession, folder).add(docs))
+        return TextIndex(docs.sparkSession, folder).add(docs)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -85,28 +86,33 @@ class TextIndex:
         if not chained.isEmpty():
             compared = join_lookup(texts, chained, ["key", "text"], spread_by=["row_key"])
             found = found.unionByName(_with_digest(compared).drop("text"))
-        kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
-        return found.select("doc_id", *group, kept.alias("kept"), "text_sha256", "row_key")
+        kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
+        return materialize(found.select("doc_id", *group, kept, "text_sha256", "row_key"))
 
     def directory(self) -> DataFrame:
         """Each ``bucket`` with its ``depth``, its ``keys`` and the ``generation`` that holds it.
 
         A bucket's number is a one bit followed by the ``depth`` bits that its keys begin with.
         """
-        if generations := self._files.entries(self._root):
-            return self._spark.read.parquet(f"{generations[-1].path}/directory")
+        if folders := self._generations():
+            return self._spark.read.parquet(f"{folders[max(folders)]}/directory")
         only = self._spark.range(1, 2, numPartitions=1)
         return only.selectExpr("id AS bucket", "0 AS depth", "0L AS keys", "0 AS generation")
 
     def entries(self, buckets: DataFrame | None = None) -> DataFrame:
         """The entries of some rows of the directory, or of all: one for each distinct text."""
-        folders = [f"{generation.path}/buckets" for generation in self._files.entries(self._root)]
         wanted = (self.directory() if buckets is None else buckets).select("bucket", "generation")
-        stored = self._spark.read.schema(_ENTRIES).parquet(*folders)
+        folders = self._generations()
+        paths = (f"{folders[number]}/buckets" for number in _generations_of(wanted))
+        stored = self._spark.read.schema(_ENTRIES).parquet(*paths)
         return stored.join(F.broadcast(wanted), wanted.columns, "left_semi")
 
+    def _generations(self) -> dict[int, str]:
+        entries = self._files.entries(self._root)
+        return {int(entry.name.removeprefix("generation-")): entry.path for entry in entries}
+
     def _insert(self, texts: DataFrame, key_counts: DataFrame) -> None:
-        before, generation = self.directory(), len(self._files.entries(self._root)) + 1
+        before, generation = self.directory(), max(self._generations(), default=0) + 1
         touched = _with_buckets(key_counts, before).select("bucket").distinct()
         touched = materialize(before.join(touched, "bucket", "left_semi"))
         stored = self.entries(touched).select("key", "text", "keep_id", "group_size")
@@ -128,6 +134,9 @@ class TextIndex:
             entries.drop("owner").write.parquet(f"{staging}/buckets", compression="zstd")
             directory.write.parquet(f"{staging}/directory")
             self._files.publish(staging, f"{self._root}/generation-{generation:06d}")
+        folders = self._generations()
+        for unused in folders.keys() - _generations_of(directory) - {generation}:
+            self._files.supersede(folders[unused])
 
     def _split(self, buckets: DataFrame, keys: DataFrame) -> DataFrame:
         """The buckets that these become when they split until their keys fit."""
@@ -169,6 +178,11 @@ def _with_buckets(rows: DataFrame, buckets: DataFrame) -> DataFrame:
     return rows.withColumn("slot", _prefix(depth)).join(F.broadcast(slots), "slot").drop("slot")
 
 
+def _generations_of(buckets: DataFrame) -> set[int]:
+    """The generations that hold some buckets. Generation 0 is the empty index and has no files."""
+    return set(buckets.agg(F.collect_set("generation")).first()[0]) - {0}
+
+
 def _prefix(bits: int) -> Column:
     return F.shiftrightunsigned("key", 64 - bits) if bits else F.col("key").bitwiseAND(0)
 

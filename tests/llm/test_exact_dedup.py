@@ -44,6 +44,15 @@ def test_a_later_batch_rewrites_only_its_buckets(spark, tmp_path):
     assert index.directory().where("generation = 2").count() <= 4 < index.directory().count()
 
 
+def test_batches_add_up_while_buckets_split_and_generations_retire(spark, tmp_path):
+    index, rows = TextIndex(spark, str(tmp_path), 40), list(enumerate(TEXTS))
+    for batch in ([], rows[:20]):
+        index.add(documents(spark, batch))
+    last = rows_of(index.add(documents(spark, rows[20:])).drop("row_key"))
+    assert last == sql_rows(DEFINITION, documents=documents(spark, rows))[20:]
+    assert [path.name for path in tmp_path.glob("generation-*")] == ["generation-000003"]
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(1, "a"), (2, "a"), (2, "a"), (None, "a"), (None, "b"), (1, "c"), (3, None), (4, "")]
     docs = with_clashing_columns(documents(spark, rows), "key", "kept", "row_key", "bucket")
