@@ -13,7 +13,8 @@ class Tries:
     """Path-compressed tries, one over each stretch between ``offsets`` of sorted, distinct values.
 
     The first nodes are the leaves. Every node has the ``bits`` of one leaf below it, and a mask of
-    the bits that are ``settled``, because all leaves below it agree on them.
+    the bits that are ``settled``, because all leaves below it agree on them. Nodes share a
+    ``group`` once all their leaves are known to be connected.
     """
 
     def __init__(self, values: np.ndarray, offsets: np.ndarray):
@@ -25,11 +26,12 @@ class Tries:
         self.height[size + offsets[1:] - 1] = 0
         self.settled = np.full(2 * size, ~np.uint64(0))
         self.children = np.zeros((2, 2 * size), np.int64)
+        self.group = np.arange(2 * size)
+        self._levels = [np.flatnonzero(self.height == height) for height in range(1, 65)]
 
         first, last = np.tile(np.arange(size), 2), np.tile(np.arange(size), 2)
         ending_at, starting_at = np.arange(size), np.arange(size)
-        for height in range(1, 65):
-            nodes = np.flatnonzero(self.height == height)
+        for nodes in self._levels:
             left, right = ending_at[nodes - size], starting_at[nodes - size + 1]
             self.children[:, nodes] = left, right
             agreeing = ~(self.bits[left] ^ self.bits[right])
@@ -37,13 +39,21 @@ class Tries:
             first[nodes], last[nodes] = first[left], last[right]
             starting_at[first[nodes]] = ending_at[last[nodes]] = nodes
 
+    def connect(self, pairs: np.ndarray) -> None:
+        """Note that some pairs of leaves are linked, which spares searching within a group."""
+        leaves = self.group[: self.leaves]
+        leaves[:] = least_connected(self.leaves, *leaves[pairs])[leaves]
+        for nodes in self._levels:
+            left, right = self.group[self.children[:, nodes]]
+            self.group[nodes] = np.where(left == right, left, nodes)
+
     def close_leaves(self, budget: int) -> Iterator[np.ndarray]:
-        """In portions, all pairs of leaves of one trie that differ in at most ``budget`` bits.
+        """In portions, the unconnected leaves of a trie that differ in at most ``budget`` bits.
 
         The two children of every node are walked down together, always opening the higher one. Each
         step settles more bits, and a pair is dropped once too many of those differ.
         """
-        waiting = [self.children[:, self.height > 0]]
+        waiting = [self.children[:, np.concatenate(self._levels[::-1])]]
         while waiting:
             pairs = waiting.pop()
             if pairs.shape[1] > _PAIRS_PER_STEP:
@@ -52,7 +62,8 @@ class Tries:
             one, other = pairs
             settled = self.settled[one] & self.settled[other]
             differing = (self.bits[one] ^ self.bits[other]) & settled
-            pairs = pairs[:, np.bitwise_count(differing) <= budget]
+            is_open = self.group[one] != self.group[other]
+            pairs = pairs[:, is_open & (np.bitwise_count(differing) <= budget)]
             pairs = np.where(self.height[pairs[0]] < self.height[pairs[1]], pairs[::-1], pairs)
             are_leaves = pairs[0] < self.leaves
             yield pairs[:, are_leaves]
@@ -63,16 +74,15 @@ class Tries:
 
 def spanning_links(values: np.ndarray, offsets: np.ndarray, budget: int) -> np.ndarray:
     """Pairs of values that connect the same values as all close pairs do: at most one for each."""
-    leaders, found, held = np.arange(len(values)), [np.empty((2, 0), np.int64)], 0
-    for pairs in Tries(values, offsets).close_leaves(budget):
-        pairs = leaders[pairs]
-        found.append(pairs[:, pairs[0] != pairs[1]])
-        if (held := held + found[-1].shape[1]) > len(values):
-            leaders = least_connected(len(values), *np.hstack(found))[leaders]
+    tries, found, held = Tries(values, offsets), [np.empty((2, 0), np.int64)], 0
+    for pairs in tries.close_leaves(budget):
+        found.append(pairs)
+        if (held := held + pairs.shape[1]) > len(values) // 8:
+            tries.connect(np.hstack(found))
             found, held = found[:1], 0
-    leaders = least_connected(len(values), *np.hstack(found))[leaders]
-    led = np.flatnonzero(leaders != np.arange(len(values)))
-    return values[np.stack([leaders[led], led])]
+    tries.connect(np.hstack(found))
+    led = np.flatnonzero(tries.group[: len(values)] != np.arange(len(values)))
+    return values[np.stack([tries.group[led], led])]
 
 
 def _bit_length(values: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ from doorplate.llm.batches import offsets_of, sliced_udf, slices
 from doorplate.llm.corpus import keep_rows, row_key, whole_text
 from doorplate.llm.hamming_trie import spanning_links
 from doorplate.operators.components import connected_components
-from doorplate.operators.joins import join_lookup
+from doorplate.operators.joins import join_lookup, join_split
 from doorplate.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -66,7 +66,7 @@ def drop_near_duplicates(
 
 
 def with_components(
-    rows: DataFrame, max_distance: int = MAX_DISTANCE, trie_size: int = 2048
+    rows: DataFrame, max_distance: int = MAX_DISTANCE, trie_size: int = 16_384
 ) -> DataFrame:
     """Add the ``component_id`` to rows that have a ``doc_id`` and a ``fingerprint``.
 
@@ -80,13 +80,13 @@ def with_components(
     linked = connected_components(links, _LAST_LINKS).toDF("fingerprint", "component")
     # Most fingerprints have one row and no link. They are their own component and need no lookup.
     grouped = materialize(
-        distinct.join(linked, "fingerprint", "left")
+        distinct.join(linked.hint("merge"), "fingerprint", "left")
         .where(F.col("component").isNotNull() | (F.col("n") > 1))
         .withColumn("component", F.coalesce("component", "fingerprint"))
     )
     names = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = join_lookup(grouped, names, ["component"], spread_by=["fingerprint"])
-    found = join_lookup(
+    named = join_split(grouped, names, ["component"], spread_by=["fingerprint"])
+    found = join_split(
         rows, named.select("fingerprint", "component_id"), ["fingerprint"], "left", ["doc_id"]
     )
     return found.select(*rows.columns, F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -96,19 +96,17 @@ def _tries(distinct: DataFrame, max_distance: int, trie_size: int) -> DataFrame:
     """Sorted lists of ``leaves``, such that any two close fingerprints share a list."""
     if not 0 <= max_distance < trie_size.bit_length():
         raise ValueError("a trie must have room for 2 ** max_distance fingerprints")
-    trie = ["fixed", "path"]
-    rows, finished = distinct.selectExpr("fingerprint", "0L AS fixed").dropna(), []
+    trie, ways = ["fixed", "path"], _ways_to_fix(max_distance + 1)
+    first_ways = distinct.sparkSession.sql("SELECT 0L AS fixed").select(ways).first()[0]
+    rows = distinct.select("fingerprint", F.lit(first_ways).cast("array<bigint>").alias("ways"))
+    finished = []
     while not finished or not rows.isEmpty():
-        ways = rows.select("fixed").distinct().withColumn("ways", _ways_to_fix(max_distance + 1))
-        rows = (
-            join_lookup(rows, ways, ["fixed"], spread_by=["fingerprint"])
-            .select("fingerprint", F.explode("ways").alias("fixed"))
-            .withColumn("path", F.expr("fingerprint & fixed"))
-        )
+        rows = rows.dropna().select("fingerprint", F.explode("ways").alias("fixed"))
+        rows = rows.withColumn("path", F.expr("fingerprint & fixed"))
         overfull = rows.groupBy(*trie).count().where(F.col("count") > trie_size)
-        rows = join_lookup(rows, overfull, trie, "left", ["fingerprint"])
-        finished.append(rows.where(F.col("count").isNull()))
-        rows = materialize(rows.where(F.col("count").isNotNull()).select("fingerprint", "fixed"))
+        rows = join_lookup(rows, overfull.select(*trie, ways), trie, "left", ["fingerprint"])
+        finished.append(rows.where(F.col("ways").isNull()))
+        rows = materialize(rows.where(F.col("ways").isNotNull()))
     leaves = F.sort_array(F.collect_set("fingerprint")).alias("leaves")
     tries = reduce(DataFrame.union, finished).groupBy(*trie).agg(leaves)
     return tries.where(F.size("leaves") > 1).select("leaves")
@@ -119,7 +117,7 @@ def _ways_to_fix(blocks: int) -> Column:
     open_bits = "filter(sequence(0, 63), bit -> bit_get(fixed, bit) = 0)"
     block = f"filter({open_bits}, (bit, turn) -> turn % {blocks} = block)"
     mask = f"aggregate({block}, fixed, (mask, bit) -> mask | shiftleft(1L, bit))"
-    return F.expr(f"transform(sequence(0, {blocks - 1}), block -> {mask})")
+    return F.expr(f"transform(sequence(0, {blocks - 1}), block -> {mask})").alias("ways")
 
 
 def _links(tries: DataFrame, max_distance: int) -> DataFrame:
