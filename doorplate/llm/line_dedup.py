@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from doorplate.llm.arrays import indices, let
 from doorplate.llm.corpus import row_key, whole_text
 from doorplate.llm.sorted_runs import SortedRuns
-from doorplate.operators.joins import join_lookup
-from doorplate.sources.scratch import materialize, new_folder
+from doorplate.operators.joins import join_split
+from doorplate.sources.scratch import materialize, temporary_folder
 
 MIN_CHARS = 40
 MIN_DOCS = 5
@@ -28,13 +28,13 @@ def drop_common_lines(
 
     The lines are hashed once, and all enter the runs, in so many batches. That changes no result.
     """
-    spark = docs.sparkSession
-    store = LineDeduplicator(SortedRuns(spark, new_folder(spark, "line-runs")), min_chars, min_docs)
-    lines = materialize(store.hash_lines(docs))
     batch = F.pmod(F.xxhash64("row_key.doc_id"), F.lit(batches))
-    for number in range(batches):
-        store.add_lines(lines.where(batch == number), str(number))
-    return store.clean(docs, lines)
+    with temporary_folder(docs.sparkSession) as folder:
+        store = LineDeduplicator(SortedRuns(docs.sparkSession, folder), min_chars, min_docs)
+        lines = materialize(store.hash_lines(docs))
+        for number in range(batches):
+            store.add_lines(lines.where(batch == number), str(number))
+        return store.clean(docs, lines)
 
 
 @dataclass(frozen=True)
@@ -88,15 +88,15 @@ class LineDeduplicator:
         keeping document keeps every copy of the line. Every row stays, with its other columns; rows
         that share an id are one document, and a null id is less than any other.
         """
-        lines = self.hash_lines(docs) if lines is None else lines
+        lines = materialize(self.hash_lines(docs)) if lines is None else lines
         common = self._common(self.runs.merged())
-        dropped = (
-            join_lookup(lines, common, ["line_hash"], spread_by=["row_key"])
+        dropped = materialize(
+            join_split(lines, common, ["line_hash"], spread_by=["row_key"])
             .where(~F.col("row_key.doc_id").eqNullSafe(F.col("keep_id")))
             .groupBy("row_key")
             .agg(F.collect_set("number").alias("numbers"))
         )
-        rows = docs.select(row_key(), F.struct("*").alias("row"), whole_text().alias("text"))
+        rows = docs.select(row_key(), F.struct("*").alias("row"))
         numbers = F.coalesce("numbers", F.array().cast("array<int>"))
 
         def cleaned(old: Column) -> Column:
@@ -108,7 +108,7 @@ class LineDeduplicator:
                 .withField("n_dropped", F.size(numbers).cast("bigint"))
             )
 
-        marked = join_lookup(rows, dropped, ["row_key"], "left", spread_by=["row_key"])
+        marked = rows.join(dropped.hint("merge"), "row_key", "left").select("*", "row.text")
         return marked.select(F.inline(F.array(let(_lines(), cleaned))))
 
     def _common(self, entries: DataFrame) -> DataFrame:
