@@ -1,7 +1,7 @@
 """Rebuilding conversations from logs of events, and formatting them for training.
 
 An event has a ``conv_id``, a sequence number ``seq``, a ``kind``, a ``role`` and a ``text``. It
-concerns one message, which ``turn`` and ``message_id`` name and put in order.
+concerns one message, which ``turn`` and ``message_id`` name. The turn also gives its place.
 
 ==============  ==========================================================
 ``message``     begins the message with this text
@@ -42,12 +42,11 @@ def unescape(text: Column) -> Column:
 def transcript_events(turns: DataFrame) -> DataFrame:
     """Finished rows of ``conv_id``, ``turn``, ``role`` and ``text`` as a log of ``message`` events.
 
-    Every row is a message. Rows with the same turn are ordered by role and text, nulls as empty.
+    Every row is a message of its own, even if it repeats. Nothing is shuffled.
     """
-    rows = turns.select("conv_id", "turn", _or_empty("role"), _or_empty("text"))
-    same_turn = Window.partitionBy("conv_id", "turn").orderBy("role", "text")
-    numbered = rows.withColumn("message_id", F.row_number().over(same_turn))
-    return numbered.withColumns({"seq": F.lit(0), "kind": F.lit("message")})
+    return turns.select("conv_id", "turn", "role", "text").withColumns(
+        {"message_id": F.monotonically_increasing_id(), "seq": F.lit(0), "kind": F.lit("message")}
+    )
 
 
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -91,27 +90,23 @@ def render(messages: DataFrame, learned_role: str = "assistant") -> DataFrame:
     """Each part of a conversation with ``n_turns``, its ``formatted`` text and its ``loss_spans``.
 
     A span has the ``start`` and ``length``, in code points from 0, of a text of the learned role.
-    Parts in ascending order, with the null part last, add up to the conversation.
+    Messages with the same turn are ordered by role and text. Parts in ascending order, with the
+    null part last, add up to the conversation.
     """
     opening = F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(TEXT_START))
-    turns = messages.select(
-        *_PART,
-        *_MESSAGE,
-        "role",
-        F.length(opening).alias("opening"),
-        F.concat(opening, escape(F.col("text")), F.lit(TURN_END)).alias("formatted"),
-    )
-    earlier = Window.partitionBy(*_PART).orderBy(*_MESSAGE)
+    earlier = Window.partitionBy(*_PART).orderBy("turn", "role", "text")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    size = F.length("formatted").cast("bigint")
+    size, start = F.length("formatted").cast("bigint"), F.col("start")
     span = F.struct(
-        (F.zeroifnull(F.sum(size).over(earlier)) + F.col("opening")).alias("start"),
-        (size - F.col("opening") - len(TURN_END)).alias("length"),
+        (start + F.length(opening)).alias("start"),
+        (size - F.length(opening) - len(TURN_END)).alias("length"),
     )
     return (
-        turns.withColumn("span", F.when(F.col("role") == learned_role, span))
+        messages.withColumn("formatted", F.concat(opening, escape(F.col("text")), F.lit(TURN_END)))
+        .withColumn("start", F.zeroifnull(F.sum(size).over(earlier)))
+        .withColumn("span", F.when(F.col("role") == learned_role, span))
         .groupBy(*_PART)
-        .agg(F.sort_array(F.collect_list(F.struct(*_MESSAGE, "formatted", "span"))).alias("turns"))
+        .agg(F.sort_array(F.collect_list(F.struct(start, "formatted", "span"))).alias("turns"))
         .select(
             *_PART,
             F.size("turns").cast("bigint").alias("n_turns"),
