@@ -2,6 +2,7 @@
 
 A text is split into pre-tokens by a pattern. A minimal perfect hash resolves those that are whole
 tokens of the vocabulary. The others are merged from their bytes, with a heap over a linked list.
+What counts as a letter or digit follows the Unicode version of the installed ``regex`` library.
 """
 
 import base64
