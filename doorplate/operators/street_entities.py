@@ -44,10 +44,10 @@ _FAR_DEGREES = 0.03
 def resolve_street_entities(streets: DataFrame, addresses: DataFrame) -> DataFrame:
     """Every street record with the street that it belongs to.
 
-    A street is represented by its record with the most addresses: ``entity_row_ord`` is that
-    record's and ``entity_name`` its name. ``entity_records`` counts the street's records, and
-    ``matched_by`` says how a record relates to the representative. A record without a
-    municipality or a name stands alone.
+    A street is represented by the record whose spelling the most municipalities use, and then by
+    that with the most addresses: ``entity_row_ord`` is that record's and ``entity_name`` its name.
+    ``entity_records`` counts the street's records, and ``matched_by`` says how a record relates to
+    the representative. A record without a municipality or a name stands alone.
     """
     records = materialize(_records(streets, addresses))
     spellings = materialize(
@@ -56,10 +56,13 @@ def resolve_street_entities(streets: DataFrame, addresses: DataFrame) -> DataFra
         .agg(F.sum("points").alias("points"), *_extent("west", "east", "south", "north"))
     )
     links = _typo_links(spellings).unionByName(_alias_links(spellings))
+    spread = spellings.groupBy("spelling").agg(F.count_distinct("municipality").alias("spread"))
+    records = join_lookup(records, spread.where("spread > 1"), ["spelling"], "left")
     grouped = join_lookup(records, connected_components(links), ["node"], "left").withColumn(
         "component", F.coalesce("component", "node")
     )
-    representative = F.struct(-F.col("addresses"), "row_ord", "name", "node")
+    merits = (-F.zeroifnull("spread"), -F.col("addresses"))
+    representative = F.struct(*merits, "row_ord", "name", "node")
     entities = grouped.groupBy("component").agg(
         F.min(representative).alias("entity"), F.count("*").alias("entity_records")
     )

@@ -102,6 +102,7 @@ class FileSystem:
 
     def publish_text(self, destination: str, text: str) -> None:
         """Publish a small UTF-8 file."""
+        destination = self.qualified(destination)
         with self.staging(destination.rpartition("/")[0]) as staging:
             self.write_text(f"{staging}/text", text)
             self.publish(f"{staging}/text", destination)

@@ -110,6 +110,13 @@ def test_addresses_name_separate_and_represent_streets(spark):
     assert entities(resolved) == {2: [1, 2, 4], 3: [3]}
 
 
+def test_a_street_is_named_by_its_most_widespread_spelling(spark):
+    names = [("A001", "VIA DEGLI OETI"), ("A001", "VIA DEGLI ORTI"), ("B002", "VIA DEGLI ORTI")]
+    streets = table(spark, "streets", [{"codice_comune": c, "odonimo": name} for c, name in names])
+    resolved = resolve_street_entities(streets, table(spark, "addresses", []))
+    assert rows_of(resolved, "entity_name") == [("VIA DEGLI ORTI",)] * 3
+
+
 def test_an_alias_does_not_join_streets_that_lie_far_apart(spark):
     names = ["VIA LUNGA / LANGGASSE", "VIA LUNGA", "LANGGASSE", "VIA ADA NERI", "VIA A. NERI"]
     streets = [
