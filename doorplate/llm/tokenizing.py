@@ -1,6 +1,7 @@
 """Token ids from a ``tokenizers`` file, for the operators that pack and store them."""
 
 import json
+import os
 from functools import partial
 
 import numpy as np
@@ -54,6 +55,8 @@ class DocumentTokenizer:
 
 
 def _library_ids(library: Tokenizer, strings: list[str]) -> list[list[int]]:
+    # Spark gives a task one core, so the library should start no threads of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     # This switch is lost when a tokenizer is pickled.
     library.encode_special_tokens = True
     return [coded.ids for coded in library.encode_batch_fast(strings, add_special_tokens=False)]
