@@ -5,12 +5,15 @@ each pair of present terms. The pairs cost no more than the terms do.
 """
 
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 
 _LEARNING_RATE = 0.5
 # Factors act through all pairs at once, so they move at only this share of the rate.
 _FACTOR_RATE = 0.1
+_BATCH_ROWS = 4096
+_DROPOUT = 0.3
 
 
 @dataclass(frozen=True)
@@ -25,6 +28,17 @@ class Examples:
         """For each example, the sum of a value over its terms."""
         return np.bincount(self.rows, per_term[self.terms], self.count)
 
+    def batch(self, number: int, batches: int) -> "Examples":
+        """One of several batches, to which the examples are dealt in turn."""
+        own = self.rows % batches == number
+        count = len(range(number, self.count, batches))
+        return Examples(count, self.rows[own] // batches, self.terms[own])
+
+    def thinned(self, draw: np.random.Generator) -> "Examples":
+        """The same examples, with some of their terms left out at random."""
+        kept = draw.random(len(self.rows)) >= _DROPOUT
+        return Examples(self.count, self.rows[kept], self.terms[kept])
+
 
 @dataclass(frozen=True)
 class FactorizationMachine:
@@ -59,27 +73,32 @@ class FactorizationMachine:
 def fit_machine(
     examples: Examples,
     labels: np.ndarray,
-    n_terms: int,
+    weight_penalties: np.ndarray,
     rank: int = 4,
-    weight_penalty: float = 0.5,
     factor_penalty: float = 1.0,
     steps: int = 300,
 ) -> FactorizationMachine:
     """Minimise the logistic loss by Adam, from a fixed seed. Without examples it leans to 0.
 
-    The penalty on weights sets most of them to exactly zero, so harmless terms add nothing however
+    The penalties on weights set most of them to exactly zero, so harmless terms add nothing however
     many a long text has. That on a term's factors grows with the noise that its examples carry.
+    Each step leaves some terms out, so that one which was only seen beside others counts alone too.
     """
+    n_terms = len(weight_penalties)
     bias = np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 2)])
-    factors = np.random.default_rng(0).normal(0, 0.01, (rank, n_terms))
+    draw, count = np.random.default_rng(0), examples.count // _BATCH_ROWS + 1
+    batches = cycle([(examples.batch(n, count), labels[n::count]) for n in range(count)])
+    factors = draw.normal(0, 0.01, (rank, n_terms))
     machine = FactorizationMachine(bias, weights := np.zeros(n_terms), factors)
     decay = factor_penalty * np.sqrt(1 + np.bincount(examples.terms, minlength=n_terms))
     for_bias, for_weights, for_factors = _Adam(bias), _Adam(weights), _Adam(factors)
     for rate in np.linspace(_LEARNING_RATE, 0, steps, endpoint=False):
-        by_bias, by_weight, by_factor = machine.gradients(examples, labels)
+        batch, truth = next(batches)
+        gradients = machine.gradients(batch.thinned(draw), truth)
+        by_bias, by_weight, by_factor = (count * gradient for gradient in gradients)
         for_bias.step(by_bias, rate)
         for_factors.step(by_factor + decay * factors, rate * _FACTOR_RATE)
-        shrinkage = weight_penalty * for_weights.step(by_weight, rate)
+        shrinkage = weight_penalties * for_weights.step(by_weight, rate)
         weights -= np.clip(weights, -shrinkage, shrinkage)
     return machine
 

@@ -23,9 +23,13 @@ from doorplate.sources.scratch import materialize
 THRESHOLD = 0.5
 
 _WORD = re.compile(r"\w+")
-_STEM_LENGTHS = range(3, 8)
+# The lengths of stems, each with its vagueness: short ones also begin many unrelated words.
+_STEMS = {3: 2, 4: 1, 5: 0, 6: 0, 7: 0}
+_WEIGHT_PENALTY = 0.5
 # The likelihood-ratio statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
+# In a large sample even slight effects are significant, so a telling term must also be strong.
+_LEAST_ODDS_RATIO = 3
 
 
 @dataclass(frozen=True)
@@ -89,7 +93,11 @@ def train(
         .where(F.col("n") > 1)
         .withColumn("evidence", _evidence(F.col("n"), F.col("n_toxic"), total, toxic))
     )
-    telling = counts.where(F.col("evidence") >= _SIGNIFICANT).orderBy(F.desc("evidence"), "term")
+    odds_with = F.expr("(n_toxic + 1) / (n - n_toxic + 1)")
+    odds_without = F.expr(f"({toxic} - n_toxic + 1) / ({total - toxic} - n + n_toxic + 1)")
+    effect = F.greatest(odds_with / odds_without, odds_without / odds_with)
+    is_telling = (F.col("evidence") >= _SIGNIFICANT) & (effect >= _LEAST_ODDS_RATIO)
+    telling = counts.where(is_telling).orderBy(F.desc("evidence"), "term")
     common = counts.orderBy(F.desc("n"), "term")
     terms = telling.limit(telling_terms).union(common.limit(common_terms)).toArrow()["term"]
     terms = np.unique(terms.to_numpy())
@@ -97,7 +105,8 @@ def train(
     table = sample.select(F.xxhash64("*").alias("order"), "label", terms_of(terms)).toArrow()
     table = table.sort_by("order")
     examples = _examples(table["terms"].combine_chunks(), terms)
-    return ToxicityModel(terms, fit_machine(examples, table["label"].to_numpy(), len(terms), rank))
+    penalties = _WEIGHT_PENALTY * (1 + ((terms >> 1) & 3))
+    return ToxicityModel(terms, fit_machine(examples, table["label"].to_numpy(), penalties, rank))
 
 
 def _evidence(n: Column, n_toxic: Column, total: int, toxic: int) -> Column:
@@ -111,7 +120,7 @@ def _evidence(n: Column, n_toxic: Column, total: int, toxic: int) -> Column:
 
 
 class _Terms:
-    """Gives the distinct term hashes of texts. That of a repeat is its word's or stem's plus one.
+    """Gives the distinct term hashes of texts. Bit 0 marks a repeat, and two bits hold vagueness.
 
     With ``wanted``, words and stems that lead to none of those hashes are passed over.
     """
@@ -134,8 +143,12 @@ class _Terms:
         lists, wanted = [], self._wanted
         for string in strings:
             words = _WORD.findall(string.casefold())
-            stems = [f"{word[:n]}-" for word in words for n in _STEM_LENGTHS if n < len(word)]
-            hashes = [xxh3_64_intdigest(term.encode()) >> 2 << 1 for term in words + stems]
+            hashes = [xxh3_64_intdigest(word.encode()) >> 4 << 3 for word in words] + [
+                xxh3_64_intdigest(f"{word[:length]}-".encode()) >> 4 << 3 | vagueness << 1
+                for word in words
+                for length, vagueness in _STEMS.items()
+                if length < len(word)
+            ]
             lists.append(hashes if wanted is None else [h for h in hashes if h in wanted])
         return lists
 
