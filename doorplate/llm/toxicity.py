@@ -5,19 +5,21 @@ Besides a weight, every term has factors, through which two terms can be toxic o
 as an insult and the mention of a group. Terms count by presence, so length does not dilute them.
 """
 
+import json
 import re
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from doorplate.llm.batches import offsets_of, sliced_udf, unicode_text
 from doorplate.llm.factorization import Examples, FactorizationMachine, fit_machine
 from doorplate.llm.word_memo import WordMemo
+from doorplate.sources.filesystem import FileSystem
 from doorplate.sources.scratch import materialize
 
 THRESHOLD = 0.5
@@ -39,6 +41,18 @@ class ToxicityModel:
     terms: np.ndarray
     machine: FactorizationMachine
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """A model from the file that :meth:`save` wrote."""
+        stored = json.loads(FileSystem(spark, path).read_text(path))
+        terms = np.array(stored.pop("terms"), np.int64)
+        return cls(terms, FactorizationMachine(**{name: np.array(stored[name]) for name in stored}))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the model as one small JSON file."""
+        arrays = {"terms": self.terms, **vars(self.machine)}
+        FileSystem(spark, path).publish_text(path, json.dumps(arrays, default=np.ndarray.tolist))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add the ``score`` from 0 to 1 of each row's whole ``text``, without a shuffle.
 

@@ -55,6 +55,13 @@ def test_an_insult_at_the_end_of_a_long_text_counts(spark, model):
     assert rows_of(model.drop_toxic(docs), "doc_id") == [(1,)]
 
 
+def test_a_saved_model_scores_alike(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model.json"))
+    loaded = toxicity.ToxicityModel.load(spark, str(tmp_path / "model.json"))
+    docs = documents(spark, [(1, "you numbskull"), (2, prose(8, 50))])
+    assert rows_of(loaded.score(docs)) == rows_of(model.score(docs))
+
+
 def test_odd_rows_are_scored_and_kept(spark, model):
     docs = documents(spark, [*enumerate(ODD_TEXTS), (4, "a"), (None, "no id")])
     docs = with_clashing_columns(docs, "score", "terms")
