@@ -59,7 +59,8 @@ class ToxicityModel:
         A null or empty text gets the score of a text without any known term. Every row stays,
         repeated or not, with all its columns except one that is already named ``score``.
         """
-        scores = sliced_udf(docs.sparkSession, partial(self._scores, _Terms(self.terms)), "double")
+        tool = partial(_scores, self.machine, self.terms, _Terms(self.terms))
+        scores = sliced_udf(docs.sparkSession, tool, "double")
         return docs.withColumn("score", scores(unicode_text()))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -67,9 +68,6 @@ class ToxicityModel:
         scored = self.score(docs.select("text", F.struct("*").alias("row")))
         return scored.where(F.col("score") < threshold).select("row.*")
 
-    def _scores(self, find_terms: "_Terms", texts: pa.Array) -> pa.Array:
-        return pa.array(self.machine.probabilities(_examples(find_terms(texts), self.terms)))
-
 
 def train(
     docs: DataFrame,
@@ -167,6 +165,12 @@ class _Terms:
         return lists
 
 
+def _scores(
+    machine: FactorizationMachine, terms: np.ndarray, find_terms: _Terms, texts: pa.Array
+) -> pa.Array:
+    return pa.array(machine.probabilities(_examples(find_terms(texts), terms)))
+
+
 def _examples(found: pa.ListArray, terms: np.ndarray) -> Examples:
     hashes = found.flatten().to_numpy()
     in_use = np.isin(hashes, terms)
