@@ -9,6 +9,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A task that writes to few folders, such as accepted and rejected lines, need not sort first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Stream state is kept on disk, since no job ever expires it.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

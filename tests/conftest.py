@@ -21,6 +21,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": QUICK_START_JVM,
         "spark.sql.ui.explainMode": "simple",
+        # As on a cluster, the Python workers must do without this package.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.log.level": "ERROR",
     }
     session = build_session("local[*]", settings)
