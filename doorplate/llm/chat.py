@@ -18,7 +18,7 @@ text gets a backslash after its ``<``, so it never appears there, and other text
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorplate.llm.arrays import indices, let
+from doorplate.llm.arrays import let
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
 TURNS_PER_PART = 1024
@@ -59,30 +59,25 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     then by text; a null ``seq`` comes first. A null kind is ``message``, unknown kinds are ignored,
     and a null text is empty. The role is the last one given, or empty. Other columns are ignored.
     """
-    kind = F.coalesce("kind", F.lit("message"))
-    event = F.struct(
-        "seq", (kind == "delta").alias("is_delta"), kind.alias("kind"), _or_empty("text"), "role"
-    )
-    part = F.expr(f"turn div {turns_per_part}")
-    logs = (
-        events.where(kind.isin("delta", *_RESETS))
-        .select("conv_id", part.alias("part"), *_MESSAGE, event.alias("event"))
+    kind = F.coalesce("kind", F.lit("message")).alias("kind")
+    part = F.expr(f"turn div {turns_per_part}").alias("part")
+    is_delta = F.col("kind") == "delta"
+    order = (F.col("seq"), is_delta, F.col("kind"), F.col("text"))
+    newest_first = Window.partitionBy(*_PART, *_MESSAGE).orderBy(*map(F.desc, order))
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    # Only the last reset and the deltas after it are gathered, however long a message's log is.
+    standing = F.when(F.col("later_resets") == 0, F.struct(*order))
+    last_role = F.max(F.when(F.col("role").isNotNull(), F.struct("seq", "role")))["role"]
+    return (
+        events.select("conv_id", part, *_MESSAGE, "seq", kind, "role", _or_empty("text"))
+        .where(F.col("kind").isin("delta", *_RESETS))
         .repartition(*_PART)
+        .withColumn("later_resets", F.count_if(~is_delta).over(later))
         .groupBy(*_PART, *_MESSAGE)
-        .agg(F.sort_array(F.collect_set("event")).alias("log"))
-    )
-    log = F.col("log")
-    last_reset = F.zeroifnull(F.array_max(F.filter(indices(log), lambda at: ~log[at]["is_delta"])))
-    role = F.try_element_at(F.array_compact(log["role"]), F.lit(-1))
-    return (
-        logs.withColumn("standing", F.slice(log, last_reset + 1, F.size(log)))
+        .agg(last_role.alias("role"), F.sort_array(F.collect_set(standing)).alias("standing"))
         .where(F.col("standing")[0]["kind"] != "delete")
-        .select(
-            *_PART,
-            *_MESSAGE,
-            F.coalesce(role, F.lit("")).alias("role"),
-            F.array_join("standing.text", "").alias("text"),
-        )
+        .withColumn("text", F.array_join("standing.text", ""))
+        .select(*_PART, *_MESSAGE, _or_empty("role"), "text")
     )
 
 
