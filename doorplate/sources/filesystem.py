@@ -4,8 +4,8 @@ Outputs are written under a hidden staging folder and become visible by one rena
 stands under its final name is complete. An output that is replaced is kept in a ``_superseded``
 folder beside it, which Spark's readers skip.
 
-A file is replaced in one step, so it is never absent. A folder takes two, between which the old one
-waits in ``_replacing``. It is put back if the second fails, or by the next writer after a stop.
+A file is overwritten by the rename, while a folder has to make way first. Either way the old output
+waits in ``_replacing``, and is put back if the rename fails, or by the next writer after a stop.
 """
 
 from collections.abc import Iterator
@@ -90,15 +90,13 @@ class FileSystem:
         self._settle(parent)
         if not self.exists(destination):
             self._move(staged, destination)
-        elif self.is_file(destination) and self.is_file(staged):
-            self._copy(destination, _superseded(destination))
+            return
+        set_aside = self._copy if self.is_file(destination) and self.is_file(staged) else self._move
+        set_aside(destination, f"{parent}/{_REPLACING}/{name}")
+        try:
             self._move(staged, destination)
-        else:
-            self._move(destination, f"{parent}/{_REPLACING}/{name}")
-            try:
-                self._move(staged, destination)
-            finally:
-                self._settle(parent)
+        finally:
+            self._settle(parent)
 
     def publish_text(self, destination: str, text: str) -> None:
         """Publish a small UTF-8 file."""
