@@ -16,7 +16,8 @@ from doorplate.llm.arrays import let, split_after
 
 # Hashes below this end a section: one in four.
 _SECTION_END = "4"
-_SENTENCE_END = "(?<=[.!?] )"
+# A sentence runs through the next closing mark and space, or else to the end of its paragraph.
+_SENTENCE = "(?:[^.!?]++|[.!?](?! ))*+[.!?] |(?s:.+)"
 
 
 def fingerprint(docs: DataFrame, text: str = "text", output: str = "tree") -> DataFrame:
@@ -32,7 +33,8 @@ def fingerprint(docs: DataFrame, text: str = "text", output: str = "tree") -> Da
         return F.struct(_hash("sentence", words), F.length(words).cast("bigint").alias("size"))
 
     def paragraph(line: Column, number: Column) -> Column:
-        sentences = F.transform(F.split(F.concat(line, F.lit("\n")), _SENTENCE_END), sentence)
+        ended = F.concat(line, F.lit("\n"))
+        sentences = F.transform(F.regexp_extract_all(ended, F.lit(_SENTENCE), 0), sentence)
         return let(sentences, lambda leaves: _branch(leaves, "sentences", number.alias("number")))
 
     def section(paragraphs: Column) -> Column:
@@ -60,7 +62,8 @@ def compare(old: Column, new: Column) -> Column:
     """
 
     def descend(branches: Column, children: str) -> Column:
-        return _unmatched(*(F.flatten(branches[side][children]) for side in (0, 1)))
+        below = F.transform(branches, lambda nodes: F.flatten(nodes[children]))
+        return let(below, lambda sides: _unmatched(sides[0], sides[1]))
 
     def summary(paragraphs: Column) -> Column:
         edited = _size(F.flatten(descend(paragraphs, "sentences")))
@@ -116,10 +119,12 @@ def _unmatched(old: Column, new: Column) -> Column:
 
     together = F.sort_array(F.concat(tagged(old, 0), tagged(new, 1)))
     by_hash = split_after(together, lambda last, following: last["hash"] != following["hash"])
-    return let(
+    left_over = let(
         F.flatten(F.transform(by_hash, surplus)),
         lambda left: F.array(of_side(left, 0)["node"], of_side(left, 1)["node"]),
     )
+    have_partners = F.arrays_overlap(old["hash"], new["hash"])
+    return F.when(have_partners, left_over).otherwise(F.array(old, new))
 
 
 def _branch(children: Column, name: str, *fields: Column) -> Column:
