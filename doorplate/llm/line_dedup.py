@@ -51,7 +51,9 @@ class LineDeduplicator:
 
     def hash_lines(self, docs: DataFrame) -> DataFrame:
         """The ``row_key``, ``number`` and ``line_hash`` of each line whose key is long enough."""
-        lines = docs.select(row_key(), F.posexplode(_lines()).alias("number", "line"))
+        # Beside the generator, the row's key would be computed again for every line.
+        keyed = docs.select(row_key(), _lines().alias("lines"))
+        lines = keyed.select("row_key", F.posexplode_outer("lines").alias("number", "line"))
         lines = lines.withColumn("line", F.btrim("line", F.lit(string.whitespace)))
         # Lowering is far quicker than translating, and does the same to a line that is all ASCII.
         key = F.when(F.length("line") == F.octet_length("line"), F.lower("line")).otherwise(
