@@ -6,7 +6,7 @@ per release, however often it was repeated, so its whole history is small.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.functions.coordinates import coords_nonblank, distance_m, has_point, lon_lat
@@ -127,45 +127,34 @@ def address_points(addresses: DataFrame, *columns: str) -> DataFrame:
 
 def coordinate_shifts(addresses: DataFrame, beyond_m: float = 10.0) -> DataFrame:
     """The addresses whose position moved between consecutive releases, and by how far."""
-    history = Window.partitionBy(ADDRESS_ID).orderBy("release_id")
-    shift = distance_m(F.col("old.lon"), F.col("old.lat"), F.col("lon"), F.col("lat"))
+    point = F.when(has_point(), F.struct("codice_comune", *lon_lat()))
+    ends = (F.col(f"{side}.point.{axis}") for side in ("old", "new") for axis in ("lon", "lat"))
     return (
-        address_points(addresses, "codice_comune")
-        .withColumn("old", F.lag(F.struct("release_id", "lon", "lat")).over(history))
-        .withColumn("shift_m", shift)
+        changed_states(addresses.withColumn("point", point), ADDRESS_ID, ["point"])
+        .withColumn("shift_m", distance_m(*ends))
         .where(F.col("shift_m") > beyond_m)
-        .join(release_calendar(addresses), "release_id")
-        .where(F.col("old.release_id") == F.col("previous_id"))
-        .withColumnsRenamed({"previous_id": "old_release", "release_id": "new_release"})
-        .select(*RELEASE_PAIR, ADDRESS_ID, "codice_comune", "shift_m")
+        .select(*RELEASE_PAIR, ADDRESS_ID, "new.point.codice_comune", "shift_m")
     )
 
 
 def georef_cohorts(addresses: DataFrame) -> DataFrame:
     """Of the addresses first located in a release, how many still are in each later one."""
-    located = F.col("located")
-    first_located = F.min(F.when(located, F.col("release_id"))).over(Window.partitionBy(ADDRESS_ID))
-    seen = (
-        first_rows(addresses, ADDRESS_ID, [coords_nonblank().alias("located")])
-        .withColumn("cohort_release", first_located)
-        .dropna(subset="cohort_release")
-        .groupBy("cohort_release", "release_id")
-        .agg(F.count_if(located).alias("still_located"), F.count_if(~located).alias("lost"))
-    )
-    calendar = release_calendar(addresses).select("release_id", "position")
-    possible = (
-        calendar.withColumn("position", F.explode(F.sequence(F.lit(0), "position")))
-        .join(calendar.withColumnRenamed("release_id", "cohort_release"), "position")
-        .drop("position")
-    )
-    # A cohort is complete in its own release, and can only be smaller later.
-    size = F.max("still_located").over(Window.partitionBy("cohort_release"))
+    releases, located = release_ids(addresses), F.col("located")
+    ids = release_array(releases)
     return (
-        possible.join(seen, ["cohort_release", "release_id"], "left")
-        .fillna(0)
-        .select("cohort_release", "release_id", size.alias("cohort_size"), "still_located", "lost")
-        .where(F.col("cohort_size") > 0)
-        .withColumn("absent", F.col("cohort_size") - F.col("still_located") - F.col("lost"))
+        timelines(addresses, ADDRESS_ID, [coords_nonblank().alias("located")], releases)
+        .withColumn("cohort", (F.array_position("states.located", True) - 1).cast("int"))
+        .where(F.col("cohort") >= 0)
+        .select("cohort", F.posexplode("states.located").alias("position", "located"))
+        .where(F.col("position") >= F.col("cohort"))
+        .withColumns({"cohort_release": F.get(ids, "cohort"), "release_id": F.get(ids, "position")})
+        .groupBy("cohort_release", "release_id")
+        .agg(
+            F.count("*").alias("cohort_size"),
+            F.count_if(located).alias("still_located"),
+            F.count_if(~located).alias("lost"),
+            F.count_if(located.isNull()).alias("absent"),
+        )
     )
 
 

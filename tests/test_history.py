@@ -12,6 +12,8 @@ from tests.sql_check import assert_matches_sql
 QUERIES = [
     history.address_release_diff,
     history.address_version_history,
+    history.coordinate_shifts,
+    history.georef_cohorts,
     history.recover_lost_coordinates,
 ]
 
