@@ -105,8 +105,7 @@ class CsvFile:
                 .drop("start")
             )
         lines = lines.select("line_ord", "line_text")
-        block = F.expr(f"line_ord div {_LINES_PER_BLOCK}")
-        return join_quoted_lines(lines, block) if self.multiline else lines
+        return join_quoted_lines(lines) if self.multiline else lines
 
     def classified(self) -> DataFrame:
         """The non-empty lines: ``row_ord``, every column as text, and whether they are accepted.

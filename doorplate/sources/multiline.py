@@ -1,26 +1,39 @@
 """Records that span lines, put together in parallel.
 
 Spark's own reader gives such a file to a single task, since a split cannot tell whether it begins
-inside quotes. The number of quotes in all earlier splits does tell, so they are counted first.
+inside quotes. The number of quotes in all earlier lines does tell, so they are counted first.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from doorplate.operators.joins import join_lookup
 from doorplate.sources.scratch import materialize
 
+_BLOCK_LINES = 65_536
 # More lines than this are not a record but the work of a stray quote, and are judged one by one.
 _MAX_RECORD_LINES = 10_000
 
 
-def join_quoted_lines(lines: DataFrame, block: Column) -> DataFrame:
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Whole records, each with the ``line_ord`` of its first line, from lines cut at line feeds.
 
-    ``block`` numbers the splits of the file. A record goes to the block in which it begins.
+    Only the blocks of lines in which a quote stays open at some line's end are shuffled.
     """
-    text, line_ord = F.col("line_text"), F.col("line_ord")
+    text, block = F.col("line_text"), F.expr(f"line_ord div {_BLOCK_LINES}")
     toggles = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2
     lines = materialize(lines.withColumns({"block": block, "toggles": toggles}))
+    lines = join_lookup(lines, _block_states(lines), ["block"], spread_by=["line_ord"])
+    has_breaks = F.col("begins_open") | F.col("first_toggle").isNotNull()
+    whole = lines.where(~has_breaks).select("line_ord", text)
+    records = whole.union(_joined(lines.where(has_breaks)))
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.withColumn("line_text", without_return)
+
+
+def _joined(lines: DataFrame) -> DataFrame:
+    """Each record, put together in the block in which it begins."""
+    text, line_ord = F.col("line_text"), F.col("line_ord")
     continues = F.col("begins_open") & F.coalesce(line_ord <= F.col("first_toggle"), F.lit(True))
     home = F.when(continues, F.col("opened_in")).otherwise(F.col("block"))
     so_far = Window.partitionBy("home").orderBy(line_ord).rowsBetween(Window.unboundedPreceding, 0)
@@ -28,19 +41,18 @@ def join_quoted_lines(lines: DataFrame, block: Column) -> DataFrame:
     is_record = F.count("*").over(Window.partitionBy("home", "first_line")) <= _MAX_RECORD_LINES
     record = F.array_join(F.sort_array(F.collect_list(F.struct(line_ord, text)))["line_text"], "\n")
     return (
-        lines.join(F.broadcast(_block_states(lines)), "block")
-        .select(home.alias("home"), line_ord, text, "toggles")
+        lines.select(home.alias("home"), line_ord, text, "toggles")
         .withColumn("start", F.when(begins_record, line_ord))
         .withColumn("first_line", F.max("start").over(so_far))
         .withColumn("record", F.when(is_record, F.col("first_line")).otherwise(line_ord))
         .groupBy("home", "record")
-        .agg(F.regexp_replace(record, r"\r\z", "").alias("line_text"))
+        .agg(record.alias("line_text"))
         .select(F.col("record").alias("line_ord"), "line_text")
     )
 
 
 def _block_states(lines: DataFrame) -> DataFrame:
-    """One row for each split: whether it ``begins_open``, and where that quote opens and closes."""
+    """One row for each block: whether it ``begins_open``, and where that quote opens and closes."""
     first_toggle = F.min(F.when(F.col("toggles") == 1, F.col("line_ord"))).alias("first_toggle")
     blocks = lines.groupBy("block").agg(F.sum("toggles").alias("toggles"), first_toggle)
     earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
