@@ -9,6 +9,7 @@ from doorplate.functions.coordinates import X, Y, coordinate_value, has_point
 from doorplate.functions.text import cleaned_code
 from doorplate.operators.joins import join_lookup
 from doorplate.operators.quality import unanimous_codes
+from doorplate.operators.spreading import ID_BLOCK, id_block, per_key
 from doorplate.schemas import ADDRESS_ID, STREET_ID
 from doorplate.sources.tables import only_releases
 
@@ -19,18 +20,24 @@ def clean_addresses(addresses: DataFrame, streets: DataFrame, releases: Sequence
     The reasons are ``repeated_id``, for all but an id's first row, and ``no_municipality``, if
     neither the row nor its street gives a code. Quarantined rows keep the code as delivered.
     ``position_source`` is ``delivered``, ``swapped``, ``earlier`` for the id's last own point in an
-    earlier release, or ``none``. Whole rows are joined only to the few ids that need it.
+    earlier release, or ``none``. Rows are shuffled once, by id; those of other releases travel
+    with only the columns that decide on that point.
     """
     so_far = F.col("release_id") <= max(releases, default="")
-    rows = _with_own_point(_with_code(addresses.where(so_far), streets.where(so_far)))
-    exceptions = only_releases(_repeated_or_recoverable(rows), releases)
+    is_wanted = F.col("release_id").isin(list(releases))
+    carried = addresses.drop("row_ord", "release_id", ADDRESS_ID, X, Y).columns
+    rows = (
+        _with_code(addresses.where(so_far), streets.where(so_far))
+        .withColumns({name: F.when(is_wanted, F.col(name)) for name in carried})
+        .select("*", id_block(ADDRESS_ID))
+    )
     reason = F.when(F.col("row_ord") != F.col("first_row"), "repeated_id").when(
         F.col("code").isNull(), "no_municipality"
     )
     is_clean = reason.isNull()
     fallback = F.when(F.col("earlier").isNotNull(), "earlier").otherwise("none")
     return (
-        join_lookup(only_releases(rows, releases), exceptions, ["release_id", ADDRESS_ID], "left")
+        only_releases(per_key(rows, [ID_BLOCK], _past_by_window, _past_by_join), releases)
         .withColumn("codice_comune", F.coalesce(F.when(is_clean, F.col("code")), "codice_comune"))
         .select(
             *addresses.columns,
@@ -58,6 +65,27 @@ def _with_own_point(rows: DataFrame) -> DataFrame:
     )
 
 
+def _past_by_window(rows: DataFrame) -> DataFrame:
+    """Add each row's own point, and the ``first_row`` and ``earlier`` point of its id."""
+    same_id, has_id = (ID_BLOCK, ADDRESS_ID), F.col(ADDRESS_ID).isNotNull()
+    copies = Window.partitionBy(*same_id, "release_id").orderBy("row_ord")
+    before = Window.partitionBy(*same_id).orderBy("release_id", "row_ord")
+    before = before.rowsBetween(Window.unboundedPreceding, -1)
+    is_clean = (F.col("row_ord") == F.col("first_row")) & F.col("code").isNotNull()
+    point = F.when(is_clean & F.col("lon").isNotNull(), F.struct("lon", "lat"))
+    return (
+        _with_own_point(rows)
+        .withColumn("first_row", F.when(has_id, F.min("row_ord").over(copies)))
+        .withColumn("earlier", F.when(has_id, F.last(point, ignorenulls=True).over(before)))
+    )
+
+
+def _past_by_join(rows: DataFrame) -> DataFrame:
+    """The same for ids, or the lack of one, with too many rows for a window."""
+    rows = _with_own_point(rows)
+    return join_lookup(rows, _repeated_or_recoverable(rows), ["release_id", ADDRESS_ID], "left")
+
+
 def _repeated_or_recoverable(rows: DataFrame) -> DataFrame:
     """The ``first_row`` and ``earlier`` point of the ids that repeat or have lost their point."""
     has_code = F.col("code").isNotNull()

@@ -15,7 +15,13 @@ from doorplate.operators.timeline import release_ids
 from doorplate.schemas import MUNICIPALITY
 from doorplate.sources.filesystem import FileSystem
 from doorplate.sources.scratch import materialize
-from doorplate.sources.tables import only_releases, publish_releases, read_stored, write_releases
+from doorplate.sources.tables import (
+    only_releases,
+    publish_releases,
+    read_stored,
+    unsorted_writes,
+    write_releases,
+)
 from doorplate.sources.versioned import SnapshotTable
 
 UNKNOWN_PROVINCE = "unknown"
@@ -37,7 +43,9 @@ def _store_apart(
     """Store each row of some releases in one of two tables, and return those of the first."""
     spark, table = rows.sparkSession, F.when(is_first, tables[0]).otherwise(tables[1])
     with FileSystem(spark, output_dir).staging(output_dir) as staging:
-        rows.withColumn("table", table).write.partitionBy("table", "release_id").parquet(staging)
+        writer = rows.withColumn("table", table).write.partitionBy("table", "release_id")
+        with unsorted_writes(spark, len(tables) * len(releases)):
+            writer.parquet(staging)
         for name in tables:
             publish_releases(spark, f"{staging}/table={name}", f"{output_dir}/{name}", releases)
     return only_releases(_read_back(rows, f"{output_dir}/{tables[0]}"), releases)

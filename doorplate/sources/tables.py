@@ -1,6 +1,7 @@
 """Parquet tables: the register's loaded tables, and tables stored release by release."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,9 @@ TABLE_SCHEMAS = {
 
 _RELEASE_FOLDER = "release_id="
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 32
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps one of the register's tables, as a file or a folder."""
@@ -77,6 +81,21 @@ def write_release(rows: DataFrame, root: str, release_id: str, compression: str
         files.publish(staging, destination)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, folders: int) -> Iterator[None]:
+    """Within the block, a task keeps a file open in each of so many folders as it writes.
+
+    By default it would first sort all its rows by folder, and hold them to do so. Now it sorts
+    only what is left once it has met more folders than that, or ``_MAX_OPEN_FILES``.
+    """
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, max(int(before), min(folders + 1, _MAX_OPEN_FILES)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
 def write_releases(
     rows: DataFrame,
     root: str,

@@ -12,7 +12,11 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def measured(spark: SparkSession, scratch: Path) -> Iterator[Counter]:
-    """Once the block has ended: its rows ``read`` and ``written``, and its ``text_lines`` read."""
+    """Once the block has ended: its rows ``read`` and ``written``, and its ``text_lines`` read.
+
+    Also its rows ``shuffled``, the ``most_received`` of them by one task, and the rows that
+    were ``sorted_to_write`` them.
+    """
     jvm, context, folder = spark._jvm, spark._jsc.sc(), Path(mkdtemp(dir=scratch))
     settings = context.getConf()
     for name in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
@@ -39,3 +43,8 @@ def measured(spark: SparkSession, scratch: Path) -> Iterator[Counter]:
             totals["read"] += read
             totals["text_lines"] += read * (event["Stage ID"] in text_stages)
             totals["written"] += metrics["Output Metrics"]["Records Written"]
+            totals["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            received = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            totals["most_received"] = max(totals["most_received"], received)
+            if any(one["Name"] == "sort time" for one in event["Task Info"]["Accumulables"]):
+                totals["sorted_to_write"] += metrics["Output Metrics"]["Records Written"]
