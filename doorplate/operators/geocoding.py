@@ -1,6 +1,6 @@
 """Positions for one-line addresses: of the house number, else the street, else the municipality."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorplate.functions.coordinates import has_point, lon_lat
@@ -9,12 +9,19 @@ from doorplate.functions.text import normalize_blank, street_name
 from doorplate.operators.joins import join_lookup
 from doorplate.operators.medians import exact_medians
 from doorplate.operators.report import drop_null_keys
+from doorplate.operators.spreading import per_key
 from doorplate.operators.timeline import release_ids
+from doorplate.settings import max_task_rows
 from doorplate.sources.scratch import materialize
 from doorplate.sources.tables import only_releases
 
 _PLACE = ("codice_comune", "match_level", "text")
-_QUESTION = ("codice_comune", "line")
+_QUESTION = ("codice_comune", "position")
+_STEM = ("codice_comune", "stem")
+_SECTION = (*_STEM, "piece")
+
+# The first word alone, such as VIA, says too little about a street.
+_STEM_WORDS = 2
 
 
 def address_line() -> Column:
@@ -29,34 +36,24 @@ def geocode(requests: DataFrame, addresses: DataFrame, release_id: str | None =
     begins the line, ``municipality`` or ``none``. ``matches`` counts the located rows found, and
     ``lon`` and ``lat`` are their medians. Case and extra spaces do not matter.
 
-    Requests never meet address rows. Both are reduced first, to distinct lines and to places.
+    Each request is shuffled once, to be sorted among the places whose text has the same stem, or
+    first words. Its answer is then the last place before it that applies.
     """
     releases = [require_release_id(release_id)] if release_id else release_ids(addresses)[-1:]
     places = materialize(_places(only_releases(addresses, releases)))
-    streets = places.where(F.col("match_level") == "street")
-    most_words = streets.agg(F.zeroifnull(F.max(F.size(F.split("text", " "))))).first()[0]
-
-    line = F.col("line")
-    requests = requests.select(
-        "request_id", "codice_comune", street_name(normalize_blank(line)).alias("line")
-    )
-    beginnings = F.transform(
-        F.slice(F.split(line, " "), 1, most_words),
-        lambda _, n: _place("street", F.call_function("substring_index", line, F.lit(" "), n + 1)),
-    )
-    widest_first = F.concat(
-        F.array(_place("municipality", F.lit(""))), beginnings, F.array(_place("address", line))
+    is_house = F.col("match_level") == "address"
+    # Requests without a municipality all get the same answer, so their lines need not differ.
+    line = street_name(normalize_blank(F.when(F.col("codice_comune").isNotNull(), F.col("line"))))
+    asked = requests.select("request_id", "codice_comune", line.alias("text")).select(
+        "request_id", "codice_comune", _stem(), _start(), F.lit(True).alias("is_request")
     )
-    trials = (
-        drop_null_keys(requests.select(*_QUESTION))
-        .distinct()
-        .select(*_QUESTION, F.posexplode(widest_first).alias("closeness", "place"))
-        .select(*_QUESTION, "closeness", "place.*")
+    house = F.struct(_start(), _found()).alias("house")
+    houses = places.where(is_house).select(
+        "codice_comune", _stem(), _start(), F.lit(False).alias("is_request"), house
     )
-    found = F.max_by(F.struct("match_level", "matches", "lon", "lat"), "closeness").alias("found")
-    hits = join_lookup(trials, places, _PLACE, spread_by=["line"], is_stored=True)
-    answers = hits.groupBy(*_QUESTION).agg(found)
-    return join_lookup(requests, answers, _QUESTION, "left", spread_by=["request_id"]).select(
+    lines = asked.unionByName(houses, allowMissingColumns=True)
+    entries = _in_sections(lines, places.where(~is_house))
+    return per_key(entries, _SECTION, _answered, _answered_once_per_line).select(
         "request_id",
         F.coalesce("found.match_level", F.lit("none")).alias("match_level"),
         F.zeroifnull("found.matches").alias("matches"),
@@ -72,14 +69,102 @@ def _places(addresses: DataFrame) -> DataFrame:
         _place("street", street_name()),
         _place("municipality", F.lit("")),
     )
-    points = materialize(
+    matches, axes = F.count("*").alias("matches"), ["lon", "lat"]
+
+    def small(points: DataFrame) -> DataFrame:
+        return points.groupBy(*_PLACE).agg(matches, *(F.median(a).alias(a) for a in axes))
+
+    def large(points: DataFrame) -> DataFrame:
+        points = materialize(points)
+        medians = exact_medians(points, _PLACE, axes).toDF(*_PLACE, *axes)
+        return points.groupBy(*_PLACE).agg(matches).join(medians, list(_PLACE))
+
+    located = (
         drop_null_keys(addresses)
         .where(has_point())
         .select("row_ord", "codice_comune", *lon_lat(), F.inline(levels))
         .where((F.col("text") != "") | (F.col("match_level") == "municipality"))
     )
-    medians = exact_medians(points, _PLACE, ["lon", "lat"]).toDF(*_PLACE, "lon", "lat")
-    return points.groupBy(*_PLACE).agg(F.count("*").alias("matches")).join(medians, list(_PLACE))
+    return per_key(located, _PLACE, small, large)
+
+
+def _in_sections(lines: DataFrame, areas: DataFrame) -> DataFrame:
+    """The lines and the marks of the areas, each with the ``piece`` of its stem that it goes to.
+
+    A frequent stem is cut into pieces by a hash of the line. Every piece gets the stem's marks.
+    """
+    needed = F.ceil(4 * F.count("*") / max_task_rows(lines.sparkSession)).alias("pieces")
+    stems = materialize(lines.groupBy(*_STEM).agg(needed))
+    frequent = F.broadcast(stems.where(F.col("pieces") > 1))
+    marks = _area_marks(areas, stems).withColumn("is_request", F.lit(False))
+    lines, marks = (side.join(frequent, list(_STEM), "left") for side in (lines, marks))
+    pieces = F.coalesce("pieces", F.lit(1))
+    dealt = lines.withColumn("piece", F.pmod(F.xxhash64("position"), pieces))
+    copied = marks.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.unionByName(copied, allowMissingColumns=True).drop("pieces")
+
+
+def _area_marks(areas: DataFrame, stems: DataFrame) -> DataFrame:
+    """The street, or else municipality, that is the ``area`` of the lines from a ``position`` on.
+
+    Every stem begins with a mark. A street name of more words has one where its lines start, and
+    one where they end and a shorter name takes over again.
+    """
+    text, words = F.col("text"), F.split("text", " ")
+    # The exclamation mark is the character that follows the space.
+    end = F.concat(text, F.lit("!"))
+    bounds = F.stack(F.lit(2), "start", text, end, _first_words(F.size(words) - 1))
+    longer = areas.where(F.size(words) > _STEM_WORDS).withColumn("start", _start())
+    marks = stems.select(*_STEM, F.lit("").alias("position"), F.col("stem").alias("text")).union(
+        longer.select("codice_comune", _stem(), bounds.alias("position", "text"))
+    )
+    beginnings = F.transform(words, lambda _, n: _place("street", _first_words(n + 1)))
+    widest_first = F.concat(F.array(_place("municipality", F.lit(""))), beginnings)
+    tried = F.posexplode(widest_first).alias("closeness", "place")
+    trials = marks.select("*", tried).select(*_STEM, "position", "closeness", "place.*")
+    return (
+        join_lookup(trials, areas, _PLACE, spread_by=["stem", "position"], is_stored=True)
+        .groupBy(*_STEM, "position")
+        .agg(F.max_by(_found(), "closeness").alias("area"))
+    )
+
+
+def _answered(entries: DataFrame) -> DataFrame:
+    """The requests, each with what is ``found``: the house with its very line, or else its area."""
+    so_far = Window.partitionBy(*_SECTION).orderBy("position", "is_request")
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = {name: F.last(name, ignorenulls=True).over(so_far) for name in ("house", "area")}
+    house = F.when(F.col("house.position") == F.col("position"), F.col("house.found"))
+    return (
+        entries.withColumns(latest)
+        .where("is_request")
+        .withColumn("found", F.coalesce(house, "area"))
+        .drop("stem", "piece", "is_request", "house", "area")
+    )
+
+
+def _answered_once_per_line(entries: DataFrame) -> DataFrame:
+    """The same where one line is asked for too often to sort its requests in one task."""
+    requests = entries.where("is_request").select("request_id", *_QUESTION)
+    answers = _answered(entries.drop("request_id").distinct())
+    return join_lookup(requests, answers, _QUESTION, "left", spread_by=["request_id"])
+
+
+def _first_words(count: Column) -> Column:
+    return F.call_function("substring_index", F.col("text"), F.lit(" "), count)
+
+
+def _stem() -> Column:
+    return _first_words(F.lit(_STEM_WORDS)).alias("stem")
+
+
+def _start() -> Column:
+    """Where ``text`` sorts: just ahead of all the texts that it begins, as whole words."""
+    return F.concat("text", F.lit(" ")).alias("position")
+
+
+def _found() -> Column:
+    return F.struct("match_level", "matches", "lon", "lat").alias("found")
 
 
 def _place(level: str, text: Column) -> Column:
