@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorplate.functions.release_ids import require_release_id
+from doorplate.operators.spreading import per_key
 from doorplate.operators.timeline import arrival_order
 from doorplate.schemas import ADDRESS_ID, ADDRESS_STATE
 from doorplate.sources.filesystem import FileSystem
@@ -66,15 +67,17 @@ def _upserted(master: DataFrame, incoming: DataFrame, newest_release: str) -> Da
     )
     newest_then_first = F.struct("last_release", F.bitwise_not("row_ord"))
     seen = F.zeroifnull(F.max("releases_seen")) + F.least(F.count("row_ord"), F.lit(1))
-    return (
-        master.unionByName(sightings, allowMissingColumns=True)
-        .groupBy(ADDRESS_ID)
-        .agg(
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(ADDRESS_ID).agg(
             F.max_by(F.struct(*ADDRESS_STATE), newest_then_first).alias("state"),
             F.min("first_release").alias("first_release"),
             F.max("last_release").alias("last_release"),
             seen.alias("releases_seen"),
         )
+
+    return (
+        per_key(master.unionByName(sightings, allowMissingColumns=True), [ADDRESS_ID], merged)
         .select(ADDRESS_ID, "state.*", "first_release", "last_release", "releases_seen")
         .withColumn("is_active", F.col("last_release") == newest_release)
     )

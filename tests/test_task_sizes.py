@@ -54,3 +54,7 @@ def test_cleaning_shuffles_each_row_once_at_most(work_of, configure):
     configure(MAX_BROADCAST_BYTES, 100_000)
     work = work_of("publish_clean_release")
     assert work["shuffled"] <= ROWS and work["most_received"] <= TASK_ROWS
+
+
+def test_merging_sizes_its_tasks_by_the_rows(work_of):
+    assert work_of("merge_current_addresses")["most_received"] <= TASK_ROWS
