@@ -15,6 +15,7 @@ from doorplate.functions.release_ids import days_between
 from doorplate.functions.text import street_name
 from doorplate.operators.ordering import first_rows
 from doorplate.operators.report import drop_null_keys
+from doorplate.operators.spreading import ID_BLOCK, id_block, per_key
 from doorplate.operators.timeline import (
     RELEASE_PAIR,
     changed_states,
@@ -162,22 +163,32 @@ def changed_municipalities(addresses: DataFrame) -> DataFrame:
     """The municipalities whose address rows, as a multiset, differ from the release before.
 
     Each row is counted twice by its fingerprint: as new in its release, and as old in the next.
+    It is shuffled only once, by its municipality and block of ids, which equal rows share.
     """
-    municipality = [*RELEASE_PAIR, "codice_comune"]
+    municipality, block = [*RELEASE_PAIR, "codice_comune"], ["codice_comune", ID_BLOCK]
     roles = F.stack(
         F.lit(2), "previous_id", "release_id", F.lit(True), "release_id", "next_id", F.lit(False)
     )
     old, new = F.col("old"), F.col("new")
     kept = F.least(old, new)
     refresh = F.when(F.sum(old) == 0, "create").when(F.sum(new) == 0, "delete").otherwise("replace")
-    return (
+
+    def copies(rows: DataFrame) -> DataFrame:
+        return (
+            rows.join(release_calendar(addresses), "release_id")
+            .select(*block, *FINGERPRINT, roles.alias(*RELEASE_PAIR, "is_new"))
+            .dropna(subset=RELEASE_PAIR)
+            .groupBy(*RELEASE_PAIR, *block, *FINGERPRINT)
+            .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+        )
+
+    fingerprinted = (
         drop_null_keys(addresses)
         .withColumns(fingerprint(ADDRESS_CONTENT))
-        .join(release_calendar(addresses), "release_id")
-        .select("codice_comune", *FINGERPRINT, roles.alias(*RELEASE_PAIR, "is_new"))
-        .dropna(subset=RELEASE_PAIR)
-        .groupBy(*municipality, *FINGERPRINT)
-        .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+        .select("release_id", "codice_comune", id_block(ADDRESS_ID), *FINGERPRINT)
+    )
+    return (
+        per_key(fingerprinted, block, copies)
         .groupBy(*municipality)
         .agg(
             refresh.alias("refresh"),

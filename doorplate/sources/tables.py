@@ -105,7 +105,9 @@ def write_releases(
 ) -> None:
     """Store several releases in one pass, each in place of an earlier copy."""
     with FileSystem(rows.sparkSession, root).staging(root) as staging:
-        rows.write.partitionBy("release_id", *subfolders).parquet(staging, compression=compression)
+        writer = rows.write.partitionBy("release_id", *subfolders)
+        with unsorted_writes(rows.sparkSession, len(release_ids)):
+            writer.parquet(staging, compression=compression)
         publish_releases(rows.sparkSession, staging, root, release_ids)
 
 

@@ -58,3 +58,15 @@ def test_cleaning_shuffles_each_row_once_at_most(work_of, configure):
 
 def test_merging_sizes_its_tasks_by_the_rows(work_of):
     assert work_of("merge_current_addresses")["most_received"] <= TASK_ROWS
+
+
+def test_refreshing_sizes_its_tasks_and_writes_without_sorting(spark, work_of):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 0)
+    try:
+        work = work_of("refresh_changed_municipalities")
+        assert spark.conf.get(setting) == "0"
+    finally:
+        spark.conf.set(setting, before)
+    assert work["shuffled"] <= 1.5 * ROWS and work["sorted_to_write"] == 0
