@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorplate.operators.ordering import first_rows
+from doorplate.operators.spreading import per_key
 from doorplate.sources.tables import only_releases
 
 RELEASE_PAIR = ("old_release", "new_release")
@@ -93,19 +94,23 @@ def timelines(
 ) -> DataFrame:
     """Each id's ``states``: for each of the releases, the ``columns`` of its first row, or null.
 
-    One aggregate per release reduces the copies of an id in every task, ahead of the only shuffle.
-    With very many releases it is cheaper to shuffle twice than to update so many aggregates.
+    One aggregate per release picks an id's first rows, with a single shuffle. With very many
+    releases it is cheaper to aggregate twice than to update so many aggregates.
     """
-    rows = only_releases(rows, releases).where(F.col(id_column).isNotNull())
     state, release = F.col("state"), F.col("release_id")
-    if 0 < len(releases) <= _MAX_AGGREGATES:
-        firsts = (F.min_by(state, F.when(release == one, F.col("row_ord"))) for one in releases)
-        by_id = rows.withColumn("state", F.struct(*columns)).groupBy(id_column)
-        return by_id.agg(F.array(*firsts).alias("states"))
-    firsts = first_rows(rows, id_column, [F.struct(*columns).alias("state")])
-    held = F.map_from_entries(F.collect_list(F.struct(release, state))).alias("held")
-    states = F.transform(release_array(releases), lambda one: F.col("held")[one])
-    return firsts.groupBy(id_column).agg(held).select(id_column, states.alias("states"))
+
+    def lined_up(part: DataFrame) -> DataFrame:
+        if 0 < len(releases) <= _MAX_AGGREGATES:
+            firsts = (F.min_by(state, F.when(release == one, F.col("row_ord"))) for one in releases)
+            return part.groupBy(id_column).agg(F.array(*firsts).alias("states"))
+        held = F.map_from_entries(F.collect_list(F.struct(release, state))).alias("held")
+        states = F.transform(release_array(releases), lambda one: F.col("held")[one])
+        by_id = first_rows(part, id_column, ["state"]).groupBy(id_column)
+        return by_id.agg(held).select(id_column, states.alias("states"))
+
+    rows = only_releases(rows, releases).where(F.col(id_column).isNotNull())
+    rows = rows.select(id_column, "release_id", "row_ord", F.struct(*columns).alias("state"))
+    return per_key(rows, [id_column], lined_up)
 
 
 def release_array(releases: Sequence[str]) -> Column:

@@ -70,3 +70,7 @@ def test_refreshing_sizes_its_tasks_and_writes_without_sorting(spark, work_of):
     finally:
         spark.conf.set(setting, before)
     assert work["shuffled"] <= 1.5 * ROWS and work["sorted_to_write"] == 0
+
+
+def test_cohorts_size_their_tasks_by_the_rows(work_of):
+    assert work_of("georef_cohorts")["most_received"] <= TASK_ROWS
