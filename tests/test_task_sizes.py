@@ -74,3 +74,22 @@ def test_refreshing_sizes_its_tasks_and_writes_without_sorting(spark, work_of):
 
 def test_cohorts_size_their_tasks_by_the_rows(work_of):
     assert work_of("georef_cohorts")["most_received"] <= TASK_ROWS
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "recover_lost_coordinates",
+        "address_release_diff",
+        "address_version_history",
+        "coordinate_shifts",
+    ],
+)
+def test_histories_size_their_tasks_by_the_rows(work_of, query):
+    work = work_of(query)
+    assert work["shuffled"] <= ROWS and work["most_received"] <= TASK_ROWS
+
+
+def test_a_history_of_very_many_releases_sizes_its_tasks_too(work_of, monkeypatch):
+    monkeypatch.setattr("doorplate.operators.timeline._MAX_AGGREGATES", 2)
+    assert work_of("recover_lost_coordinates")["most_received"] <= TASK_ROWS
