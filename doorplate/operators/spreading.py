@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorplate.settings import max_task_rows
+from doorplate.settings import max_task_rows, max_unbuffered_partitions
 
 Work = Callable[[DataFrame], DataFrame]
 
@@ -22,7 +22,11 @@ def id_block(id_column: str) -> Column:
 
 
 def per_key(
-    rows: DataFrame, keys: Sequence[str], work: Work, heavy_work: Work | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    work: Work,
+    heavy_work: Work | None = None,
+    sorts_once: bool = False,
 ) -> DataFrame:
     """The result of ``work`` on all rows. Its groups and windows must include the ``keys``.
 
@@ -31,22 +35,32 @@ def per_key(
     ``maxTaskRows``. Keys with more rows than the other half go, unshuffled, to ``heavy_work``. It
     must give the same result without gathering a key's rows, as any plain aggregation does.
 
+    To feed very many tasks, a sending task buffers all its rows. If ``work`` only ``sorts_once``,
+    a row takes about as much memory on either side of the shuffle. The tasks are then kept few
+    enough to need no such buffer, as long as each gets fewer rows than the largest sender has.
+
     The sizes are estimated from a sample, which decides only which way a key takes.
     """
     spark = rows.sparkSession
     limit, key_hash, size = max_task_rows(spark), F.xxhash64(*keys), F.col("size")
     fill = limit / 2
     fraction = min(_SAMPLED_PER_TASK / fill, 1.0)
-    total, heavy = (
+    sent = F.when(F.col("sender").isNotNull(), size)
+    heavy_key = F.when(size > fill, F.col("key_hash"))
+    total, most_sent, heavy = (
         rows.sample(fraction, seed=0)
-        .groupBy(key_hash.alias("key_hash"))
+        .select(key_hash.alias("key_hash"), F.spark_partition_id().alias("sender"))
+        .groupingSets([["key_hash"], ["sender"]], "key_hash", "sender")
         .agg((F.count("*") / fraction).alias("size"))
-        .agg(F.zeroifnull(F.sum(size)), F.collect_list(F.when(size > fill, F.col("key_hash"))))
+        .agg(F.zeroifnull(F.sum(sent)), F.max(sent), F.collect_list(heavy_key))
         .first()
     )
     if total <= limit:
         return work(rows)
-    tasks = max(math.ceil(total / fill), spark.sparkContext.defaultParallelism)
+    tasks, unbuffered = math.ceil(total / fill), max_unbuffered_partitions(spark)
+    if sorts_once and total < most_sent * unbuffered:
+        tasks = min(tasks, unbuffered)
+    tasks = max(tasks, spark.sparkContext.defaultParallelism)
     if not heavy:
         return work(rows.repartition(tasks, *keys))
     is_heavy = key_hash.isin(heavy)

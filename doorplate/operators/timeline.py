@@ -110,7 +110,7 @@ def timelines(
 
     rows = only_releases(rows, releases).where(F.col(id_column).isNotNull())
     rows = rows.select(id_column, "release_id", "row_ord", F.struct(*columns).alias("state"))
-    return per_key(rows, [id_column], lined_up)
+    return per_key(rows, [id_column], lined_up, sorts_once=True)
 
 
 def release_array(releases: Sequence[str]) -> Column:

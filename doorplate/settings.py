@@ -22,3 +22,8 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """Over how many tasks Spark spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def max_unbuffered_partitions(spark: SparkSession) -> int:
+    """The most partitions that a task can send rows to without holding the rows in memory."""
+    return int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))

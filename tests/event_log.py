@@ -14,8 +14,8 @@ from pyspark.sql import SparkSession
 def measured(spark: SparkSession, scratch: Path) -> Iterator[Counter]:
     """Once the block has ended: its rows ``read`` and ``written``, and its ``text_lines`` read.
 
-    Also its rows ``shuffled``, the ``most_received`` of them by one task, and the rows that
-    were ``sorted_to_write`` them.
+    Also its rows ``shuffled``, the ``most_received`` of them by one task, the most bytes that
+    one task ``held_to_send`` them, and the rows that were ``sorted_to_write`` them.
     """
     jvm, context, folder = spark._jvm, spark._jsc.sc(), Path(mkdtemp(dir=scratch))
     settings = context.getConf()
@@ -46,5 +46,8 @@ def measured(spark: SparkSession, scratch: Path) -> Iterator[Counter]:
             totals["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             received = metrics["Shuffle Read Metrics"]["Total Records Read"]
             totals["most_received"] = max(totals["most_received"], received)
+            if event["Task Type"] == "ShuffleMapTask":
+                held = metrics["Peak Execution Memory"]
+                totals["held_to_send"] = max(totals["held_to_send"], held)
             if any(one["Name"] == "sort time" for one in event["Task Info"]["Accumulables"]):
                 totals["sorted_to_write"] += metrics["Output Metrics"]["Records Written"]

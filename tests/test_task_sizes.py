@@ -1,11 +1,13 @@
 """Jobs over whole releases shuffle each row about once, into tasks of bounded size."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from doorplate.operators.history import recover_coordinates
 from doorplate.queries.definitions import sql_definition
 from doorplate.queries.index import all_queries
 from doorplate.settings import MAX_BROADCAST_BYTES, MAX_TASK_ROWS
-from tests.builders import add_file, at
+from tests.builders import add_file, at, rows_of
 from tests.event_log import measured
 from tests.sql_check import assert_matches_sql
 
@@ -93,3 +95,37 @@ def test_histories_size_their_tasks_by_the_rows(work_of, query):
 def test_a_history_of_very_many_releases_sizes_its_tasks_too(work_of, monkeypatch):
     monkeypatch.setattr("doorplate.operators.timeline._MAX_AGGREGATES", 2)
     assert work_of("recover_lost_coordinates")["most_received"] <= TASK_ROWS
+
+
+@pytest.fixture
+def work_of_recovery(spark, configure, tmp_path):
+    """Checks and measures a recovery of made-up points, with rows enough for 600 tasks."""
+    configure(MAX_TASK_ROWS, 80)
+    row = F.col("id")
+    id_, is_old = row % IDS, row < IDS
+
+    def run(splits):
+        addresses = spark.range(2 * IDS, numPartitions=splits).select(
+            row.alias("row_ord"),
+            F.when(is_old, RELEASES[0]).otherwise(RELEASES[1]).alias("release_id"),
+            id_.alias("progressivo_accesso"),
+            F.when(is_old, id_.cast("string")).alias("coord_x_comune"),
+            F.lit("42").alias("coord_y_comune"),
+        )
+        result = recover_coordinates(addresses)
+        with measured(spark, tmp_path) as work:
+            recovered = sorted(rows_of(result))
+        assert recovered == [(RELEASES[1], n, RELEASES[0], str(n), "42", 31) for n in range(IDS)]
+        return work
+
+    return run
+
+
+def test_large_splits_are_not_held_in_memory_to_shuffle_them(work_of_recovery):
+    work = work_of_recovery(splits=2)
+    assert work["held_to_send"] == 0
+    assert work["shuffled"] == 2 * IDS and work["most_received"] <= 200
+
+
+def test_small_splits_leave_the_tasks_sized_by_the_rows(work_of_recovery):
+    assert work_of_recovery(splits=300)["most_received"] <= 80
