interpolate_missing_coordinates: sort each street once, in bounded tasks

Symptom: Tasks held more as the address table grew, and spilled to disk.
Evidence: On 5.8 M addresses the scanning tasks hashed the rows into 5.1 M groups, which were shuffled three more times and sorted in a fixed 12 partitions: 312 MB shuffled, 151 MB in the largest task, 63 MB broadcast.
Fix: Shuffle the rows once by street, into as many tasks as the rows need, and find both anchors in one sort. Only streets too large for a task are still reduced to their numbers and joined back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1161 -> 385 s, shuffle 4.49 -> 0.90 GB, spill 0.38 -> 0.00 GB, read 1.06 -> 0.49 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 705 -> 84 MB; at 6 GB of input CPU 4810 -> 1166 s, shuffle 28.15 -> 5.42 GB, spill 2.33 -> 0.00 GB, read 6.38 -> 2.93 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 805 -> 268 MB; with hot keys, at 1 GB of input CPU 994 -> 552 s, shuffle 3.85 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.39 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 906 -> 84 MB.

@@ -1,16 +1,20 @@
 """Positions for addresses without one, from the house numbers around them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from doorplate.functions.coordinates import X, Y, coordinate_value, has_point
 from doorplate.functions.text import house_number
 from doorplate.operators.joins import join_lookup
+from doorplate.operators.spreading import per_key
 from doorplate.schemas import STREET_ID
 from doorplate.sources.scratch import materialize
 
-_NUMBER = (STREET_ID, "release_id", "house_number")
-_SIDE = (STREET_ID, "release_id", "parity")
+_STREET = (STREET_ID, "release_id")
+_NUMBER = (*_STREET, "house_number")
+_SIDE = (*_STREET, "parity")
 
 # Nine-digit numbers fall into about as many blocks of this size as a block has numbers.
 _BLOCK_NUMBERS = 32_768
@@ -21,58 +25,98 @@ def interpolate_positions(addresses: DataFrame) -> DataFrame:
 
     Odd and even numbers are the two sides of a street. A number's anchor is its first row with a
     point, and the estimate lies between the two nearest anchors in proportion to the numbers.
+
+    A street is shuffled and sorted once. One that is too large for a task is reduced to its numbers
+    first, and its rows then look up their number's estimate.
     """
     rows = addresses.withColumns({"house_number": house_number(), "located": has_point()})
     rows = rows.where(F.col(STREET_ID).isNotNull() & F.col("house_number").isNotNull())
     located, number = F.col("located"), F.col("house_number")
-    lon, lat = (F.min_by(coordinate_value(c), F.when(located, F.col("row_ord"))) for c in (X, Y))
-    anchor = F.struct(number.alias("number"), lon.alias("lon"), lat.alias("lat"))
-    numbers = rows.groupBy(*_NUMBER).agg(
-        F.when(F.bool_or(located), anchor).alias("anchor"), F.bool_or(~located).alias("wanted")
+    has_values = located & F.col("row_ord").isNotNull()
+    lon, lat = (F.when(has_values, coordinate_value(c)) for c in (X, Y))
+    rows = rows.where(F.col("release_id").isNotNull()).select(
+        "row_ord", *_NUMBER, located, lon.alias("lon"), lat.alias("lat")
     )
-    lower, upper = F.col("lower"), F.col("upper")
+    lower, upper, is_shared = F.col("lower"), F.col("upper"), F.col("is_shared")
     share = F.zeroifnull(F.try_divide(number - lower["number"], upper["number"] - lower["number"]))
-    estimates = (
-        _with_enclosing_anchors(materialize(numbers))
-        .where(F.col("wanted") & lower.isNotNull() & upper.isNotNull())
+    estimates = materialize(
+        per_key(rows, _STREET, _enclosed_rows, _enclosed_numbers, sorts_once=True)
+        .where(~located & lower.isNotNull() & upper.isNotNull())
         .select(
+            "row_ord",
             *_NUMBER,
+            is_shared,
             lower["number"].alias("lower_number"),
             upper["number"].alias("upper_number"),
             *((lower[c] + share * (upper[c] - lower[c])).alias(c) for c in ("lon", "lat")),
         )
     )
-    return join_lookup(rows.where(~located).select("row_ord", *_NUMBER), estimates, _NUMBER).select(
-        "row_ord", "release_id", number, "lower_number", "upper_number", "lon", "lat"
+    shared = estimates.where(is_shared).drop("row_ord")
+    return (
+        join_lookup(rows.where(~located).select("row_ord", *_NUMBER), shared, _NUMBER)
+        .unionByName(estimates.where(~is_shared))
+        .select("row_ord", "release_id", number, "lower_number", "upper_number", "lon", "lat")
     )
 
 
-def _with_enclosing_anchors(numbers: DataFrame) -> DataFrame:
-    """Add the nearest anchor at or below each number, ``lower``, and at or above it, ``upper``.
+def _enclosed_rows(rows: DataFrame) -> DataFrame:
+    """Each row with its anchors, for streets that fit in a task."""
+    rows = rows.withColumn("parity", F.col("house_number") % 2)
+    return _with_enclosing_anchors(rows, _SIDE).withColumn("is_shared", F.lit(False))
+
+
+def _enclosed_numbers(rows: DataFrame) -> DataFrame:
+    """Each number's first row with a point and first without, with the anchors that all share.
 
     The search runs within blocks of numbers and then across blocks, so no window holds a whole
     street, however long.
     """
 
-    def before(partition: tuple[str, ...], order: Column) -> WindowSpec:
-        window = Window.partitionBy(*partition).orderBy(order)
-        return window.rowsBetween(Window.unboundedPreceding, -1)
+    def before(order: Column) -> WindowSpec:
+        return Window.partitionBy(*_SIDE).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
     number, block = F.col("house_number"), (*_SIDE, "block")
+    first_row = (F.min_by(c, "row_ord").alias(c) for c in ("row_ord", "lon", "lat"))
+    numbers = materialize(rows.groupBy(*_NUMBER, "located").agg(*first_row))
     numbers = numbers.withColumns({"parity": number % 2, "block": F.floor(number / _BLOCK_NUMBERS)})
     other_blocks = (
         numbers.groupBy(*block)
-        .agg(F.min("anchor").alias("first"), F.max("anchor").alias("last"))
+        .agg(F.min(_anchor()).alias("first"), F.max(_anchor()).alias("last"))
         .select(
             *block,
-            F.max("last").over(before(_SIDE, F.asc("block"))).alias("below"),
-            F.min("first").over(before(_SIDE, F.desc("block"))).alias("above"),
+            F.max("last").over(before(F.asc("block"))).alias("below"),
+            F.min("first").over(before(F.desc("block"))).alias("above"),
         )
         .dropna(how="all", subset=["below", "above"])
     )
-    nearest = F.last("anchor", ignorenulls=True)
-    lower = F.coalesce("anchor", nearest.over(before(block, number.asc())), "below")
-    upper = F.coalesce("anchor", nearest.over(before(block, number.desc())), "above")
-    return numbers.join(other_blocks, list(block), "left").withColumns(
-        {"lower": lower, "upper": upper}
+    return (
+        _with_enclosing_anchors(numbers.join(other_blocks, list(block), "left"), block)
+        .withColumns({"lower": F.coalesce("lower", "below"), "upper": F.coalesce("upper", "above")})
+        .withColumn("is_shared", F.lit(True))
+        .drop("block", "below", "above")
+    )
+
+
+def _anchor() -> Column:
+    return F.when(F.col("located"), F.struct(F.col("house_number").alias("number"), "lon", "lat"))
+
+
+def _with_enclosing_anchors(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add the group's nearest anchor at or below each row, ``lower``, and at or above, ``upper``.
+
+    One order serves both directions, since it puts each number's anchor ahead of its other rows.
+    """
+    number, lower = F.col("house_number"), F.col("lower")
+    order = number, F.desc("located"), F.asc_nulls_last("row_ord")
+    along = Window.partitionBy(*group).orderBy(*order)
+    so_far = along.rowsBetween(Window.unboundedPreceding, 0)
+    highest_then_first = F.when(F.col("located"), F.struct(number, F.bitwise_not("row_ord")))
+    anchors = {
+        "lower": F.max_by("anchor", highest_then_first).over(so_far),
+        "upper": F.expr("lead(anchor) IGNORE NULLS").over(along),
+    }
+    return (
+        rows.withColumn("anchor", _anchor())
+        .withColumns(anchors)
+        .withColumn("upper", F.when(lower["number"] == number, lower).otherwise(F.col("upper")))
     )
