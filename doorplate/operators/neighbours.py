nearest_address: search each area of the map in one task

Symptom: The search shuffled more than nine times the bytes that it read.
Evidence: On 5.8 M addresses (63 MB), 598 MB were written and 632 MB read. Picking each id's first row took 119 MB; the rest came from dealing all positions out again for each step: grouping, ordering, the cell join, the ranking and the join back to the addresses.
Fix: Shuffle the points once, to 4 km areas that overlap by the search distance, and take every step there. per_key has a new growth option to size those tasks. Only areas too crowded for a task are still joined cell by cell, and only shared positions are looked up afterwards.
Effect: at 1 GB of input CPU 931 -> 841 s, shuffle 6.02 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 4217 -> 3498 s, shuffle 40.90 -> 10.32 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.61 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1043 -> 809 s, shuffle 6.02 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -5,9 +5,14 @@
    bound for the distance to the nearest, and it is small wherever positions are dense.
 3. Each position searches only that far, on a grid whose cells are about as large as its bound.
    A cell can therefore be searched by only a limited number of positions, at any density.
+
+The points are shuffled once, to areas of the map that overlap by the search distance, and a task
+takes all three steps for its areas. Only an area too crowded for a task is shuffled at each step.
 """
 
 import math
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,17 +21,27 @@ from doorplate.functions.coordinates import LATITUDES, LONGITUDES, METRES_PER_DE
 from doorplate.operators.history import address_points
 from doorplate.operators.joins import join_lookup
 from doorplate.operators.ordering import top_rows
+from doorplate.operators.spreading import per_key
 from doorplate.schemas import ADDRESS_ID
 from doorplate.sources.scratch import materialize
 
 TIE_M = 1e-6
 
 _POSITION = ("lon", "lat", "release_id")
-_CELL = ("cell_lon", "cell_lat", "grid", "release_id")
+_AREA = ("area_lon", "area_lat", "release_id")
+_CELL = ("cell_lon", "cell_lat", "grid", *_AREA)
+_CURVE = ("z", "lon", "lat")
 _CURVE_STRETCH_ROWS = 65_536
 _GRID_BITS = 3
 _GRID_RATIO = 2**_GRID_BITS
 
+# An area is a cell of this grid, sixteen search distances wide. Its overlap adds about a quarter.
+_AREA_GRID = -1
+
+# Ten grids lead from the default search distance down to a micrometre. A position lies in one cell
+# of each, and searches up to three more.
+_ROWS_PER_POSITION = 13
+
 # The most degrees that a metre can span in the country, with a margin for rounding errors.
 _DEGREES_PER_METRE = {
     "lon": 1.001 / (METRES_PER_DEGREE * math.cos(math.radians(LATITUDES[1]))),
@@ -40,22 +55,80 @@ def nearest_addresses(addresses: DataFrame, within_m: float = 250.0) -> DataFram
     Distances within a micrometre of the least count as equal, and then the least id wins.
     """
     points = materialize(address_points(addresses))
-    second_id = F.lead(ADDRESS_ID).over(Window.partitionBy(*_POSITION).orderBy(ADDRESS_ID))
-    positions = (
-        top_rows(points, _POSITION, [ADDRESS_ID], 2)
-        .withColumn("second_id", second_id)
-        .where(F.col("place") == 1)
-        .select(*_POSITION, F.col(ADDRESS_ID).alias("first_id"), "second_id")
+    searches = (partial(search, within_m=within_m) for search in (_search, _search_crowded))
+    found = materialize(
+        per_key(_in_areas(points, within_m), _AREA, *searches, growth=_ROWS_PER_POSITION)
     )
-    found = _nearest_to_first_id(materialize(_with_reach(positions, within_m)), within_m)
     # The later addresses at a position have its first one for a neighbour, unless a lesser id ties.
+    # An address without a release was not searched, and keeps its row without a neighbour.
     first = F.col("first_id")
-    takes_first = (F.col(ADDRESS_ID) != first) & (first < F.col("neighbour_id"))
-    return join_lookup(points, found, _POSITION, "left", spread_by=[ADDRESS_ID]).select(
-        "release_id",
-        ADDRESS_ID,
-        F.when(takes_first, first).otherwise(F.col("neighbour_id")).alias("neighbour_id"),
-        F.when(takes_first, 0.0).otherwise(F.col("distance_m")).alias("distance_m"),
+    takes_first = first < F.col("neighbour_id")
+    return (
+        join_lookup(points, found.where("is_shared"), _POSITION, "left", spread_by=[ADDRESS_ID])
+        .where((F.col(ADDRESS_ID) != first) | F.col("release_id").isNull())
+        .select(
+            "release_id",
+            ADDRESS_ID,
+            F.when(takes_first, first).otherwise(F.col("neighbour_id")).alias("neighbour_id"),
+            F.when(takes_first, 0.0).otherwise(F.col("distance_m")).alias("distance_m"),
+        )
+        .union(found.select("release_id", first, "neighbour_id", "distance_m"))
+    )
+
+
+def _in_areas(points: DataFrame, within_m: float) -> DataFrame:
+    """Each point of a release with every area in which it could be some address's neighbour."""
+    for axis in _DEGREES_PER_METRE:
+        ends = (_cell(axis, offset, within_m, _AREA_GRID) for offset in (-within_m, within_m))
+        points = points.withColumn(f"area_{axis}", F.explode(F.sequence(*ends)))
+    return points.where(F.col("release_id").isNotNull())
+
+
+def _search(points: DataFrame, within_m: float) -> DataFrame:
+    """The neighbours in areas that fit in a task, by windows that need no further shuffle."""
+    positions = _with_reach(_positions(points), _AREA, within_m)
+    searches_here = F.col("grid") == F.col("own_grid")
+    visits = (
+        positions.withColumnRenamed("grid", "own_grid")
+        .withColumn("grids", F.collect_set("own_grid").over(Window.partitionBy(*_AREA)))
+        .withColumn("grid", F.explode("grids"))
+        .withColumn("reach_m", F.when(searches_here, F.col("reach_m")).otherwise(0.0))
+    )
+    search = F.struct("lon", "lat", "first_id", "second_id", "reach_m")
+    of_cell = F.collect_list(F.when(F.col("reach_m") > 0, search)).over(Window.partitionBy(*_CELL))
+    pairs = (
+        _searches(visits, within_m)
+        .withColumn("searches", of_cell)
+        .where(_lies_in("cell", within_m, F.col("grid")))
+        .select(*_AREA, *_as_other(), F.inline("searches"))
+    )
+    return _nearest_to_first_id(pairs, within_m)
+
+
+def _search_crowded(points: DataFrame, within_m: float) -> DataFrame:
+    """The same for areas of any size, with the curve cut into stretches and the cells joined."""
+    stretches = (
+        _positions(points)
+        .repartitionByRange(*_AREA, *_CURVE)
+        .sortWithinPartitions(*_AREA, *_CURVE)
+        .withColumn("stretch", F.floor(F.monotonically_increasing_id() / _CURVE_STRETCH_ROWS))
+    )
+    positions = materialize(_with_reach(stretches, ("stretch", *_AREA), within_m).drop("stretch"))
+    searches = _searches(positions, within_m)
+    targets = _targets(positions, searches, within_m)
+    pairs = join_lookup(targets, searches, _CELL, spread_by=["other_first_id"], is_stored=True)
+    return _nearest_to_first_id(pairs, within_m)
+
+
+def _positions(points: DataFrame) -> DataFrame:
+    """An area's distinct positions, with their place on the curve and their two least ids."""
+    position = (*_AREA, *_CURVE)
+    second_id = F.lead(ADDRESS_ID).over(Window.partitionBy(*position).orderBy(ADDRESS_ID))
+    return (
+        top_rows(points.withColumn("z", _z_order()), position, [ADDRESS_ID], 2)
+        .withColumn("second_id", second_id)
+        .where(F.col("place") == 1)
+        .select(*position, F.col(ADDRESS_ID).alias("first_id"), "second_id")
     )
 
 
@@ -68,10 +141,12 @@ def _z_order() -> Column:
     return 2 * spaced_bits("lon", *LONGITUDES) + spaced_bits("lat", *LATITUDES)
 
 
-def _with_reach(positions: DataFrame, within_m: float) -> DataFrame:
-    """Add how far each position has to search, ``reach_m``, and the ``grid`` that suits that."""
-    curve = ["release_id", "z", "first_id"]
-    stretch = Window.partitionBy("stretch", "release_id").orderBy("z", "first_id")
+def _with_reach(positions: DataFrame, part: Sequence[str], within_m: float) -> DataFrame:
+    """Add how far each position has to search, ``reach_m``, and the ``grid`` that suits that.
+
+    The curve is followed within each ``part``. A position has a grid in its own area only.
+    """
+    stretch = Window.partitionBy(*part).orderBy(*_CURVE)
     lon, lat = F.col("lon"), F.col("lat")
     adjacent = [
         distance_m(lon, lat, F.lead(lon, step).over(stretch), F.lead(lat, step).over(stretch))
@@ -80,13 +155,9 @@ def _with_reach(positions: DataFrame, within_m: float) -> DataFrame:
     bound = F.when(F.col("second_id").isNotNull(), 0.0).otherwise(F.least(*adjacent))
     grid = F.floor(F.log(float(_GRID_RATIO), within_m / F.col("reach_m")))
     return (
-        positions.withColumn("z", _z_order())
-        .repartitionByRange(*curve)
-        .sortWithinPartitions(*curve)
-        .withColumn("stretch", F.floor(F.monotonically_increasing_id() / _CURVE_STRETCH_ROWS))
-        .withColumn("reach_m", F.least(bound + TIE_M, F.lit(within_m)))
-        .withColumn("grid", grid.cast("int"))
-        .drop("z", "stretch")
+        positions.withColumn("reach_m", F.least(bound + TIE_M, F.lit(within_m)))
+        .withColumn("grid", F.when(_lies_in("area", within_m, _AREA_GRID), grid.cast("int")))
+        .drop("z")
     )
 
 
@@ -98,6 +169,16 @@ def _cell(axis: str, offset_m: Column | float, within_m: float, grid: Column | i
     return F.call_function("shiftright", number, _GRID_BITS * (finest - F.lit(grid)))
 
 
+def _lies_in(name: str, within_m: float, grid: Column | int) -> Column:
+    """The position itself is in the cell or area of this ``name``, and not merely near it."""
+    lon, lat = (F.col(f"{name}_{a}") == _cell(a, 0.0, within_m, grid) for a in _DEGREES_PER_METRE)
+    return lon & lat
+
+
+def _as_other() -> list[Column]:
+    return [F.col(c).alias(f"other_{c}") for c in ("lon", "lat", "first_id")]
+
+
 def _searches(positions: DataFrame, within_m: float) -> DataFrame:
     """Each position with every cell of its own grid that lies within its reach."""
     reach, grid = F.col("reach_m"), F.col("grid")
@@ -112,7 +193,7 @@ def _targets(positions: DataFrame, searches: DataFrame, within_m: float) -> Data
 
     For each tile of the coarsest grid and each grid, a mask has one hashed bit per searched cell.
     """
-    tile = ["tile_lon", "tile_lat", "release_id"]
+    tile = ["tile_lon", "tile_lat", *_AREA]
     bit = F.expr("shiftleft(1L, hash(cell_lon, cell_lat))")
     axes = list(_DEGREES_PER_METRE)
     coarsened = {f"tile_{a}": F.expr(f"shiftright(cell_{a}, {_GRID_BITS} * grid)") for a in axes}
@@ -123,7 +204,7 @@ def _targets(positions: DataFrame, searches: DataFrame, within_m: float) -> Data
         .groupBy(*tile)
         .agg(F.collect_list(F.struct("grid", "mask")).alias("grids"))
     )
-    placed = positions.select(*_POSITION, "first_id").withColumns(
+    placed = positions.select(*_AREA, "lon", "lat", "first_id").withColumns(
         {f"tile_{axis}": _cell(axis, 0.0, within_m, 0) for axis in axes}
     )
     return (
@@ -131,39 +212,38 @@ def _targets(positions: DataFrame, searches: DataFrame, within_m: float) -> Data
         .select("*", F.inline("grids"))
         .withColumns({f"cell_{axis}": _cell(axis, 0.0, within_m, F.col("grid")) for axis in axes})
         .where(F.col("mask").bitwiseAND(bit) != 0)
-        .select(*_CELL, *(F.col(c).alias(f"other_{c}") for c in ("lon", "lat", "first_id")))
+        .select(*_CELL, *_as_other())
     )
 
 
-def _nearest_to_first_id(positions: DataFrame, within_m: float) -> DataFrame:
-    """The neighbour of the first address at each position that has one within its reach."""
-    reach, distance = F.col("reach_m"), F.col("distance_m")
-    searches = _searches(positions, within_m)
-    targets = _targets(positions, searches, within_m)
+def _nearest_to_first_id(pairs: DataFrame, within_m: float) -> DataFrame:
+    """The neighbour of each position's first address, from its pairs with the positions near it."""
+    reach, distance, neighbour = F.col("reach_m"), F.col("distance_m"), F.col("neighbour_id")
     in_box = [
         F.abs(F.col(f"other_{axis}") - F.col(axis)) <= reach * degrees
         for axis, degrees in _DEGREES_PER_METRE.items()
     ]
-    other = F.col("other_first_id")
-    neighbour = F.when(other == F.col("first_id"), F.col("second_id")).otherwise(other)
+    other, second = F.col("other_first_id"), F.col("second_id")
+    apart = distance_m(*map(F.col, ("lon", "lat", "other_lon", "other_lat")))
+    # A position that may have no neighbour keeps its pair with itself, and so still gets a row.
+    may_be_alone = neighbour.isNull() & (reach == within_m)
     candidates = (
-        join_lookup(targets, searches, _CELL, spread_by=["other_first_id"], is_stored=True)
-        .where(in_box[0] & in_box[1] & neighbour.isNotNull())
-        .withColumn("distance_m", distance_m(*map(F.col, ("lon", "lat", "other_lon", "other_lat"))))
-        .where(distance <= reach)
-        .select(*_POSITION, "first_id", neighbour.alias("neighbour_id"), distance)
+        pairs.where(in_box[0] & in_box[1])
+        .withColumn("neighbour_id", F.when(other == F.col("first_id"), second).otherwise(other))
+        .withColumn("distance_m", F.when(neighbour.isNotNull(), apart))
+        .where((distance <= reach) | may_be_alone)
+        .withColumn("is_shared", second.isNotNull())
+        .select(*_AREA, "lon", "lat", "first_id", "is_shared", neighbour, distance)
     )
     # All ties lie in the two nearest micrometre bands, a limit that Spark applies before shuffling.
-    position = Window.partitionBy("first_id", "release_id")
-    band = F.dense_rank().over(position.orderBy(F.floor(distance / TIE_M)))
+    position = Window.partitionBy("first_id", *_AREA)
+    band = F.dense_rank().over(position.orderBy(F.floor(distance / TIE_M).asc_nulls_last()))
+    tied = F.when(distance <= F.col("least_m") + TIE_M, neighbour)
     return (
         candidates.withColumn("band", band)
         .where(F.col("band") <= 2)
         .withColumn("least_m", F.min(distance).over(position))
-        .where(distance <= F.col("least_m") + TIE_M)
-        .groupBy(*_POSITION, "first_id")
-        .agg(
-            F.min("neighbour_id").alias("neighbour_id"),
-            F.min_by(distance, "neighbour_id").alias("distance_m"),
-        )
+        .withColumn("least_id", F.min(tied).over(position))
+        .where(neighbour.eqNullSafe(F.col("least_id")))
+        .select(*_POSITION, "first_id", "is_shared", neighbour, distance)
     )

@@ -27,6 +27,7 @@ def per_key(
     work: Work,
     heavy_work: Work | None = None,
     sorts_once: bool = False,
+    growth: int = 1,
 ) -> DataFrame:
     """The result of ``work`` on all rows. Its groups and windows must include the ``keys``.
 
@@ -39,10 +40,12 @@ def per_key(
     a row takes about as much memory on either side of the shuffle. The tasks are then kept few
     enough to need no such buffer, as long as each gets fewer rows than the largest sender has.
 
+    If ``work`` makes up to ``growth`` rows of each one, a task is given so many times fewer.
+
     The sizes are estimated from a sample, which decides only which way a key takes.
     """
     spark = rows.sparkSession
-    limit, key_hash, size = max_task_rows(spark), F.xxhash64(*keys), F.col("size")
+    limit, key_hash, size = max_task_rows(spark) / growth, F.xxhash64(*keys), F.col("size")
     fill = limit / 2
     fraction = min(_SAMPLED_PER_TASK / fill, 1.0)
     sent = F.when(F.col("sender").isNotNull(), size)
