@@ -23,7 +23,9 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
     text, block = F.col("line_text"), F.expr(f"line_ord div {_BLOCK_LINES}")
     toggles = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2
     lines = materialize(lines.withColumns({"block": block, "toggles": toggles}))
-    lines = join_lookup(lines, _block_states(lines), ["block"], spread_by=["line_ord"])
+    # A checkpoint forgets that the states lie in one partition, and would shuffle to measure them.
+    states = materialize(_block_states(lines)).coalesce(1)
+    lines = join_lookup(lines, states, ["block"], spread_by=["line_ord"], is_stored=True)
     has_breaks = F.col("begins_open") | F.col("first_toggle").isNotNull()
     whole = lines.where(~has_breaks).select("line_ord", text)
     records = whole.union(_joined(lines.where(has_breaks)))
@@ -52,11 +54,14 @@ def _joined(lines: DataFrame) -> DataFrame:
 
 
 def _block_states(lines: DataFrame) -> DataFrame:
-    """One row for each block: whether it ``begins_open``, and where that quote opens and closes."""
+    """One row for each block: whether it ``begins_open``, and where that quote opens and closes.
+
+    The lines are counted in parallel. The counts go straight to the one task that adds them up.
+    """
     first_toggle = F.min(F.when(F.col("toggles") == 1, F.col("line_ord"))).alias("first_toggle")
     blocks = lines.groupBy("block").agg(F.sum("toggles").alias("toggles"), first_toggle)
     earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    return blocks.select(
+    return blocks.coalesce(1).select(
         "block",
         "first_toggle",
         (F.zeroifnull(F.sum("toggles").over(earlier)) % 2 == 1).alias("begins_open"),

@@ -15,7 +15,8 @@ def measured(spark: SparkSession, scratch: Path) -> Iterator[Counter]:
     """Once the block has ended: its rows ``read`` and ``written``, and its ``text_lines`` read.
 
     Also its rows ``shuffled``, the ``most_received`` of them by one task, the most bytes that
-    one task ``held_to_send`` them, and the rows that were ``sorted_to_write`` them.
+    one task ``held_to_send`` them, the rows that were ``sorted_to_write`` them, and the number of
+    ``shuffles``.
     """
     jvm, context, folder = spark._jvm, spark._jsc.sc(), Path(mkdtemp(dir=scratch))
     settings = context.getConf()
@@ -34,7 +35,7 @@ def measured(spark: SparkSession, scratch: Path) -> Iterator[Counter]:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(listener)
         listener.stop()
-    text_stages = set()
+    text_stages, sending_stages = set(), set()
     for event in map(json.loads, (folder / "events").read_text().split("\n")[:-1]):
         if "Scan text" in str(event.get("Stage Info", {}).get("RDD Info")):
             text_stages.add(event["Stage Info"]["Stage ID"])
@@ -49,5 +50,7 @@ def measured(spark: SparkSession, scratch: Path) -> Iterator[Counter]:
             if event["Task Type"] == "ShuffleMapTask":
                 held = metrics["Peak Execution Memory"]
                 totals["held_to_send"] = max(totals["held_to_send"], held)
+                sending_stages.add(event["Stage ID"])
             if any(one["Name"] == "sort time" for one in event["Task Info"]["Accumulables"]):
                 totals["sorted_to_write"] += metrics["Output Metrics"]["Records Written"]
+    totals["shuffles"] = len(sending_stages)

@@ -12,6 +12,7 @@ from doorplate.functions.csv_records import SEPARATORS
 from doorplate.sources.csv_input import Dialect, infer_types, open_csv
 from doorplate.sources.delivery import read_registry
 from tests.builders import rows_of
+from tests.event_log import measured
 
 
 def records(spark, path, dialect=Dialect()):
@@ -83,6 +84,30 @@ def test_a_stray_quote_does_not_swallow_a_large_multiline_file(spark, tmp_path):
     assert (file.records().count(), file.rejected().count()) == (11_000, 1)
 
 
+def test_a_multiline_file_takes_one_read_and_two_shuffles(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 500)
+    (tmp_path / "file.csv").write_text("A;B\n" + '1;"two\nlines"\n' * 100 + "2;plain\n" * 200)
+    with measured(spark, tmp_path) as work:
+        found = records(spark, tmp_path / "file.csv", Dialect(multiline=True))
+    assert found == [("1", "two\nlines")] * 100 + [("2", "plain")] * 200
+    assert (work["text_lines"], work["shuffles"]) == (401, 2)
+
+
+@pytest.mark.parametrize(
+    ("body", "accepted", "rejected"),
+    [
+        ("", [], []),
+        ('\n;\n"";"\n\n"\n\n1;a\n1;a', [(None, None), (None, "\n\n"), *[("1", "a")] * 2], []),
+        ('1;a\n2;"open\n3;b\n', [("1", "a")], ['2;"open\n3;b']),
+    ],
+)
+def test_empty_repeated_and_unclosed_multiline_records(spark, tmp_path, body, accepted, rejected):
+    path, dialect = tmp_path / "file.csv", Dialect(multiline=True)
+    path.write_text(f"A;B\n{body}")
+    assert records(spark, path, dialect) == accepted
+    assert [row[2] for row in rows_of(open_csv(spark, str(path), dialect).rejected())] == rejected
+
+
 def test_encodings(spark, tmp_path):
     (tmp_path / "marked.csv").write_text("A;B\nCittà;1", encoding="utf-8-sig")
     (tmp_path / "latin.csv").write_text("A;B\nCittà;1", encoding="latin-1")
